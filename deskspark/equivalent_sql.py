@@ -1,12 +1,23 @@
 """Plain DuckDB SQL that states what a job returns, kept in a ``.sql`` file beside the job's code.
 
-The statements expect each input table as a view of its name. ``{{name}}`` stands for another file's statement.
+The statements expect each input table as a view of its name. ``{{name}}`` stands for another file's
+statement, or for one of the parts of the ticket schema that :func:`_schema_parts` spells out.
 """
 
 import re
 from functools import cache
 from pathlib import Path
 
+from deskspark.schema import ALL_FEATURES, FIELDS, SUBCATEGORIES_BY_CATEGORY, TARGETS
+
+_ROLES = {
+    "text": (*ALL_FEATURES.texts, *ALL_FEATURES.text_lists),
+    "boolean": ALL_FEATURES.booleans,
+    "numeric": ALL_FEATURES.numerics,
+    "categorical": ALL_FEATURES.categoricals,
+    "target": TARGETS,
+}
+
 
 @cache
 def sql_files() -> dict[str, Path]:
@@ -14,6 +25,31 @@ def sql_files() -> dict[str, Path]:
 
 
 def equivalent_sql(name: str) -> str:
-    """The statement of the given name, with the statements that it builds on written out."""
-    statement = sql_files()[name].read_text(encoding="utf-8").strip()
+    """The statement of the given name, with everything that it builds on written out."""
+    statement = _schema_parts().get(name) or sql_files()[name].read_text(encoding="utf-8").strip()
     return re.sub(r"\{\{(\w+)\}\}", lambda found: f"(\n{equivalent_sql(found[1])}\n)", statement)
+
+
+@cache
+def _schema_parts() -> dict[str, str]:
+    """The tables ``ticket_fields`` and ``subcategories``, and a list ``valid_<field>`` per coded field."""
+    roles = {name: role for role, names in _ROLES.items() for name in names}
+    fields = [
+        (f.name, f.type, f.required, list(map(str, f.domain)) or None, f.minimum, f.maximum, roles.get(f.name))
+        for f in FIELDS.values()
+    ]
+    pairs = [(name, category) for category, names in SUBCATEGORIES_BY_CATEGORY.items() for name in names]
+    return {
+        "ticket_fields": _table(fields, "field, type, required, domain, minimum, maximum, role"),
+        "subcategories": _table(pairs, "subcategory, expected_category"),
+        **{f"valid_{name}": _listed(field.domain) for name, field in FIELDS.items() if field.domain},
+    }
+
+
+def _listed(values: tuple) -> str:
+    return ", ".join("NULL" if value is None else repr(value) for value in values)
+
+
+def _table(rows: list[tuple], columns: str) -> str:
+    values = ",\n".join(f"({_listed(row)})" for row in rows)
+    return f"SELECT * FROM (VALUES\n{values}\n) AS listed({columns})"

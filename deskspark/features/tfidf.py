@@ -1,21 +1,28 @@
 """TF-IDF over runs of words, with smoothed inverse document frequency and unit-length rows."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple, Self
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from deskspark.functions import text
-from deskspark.functions.literals import literal_array, literal_list
+from deskspark.operators.ngrams import word_runs
+from deskspark.session import ship_package
 from deskspark.settings import TextSettings
 from deskspark.sources.tables import small_frame
 
 VOCABULARY_SCHEMA = "term string, term_index int, total_count bigint, doc_count bigint, idf double"
+_COUNT_COLUMNS = ("term", "total_count", "doc_count")
 _TIE_ALLOWANCE = 2000
+# A term that no text can yield, under which the documents themselves are counted.
+_ALL_DOCUMENTS = ""
 
 
 class Term(NamedTuple):
@@ -44,15 +51,12 @@ class Vocabulary:
         frequent than any of its words, so single words are counted first, and then only the runs made
         entirely of words that are frequent enough to be kept themselves. The result is exact.
         """
-        size = documents.count()
-        words = _most_frequent(documents, F.col("words"), settings, settings.max_terms + _TIE_ALLOWANCE)
+        limit = settings.max_terms + _TIE_ALLOWANCE
+        size, words = _most_frequent(documents, replace(settings, max_words=1, max_terms=limit))
         if words:
             floor = words[: settings.max_terms][-1].total_count
             frequent = [word.term for word in words if word.total_count >= floor]
-            if len(frequent) < settings.max_terms + _TIE_ALLOWANCE:
-                masked = f"transform(words, word -> if(word IN ({literal_list(frequent)}), word, NULL))"
-                documents = documents.selectExpr(f"{masked} AS words")
-            words = _most_frequent(documents, text.terms("words", settings.max_words), settings, settings.max_terms)
+            _, words = _most_frequent(documents, settings, pa.array(frequent) if len(frequent) < limit else None)
         terms = [
             Term(term, index, total, holders, 1 + math.log((1 + size) / (1 + holders)))
             for index, (term, total, holders) in enumerate(sorted(words))
@@ -71,38 +75,45 @@ class Vocabulary:
         return cls(sorted(Term(*row) for row in rows), settings)
 
     def with_weights(self, documents: DataFrame) -> DataFrame:
-        """Add the ascending ``term_indices`` of each row's terms and their ``term_weights``, with no shuffle."""
-        if not self.terms:
-            return documents.withColumns(
-                {"term_indices": literal_array([], "int"), "term_weights": literal_array([], "double")}
-            )
-        counter = CountVectorizerModel.from_vocabulary([term.term for term in self.terms], "_terms", "_counts")
-        counted = counter.transform(documents.withColumn("_terms", text.terms("words", self.settings.max_words)))
-        counted = counted.withColumn("_counts", F.unwrap_udt("_counts"))
-        frequency = "(1 + ln(count))" if self.settings.sublinear else "count"
-        idf = f"array({literal_list(term.idf for term in self.terms)})"
-        raw = f"zip_with(_counts.indices, _counts.values, (index, count) -> {frequency} * {idf}[index])"
-        scaled = "aggregate(_raw, 0D, (sum, w) -> sum + w * w, sum -> transform(_raw, w -> w / sqrt(sum)))"
+        """Replace ``words`` by the ascending ``term_indices`` and the ``term_weights``, with no shuffle."""
+        ship_package(documents.sparkSession)
+        added = StructType.fromDDL("term_indices array<int>, term_weights array<double>")
+        return documents.mapInArrow(partial(map, self._weigh), StructType([*documents.drop("words").schema, *added]))
+
+    def _weigh(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        names, width = pa.array([term.term for term in self.terms], pa.string()), max(len(self.terms), 1)
+        cells = []
+        for runs in word_runs(batch["words"], self.settings.max_words, pc.unique(pc.split_pattern(names, " ").flatten())):
+            indices = pc.index_in(runs.terms, names).fill_null(-1).to_numpy()[runs.codes]
+            cells.append((runs.rows * width + indices)[indices >= 0])
+        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+        rows, indices = np.divmod(cells, width)
+        frequencies = 1 + np.log(counts) if self.settings.sublinear else counts
+        weights = frequencies * np.array([term.idf for term in self.terms])[indices]
+        weights /= np.sqrt(np.bincount(rows, weights * weights))[rows]
+        starts = np.searchsorted(rows, np.arange(batch.num_rows + 1))
         return (
-            counted.selectExpr("*", "_counts.indices AS term_indices", f"{raw} AS _raw")
-            .withColumn("term_weights", F.expr(scaled))
-            .drop("_terms", "_counts", "_raw")
+            batch.drop_columns("words")
+            .append_column("term_indices", pa.ListArray.from_arrays(starts, indices.astype(np.int32)))
+            .append_column("term_weights", pa.ListArray.from_arrays(starts, weights))
         )
 
 
-def _most_frequent(documents: DataFrame, terms: Column, settings: TextSettings, limit: int) -> list:
-    """The ``limit`` most frequent eligible terms, as rows of (term, total_count, doc_count)."""
-    # A document's distinct terms follow its occurrences in one array, so one aggregation counts both.
-    listed = documents.select(terms.alias("terms")).selectExpr(
-        "array_size(terms) AS occurrences", "posexplode(concat(terms, array_distinct(terms))) AS (place, term)"
-    )
-    counts = (
-        listed.where(F.col("term").isNotNull())
-        .groupBy("term")
-        .agg(
-            F.expr("count_if(place < occurrences) AS total_count"),
-            F.expr("count_if(place >= occurrences) AS doc_count"),
-        )
-    )
-    eligible = counts.where(F.col("doc_count") >= settings.min_documents)
-    return eligible.orderBy(F.desc("total_count"), "term").take(limit)
+def _most_frequent(documents: DataFrame, settings: TextSettings, only: pa.Array | None = None) -> tuple[int, list]:
+    """The number of documents, and the most frequent eligible terms as (term, total_count, doc_count)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([[_ALL_DOCUMENTS], [0], [batch.num_rows]], names=_COUNT_COLUMNS)
+            for rows, codes, terms in word_runs(batch["words"], settings.max_words, only):
+                holders = np.unique(codes * batch.num_rows + rows, return_counts=True)[0] // batch.num_rows
+                totals = (np.bincount(listed, minlength=len(terms)) for listed in (codes, holders))
+                yield pa.record_batch([terms, *totals], names=_COUNT_COLUMNS)
+
+    ship_package(documents.sparkSession)
+    partial_counts = documents.select("words").mapInArrow(count, "term string, total_count bigint, doc_count bigint")
+    counts = partial_counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in _COUNT_COLUMNS[1:]))
+    is_size = F.col("term") == _ALL_DOCUMENTS
+    eligible = counts.where(is_size | (F.col("doc_count") >= settings.min_documents))
+    top = eligible.orderBy(is_size.desc(), F.desc("total_count"), "term").take(settings.max_terms + 1)
+    return (top[0].doc_count if top else 0), top[1:]

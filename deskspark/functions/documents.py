@@ -38,21 +38,24 @@ def json_member(document: Column | str, key: str, sql_type: str) -> Column:
     return F.when(F.schema_of_variant(member) == sql_type.upper(), member.try_cast(sql_type))
 
 
-def json_record_count(body: Column) -> Column:
-    """The number of objects in a body that is one complete JSON array of objects; null for any other."""
-    framed = F.concat(F.lit("["), body, F.lit(',[{"end":"'), _checksum(body), F.lit('"}]]'))
+def json_objects(body: Column, members: str = "") -> Column:
+    """The objects of a body that is one complete JSON array of objects; null for any other body.
 
-    def count(frame: Column) -> Column:
-        records, trailer = F.get(frame, 0), F.get(frame, 1)
-        complete = F.get(trailer, 0)["end"] == _checksum(body)
-        return F.when(complete & F.forall(records, F.isnotnull), F.array_size(records).cast("bigint"))
+    ``members`` declares what to read of each object, like ``name: type, ...``.
+    """
+    framed = F.concat(F.lit("["), body, F.lit(',[{"_end":"'), _checksum(body), F.lit('"}]]'))
+    schema = f"array<array<struct<{', '.join(filter(None, ['_end: string', members]))}>>>"
+
+    def if_complete(frame: Column) -> Column:
+        objects, trailer = F.get(frame, 0), F.get(F.get(frame, 1), 0)
+        return F.when((trailer["_end"] == _checksum(body)) & F.forall(objects, F.isnotnull), objects)
 
-    return F.transform(F.array(F.from_json(framed, "array<array<struct<end:string>>>", _STRICT_JSON)), count)[0]
+    return F.transform(F.array(F.from_json(framed, schema, _STRICT_JSON)), if_complete)[0]
 
 
-def json_records(body: Column) -> Column:
-    """The text of each object of a body that is one complete JSON array of objects; null for any other."""
-    return F.when(json_record_count(body).isNotNull(), F.from_json(body, "array<string>", _STRICT_JSON))
+def json_object_keys(body: Column) -> Column:
+    """The keys of each object of a body that :func:`json_objects` accepts."""
+    return F.transform(F.from_json(body, "array<map<string, string>>"), F.map_keys)
 
 
 def csv_records(body: Column) -> Column:

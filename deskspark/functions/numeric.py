@@ -21,14 +21,17 @@ def log_bucket(number: Column, resolution: int) -> Column:
     return F.floor(F.signum(number) * F.log1p(F.abs(number)) * resolution)
 
 
-def is_usable_embedding(vector: Column | str) -> Column:
-    """The vector has the encoder's size, only finite values, and a direction."""
-    complete = (F.array_size(vector) == EMBEDDING_SIZE) & F.forall(vector, is_finite)
-    return complete & F.exists(vector, lambda value: value != 0)
+def are_finite(values: Column | str) -> Column:
+    """The array is not empty, and none of its values is null, NaN or infinite."""
+    # Searching for a value that is not there gives null exactly if the array holds a null.
+    no_null = F.array_contains(values, float("inf")).isNotNull()
+    return is_finite(F.array_max(values)) & is_finite(F.array_min(values)) & no_null
 
 
-def are_usable_logits(logits: Column | str) -> Column:
-    return (F.array_size(logits) > 0) & F.forall(logits, is_finite)
+def is_usable_embedding(vector: Column | str) -> Column:
+    """The vector has the encoder's size, only finite values, and a direction."""
+    has_direction = (F.array_max(vector) != 0) | (F.array_min(vector) != 0)
+    return (F.array_size(vector) == EMBEDDING_SIZE) & are_finite(vector) & has_direction
 
 
 def argmax(values: Column | str) -> Column:

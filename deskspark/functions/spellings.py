@@ -13,6 +13,7 @@ from deskspark.schema import TEXT_LIST
 
 _DECIMAL = literal(r"\A-?[0-9]+(\.[0-9]+)?\z")
 _WHOLE = literal(r"\A-?[0-9]+(\.0+)?\z")
+_BOOLEAN = literal(r"\A(?i:true|false|yes|no|0|1)\z")
 _TIME = literal(
     r"\A((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)"
     r"(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?\z"
@@ -48,7 +49,7 @@ def _list(value: RawValue) -> str:
 
 
 def _double(value: RawValue) -> str:
-    readable = f"{value.text} RLIKE {_DECIMAL} OR {value.kind} = 'DOUBLE'"
+    readable = f"{value.text} RLIKE {_DECIMAL} OR {value.kind} <> 'STRING'"
     return f"CASE WHEN {readable} THEN try_cast({value.text} AS double) END"
 
 
@@ -56,7 +57,7 @@ def _bigint(value: RawValue) -> str:
     number = f"try_cast({value.text} AS double)"
     return f"""CASE
         WHEN {value.text} RLIKE {_WHOLE} THEN try_cast(substring_index({value.text}, '.', 1) AS bigint)
-        WHEN {value.kind} = 'DOUBLE' AND {number} = rint({number}) AND abs({number}) < power(2, 63)
+        WHEN {value.kind} <> 'STRING' AND {number} = rint({number}) AND abs({number}) < power(2, 63)
         THEN try_cast({number} AS bigint)
     END"""
 
@@ -67,8 +68,8 @@ def _int(value: RawValue) -> str:
 
 def _boolean(value: RawValue) -> str:
     return f"""CASE
-        WHEN {value.text} RLIKE {literal(r"\A(?i:false|no|0)\z")} THEN false
-        WHEN {value.text} RLIKE {literal(r"\A(?i:true|yes|1)\z")} THEN true
+        WHEN {value.text} IN ('false', 'true') THEN {value.text} = 'true'
+        WHEN {value.text} RLIKE {_BOOLEAN} THEN CAST({value.text} AS boolean)
     END"""
 
 

@@ -17,16 +17,3 @@ def tokens(text: Column | str) -> Column:
 def combined_text(features: FeatureSet) -> Column:
     """The text fields, then the space-joined text lists, run together with no separator and no nulls."""
     return F.concat_ws("", *features.texts, *(F.array_join(name, " ") for name in features.text_lists))
-
-
-def terms(words: str, max_words: int) -> Column:
-    """Every run of one to ``max_words`` consecutive entries of the array column ``words``, space-joined.
-
-    A run that holds a null entry is null.
-    """
-    runs = [words]
-    for length in range(2, max_words + 1):
-        rest = " || ' ' || ".join(f"{words}[start + {step}]" for step in range(1, length))
-        starts = f"slice({words}, 1, greatest(array_size({words}) - {length - 1}, 0))"
-        runs.append(f"transform({starts}, (word, start) -> word || ' ' || {rest})")
-    return F.expr(f"concat({', '.join(runs)})")

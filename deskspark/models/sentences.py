@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskspark.features.hashing import HashedTextEncoder
-from deskspark.models.blocks import Block
+from deskspark.models.blocks import Block, to_lists
 from deskspark.operators.cosine import unit_vectors
 from deskspark.session import ship_package
 
@@ -25,9 +25,8 @@ def _embed(rows: DataFrame, make_encoder: Callable[[], Callable[[pa.RecordBatch]
         encode = make_encoder()
         for batch in batches:
             vectors = encode(batch)
-            vectors = (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)).astype(np.float32)
-            lists = pa.ListArray.from_arrays(np.arange(0, vectors.size + 1, vectors.shape[1]), vectors.ravel())
-            yield pa.record_batch({"ticket_id": batch["ticket_id"], "embedding": lists})
+            units = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+            yield pa.record_batch({"ticket_id": batch["ticket_id"], "embedding": to_lists(units.astype(np.float32))})
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(encode_all, "ticket_id string, embedding array<float>")

@@ -25,9 +25,9 @@ def best_cells(similarities: np.ndarray, allowed: np.ndarray, k: int) -> tuple[n
     """The rows and columns of each row's ``k`` best allowed cells; ties at six decimals go to the left."""
     if np.count_nonzero(allowed) > 16 * k * len(allowed):
         width = similarities.shape[1]
-        standing = np.where(allowed, np.rint(similarities * 1e6) * width - np.arange(width), -np.inf)
+        standing = np.where(allowed, np.rint(similarities * 1e6).astype(np.int64) * width - np.arange(width), -np.inf)
         allowed = allowed & (standing >= np.partition(standing, -k, axis=1)[:, [-k]])
-    rows, columns = np.nonzero(allowed)
+    rows, columns = np.divmod(np.flatnonzero(allowed), allowed.shape[1])
     order = np.lexsort((columns, -np.rint(similarities[rows, columns] * 1e6), rows))
     kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
     return rows[kept], columns[kept]

@@ -1,21 +1,23 @@
-"""The most frequent items of a table, from mergeable Misra-Gries summaries (Agarwal et al., 2012)."""
+"""The most frequent terms of a table, from mergeable Misra-Gries summaries (Agarwal et al., 2012)."""
 
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SUMMARY = pa.schema([("item", pa.string()), ("count", pa.int64())])
+from deskspark.operators.ngrams import word_runs
+from deskspark.session import ship_package
 
+_SUMMARY = pa.schema([("term", pa.string()), ("count", pa.int64())])
 
-def heavy_hitters(rows: DataFrame, items: Column, k: int, error: float) -> DataFrame:
-    """The ``k`` most frequent strings in the array column ``items``, each with an ``estimated_count``.
 
-    Each task keeps ``1 / error`` counters however many distinct items it meets, and only those are shuffled.
+def frequent_terms(documents: DataFrame, max_words: int, k: int, error: float) -> DataFrame:
+    """The ``k`` most frequent runs of up to ``max_words`` of the column ``words``, with an ``estimated_count``.
+
+    Each task keeps ``1 / error`` counters however many distinct terms it meets, and only those are shuffled.
     An estimate is never too high, and is too low by at most ``error`` times the number of all occurrences.
     """
     capacity = max(k, math.ceil(1 / error))
@@ -23,16 +25,23 @@ def heavy_hitters(rows: DataFrame, items: Column, k: int, error: float) -> DataF
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary = _SUMMARY.empty_table()
         for batch in batches:
-            counted = pa.table(pc.value_counts(batch.column(0).flatten()).flatten(), schema=_SUMMARY)
-            merged = pa.concat_tables([summary, counted]).group_by("item", use_threads=False)
-            summary = merged.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
-            if summary.num_rows > capacity:
-                counts = summary["count"].to_numpy()
-                by_count = np.argpartition(-counts, capacity)
-                kept, cut = by_count[:capacity], counts[by_count[capacity]]
-                summary = pa.table([summary["item"].take(kept), counts[kept] - cut], schema=_SUMMARY)
+            runs = word_runs(batch["words"], max_words)
+            counted = [pa.table([terms, np.bincount(codes)], schema=_SUMMARY) for _, codes, terms in runs]
+            merged = pa.concat_tables([summary, *counted]).group_by("term", use_threads=False)
+            summary = _shrink(merged.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"}), capacity)
         yield from summary.to_batches()
 
-    summaries = rows.select(items).mapInArrow(summarize, "item string, count bigint")
-    totals = summaries.groupBy("item").agg(F.greatest(F.sum("count"), F.lit(1)).alias("estimated_count"))
-    return totals.orderBy(F.desc("estimated_count"), "item").limit(k)
+    ship_package(documents.sparkSession)
+    summaries = documents.select("words").mapInArrow(summarize, "term string, count bigint")
+    totals = summaries.groupBy("term").agg(F.greatest(F.sum("count"), F.lit(1)).alias("estimated_count"))
+    return totals.orderBy(F.desc("estimated_count"), "term").limit(k)
+
+
+def _shrink(summary: pa.Table, capacity: int) -> pa.Table:
+    """Keep the largest counters, each less the largest one that is dropped."""
+    if summary.num_rows <= capacity:
+        return summary
+    counts = summary["count"].to_numpy()
+    by_count = np.argpartition(-counts, capacity)
+    kept = by_count[:capacity]
+    return pa.table([summary["term"].take(kept), counts[kept] - counts[by_count[capacity]]], schema=_SUMMARY)

@@ -30,18 +30,23 @@ def count_earlier(rows: DataFrame, key: str, time: str, lookbacks: Mapping[str,
     def marks(index: int, lookback: Lookback) -> str:
         now = f"unix_micros({time})"
         start = f"{now} - {lookback.micros}" if lookback.micros is not None else f"{_BEFORE_ALL_TIMES}L"
-        common = f"{index} AS lookback, array({', '.join(lookback.group)}) AS grouped"
-        placed = ((start, -1, 0), (now, 1, 0), (now, 0, 1))
-        entries = ", ".join(f"struct({common}, {at} AS at, {sign} AS sign, {n} AS seen)" for at, sign, n in placed)
         complete = " AND ".join(f"{name} IS NOT NULL" for name in lookback.group)
-        return f"if({complete}, array({entries}), array(struct({common}, {now} AS at, 0 AS sign, 0 AS seen)))"
-
+        placed = (
+            (start, f"if({complete}, -1Y, NULL)", 0),
+            (now, f"if({complete}, 1Y, NULL)", 0),
+            (now, "CAST(NULL AS tinyint)", 1),
+        )
+        return ", ".join(f"{index}Y, _group_{index}, {at}, {sign}, {seen}" for at, sign, seen in placed)
+
+    # A leading hash makes the groups' names differ in their first bytes, which a sort compares fastest.
+    names = (f"to_json(array('{index}', {', '.join(one.group)}))" for index, one in enumerate(lookbacks.values()))
+    named = rows.selectExpr("*", *(f"hex(hash({name})) || {name} AS _group_{n}" for n, name in enumerate(names)))
     listed = ", ".join(marks(index, lookback) for index, lookback in enumerate(lookbacks.values()))
-    marked = rows.selectExpr(key, time, f"inline(concat({listed}))")
+    marked = named.selectExpr(key, f"stack({3 * len(lookbacks)}, {listed}) AS (lookback, grouped, at, sign, seen)")
     # At one moment, the marks that ask come before the rows that count, so equal times do not see each other.
-    totals = with_running_totals(marked, ["lookback", "grouped", "at", F.col("sign") == 0, key], ["seen"])
-    counts = (
-        F.expr(f"sum(sign * seen) FILTER (WHERE lookback = {index} AND sign <> 0) AS {name}")
-        for index, name in enumerate(lookbacks)
+    counting = marked.withColumn("counts", F.col("seen") == 1)
+    totals = with_running_totals(counting, ["grouped", "at", "counts", key], ["seen"])
+    return totals.groupBy(key).agg(
+        F.timestamp_micros(F.max("at")).alias(time),
+        *(F.expr(f"sum(sign * seen) FILTER (WHERE lookback = {n}) AS {name}") for n, name in enumerate(lookbacks)),
     )
-    return totals.groupBy(key, time).agg(*counts)

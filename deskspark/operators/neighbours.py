@@ -107,11 +107,12 @@ def _block_pairs(vectors: DataFrame, seed: int, k: int, floor: float, block_rows
 
 
 def _pairs_within(block: pa.RecordBatch, k: int, floor: float) -> pa.RecordBatch:
+    """Partners are picked in single precision, and their similarity is then computed exactly."""
     units = unit_vectors(block["embedding"])
-    similarities = units @ units.T.copy()
-    close = similarities >= floor - 5e-7
+    rough = units.astype(np.float32) @ units.T.astype(np.float32)
+    close = rough >= floor - 1e-5
     np.fill_diagonal(close, False)
-    rows, columns = best_cells(similarities, close, k)
-    return pa.record_batch(
-        {"id": block["id"].take(rows), "neighbour_id": block["id"].take(columns), "similarity": similarities[rows, columns]}
-    )
+    rows, columns = best_cells(rough, close, k)
+    exact = np.einsum("ij,ij->i", units[rows], units[columns])
+    pairs = {"id": block["id"].take(rows), "neighbour_id": block["id"].take(columns), "similarity": exact}
+    return pa.record_batch(pairs).filter(exact.round(6) >= floor)

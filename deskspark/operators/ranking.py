@@ -1,8 +1,10 @@
 """Ranks, running totals and best rows per group, none of which gathers a group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def best_scored(
     rows: DataFrame, key: str, score: str, tie: str, k: int, rank: str = "result_rank", decimals: int = 6
 ) -> DataFrame:
     """:func:`top_k` by a score, which is rounded so that the last bits of a sum never decide the order."""
-    return top_k(rows, [key], [F.round(score, decimals).desc(), tie], k, rank)
+    return top_k(rows, [key], [F.floor(F.col(score) * 10**decimals + 0.5).desc(), tie], k, rank)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -68,18 +70,27 @@ def with_rank(
 
 
 def with_running_totals(rows: DataFrame, order: Sequence[Column | str], counts: Sequence[str]) -> DataFrame:
-    """Replace the integer columns ``counts`` by their totals over all rows up to and including each row.
+    """Replace the non-negative ``counts`` by their totals over all rows up to and including each row.
 
     ``order`` should tell rows apart, so that its ranges are even whatever the skew of its first columns.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    sums = ranged.groupBy("_range").agg(*(F.sum(name).alias(name) for name in counts))
-    by_range = {row["_range"]: row for row in sums.collect()}
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
-    def running(name: str) -> Column:
-        totals = (by_range[n][name] if n in by_range else 0 for n in range(max(by_range, default=0)))
-        earlier_ranges = literal_array(accumulate(totals, initial=0), "bigint")
-        return F.get(earlier_ranges, "_range") + F.sum(name).over(so_far)
-
-    return ranged.withColumns({name: running(name) for name in counts}).drop("_range")
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = dict.fromkeys(counts, 0)
+        for batch in batches:
+            for name in counts:
+                totals = pc.cumulative_sum(batch[name], start=carried[name])
+                batch, carried[name] = batch.set_column(batch.schema.get_field_index(name), name, totals), totals[-1]
+            yield batch
+
+    counted = rows.withColumns({name: F.col(name).cast("bigint") for name in counts})
+    in_order = counted.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = materialize(in_order.mapInArrow(add_up, counted.schema).withColumn("_range", F.spark_partition_id()))
+    by_range = {row[0]: row[1:] for row in ranged.groupBy("_range").max(*counts).collect()}
+
+    def earlier_ranges(index: int) -> Column:
+        totals = (by_range[n][index] if n in by_range else 0 for n in range(max(by_range, default=0)))
+        return F.get(literal_array(accumulate(totals, initial=0), "bigint"), "_range")
+
+    running = {name: F.col(name) + earlier_ranges(index) for index, name in enumerate(counts)}
+    return ranged.withColumns(running).drop("_range")

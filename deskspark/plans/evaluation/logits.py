@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskspark.functions.numeric import are_usable_logits, argmax, shifted_exp_sum
+from deskspark.functions.numeric import are_finite, argmax, shifted_exp_sum
 from deskspark.models.stopping import MIN_IMPROVEMENT
 from deskspark.settings import Settings
 from deskspark.sources.tables import read_table
@@ -11,7 +11,7 @@ from deskspark.sources.tables import read_table
 
 def decode_logits(outputs: DataFrame, runs: DataFrame) -> DataFrame:
     """The winning class of each output, with its name and softmax probability; null for unusable logits."""
-    usable = outputs.withColumn("logits", F.when(are_usable_logits("logits"), F.col("logits")))
+    usable = outputs.withColumn("logits", F.when(are_finite("logits"), F.col("logits")))
     decoded = usable.select(
         "output_id",
         "run_id",
@@ -33,7 +33,7 @@ def validation_curve(outputs: DataFrame) -> DataFrame:
     own_logit = F.get("logits", "label_code")
     loss = F.log(shifted_exp_sum("logits")) + (F.array_max("logits") - own_logit)
     return (
-        outputs.where(are_usable_logits("logits") & own_logit.isNotNull())
+        outputs.where(are_finite("logits") & own_logit.isNotNull())
         .groupBy("run_id", "epoch")
         .agg(
             F.count("*").alias("examples"),

@@ -7,9 +7,8 @@ from deskspark.features.categories import CategoryIndex, field_values
 from deskspark.features.encoder import FeatureEncoder, documents_of
 from deskspark.features.splits import ChronologicalSplit
 from deskspark.features.tfidf import Vocabulary
-from deskspark.functions import text
 from deskspark.functions.literals import literal_array
-from deskspark.operators.heavy_hitters import heavy_hitters
+from deskspark.operators.heavy_hitters import frequent_terms
 from deskspark.operators.versions import distinct_changes
 from deskspark.plans.features.datasets import snapshot_split
 from deskspark.schema import ALL_FEATURES, CODED_FIELDS
@@ -79,8 +78,7 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the most frequent terms in one pass, without counting every term exactly."""
     settings = Settings.from_env().text
     documents = documents_of(read_table(spark, data_dir, "ticket_rows"))
-    frequent = heavy_hitters(documents, text.terms("words", settings.max_words), settings.max_terms, TERM_COUNT_ERROR)
-    return frequent.withColumnRenamed("item", "term")
+    return frequent_terms(documents, settings.max_words, settings.max_terms, TERM_COUNT_ERROR)
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:

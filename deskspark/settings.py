@@ -78,6 +78,7 @@ class BoostingSettings:
     patience: int = 10
     rounds_without_validation: int = 50
     bins: int = 32
+    overlap: bool = True
     seed: int = 42
 
     def __post_init__(self) -> None:

@@ -3,7 +3,7 @@
 An *export table* has one row per file: ``file_id``, ``file_path``, ``landed_at`` and the text ``body``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from deskspark.schema import FIELD_NAMES, FIELDS, TEXT_LIST
 
 EXPORT_COLUMNS = ("file_id", "file_path", "landed_at", "body")
 FORMATS = ("json", "parquet", "csv")
+DECLARED_TYPES = {name: field.type for name, field in FIELDS.items()}
 
 
 def file_format() -> Column:
@@ -34,76 +35,68 @@ def record_count() -> Column:
     csv_lines = F.array_size(documents.csv_records(body))
     without_header = F.transform(F.array(csv_lines), lambda lines: lines - (lines > 0).cast("int"))[0]
     return (
-        F.when(file_format() == "json", documents.json_record_count(body))
+        F.when(file_format() == "json", F.array_size(documents.json_objects(body)))
         .when(file_format() == "csv", without_header)
         .cast("bigint")
     )
 
 
-def split_json(exports: DataFrame) -> DataFrame:
-    """One row per record of the readable JSON files: the file's columns, ``record_no`` and ``record_text``."""
-    records = F.posexplode(documents.json_records(F.col("body"))).alias("record_no", "record_text")
-    split = files_of_format(exports, "json").select("file_id", "file_path", "landed_at", records)
-    return split.withColumn("record_no", F.col("record_no").cast("bigint"))
-
-
 def _json_value(name: str) -> RawValue:
-    return RawValue(
-        text=f"_texts.{name}",
-        kind=f"schema_of_variant(variant_get(_record, '$.{name}'))",
-        elements=f"try_variant_get(_record, '$.{name}', '{TEXT_LIST}')",
-    )
+    value = f"_record.values.{name}"
+    return RawValue(f"_record.texts.{name}", f"schema_of_variant({value})", f"try_cast({value} AS {TEXT_LIST})")
 
 
-def _with_json_fields(records: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Add the parsed ``_record``, the ``_texts`` of its values, and each field read as its type."""
-    documents.accept_repeated_keys(records.sparkSession)
-    texts = ", ".join(f"{name}: string" for name in types)
+def _json_records(files: DataFrame, keep: Sequence[str], types: Mapping[str, str], *views: Column) -> DataFrame:
+    """One row per object of the readable bodies: ``keep``, ``record_no``, ``_record`` and the typed fields.
+
+    A body is parsed twice, into variants for the JSON type of each value and into strings for its text. That
+    is far cheaper than turning each variant into text.
+    """
+    body = F.col("body")
+    values = documents.json_objects(body, ", ".join(f"{name}: variant" for name in types))
+    texts = F.from_json(body, f"array<struct<{', '.join(f'{name}: string' for name in types)}>>")
+    records = F.when(F.col("values").isNotNull(), F.arrays_zip("values", texts.alias("texts"), *views))
+    typed = (f"{read_sql(_json_value(name), sql_type)} AS {name}" for name, sql_type in types.items())
     return (
-        records.selectExpr("*", "try_parse_json(record_text) AS _record")
-        .selectExpr("*", f"try_cast(_record AS struct<{texts}>) AS _texts")
-        .selectExpr("*", *(f"{read_sql(_json_value(name), kind)} AS {name}" for name, kind in types.items()))
+        files.withColumn("values", values)
+        .select(*keep, F.posexplode(records).alias("record_no", "_record"))
+        .selectExpr(*keep, "bigint(record_no) AS record_no", "_record", *typed)
     )
 
 
-def _declared_types() -> dict[str, str]:
-    return {name: field.type for name, field in FIELDS.items()}
-
-
-def read_json_fields(records: DataFrame, keep: Sequence[str], types: dict[str, str] | None = None) -> DataFrame:
-    """The columns ``keep`` and the fields of each ``record_text``; absent and unreadable values are null.
+def json_tickets(
+    files: DataFrame, keep: Sequence[str] = ("file_id",), types: Mapping[str, str] = DECLARED_TYPES
+) -> DataFrame:
+    """The records of every body that is a JSON array of objects; absent and unreadable values are null.
 
-    ``types`` maps the wanted fields to their types, and defaults to the whole ticket schema.
+    The columns are ``keep``, ``record_no``, and the fields that ``types`` maps to their types.
     """
-    types = types or _declared_types()
-    return _with_json_fields(records, types).selectExpr(*keep, *types)
-
-
-def json_tickets(exports: DataFrame, keep: Sequence[str] = ("file_id", "record_no")) -> DataFrame:
-    """The typed records of an export table's readable JSON files."""
-    return read_json_fields(split_json(exports), keep)
+    return _json_records(files, keep, types).drop("_record")
 
 
-def unreadable_json_files(exports: DataFrame) -> DataFrame:
-    """The JSON files whose body is not one complete array of objects."""
-    return files_of_format(exports, "json").where(documents.json_record_count(F.col("body")).isNull())
+def unreadable_json_files(files: DataFrame) -> DataFrame:
+    """The files whose body is not one complete JSON array of objects."""
+    return files.where(documents.json_objects(F.col("body")).isNull())
 
 
-def json_record_faults(records: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per ``record_text`` and faulty key: the columns ``keep``, ``field`` and ``fault``."""
+def json_record_faults(files: DataFrame) -> DataFrame:
+    """One row per JSON record and faulty key: ``file_id``, ``record_no``, ``field`` and ``fault``."""
 
     def entry(name: str) -> str:
         field, text = FIELDS[name], _json_value(name).text
-        faults = [("absent", f"{text} IS NULL AND NOT array_contains(_keys, '{name}')")] * field.required
-        faults += [("null", f"{text} IS NULL")] * rules.rejects_null(field)
-        faults += [("unreadable", f"{text} IS NOT NULL AND {name} IS NULL"), *rules.value_faults(field)]
+        faults = [("unreadable", f"{text} IS NOT NULL AND {name} IS NULL"), *rules.value_faults(field)]
+        if rules.rejects_null(field):
+            faults.insert(0, ("null", f"{text} IS NULL"))
+        if field.required:
+            faults.insert(0, ("absent", f"{text} IS NULL AND NOT array_contains(_record.keys, '{name}')"))
         return f"named_struct('field', '{name}', 'fault', {rules.first_fault_sql(faults)})"
 
     known = f"filter(array({', '.join(map(entry, FIELD_NAMES))}), entry -> entry.fault IS NOT NULL)"
-    extra_keys = f"array_except(_keys, array({literal_list(FIELD_NAMES)}))"
+    extra_keys = f"array_distinct(filter(_record.keys, key -> key NOT IN ({literal_list(FIELD_NAMES)})))"
     extra = f"transform({extra_keys}, key -> named_struct('field', key, 'fault', 'extra'))"
-    parsed = _with_json_fields(records.withColumn("_keys", F.json_object_keys("record_text")), _declared_types())
-    return parsed.selectExpr(*keep, f"inline(concat({known}, {extra}))")
+    keys = documents.json_object_keys(F.col("body")).alias("keys")
+    records = _json_records(files, ["file_id"], DECLARED_TYPES, keys)
+    return records.selectExpr("file_id", "record_no", f"inline(concat({known}, {extra}))")
 
 
 def text_cell(cell: str, sql_type: str) -> RawValue:
@@ -113,9 +106,9 @@ def text_cell(cell: str, sql_type: str) -> RawValue:
     return RawValue(text=cell, kind=kind, elements=f"try_cast({parsed} AS {TEXT_LIST})")
 
 
-def csv_tickets(exports: DataFrame) -> DataFrame:
-    """The typed records of an export table's readable CSV files, each file read by its own header."""
-    lines = files_of_format(exports, "csv").select("file_id", documents.csv_records(F.col("body")).alias("lines"))
+def csv_tickets(files: DataFrame) -> DataFrame:
+    """The typed records of every readable CSV body, each read by its own header."""
+    lines = files.select("file_id", documents.csv_records(F.col("body")).alias("lines"))
     headed = lines.withColumn("header", documents.csv_cells(F.get("lines", 0)))
     records = headed.selectExpr("file_id", "header", "posexplode_outer(lines) AS (line_no, line)")
     cells = records.where("line_no > 0").withColumn("cells", documents.csv_cells(F.col("line")))
@@ -124,5 +117,5 @@ def csv_tickets(exports: DataFrame) -> DataFrame:
         "line_no - 1L AS record_no",
         *(f"get(cells, int(array_position(header, '{name}')) - 1) AS {name}" for name in FIELD_NAMES),
     )
-    typed = (f"{read_sql(text_cell(name, kind), kind)} AS {name}" for name, kind in _declared_types().items())
+    typed = (f"{read_sql(text_cell(name, kind), kind)} AS {name}" for name, kind in DECLARED_TYPES.items())
     return named.selectExpr("file_id", "record_no", *typed)

@@ -2,10 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
+_scratch_of_scope: ContextVar[list | None] = ContextVar("scratch_of_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -70,9 +75,25 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Create a fresh shared folder that is removed again when the application ends."""
+    """Create a fresh shared folder that lasts until its :func:`scratch_scope` or the application ends."""
     folder = fresh_folder(spark, "scratch")
     system, location = _locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    if (made := _scratch_of_scope.get()) is not None:
+        made.append((system, location))
     return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that the block itself creates, so that a long-lived job does not pile them up."""
+    made: list = []
+    token = _scratch_of_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_of_scope.reset(token)
+        for system, location in made:
+            system.cancelDeleteOnExit(location)
+            system.delete(location, True)

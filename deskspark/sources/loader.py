@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskspark.functions import documents
 from deskspark.functions.spellings import read_sql
 from deskspark.schema import FIELDS, position_columns
 from deskspark.sources import exports
@@ -62,7 +61,8 @@ def conform(rows: DataFrame) -> DataFrame:
     return rows.withColumns(casts) if casts else rows
 
 
-def _from_json_files(files: DataFrame) -> Loaded:
+def _from_json_files(landed: DataFrame) -> Loaded:
+    files = exports.files_of_format(landed, "json")
     return Loaded(exports.json_tickets(files), exports.unreadable_json_files(files))
 
 
@@ -71,14 +71,15 @@ def _json(spark: SparkSession, path: str) -> Loaded:
 
 
 def _json_lines(spark: SparkSession, path: str) -> Loaded:
+    """Each line is read like a file of one record, so that a bad line costs no other."""
     lines = read_export_files(spark, path, whole_files=False).where(F.trim("body") != "")
-    is_object = documents.json_record_count(F.concat(F.lit("["), "body", F.lit("]"))).eqNullSafe(1)
-    records = lines.where(is_object).selectExpr("monotonically_increasing_id() AS row_no", "body AS record_text")
-    return Loaded(exports.read_json_fields(records, ["row_no"]), lines.where(~is_object))
+    arrays = lines.withColumn("body", F.concat(F.lit("["), "body", F.lit("]")))
+    numbered = arrays.withColumn("file_id", F.monotonically_increasing_id())
+    return Loaded(exports.json_tickets(numbered), exports.unreadable_json_files(arrays))
 
 
 def _csv(spark: SparkSession, path: str) -> Loaded:
-    files = read_export_files(spark, path)
+    files = exports.files_of_format(read_export_files(spark, path), "csv")
     return Loaded(exports.csv_tickets(files), files.where(exports.record_count().isNull()))
 
 

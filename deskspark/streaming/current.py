@@ -4,15 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskspark.functions.formatting import ticket_document
+from deskspark.operators.staging import materialize
 from deskspark.operators.timeline import newest, with_online_rank
 from deskspark.operators.versions import distinct_changes
 from deskspark.plans.metrics.sentiment import sentiment_metrics
 from deskspark.schema import METRIC_FIELDS
 from deskspark.sources.audit import Event
 from deskspark.sources.batched import KeyedTable, SnapshotTable
+from deskspark.sources.files import scratch_scope
 from deskspark.sources.lake import Lake
 from deskspark.sources.tables import stream_table
-from deskspark.streaming.job import StreamJob, cached
+from deskspark.streaming.job import StreamJob
 
 _SERVED_COLUMNS = ("change_id", "updated_at", "priority", "customer_sentiment", "satisfaction_score")
 
@@ -33,8 +35,9 @@ def online_upsert_job(lake: Lake, changes: DataFrame) -> StreamJob:
     store = KeyedTable(lake.spark, lake.path("store/streamed"), ["ticket_id"], current.schema)
     keyless = F.col("ticket_id").isNull()
 
-    @cached
+    @scratch_scope()
     def upsert(batch: DataFrame, number: int) -> None:
+        batch = materialize(batch)
         written, failed = batch.agg(F.count("ticket_id"), F.max(F.when(keyless, F.col("versions")))).first()
         store.upsert(batch.where(~keyless), batch=number)
         with lake:

@@ -50,18 +50,17 @@ def stream_triage_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def outcome_job(lake: Lake, predictions: DataFrame, feedback: DataFrame, runs: DataFrame) -> StreamJob:
     """Append each pair of a prediction and feedback on its ticket and target that follows within a week.
 
-    Time is cut into weeks, and the week is part of the join key. A prediction waits in its own week and the
-    next, so a busy ticket is spread over the state and compared only with feedback that is near in time.
+    Time is cut into weeks, and the week is part of the join key. Feedback is filed under its own week and
+    the one before, so a busy ticket is spread over the state and only rows near in time are compared.
     """
 
     def week(time: str) -> Column:
         return F.floor(F.unix_seconds(time) / (FEEDBACK_MICROS // 1_000_000))
 
-    waiting = predictions.join(runs.select("run_id", "target_field"), "run_id").withColumn(
-        "week", F.explode(F.array(week("predicted_at"), week("predicted_at") + 1))
-    )
+    waiting = predictions.join(runs.select("run_id", "target_field"), "run_id").withColumn("week", week("predicted_at"))
     labelled = feedback.dropna(subset=["ticket_id", "target_field", "label"]).drop("agent_id")
-    given = labelled.dropDuplicates(["feedback_id"]).withColumn("week", week("given_at"))
+    weeks = F.explode(F.array(week("given_at") - 1, week("given_at")))
+    given = labelled.dropDuplicates(["feedback_id"]).withColumn("week", weeks)
     outcomes = (
         waiting.join(given, ["ticket_id", "target_field", "week"])
         .where(micros_between("predicted_at", "given_at").between(0, FEEDBACK_MICROS))

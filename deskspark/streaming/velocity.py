@@ -8,6 +8,7 @@ from deskspark.functions.times import MICROS_PER_HOUR, micros_between, utc_day
 from deskspark.operators.staging import materialize
 from deskspark.schema import NEGATIVE_SENTIMENTS
 from deskspark.sources.batched import AppendTable, KeyedTable
+from deskspark.sources.files import scratch_scope
 from deskspark.sources.lake import Lake
 from deskspark.sources.tables import stream_table
 from deskspark.streaming.job import StreamJob
@@ -65,6 +66,7 @@ def burst_job(lake: Lake, rows: DataFrame) -> StreamJob:
     openings = AppendTable(lake.spark, lake.path("signals/openings"), arriving.schema)
     table = KeyedTable(lake.spark, lake.path("signals/bursts"), BURST_KEY, shape.schema)
 
+    @scratch_scope()
     def update(batch: DataFrame, number: int) -> None:
         new = openings.write(batch, number)
         customers = new.select("customer_id").distinct()
