@@ -20,7 +20,7 @@ TEXT_SOURCE = "text"
 
 def documents_of(rows: DataFrame, *keep: str, features: FeatureSet = ALL_FEATURES) -> DataFrame:
     """The columns ``keep`` and the ``words`` of each row's combined text."""
-    texts = spread(rows.select(*keep, text.combined_text(features).alias("_text")), "_text")
+    texts = spread(rows.select(*keep, text.combined_text(features).alias("_text")))
     return texts.select(*keep, text.tokens("_text").alias("words"))
 
 

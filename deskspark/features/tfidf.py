@@ -82,8 +82,8 @@ class Vocabulary:
 
     def _weigh(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         names, width = pa.array([term.term for term in self.terms], pa.string()), max(len(self.terms), 1)
-        cells = []
-        for runs in word_runs(batch["words"], self.settings.max_words, pc.unique(pc.split_pattern(names, " ").flatten())):
+        cells, known_words = [], pc.unique(pc.split_pattern(names, " ").flatten())
+        for runs in word_runs(batch["words"], self.settings.max_words, known_words):
             indices = pc.index_in(runs.terms, names).fill_null(-1).to_numpy()[runs.codes]
             cells.append((runs.rows * width + indices)[indices >= 0])
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)

@@ -5,7 +5,7 @@ text is *one complete* value, it is parsed inside an array that ends with the te
 checksum is found in second place only if the text filled the first place exactly.
 """
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -16,41 +16,36 @@ _CSV_RECORD = rf'(?:{_CELL_START}{_QUOTED_CELL}|[^"\r\n]++|"|\r(?!\n))++'
 _CSV_CELL = rf",((?:{_QUOTED_CELL})?+[^,]*+)"
 
 
-def accept_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of a JSON object's repeated keys win. By default Spark rejects the whole object."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
-def _checksum(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+def _read_whole(text: Column, members: str, as_array: bool) -> Column:
+    checksum = F.xxhash64(text).cast("string")
+    shape = f"struct<{', '.join(filter(None, ['_end: string', members]))}>"
+    before, after = (',[{"_end":"', '"}]]') if as_array else (',{"_end":"', '"}]')
+    framed = F.concat(F.lit("["), text, F.lit(before), checksum, F.lit(after))
+    parsed = F.from_json(framed, f"array<array<{shape}>>" if as_array else f"array<{shape}>", _STRICT_JSON)
 
+    def if_complete(frame: Column) -> Column:
+        value, end = F.get(frame, 0), F.get(frame, 1)
+        if as_array:
+            return F.when((F.get(end, 0)["_end"] == checksum) & F.forall(value, F.isnotnull), value)
+        return F.when(end["_end"] == checksum, value)
 
-def parse_whole_json(text: Column) -> Column:
-    """The text as a variant; null unless it is exactly one JSON value."""
-    framed = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _checksum(text), F.lit("]"))))
-    whole = F.filter(framed, lambda frame: F.try_variant_get(frame, "$[1]", "string") == _checksum(text))
-    return F.try_variant_get(F.get(whole, 0), "$[0]", "variant")
+    # Passing the result through a lambda lets it be used several times while it is parsed only once.
+    return F.transform(F.array(parsed), if_complete)[0]
 
 
-def json_member(document: Column | str, key: str, sql_type: str) -> Column:
-    """An object's member if it is written as exactly this type (``string`` or ``bigint``), else null."""
-    member = F.try_variant_get(document, f"$.{key}", "variant")
-    return F.when(F.schema_of_variant(member) == sql_type.upper(), member.try_cast(sql_type))
+def json_object(text: Column, members: str) -> Column:
+    """The ``members``, declared like ``name: type, ...``, of a text that is one JSON object; else null."""
+    return _read_whole(text, members, as_array=False)
 
 
 def json_objects(body: Column, members: str = "") -> Column:
-    """The objects of a body that is one complete JSON array of objects; null for any other body.
+    """The ``members`` of each object of a body that is one complete JSON array of objects; else null."""
+    return _read_whole(body, members, as_array=True)
 
-    ``members`` declares what to read of each object, like ``name: type, ...``.
-    """
-    framed = F.concat(F.lit("["), body, F.lit(',[{"_end":"'), _checksum(body), F.lit('"}]]'))
-    schema = f"array<array<struct<{', '.join(filter(None, ['_end: string', members]))}>>>"
-
-    def if_complete(frame: Column) -> Column:
-        objects, trailer = F.get(frame, 0), F.get(F.get(frame, 1), 0)
-        return F.when((trailer["_end"] == _checksum(body)) & F.forall(objects, F.isnotnull), objects)
 
-    return F.transform(F.array(F.from_json(framed, schema, _STRICT_JSON)), if_complete)[0]
+def if_written_as(value: Column | str, sql_type: str) -> Column:
+    """A variant's value if its JSON is exactly of this type (``string`` or ``bigint``), else null."""
+    return F.when(F.schema_of_variant(value) == sql_type.upper(), F.try_variant_get(value, "$", sql_type))
 
 
 def json_object_keys(body: Column) -> Column:

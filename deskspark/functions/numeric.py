@@ -21,17 +21,22 @@ def log_bucket(number: Column, resolution: int) -> Column:
     return F.floor(F.signum(number) * F.log1p(F.abs(number)) * resolution)
 
 
-def are_finite(values: Column | str) -> Column:
-    """The array is not empty, and none of its values is null, NaN or infinite."""
-    # Searching for a value that is not there gives null exactly if the array holds a null.
-    no_null = F.array_contains(values, float("inf")).isNotNull()
-    return is_finite(F.array_max(values)) & is_finite(F.array_min(values)) & no_null
+def _largest_magnitude(values: str) -> str:
+    """SQL for an array's largest absolute value: NaN if it holds one, and null if it is empty or holds a null."""
+    # Two arrays with nothing in common overlap with the answer null exactly if one of them holds a null.
+    no_null = f"arrays_overlap({values}, array(float('inf'))) IS NOT NULL"
+    return f"if({no_null}, greatest(array_max({values}), -array_min({values})), NULL)"
 
 
-def is_usable_embedding(vector: Column | str) -> Column:
-    """The vector has the encoder's size, only finite values, and a direction."""
-    has_direction = (F.array_max(vector) != 0) | (F.array_min(vector) != 0)
-    return (F.array_size(vector) == EMBEDDING_SIZE) & are_finite(vector) & has_direction
+def are_finite(values: str) -> Column:
+    """True if the array is not empty and none of its values is null, NaN or infinite; else false or null."""
+    return F.expr(f"{_largest_magnitude(values)} < double('inf')")
+
+
+def is_usable_embedding(vector: str) -> Column:
+    """True if the vector has the encoder's size, only finite values, and a direction; else false or null."""
+    unusable = "(0, double('inf'), double('nan'))"
+    return F.expr(f"array_size({vector}) = {EMBEDDING_SIZE} AND {_largest_magnitude(vector)} NOT IN {unusable}")
 
 
 def argmax(values: Column | str) -> Column:

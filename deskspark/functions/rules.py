@@ -1,6 +1,6 @@
 """Row checks generated from the ticket schema. Every flag is true or false, never null."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from deskspark.functions.literals import literal, literal_list
 from deskspark.schema import FIELD_NAMES, FIELDS, SUBCATEGORIES_BY_CATEGORY, TEXT_LIST, Field
 
+# Pairs of a fault's name and the SQL condition under which it applies.
+Faults = list[tuple[str, str]]
+
 # Each timing rule names a time and the time it must not precede.
 TIMING_RULES = {
     "resolved_before_created": ("resolved_at", "created_at"),
@@ -31,8 +34,8 @@ def rejects_null(field: Field) -> bool:
     return field.required and field.type != "timestamp"
 
 
-def value_faults(field: Field) -> list[tuple[str, str]]:
-    """The ways a non-null value can break its field's rule, as (fault, SQL condition)."""
+def value_faults(field: Field) -> Faults:
+    """The ways in which a non-null value can break its field's rule."""
     name, faults = field.name, []
     if field.domain:
         faults.append(("domain", f"{name} NOT IN ({literal_list(field.domain)})"))
@@ -47,26 +50,29 @@ def value_faults(field: Field) -> list[tuple[str, str]]:
     return faults
 
 
-def first_fault_sql(faults: list[tuple[str, str]]) -> str:
-    """SQL for the name of the first fault whose condition holds, or null."""
-    branches = " ".join(f"WHEN {condition} THEN '{fault}'" for fault, condition in faults)
-    return f"CASE {branches} END" if faults else "CAST(NULL AS string)"
+def fault_list_sql(faults_by_field: Mapping[str, Faults]) -> str:
+    """SQL for an array of (field, fault) that names, for each faulty field, the first of its faults to apply."""
+
+    def entry(name: str, faults: Faults) -> str:
+        branches = (f"WHEN {test} THEN named_struct('field', '{name}', 'fault', '{fault}')" for fault, test in faults)
+        return f"CASE {' '.join(branches)} END"
+
+    return f"array_compact(array({', '.join(entry(*item) for item in faults_by_field.items() if item[1])}))"
 
 
-def _fault_sql(name: str) -> str:
+def _typed_faults(name: str) -> Faults:
     field = FIELDS[name]
-    null_fault = [("null", f"{name} IS NULL")] if rejects_null(field) else []
-    return first_fault_sql(null_fault + value_faults(field))
+    return ([("null", f"{name} IS NULL")] if rejects_null(field) else []) + value_faults(field)
 
 
 def field_faults(names: Iterable[str] = FIELD_NAMES) -> Column:
     """The row's faulty fields, as an array of (field, fault)."""
-    entries = ", ".join(f"named_struct('field', '{name}', 'fault', {_fault_sql(name)})" for name in names)
-    return F.expr(f"filter(array({entries}), entry -> entry.fault IS NOT NULL)")
+    return F.expr(fault_list_sql({name: _typed_faults(name) for name in names}))
 
 
 def breaks_schema() -> Column:
-    return F.expr(f"coalesce({', '.join(map(_fault_sql, FIELD_NAMES))}) IS NOT NULL")
+    branches = (f"WHEN {test} THEN 1" for name in FIELD_NAMES for _, test in _typed_faults(name))
+    return F.expr(f"coalesce(CASE {' '.join(branches)} END, 0) = 1")
 
 
 def breaks_timing_rule(rule: str) -> Column:

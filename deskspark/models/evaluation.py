@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from deskspark.functions.numeric import ratio
 
 SCORES = ("precision", "recall", "f1")
-LABEL, MACRO, WEIGHTED = "label", "macro avg", "weighted avg"
+ROW_KINDS = LABEL, MACRO, WEIGHTED = "label", "macro avg", "weighted avg"
 
 
 def pair_counts(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,7 +56,7 @@ def overall_scores(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
 def report(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per model one row for each label, one of plain means and one of means weighted by support."""
     scores = label_scores(pair_counts(predictions, keys), keys)
-    kinds = scores.withColumn("row_kind", F.explode(F.array(*map(F.lit, (LABEL, MACRO, WEIGHTED)))))
+    kinds = scores.withColumn("row_kind", F.explode(F.array(*map(F.lit, ROW_KINDS))))
     weight = F.when(F.col("row_kind") == WEIGHTED, F.col("support")).otherwise(1)
     rows = kinds.groupBy(*keys, "row_kind", F.when(F.col("row_kind") == LABEL, F.col("label")).alias("label")).agg(
         *((F.sum(F.col(score) * weight) / F.sum(weight)).alias(score) for score in SCORES),

@@ -85,9 +85,8 @@ class Registry:
             lambda: read_document(self.spark, f"{folder}/model.json"),
         )
         parameters = {key: tuple(v) if isinstance(v, list) else v for key, v in description["parameters"].items()}
-        return Classifier(
-            description["target"], description["labels"], encoder, model_type.from_dict(stored), settings_type(**parameters)
-        )
+        model, settings = model_type.from_dict(stored), settings_type(**parameters)
+        return Classifier(description["target"], description["labels"], encoder, model, settings)
 
     def runs(self) -> DataFrame:
         """One row per saved run of any experiment."""
@@ -95,7 +94,8 @@ class Registry:
 
     def promote(self, experiment: str, run: str) -> None:
         """Make a run the serving one. Earlier runs, and the record of their promotions, stay."""
-        self._serving(experiment).write(small_frame(self.spark, [(run, datetime.now(UTC))], "run string, since timestamp"))
+        promotion = small_frame(self.spark, [(run, datetime.now(UTC))], "run string, since timestamp")
+        self._serving(experiment).write(promotion)
 
     def serving_run(self, experiment: str) -> str | None:
         record = self._serving(experiment)

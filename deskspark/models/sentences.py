@@ -8,10 +8,9 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deskspark.features.hashing import HashedTextEncoder
-from deskspark.models.blocks import Block, to_lists
+from deskspark.models.blocks import Block, batch_results, sum_over, to_lists
 from deskspark.operators.cosine import unit_vectors
 from deskspark.session import ship_package
 
@@ -66,8 +65,8 @@ class PretrainedEncoder:
         tokenizer.no_truncation()
         room = self.window - tokenizer.num_special_tokens_to_add(False)
 
-        def token_sum(window: tokenizers.Encoding) -> np.ndarray:
-            offered = {"input_ids": window.ids, "attention_mask": window.attention_mask, "token_type_ids": window.type_ids}
+        def token_sum(part: tokenizers.Encoding) -> np.ndarray:
+            offered = {"input_ids": part.ids, "attention_mask": part.attention_mask, "token_type_ids": part.type_ids}
             inputs = {wanted.name: np.array([offered[wanted.name]], np.int64) for wanted in session.get_inputs()}
             return session.run(None, inputs)[0][0].sum(axis=0)
 
@@ -93,17 +92,12 @@ class DistilledEncoder:
     @classmethod
     def fit(cls, pairs: DataFrame, buckets: int = 1024, l2: float = 1.0) -> Self:
         """Fit on rows of ``text`` and usable ``embedding``. Tasks emit only their share of the normal equations."""
+        if pairs.isEmpty():
+            raise ValueError("The vector store holds no usable vector to learn from")
         ship_package(pairs.sparkSession)
         words = HashedTextEncoder(("text",), buckets)
-        shares = words.transform(pairs, "embedding").mapInArrow(partial(_normal_equations, buckets), "row int, sums array<double>")
-        cells = shares.select("row", F.posexplode("sums").alias("column", "sum")).where("sum <> 0")
-        summed = cells.groupBy("row", "column").agg(F.sum("sum").alias("sum")).toArrow()
-        if not summed.num_rows:
-            raise ValueError("The vector store holds no usable vector to learn from")
-        rows, columns, sums = (column.to_numpy() for column in summed.columns)
-        system = np.zeros((buckets + 1, buckets + 1 + pairs.select(F.array_size("embedding")).first()[0]))
-        system[rows, columns] = sums
-        gram, moments = np.hsplit(system, [buckets + 1])
+        shares = batch_results(words.transform(pairs, "embedding"), partial(_normal_equations, buckets))
+        gram, moments = sum_over(shares)
         return cls(words, np.linalg.solve(gram + l2 * np.eye(buckets + 1), moments))
 
     def __call__(self, texts: DataFrame) -> DataFrame:
@@ -123,11 +117,8 @@ def _design_matrix(buckets: int, batch: pa.RecordBatch) -> np.ndarray:
     return matrix
 
 
-def _normal_equations(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system = None
+def _normal_equations(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for batch in batches:
         design = _design_matrix(buckets, batch)
-        share = np.hstack([design.T @ design, design.T @ unit_vectors(batch["embedding"])])
-        system = share if system is None else system + share
-    if system is not None:
-        yield pa.record_batch({"row": np.arange(len(system), dtype=np.int32), "sums": list(system)})
+        targets = unit_vectors(batch["embedding"]).astype(np.float32)
+        yield [(design.T @ right).astype(np.float64) for right in (design, targets)]

@@ -51,7 +51,6 @@ class Bm25Index:
         size, mean_length = counts.where(is_total).agg(F.count("*"), F.avg("length")).first()
         tf, holders = F.col("tf"), F.count("*")
         saturation = (K1 + 1) * tf / (tf + K1 * (1 - B + B * F.col("length") / (mean_length or 1)))
-        return cls(
-            counts.where(~is_total).select(*keys, "token", saturation.alias("saturation")),
-            counts.where(~is_total).groupBy("token").agg(F.log(1 + (size - holders + 0.5) / (holders + 0.5)).alias("idf")),
-        )
+        idf = F.log(1 + (size - holders + 0.5) / (holders + 0.5))
+        postings = counts.where(~is_total).select(*keys, "token", saturation.alias("saturation"))
+        return cls(postings, postings.groupBy("token").agg(idf.alias("idf")))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskspark.operators.ranking import with_running_totals
+from deskspark.operators.ranking import running_totals
 
 _BEFORE_ALL_TIMES = -(1 << 63)
 
@@ -45,7 +45,7 @@ def count_earlier(rows: DataFrame, key: str, time: str, lookbacks: Mapping[str,
     marked = named.selectExpr(key, f"stack({3 * len(lookbacks)}, {listed}) AS (lookback, grouped, at, sign, seen)")
     # At one moment, the marks that ask come before the rows that count, so equal times do not see each other.
     counting = marked.withColumn("counts", F.col("seen") == 1)
-    totals = with_running_totals(counting, ["grouped", "at", "counts", key], ["seen"])
+    totals = running_totals(counting, ["grouped", "at", "counts", key], ["seen"], [key, "lookback", "at", "sign"])
     return totals.groupBy(key).agg(
         F.timestamp_micros(F.max("at")).alias(time),
         *(F.expr(f"sum(sign * seen) FILTER (WHERE lookback = {n}) AS {name}") for n, name in enumerate(lookbacks)),

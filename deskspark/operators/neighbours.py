@@ -24,6 +24,7 @@ from deskspark.session import concurrently, ship_package
 _SIGNATURE_BITS = 62
 _ORDERS_PER_PASS = 6
 _PROBES = 400
+_SIGNED_SCHEMA = "id string, embedding array<float>, order bigint, signature bigint, offset double"
 _PAIR_SCHEMA = "id string, neighbour_id string, similarity double"
 
 
@@ -43,9 +44,9 @@ def approximate_neighbours(
     spark = vectors.sparkSession
     ship_package(spark)
     # Of many equal vectors only the k + 1 lowest ids can be anyone's neighbour, so only they are searched.
-    marked = vectors.withColumn("fingerprint", F.struct(F.xxhash64("embedding"), F.hash("embedding")).cast("struct<a:bigint,b:int>"))
+    marked = vectors.selectExpr("*", "struct(xxhash64(embedding) AS wide, hash(embedding) AS narrow) AS fingerprint")
     stored = materialize(top_k(marked, ["fingerprint"], ["id"], k + 1, "copy_no"))
-    searched = spread(stored.select("id", "embedding"), "id")
+    searched = spread(stored.select("id", "embedding"))
 
     def one_pass(number: int, earlier: DataFrame | None = None) -> DataFrame:
         pairs = _block_pairs(searched, number, k, floor, block_rows)
@@ -83,15 +84,7 @@ def _block_pairs(vectors: DataFrame, seed: int, k: int, floor: float, block_rows
     """Each vector's best partners within its block, in each of several random orders."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            units = unit_vectors(batch["embedding"])
-            for order in range(_ORDERS_PER_PASS):
-                planes = np.random.default_rng([seed, order]).normal(size=(units.shape[1], _SIGNATURE_BITS + 1))
-                sides = units @ planes
-                # Read as a Gray code, consecutive signatures differ in one hyperplane only.
-                bits = np.logical_xor.accumulate(sides[:, 1:] > 0, axis=1)
-                keys = {"order": np.full(len(units), order), "signature": bits @ (1 << np.arange(_SIGNATURE_BITS))[::-1]}
-                yield pa.record_batch({**keys, "offset": sides[:, 0].round(9), "id": batch["id"], "embedding": batch["embedding"]})
+        return (_signed(batch, seed, order) for batch in batches for order in range(_ORDERS_PER_PASS))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,10 +95,23 @@ def _block_pairs(vectors: DataFrame, seed: int, k: int, floor: float, block_rows
                     yield _pairs_within(stretch.slice(start, size).sort_by("id"), k, floor)
 
     sort_key = ["order", "signature", "offset", "id"]
-    signed = vectors.mapInArrow(sign, "order bigint, signature bigint, offset double, id string, embedding array<float>")
+    signed = vectors.mapInArrow(sign, _SIGNED_SCHEMA)
     return signed.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key).mapInArrow(compare, _PAIR_SCHEMA)
 
 
+def _signed(batch: pa.RecordBatch, seed: int, order: int) -> pa.RecordBatch:
+    """The vectors with their place in one random order: a signature, then an offset along one more direction."""
+    units = unit_vectors(batch["embedding"])
+    sides = units @ np.random.default_rng([seed, order]).normal(size=(units.shape[1], _SIGNATURE_BITS + 1))
+    # Read as a Gray code, consecutive signatures differ in one hyperplane only.
+    bits = np.logical_xor.accumulate(sides[:, 1:] > 0, axis=1)
+    return (
+        batch.append_column("order", pa.repeat(order, len(units)))
+        .append_column("signature", pa.array(bits @ (1 << np.arange(_SIGNATURE_BITS))[::-1]))
+        .append_column("offset", pa.array(sides[:, 0].round(9)))
+    )
+
+
 def _pairs_within(block: pa.RecordBatch, k: int, floor: float) -> pa.RecordBatch:
     """Partners are picked in single precision, and their similarity is then computed exactly."""
     units = unit_vectors(block["embedding"])

@@ -48,8 +48,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
 def _walk_masses(links: DataFrame, longest: int, damping: float) -> DataFrame:
     """Per ``node`` and ``length``, the damped probability ``mass`` of the walks that end there."""
     stored, pending, weighted = [], [], links.withColumn("mass", F.lit(1.0))
+    passed_on = F.col("mass") * damping / F.col("out_links")
     for length in range(1, longest + 1):
-        arrived = weighted.groupBy(F.col("target").alias("node")).agg(F.expr(f"sum(mass * {damping}D / out_links) AS mass"))
+        arrived = weighted.groupBy(F.col("target").alias("node")).agg(F.sum(passed_on).alias("mass"))
         pending.append(arrived.withColumn("length", F.lit(length)))
         if len(pending) == _STEPS_PER_WRITE or length == longest:
             stored.append(materialize(reduce(DataFrame.union, pending)))

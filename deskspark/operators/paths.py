@@ -1,69 +1,68 @@
 """The nearest of many goal nodes, for every node of a graph and at any distance."""
 
-import heapq
-from collections import defaultdict
+from collections.abc import Iterator
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskspark.operators.components import both_ways, connected_components
-from deskspark.operators.ranking import with_rank
+from deskspark.operators.components import both_ways
+from deskspark.operators.ranking import top_k
 from deskspark.operators.staging import materialize
-from deskspark.session import ship_package
 
-_REACHED = pa.schema([("node", pa.string()), ("hops", pa.int32()), ("goal", pa.string())])
+_PLAIN_PASSES = 6
 
 
-def nearest_goal(edges: DataFrame, goals: DataFrame, block_edges: int = 200_000) -> DataFrame:
+def nearest_goal(edges: DataFrame, goals: DataFrame, plain_passes: int = _PLAIN_PASSES) -> DataFrame:
     """Per ``node`` that can reach a goal and is none itself: the ``hops``, and the lowest ``goal`` that near.
 
-    Edges count both ways; ``goals`` has the column ``node``. A join settles the goals' own neighbours. A
-    search that went on like that would need one Spark job per hop, so the edges between the other nodes are
-    cut into blocks that keep connected nodes together, and each job carries distances right through a block.
+    Edges count both ways; ``goals`` has the column ``node``. In each pass the nodes whose answer has just
+    improved offer it to those within two steps. A search that outlasts ``plain_passes`` is following long
+    chains, and from then on gains shortcuts of doubling length, which cross a chain in logarithmic time.
     """
-    ship_package(edges.sparkSession)
     inward = both_ways(edges).join(goals.selectExpr("node AS target"), "target", "left_anti")
     inward = materialize(inward.join(goals.selectExpr("node AS source", "true AS from_goal"), "source", "left"))
-    frontier = best = (
-        inward.where("from_goal")
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.lit(1).alias("hops"), F.min("source").alias("goal"))
-    )
     onward = inward.where("from_goal IS NULL").select("source", "target")
-    single_block = onward.count() <= block_edges
-    blocks = onward.withColumn("block", F.lit(0)) if single_block else _in_blocks(onward, block_edges)
+    steps, shortcuts = onward.withColumn("length", F.lit(1)), _shortcuts(onward)
+
+    beside_goals = inward.where("from_goal").selectExpr("target AS node", "1 AS hops", "source AS goal", "true AS new")
+    answers = _best(beside_goals)
+    for number in count(1):
+        near = _best(_offers(answers.where("new"), steps))
+        answers = materialize(_best(answers.withColumn("new", F.lit(False)).union(near).union(_offers(near, steps))))
+        if answers.where("new").isEmpty():
+            return answers.selectExpr("node", "int(hops) AS hops", "goal")
+        if number >= plain_passes and (longer := next(shortcuts, None)) is not None:
+            steps = steps.union(longer)
+
 
-    while True:
-        seeded = blocks.join(frontier.withColumnRenamed("node", "source"), "source", "left")
-        reached = seeded.groupBy("block").applyInArrow(_search_block, "node string, hops int, goal string")
-        offers = best.withColumn("is_new", F.lit(False)).union(reached.withColumn("is_new", F.lit(True)))
-        taken = offers.groupBy("node").agg(F.min(F.struct("hops", "goal", "is_new")).alias("offer"))
-        merged = materialize(taken.select("node", "offer.*"))
-        best, frontier = merged.drop("is_new"), merged.where("is_new").drop("is_new")
-        if single_block or frontier.isEmpty():
-            return best
+def _offers(answers: DataFrame, steps: DataFrame) -> DataFrame:
+    passed_on = answers.withColumnRenamed("node", "source").join(steps, "source")
+    return passed_on.selectExpr("target AS node", "hops + length AS hops", "goal", "true AS new")
 
 
-def _in_blocks(edges: DataFrame, block_edges: int) -> DataFrame:
-    grouped = edges.join(connected_components(edges.where("source < target")).withColumnRenamed("node", "source"), "source")
-    placed = with_rank(grouped, ["component", "source", "target"], "place")
-    return placed.selectExpr("source", "target", f"place div {block_edges} AS block")
+def _best(answers: DataFrame) -> DataFrame:
+    """Each node's best answer. Among equal ones an old answer wins, so ``new`` marks true improvements."""
+    return answers.groupBy("node").agg(F.min(F.struct("hops", "goal", "new")).alias("best")).select("node", "best.*")
 
 
-def _search_block(edges: pa.Table) -> pa.Table:
-    """Dijkstra's search through one block, from the sources whose distance is given."""
-    targets, queue = defaultdict(list), []
-    for source, target, hops, goal in zip(*(edges[name].to_pylist() for name in ("source", "target", "hops", "goal"))):
-        targets[source].append(target)
-        if hops is not None:
-            queue.append((hops + 1, goal, target))
-    heapq.heapify(queue)
-    reached = {}
-    while queue:
-        hops, goal, node = heapq.heappop(queue)
-        if node not in reached:
-            reached[node] = {"node": node, "hops": hops, "goal": goal}
-            for target in targets[node]:
-                heapq.heappush(queue, (hops + 1, goal, target))
-    return pa.Table.from_pylist(list(reached.values()), _REACHED)
+def _shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
+    """Steps of length 2, 4, 8 and so on, each the two ends of a real walk, so that none can spoil a distance.
+
+    From every edge starts one walk, which never turns back and prefers well-connected neighbours.
+    """
+    edges = materialize(edges.distinct())
+    degrees = materialize(edges.groupBy("target").count())
+    exits = top_k(edges.join(degrees, "target"), ["source"], [F.desc("count"), "target"], 2, "choice")
+    exits = materialize(exits.selectExpr("source AS target", "target AS exit", "choice"))
+    # A walk is held as its first edge and as the edge that follows its end.
+    walks = materialize(
+        edges.join(exits, "target")
+        .where("exit <> source")
+        .groupBy(F.struct("source", "target").alias("first"))
+        .agg(F.expr("min_by(struct(target AS source, exit AS target), choice) AS next"))
+    )
+    for doublings in range(1, edges.count().bit_length()):
+        second_halves = walks.selectExpr("first AS next", "next AS later")
+        walks = materialize(walks.join(second_halves, "next").selectExpr("first", "later AS next"))
+        yield walks.selectExpr("first.source", "next.source AS target", f"{2**doublings}L AS length")

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from deskspark.functions.numeric import log_bucket
 from deskspark.operators.staging import materialize
+from deskspark.sources.tables import small_frame
 
 _RESOLUTION = 512
 _NULL_BUCKET = -(1 << 62)
-_MAX_BROADCAST_GROUPS = 10_000
+MAX_BROADCAST_BUCKETS = 200_000
 
 
 @dataclass(frozen=True)
@@ -34,34 +35,40 @@ def summarize(
     measures: Mapping[str, Measure],
     weight: str | None = None,
     max_groups: int | None = None,
+    always: Sequence[tuple] = (),
 ) -> DataFrame:
     """Per group: ``volume``, and for each measure ``m`` its ``m_count``, ``m_avg`` and ``m_p<percentile>``.
 
     Null and NaN values are skipped, and a statistic without values is 0. Rows with a null key belong to no
-    group. A row counts ``weight`` times. ``rows`` is read twice, so a costly input should be materialized.
+    group, and the groups listed in ``always`` appear even without rows. A row counts ``weight`` times.
+    ``rows`` is read twice, so a costly input should be materialized.
 
-    ``max_groups`` is a bound that follows from the keys' domains. If it is small, the wanted buckets are
-    broadcast outright; otherwise they are written out, and their measured size decides the join.
+    ``max_groups`` is a bound that follows from the keys' domains. Without one, the wanted buckets are stored
+    and counted to see whether they are few enough to broadcast.
     """
-    values = _long_form(rows, keys, measures, weight)
+    values = _long_form(rows, keys, measures, weight, always)
     wanted = _wanted_buckets(values, keys, measures)
-    bounded = max_groups is not None and max_groups <= _MAX_BROADCAST_GROUPS
-    wanted = F.broadcast(wanted) if bounded else materialize(wanted)
+    if max_groups is None:
+        wanted = materialize(wanted)
+    buckets_per_group = sum(1 + 2 * len(measure.percentiles) for measure in measures.values())
+    bucket_count = wanted.count() if max_groups is None else max_groups * buckets_per_group
+
+    def distinct_values(weighted: DataFrame) -> DataFrame:
+        return weighted.groupBy(*weighted.drop("_rows").columns).agg(F.sum("_rows").alias("_rows"))
 
     bucket = [*keys, "_measure", "_bucket"]
+    if bucket_count <= MAX_BROADCAST_BUCKETS:
+        candidates = distinct_values(values.join(F.broadcast(wanted), bucket))
+    else:
+        candidates = distinct_values(values).join(wanted, bucket)
     so_far = Window.partitionBy(*bucket).orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        values.join(wanted, bucket)
-        .groupBy(*wanted.columns, "_value")
-        .agg(F.sum("_rows").alias("_rows"))
-        .withColumn("_end", F.col("_below") + F.sum("_rows").over(so_far))
-    )
+    ranked = candidates.withColumn("_end", F.col("_below") + F.sum("_rows").over(so_far))
     statistics = [column for item in enumerate(measures.items()) for column in _statistics(item[0], *item[1])]
     return ranked.groupBy(*keys).agg(F.expr("coalesce(max(_volume), 0) AS volume"), *statistics)
 
 
 def _long_form(
-    rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], weight: str | None
+    rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], weight: str | None, always: Sequence[tuple]
 ) -> DataFrame:
     numbers = [F.nanvl(measure.value.try_cast("double"), F.lit(None)) for measure in measures.values()]
     values = rows.select(
@@ -69,6 +76,9 @@ def _long_form(
         (F.col(weight) if weight else F.lit(1)).alias("_rows"),
         F.posexplode(F.array(*numbers)).alias("_measure", "_value"),
     )
+    if always:
+        weightless = [(*group, 0, 0, None) for group in always]
+        values = values.union(small_frame(rows.sparkSession, weightless, values.schema))
     bucket = F.coalesce(log_bucket(F.col("_value"), _RESOLUTION), F.lit(_NULL_BUCKET))
     return values.withColumn("_bucket", bucket)
 

@@ -69,10 +69,11 @@ def with_rank(
     return ranked.select(*rows.columns, (F.col(rank) + F.col("_shift")).alias(rank), "group_size")
 
 
-def with_running_totals(rows: DataFrame, order: Sequence[Column | str], counts: Sequence[str]) -> DataFrame:
-    """Replace the non-negative ``counts`` by their totals over all rows up to and including each row.
+def running_totals(rows: DataFrame, order: Sequence[str], counts: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep``, and the totals of the non-negative ``counts`` up to and including each row.
 
-    ``order`` should tell rows apart, so that its ranges are even whatever the skew of its first columns.
+    Each range of the sorted rows is added up where it lies, and is then raised by the ranges before it.
+    ``order`` should tell rows apart, so that the ranges are even whatever the skew of its first columns.
     """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,8 +85,8 @@ def with_running_totals(rows: DataFrame, order: Sequence[Column | str], counts:
             yield batch
 
     counted = rows.withColumns({name: F.col(name).cast("bigint") for name in counts})
-    in_order = counted.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged = materialize(in_order.mapInArrow(add_up, counted.schema).withColumn("_range", F.spark_partition_id()))
+    in_order = counted.repartitionByRange(*order).sortWithinPartitions(*order).select(*keep, *counts)
+    ranged = materialize(in_order.mapInArrow(add_up, in_order.schema).withColumn("_range", F.spark_partition_id()))
     by_range = {row[0]: row[1:] for row in ranged.groupBy("_range").max(*counts).collect()}
 
     def earlier_ranges(index: int) -> Column:

@@ -18,7 +18,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of costly work per row.
 
     A large table has more splits than the cluster has cores, and is returned as it is.
@@ -26,7 +26,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or rows.rdd.getNumPartitions() * 2 > cores:
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(cores)
 
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskspark.functions.documents import accept_repeated_keys, json_member, parse_whole_json
+from deskspark.functions.documents import if_written_as, json_object
 from deskspark.settings import Settings
 from deskspark.sources.audit import Event
 from deskspark.sources.tables import read_table
@@ -17,17 +17,24 @@ LAYER_COUNTS = {
 }
 
 
+def _with_parsed(events: DataFrame, column: str, members: str) -> DataFrame:
+    """The events that belong to a run, with some members of a JSON column as columns of their own."""
+    # Unlike a projection, a generator keeps later filters from moving below the parse and repeating it.
+    parsed = F.inline(F.array(json_object(F.col(column), members)))
+    return events.where(F.col("correlation_id").isNotNull()).select("*", parsed)
+
+
 def summarize_runs(events: DataFrame) -> DataFrame:
     """Per run its event counts, time span and last event. A line that was logged twice counts once."""
-    accept_repeated_keys(events.sparkSession)
     # Payloads can be very long, so lines are compared by a digest and the payloads are never shuffled.
     details = F.sha2(F.to_json(F.array("labels_json", "metadata_json", "payload_json")), 256)
-    lines = events.where(F.col("correlation_id").isNotNull()).select(
+    labelled = _with_parsed(events, "labels_json", "env: variant")
+    lines = labelled.select(
         "correlation_id",
         "event_time",
         "event_type",
         "log_level",
-        json_member(parse_whole_json(F.col("labels_json")), "env", "string").alias("environment"),
+        if_written_as("env", "string").alias("environment"),
         F.unhex(details).alias("details"),
     )
     last_event = F.min_by("event_type", F.struct(-F.unix_micros("event_time"), "event_type"))
@@ -53,17 +60,11 @@ def audit_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_counts(events: DataFrame, online_size: int) -> DataFrame:
     """Per run the row count last reported for each layer, and whether the counts agree."""
-    accept_repeated_keys(events.sparkSession)
-    # The generator keeps later filters from being pushed below the parse, which would repeat it.
-    payloads = events.where(F.col("correlation_id").isNotNull()).select(
-        "correlation_id", "event_time", F.explode(F.array(parse_whole_json(F.col("payload_json")))).alias("payload")
-    )
-    path = json_member("payload", "entity_key", "string")
-    located = payloads.withColumn("layer", F.regexp_extract(path, f"^({'|'.join(LAYER_COUNTS)})/", 1))
-    counts = (
-        F.when(F.col("layer") == layer, json_member("payload", key, "bigint")) for layer, key in LAYER_COUNTS.items()
-    )
-    reports = located.withColumn("rows", F.coalesce(*counts)).where(F.col("rows").isNotNull())
+    members = "entity_key: string, records_loaded: variant, records_written: variant"
+    payloads = _with_parsed(events, "payload_json", members)
+    located = payloads.withColumn("layer", F.regexp_extract("entity_key", "^([a-z]+)/", 1))
+    counts = F.coalesce(*(F.when(F.col("layer") == layer, F.col(key)) for layer, key in LAYER_COUNTS.items()))
+    reports = located.withColumn("rows", if_written_as(counts, "bigint")).where(F.col("rows").isNotNull())
     last_reports = (
         F.max(F.when(F.col("layer") == layer, F.struct("event_time", "rows")))["rows"].alias(f"{layer}_rows")
         for layer in LAYER_COUNTS

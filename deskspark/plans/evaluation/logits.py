@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from deskspark.functions.numeric import are_finite, argmax, shifted_exp_sum
 from deskspark.models.stopping import MIN_IMPROVEMENT
 from deskspark.settings import Settings
-from deskspark.sources.tables import read_table
+from deskspark.sources.tables import read_table, read_tables
 
 
 def decode_logits(outputs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def decode_logits(outputs: DataFrame, runs: DataFrame) -> DataFrame:
 
 def logit_decoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn logged network outputs into predicted classes, label names and probabilities."""
-    return decode_logits(read_table(spark, data_dir, "epoch_logits"), read_table(spark, data_dir, "model_runs"))
+    return decode_logits(*read_tables(spark, data_dir, "epoch_logits", "model_runs"))
 
 
 def validation_curve(outputs: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deskspark.functions.literals import literal_array
 from deskspark.models import evaluation
 from deskspark.operators.staging import materialize
 from deskspark.sources.lake import Lake
-from deskspark.sources.tables import read_table
+from deskspark.sources.tables import read_table, read_tables
 
 
 def run_reports(predictions: DataFrame, runs: DataFrame) -> DataFrame:
@@ -14,13 +15,14 @@ def run_reports(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     reports = evaluation.report(predictions, ["run_id"])
     named = reports.join(runs.select("run_id", "model_name", "class_names"), "run_id", "left")
     listed_at = F.nullif(F.array_position("class_names", F.col("label")), F.lit(0))
-    order = Window.partitionBy("run_id").orderBy("row_kind", listed_at.asc_nulls_last(), "label")
+    section = F.array_position(literal_array(evaluation.ROW_KINDS, "string"), F.col("row_kind"))
+    order = Window.partitionBy("run_id").orderBy(section, listed_at.asc_nulls_last(), "label")
     return named.select("run_id", F.row_number().over(order).alias("row_order"), *reports.columns[1:], "model_name")
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support per run and label; each run's report is also stored as JSON."""
-    predictions, runs = read_table(spark, data_dir, "predictions"), read_table(spark, data_dir, "model_runs")
+    predictions, runs = read_tables(spark, data_dir, "predictions", "model_runs")
     reports = materialize(run_reports(predictions, runs))
     documents = evaluation.report_documents(reports, ["run_id"], F.col("model_name"))
     path = Lake.over_tables(spark, data_dir).path("reports/classification")
@@ -45,4 +47,4 @@ def rank_runs(predictions: DataFrame, runs: DataFrame) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the recorded runs of each target, to pick the model to serve."""
-    return rank_runs(read_table(spark, data_dir, "predictions"), read_table(spark, data_dir, "model_runs"))
+    return rank_runs(*read_tables(spark, data_dir, "predictions", "model_runs"))

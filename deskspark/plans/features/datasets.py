@@ -39,7 +39,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_category_datasets(lake: Lake, rows: DataFrame) -> DataFrame:
     """Store each valid category's rows in a folder of their own, and return all of them as stored."""
-    labelled = spread(rows.where(is_valid("category")), "category")
+    labelled = spread(rows.where(is_valid("category")))
     return lake.save(labelled, "datasets/by_category.parquet", "datasets", partition_by="category")
 
 

@@ -52,7 +52,7 @@ def make_offline(
 ) -> DataFrame:
     """Store the offline snapshot: every bronze row, passed through ``curate`` if one is given."""
     rows = _given_or_stored(lake, bronze, lake.layout.bronze)
-    rows = spread(rows, *position_columns(rows))
+    rows = spread(rows)
     return lake.save(rows.transform(curate) if curate else rows, lake.layout.offline, TASK)
 
 

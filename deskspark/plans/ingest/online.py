@@ -17,7 +17,7 @@ from deskspark.session import concurrently
 from deskspark.sources.audit import Event
 from deskspark.sources.batched import KeyedTable
 from deskspark.sources.lake import Lake
-from deskspark.sources.tables import read_table
+from deskspark.sources.tables import read_tables
 
 Writer = Callable[[dict[str, str]], object]
 _VERSION = ["from_change", "source_id"]
@@ -125,5 +125,5 @@ def online_slice_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the online store must add, rewrite or evict after the batch of ticket changes."""
     lake = Lake.over_tables(spark, data_dir)
     store = KeyedTable(spark, lake.path("store/latest_versions"), ["ticket_id"])
-    rows, changes = read_table(spark, data_dir, "ticket_rows"), read_table(spark, data_dir, "ticket_changes")
+    rows, changes = read_tables(spark, data_dir, "ticket_rows", "ticket_changes")
     return refresh_slice(store, rows, changes, lake.layout.online_size)

@@ -30,10 +30,3 @@ def total_and_own(name: str, total: str = ALL) -> Column:
 def by_sentiment(rows: DataFrame) -> DataFrame:
     """Each row once in the ``segment`` of all rows, and once in that of its sentiment if it is valid."""
     return rows.withColumn("segment", total_and_own("customer_sentiment"))
-
-
-def with_empty_totals(statistics: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add a row of zeros for each key in ``totals`` that an empty input left out of ``statistics``."""
-    figures = [name for name in statistics.columns if name not in totals.columns]
-    padded = statistics.unionByName(totals, allowMissingColumns=True)
-    return padded.groupBy(*totals.columns).agg(*(F.expr(f"coalesce(max({n}), 0) AS {n}") for n in figures))

@@ -34,8 +34,7 @@ def sentiment_metrics(rows: DataFrame, time_unit: int = MICROS_PER_SECOND) -> Da
         "res": measures.resolution_time(*PERCENTILES, unit=time_unit),
         "sat": measures.satisfaction(*PERCENTILES),
     }
-    statistics = summarize(measures.by_sentiment(rows), ["segment"], wanted, max_groups=SEGMENT_COUNT)
-    return measures.with_empty_totals(statistics, small_frame(rows.sparkSession, [(ALL,)], "segment string"))
+    return summarize(measures.by_sentiment(rows), ["segment"], wanted, max_groups=SEGMENT_COUNT, always=[(ALL,)])
 
 
 def _by_statistic(metrics: DataFrame) -> DataFrame:
@@ -151,9 +150,9 @@ def compare_with_cleaned(rows: DataFrame) -> DataFrame:
         ["dataset", "segment"],
         {"res": measures.resolution_time(50, 90), "sat": measures.satisfaction()},
         max_groups=2 * SEGMENT_COUNT,
+        always=[("offline", ALL), ("cleaned", ALL)],
     )
-    totals = small_frame(rows.sparkSession, [("offline", ALL), ("cleaned", ALL)], "dataset string, segment string")
-    return measures.with_empty_totals(statistics.drop("res_count", "sat_count"), totals)
+    return statistics.drop("res_count", "sat_count")
 
 
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from deskspark.functions.rules import is_valid
 from deskspark.functions.times import utc_day
+from deskspark.operators.staging import materialize
 from deskspark.operators.versions import last_written
 from deskspark.schema import NEGATIVE_SENTIMENTS
 from deskspark.sources.tables import read_table
@@ -33,11 +34,11 @@ def _baseline_sum(value: Column | str) -> Column:
 
 def velocity_scores(rows: DataFrame) -> DataFrame:
     """Each day's volume against the 28 calendar days before it, in which a day without tickets counts as 0."""
-    daily = _per_product_day(last_written(rows))
+    daily = materialize(_per_product_day(last_written(rows)))
     volume = F.col("volume").cast("decimal(18,0)")
     total, squares = (F.coalesce(_baseline_sum(value), F.lit(0)) for value in (volume, volume * volume))
     deviation = F.sqrt((squares * BASELINE_DAYS - total * total).cast("double")) / BASELINE_DAYS
-    days_of_history = F.date_diff("created_day", F.min("created_day").over(Window.partitionBy()))
+    days_of_history = F.date_diff("created_day", daily.agg(F.min("created_day")).scalar())
     mean = F.when(days_of_history >= BASELINE_DAYS, total.cast("double") / BASELINE_DAYS)
     z_score = F.round((F.col("volume") - mean) / F.greatest(deviation, F.lit(1.0)), 6)
     scored = daily.withColumns({"baseline_mean": mean, "z_score": z_score})

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskspark.functions.literals import literal_array, literal_list
 from deskspark.functions.numeric import is_finite
 from deskspark.functions.times import utc_day, utc_week
-from deskspark.operators.ranking import with_running_totals
+from deskspark.operators.ranking import running_totals
 from deskspark.operators.versions import distinct_changes
 from deskspark.schema import ALL_FEATURES, CODED_FIELDS, FIELDS
 from deskspark.sources.tables import read_table, small_frame
@@ -40,7 +41,8 @@ def population_stability(rows: DataFrame, fields: Sequence[str] = CODED_FIELDS)
     by_month = Window.partitionBy("field").orderBy("month")
     later = monthly.withColumns({"baseline": F.first("shares").over(by_month), "age": F.row_number().over(by_month)})
     now, then = (f"greatest({share}, {SHARE_FLOOR}D)" for share in ("current", "first"))
-    terms = f"map_values(map_zip_with(shares, baseline, (bucket, current, first) -> ({now} - {then}) * ln({now} / {then})))"
+    term = f"({now} - {then}) * ln({now} / {then})"
+    terms = f"map_values(map_zip_with(shares, baseline, (bucket, current, first) -> {term}))"
     return later.where("age > 1").selectExpr(
         "left(CAST(month AS string), 7) AS created_month",
         "field",
@@ -66,25 +68,22 @@ def distribution_distance(
         return sides[side].selectExpr(f"'{side}' AS side", f"posexplode(array({numbers})) AS (field_no, value)")
 
     finite = values("baseline").unionByName(values("incoming")).where(is_finite(F.col("value")))
-    counts = finite.groupBy("field_no", "value").agg(
-        *(F.count_if(F.col("side") == side).alias(name) for side in sides for name in (side, f"{side}_through"))
-    )
-    running = with_running_totals(counts, ["field_no", "value"], [f"{side}_through" for side in sides])
+    counts = finite.groupBy("field_no", "value").agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
+    running = running_totals(counts, ["field_no", "value"], list(sides), ["field_no"])
 
-    # Totals run on across fields, so a field's own share starts at the total of the fields before it.
-    sizes = {row.field_no: row[1:] for row in running.groupBy("field_no").sum(*sides).collect()}
-    totals = [sizes.get(number, (0, 0)) for number in range(len(fields))]
+    # The totals run on across fields, so a field's own values lie between the last field's end and its own.
+    ends = {row.field_no: row[1:] for row in running.groupBy("field_no").max(*sides).collect()}
+    edges = np.maximum.accumulate([(0, 0), *(ends.get(number, (0, 0)) for number in range(len(fields)))])
+    starts, sizes = edges[:-1], np.diff(edges, axis=0)
 
-    def share(index: int, side: str):
-        own = [total[index] for total in totals]
-        earlier = literal_array((sum(own[:number]) for number in range(len(own))), "bigint")
-        through = F.col(f"{side}_through") - F.get(earlier, "field_no")
-        return F.try_divide(through, F.get(literal_array(own, "bigint"), "field_no"))
+    def share(index: int, side: str) -> Column:
+        start, size = (F.get(literal_array(own[:, index].tolist(), "bigint"), "field_no") for own in (starts, sizes))
+        return F.try_divide(F.col(side) - start, size)
 
     gaps = running.groupBy("field_no").agg(F.max(F.abs(share(0, "baseline") - share(1, "incoming"))).alias("distance"))
     described = small_frame(
         baseline.sparkSession,
-        [(number, name, *total) for number, (name, total) in enumerate(zip(fields, totals))],
+        [(number, name, *sizes[number].tolist()) for number, name in enumerate(fields)],
         "field_no int, field string, baseline_count bigint, incoming_count bigint",
     )
     return described.join(gaps, "field_no", "left").drop("field_no")

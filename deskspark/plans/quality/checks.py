@@ -132,7 +132,7 @@ def run_checks(lake: Lake, rule_set: RuleSet = NO_RULES, missing_scope: Sequence
     """Store the offline rows without faults and a report of the counts, in one pass; return the report."""
     offline = lake.load(lake.layout.offline, TASK)
     counted = Observation()
-    flagged = with_flags(spread(offline, *position_columns(offline)), rule_set, missing_scope).observe(
+    flagged = with_flags(spread(offline), rule_set, missing_scope).observe(
         counted,
         F.count("*").alias("rows_evaluated"),
         *(F.count_if(flag).alias(flag) for flag in REPORTED_FLAGS),
@@ -169,7 +169,7 @@ def quarantine(lake: Lake, rule_set: RuleSet = CATEGORY_RULES) -> DataFrame:
     Unlike the default check, this one lets optional fields be null.
     """
     offline = lake.load(lake.layout.offline, TASK)
-    flagged = with_flags(spread(offline, *position_columns(offline)), rule_set, REQUIRED_FIELDS)
+    flagged = with_flags(spread(offline), rule_set, REQUIRED_FIELDS)
     reasons = F.array_compact(F.array(*(F.when(F.col(flag), reason) for reason, flag in FLAGS.items())))
     usable = flagged.where(~is_flagged()).drop(*FLAGS.values())
     held = flagged.where(is_flagged()).withColumn("reasons", reasons).drop(*FLAGS.values())

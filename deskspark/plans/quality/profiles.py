@@ -1,10 +1,12 @@
 """Reports that show an operator which rows are faulty, in which fields, and since when."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskspark.functions import rules
 from deskspark.functions.times import seconds_between, utc_day
+from deskspark.operators.ranking import top_k
+from deskspark.operators.staging import materialize
 from deskspark.plans.quality.checks import SCHEMA_SAMPLES, is_flagged, with_flags
 from deskspark.schema import FIELD_NAMES, FIELDS, TIME_FIELDS
 from deskspark.sources.tables import read_table
@@ -62,27 +64,23 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_violations(rows: DataFrame) -> DataFrame:
-    def sample(check: str, flag: Column, fields: Column, size: int, total: int) -> DataFrame:
-        first = rows.where(flag).select("row_no", fields.alias("fields")).orderBy("row_no").limit(size)
-        return first.select(
-            F.lit(check).alias("check_name"),
-            F.row_number().over(Window.orderBy("row_no")).alias("sample_no"),
-            "row_no",
-            "fields",
-            F.lit(total).cast("bigint").alias("flagged_total"),
-        )
-
     def involved(name: str) -> Column:
         broken = [rules.breaks_timing_rule(rule) for rule, pair in rules.TIMING_RULES.items() if name in pair]
         return F.when(F.greatest(*broken), name)
 
-    schema_fault, timing_fault = rules.breaks_schema(), rules.breaks_timing()
-    schema_total, timing_total = rows.agg(F.count_if(schema_fault), F.count_if(timing_fault)).first()
-    faulty_fields = rules.field_faults(sorted(FIELD_NAMES))["field"]
-    faulty_times = F.array_compact(F.array(*map(involved, sorted(TIME_FIELDS))))
-    return sample("schema", schema_fault, faulty_fields, SCHEMA_SAMPLES, schema_total).unionByName(
-        sample("timing", timing_fault, faulty_times, TIMING_SAMPLES, timing_total)
+    fields_by_check = F.create_map(
+        F.lit("schema"),
+        rules.field_faults(sorted(FIELD_NAMES))["field"],
+        F.lit("timing"),
+        F.array_compact(F.array(*map(involved, sorted(TIME_FIELDS)))),
     )
+    failed = F.map_filter(fields_by_check, lambda _, fields: F.array_size(fields) > 0)
+    violations = materialize(rows.select("row_no", F.explode(failed).alias("check_name", "fields")))
+    totals = violations.groupBy("check_name").agg(F.count("*").alias("flagged_total"))
+    first = top_k(violations, ["check_name"], ["row_no"], max(SCHEMA_SAMPLES, TIMING_SAMPLES), "sample_no")
+    wanted = F.when(F.col("check_name") == "schema", SCHEMA_SAMPLES).otherwise(TIMING_SAMPLES)
+    samples = first.where(F.col("sample_no") <= wanted).join(totals, "check_name")
+    return samples.select("check_name", "sample_no", "row_no", "fields", "flagged_total")
 
 
 def violation_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from deskspark.operators.ranking import best_scored
 from deskspark.operators.staging import fan_out, materialize, spread
 from deskspark.operators.versions import last_written
 from deskspark.session import concurrently
-from deskspark.sources.tables import read_table
+from deskspark.sources.tables import read_table, read_tables
 
 SUGGESTIONS = 3
 ARTICLE_LISTS = {
@@ -28,12 +28,13 @@ def suggest_articles(questions: DataFrame, key: str, text: str, articles: DataFr
     """
 
     def weigh_postings() -> DataFrame:
-        index = Bm25Index.build(articles.selectExpr("article_id", "product AS covers", "concat_ws(' ', title, body) AS text"))
+        documents = articles.selectExpr("article_id", "product AS covers", "concat_ws(' ', title, body) AS text")
+        index = Bm25Index.build(documents)
         weighted = index.postings.join(index.idf, "token")
         return materialize(weighted.selectExpr("token", "article_id", "covers", "saturation * idf AS weight"))
 
     def identify_questions() -> DataFrame:
-        worded = spread(questions.select(key, "product", text), key).select(key, "product", query_tokens(text).alias("words"))
+        worded = spread(questions.select(key, "product", text)).withColumn("words", query_tokens(text)).drop(text)
         return materialize(worded.withColumn("question", F.unhex(F.md5(F.to_json(F.struct("product", "words"))))))
 
     postings, asked = concurrently(questions.sparkSession, weigh_postings, identify_questions)
@@ -50,7 +51,7 @@ def suggest_articles(questions: DataFrame, key: str, text: str, articles: DataFr
 
 def bm25_article_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the three best articles for every ticket row, by the words of its subject."""
-    rows, articles = read_table(spark, data_dir, "ticket_rows"), read_table(spark, data_dir, "kb_articles")
+    rows, articles = read_tables(spark, data_dir, "ticket_rows", "kb_articles")
     return suggest_articles(rows, "row_no", "subject", articles)
 
 
@@ -61,7 +62,8 @@ def _listed(name: str) -> Column:
 
 def article_usage(rows: DataFrame, articles: DataFrame) -> DataFrame:
     lists = last_written(rows).select(
-        valid_value("satisfaction_score").alias("score"), *(_listed(name).alias(use) for use, name in ARTICLE_LISTS.items())
+        valid_value("satisfaction_score").alias("score"),
+        *(_listed(name).alias(use) for use, name in ARTICLE_LISTS.items())
     )
     mentions = lists.withColumn("article_id", F.explode(F.array_distinct(F.concat(*ARTICLE_LISTS))))
     uses = mentions.withColumns({use: F.array_contains(use, F.col("article_id")) for use in ARTICLE_LISTS})
@@ -75,13 +77,15 @@ def article_usage(rows: DataFrame, articles: DataFrame) -> DataFrame:
 
 def article_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often each article is suggested, viewed and found helpful."""
-    return article_usage(read_table(spark, data_dir, "ticket_rows"), read_table(spark, data_dir, "kb_articles"))
+    return article_usage(*read_tables(spark, data_dir, "ticket_rows", "kb_articles"))
 
 
 def judge_suggestions(rows: DataFrame) -> DataFrame:
     """Hit rate, mean reciprocal rank and mean recall of the suggestions, against the articles that helped."""
     used = last_written(rows).where(is_valid("product") & F.col("created_at").isNotNull())
-    lists = used.withColumns({"ranking": _listed(ARTICLE_LISTS["suggested"]), "relevant": _listed(ARTICLE_LISTS["helpful"])})
+    lists = used.withColumns(
+        {"ranking": _listed("auto_suggested_solutions"), "relevant": _listed("kb_articles_helpful")}
+    )
     judged = lists.where(F.array_size("relevant") > 0).withColumn("found", F.array_intersect("ranking", "relevant"))
     first_hit = F.array_min(F.transform("found", lambda article: F.array_position("ranking", article)))
     return judged.groupBy("product", utc_month("created_at").alias("created_month")).agg(

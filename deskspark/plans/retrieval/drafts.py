@@ -13,7 +13,7 @@ from deskspark.plans.retrieval.articles import suggest_articles
 from deskspark.plans.retrieval.search import FILTERS, hybrid_matches
 from deskspark.session import concurrently
 from deskspark.settings import Settings
-from deskspark.sources.tables import read_table
+from deskspark.sources.tables import read_tables
 
 CASES, ARTICLES = 3, 2
 INSTRUCTION = "Write a short resolution for this support request. Use only the evidence below, and cite its ids."
@@ -48,12 +48,15 @@ def draft_resolutions(
     """
     helpful = last_written(rows).where("resolution_helpful AND resolution <> ''")
     solved = materialize(helpful.select("ticket_id", *FILTERS, "subject", "description", "resolution"))
-    article_text = F.concat_ws(". ", "title", "body") if generator else "title"
-    cases, reading = concurrently(
-        requests.sparkSession,
-        lambda: _evidence(hybrid_matches(requests, solved, vectors, CASES), solved, "ticket_id", "resolution"),
-        lambda: _evidence(suggest_articles(requests, "request_id", "query_text", articles, ARTICLES), articles, "article_id", article_text),
-    )
+
+    def quote_cases() -> DataFrame:
+        return _evidence(hybrid_matches(requests, solved, vectors, CASES), solved, "ticket_id", "resolution")
+
+    def quote_articles() -> DataFrame:
+        found = suggest_articles(requests, "request_id", "query_text", articles, ARTICLES)
+        return _evidence(found, articles, "article_id", F.concat_ws(". ", "title", "body") if generator else "title")
+
+    cases, reading = concurrently(requests.sparkSession, quote_cases, quote_articles)
     sections = F.concat_ws(
         "\n\n",
         F.concat(F.lit("What resolved similar cases:\n"), "ticket_id_notes"),
@@ -70,5 +73,5 @@ def draft_resolutions(
 
 def resolution_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft a resolution for each search request from retrieved past cases and articles."""
-    tables = (read_table(spark, data_dir, n) for n in ("search_requests", "ticket_rows", "ticket_vectors", "kb_articles"))
+    tables = read_tables(spark, data_dir, "search_requests", "ticket_rows", "ticket_vectors", "kb_articles")
     return draft_resolutions(*tables, Settings.from_env().retrieval.generator)

@@ -16,7 +16,7 @@ from deskspark.operators.staging import fan_out, materialize
 from deskspark.operators.versions import last_written
 from deskspark.plans.retrieval.links import CaseGraph
 from deskspark.session import concurrently
-from deskspark.sources.tables import read_table
+from deskspark.sources.tables import read_table, read_tables
 
 FILTERS = ("product", "language")
 RESULTS, SHORTLIST = 10, 50
@@ -31,7 +31,7 @@ def _best(scored: DataFrame, k: int, *shown: str, decimals: int = 6) -> DataFram
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    requests, rows, vectors = (read_table(spark, data_dir, n) for n in ("search_requests", "ticket_rows", "ticket_vectors"))
+    requests, rows, vectors = read_tables(spark, data_dir, "search_requests", "ticket_rows", "ticket_vectors")
     return requests, last_written(rows), vectors
 
 
@@ -130,5 +130,5 @@ def linked_matches(requests: DataFrame, graph: CaseGraph, vectors: DataFrame) ->
 
 def graph_expanded_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen semantic search results along the links between cases, to find ones that the vectors miss."""
-    graph = CaseGraph.of(read_table(spark, data_dir, "ticket_rows"), *FILTERS)
-    return linked_matches(read_table(spark, data_dir, "search_requests"), graph, read_table(spark, data_dir, "ticket_vectors"))
+    requests, rows, vectors = read_tables(spark, data_dir, "search_requests", "ticket_rows", "ticket_vectors")
+    return linked_matches(requests, CaseGraph.of(rows, *FILTERS), vectors)

@@ -10,7 +10,7 @@ from deskspark.operators.staging import materialize
 from deskspark.operators.versions import last_written
 from deskspark.sources.batched import KeyedTable
 from deskspark.sources.lake import Lake
-from deskspark.sources.tables import read_table
+from deskspark.sources.tables import read_table, read_tables
 
 NEIGHBOURS, MIN_SIMILARITY = 5, 0.8
 
@@ -39,7 +39,7 @@ def missing_vectors(rows: DataFrame, vectors: DataFrame, model_folder: str = "")
 def sentence_embedding_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every ticket that lacks a usable vector, and keep the results in a store beside the given one."""
     lake = Lake.over_tables(spark, data_dir)
-    rows, vectors = read_table(spark, data_dir, "ticket_rows"), read_table(spark, data_dir, "ticket_vectors")
+    rows, vectors = read_tables(spark, data_dir, "ticket_rows", "ticket_vectors")
     store = KeyedTable(spark, lake.path("store/backfilled_vectors"), ["ticket_id"])
     store.upsert(missing_vectors(rows, vectors, lake.settings.retrieval.sentence_encoder))
     return store.read()

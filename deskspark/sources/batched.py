@@ -80,7 +80,7 @@ class KeyedTable:
         self._changes = AppendTable(spark, f"{path}/changes", stored_schema)
         self._snapshots = SnapshotTable(spark, f"{path}/snapshots", stored_schema)
 
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None, batch: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: int | None = None, removed: DataFrame | None = None) -> None:
         """Write ``rows``, one per key, and drop the keys in ``removed``. No key may be in both."""
         batch = self._changes.next_batch() if batch is None else batch
         changes = rows.withColumn("_removed", F.lit(False))

@@ -16,6 +16,7 @@ from deskspark.schema import FIELD_NAMES, FIELDS, TEXT_LIST
 
 EXPORT_COLUMNS = ("file_id", "file_path", "landed_at", "body")
 FORMATS = ("json", "parquet", "csv")
+LARGE_BODY_BYTES = 4 << 20
 DECLARED_TYPES = {name: field.type for name, field in FIELDS.items()}
 
 
@@ -25,18 +26,17 @@ def file_format() -> Column:
     return F.coalesce(*known, F.lit("unknown"))
 
 
-def files_of_format(exports: DataFrame, name: str) -> DataFrame:
-    return spread(exports.where(F.col("file_path").endswith(name)), "file_id")
+def files_of_format(files: DataFrame, name: str) -> DataFrame:
+    return files.where(F.col("file_path").endswith(name))
 
 
 def record_count() -> Column:
     """The number of records in a JSON or CSV body; null if the body is unreadable or of another format."""
     body = F.col("body")
-    csv_lines = F.array_size(documents.csv_records(body))
-    without_header = F.transform(F.array(csv_lines), lambda lines: lines - (lines > 0).cast("int"))[0]
+    without_header = F.filter(documents.csv_records(body), lambda _, place: place > 0)
     return (
         F.when(file_format() == "json", F.array_size(documents.json_objects(body)))
-        .when(file_format() == "csv", without_header)
+        .when(file_format() == "csv", F.array_size(without_header))
         .cast("bigint")
     )
 
@@ -46,6 +46,18 @@ def _json_value(name: str) -> RawValue:
     return RawValue(f"_record.texts.{name}", f"schema_of_variant({value})", f"try_cast({value} AS {TEXT_LIST})")
 
 
+def _in_pieces(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Bodies with the number of their ``first_record``: small ones whole, large ones as one array per record.
+
+    A large file's parsed values thus never fill one task's memory, and its records can be spread.
+    """
+    body = F.col("body")
+    records = F.when(documents.json_objects(body).isNotNull(), F.from_json(body, "array<string>"))
+    singles = F.transform(records, lambda record: F.concat(F.lit("["), record, F.lit("]")))
+    pieces = F.when(F.octet_length(body) > LARGE_BODY_BYTES, singles).otherwise(F.array(body))
+    return spread(files.select(*keep, F.posexplode(pieces).alias("first_record", "body")))
+
+
 def _json_records(files: DataFrame, keep: Sequence[str], types: Mapping[str, str], *views: Column) -> DataFrame:
     """One row per object of the readable bodies: ``keep``, ``record_no``, ``_record`` and the typed fields.
 
@@ -58,9 +70,10 @@ def _json_records(files: DataFrame, keep: Sequence[str], types: Mapping[str, str
     records = F.when(F.col("values").isNotNull(), F.arrays_zip("values", texts.alias("texts"), *views))
     typed = (f"{read_sql(_json_value(name), sql_type)} AS {name}" for name, sql_type in types.items())
     return (
-        files.withColumn("values", values)
-        .select(*keep, F.posexplode(records).alias("record_no", "_record"))
-        .selectExpr(*keep, "bigint(record_no) AS record_no", "_record", *typed)
+        _in_pieces(files, keep)
+        .withColumn("values", values)
+        .select(*keep, "first_record", F.posexplode(records).alias("place", "_record"))
+        .selectExpr(*keep, "bigint(first_record + place) AS record_no", "_record", *typed)
     )
 
 
@@ -76,22 +89,23 @@ def json_tickets(
 
 def unreadable_json_files(files: DataFrame) -> DataFrame:
     """The files whose body is not one complete JSON array of objects."""
-    return files.where(documents.json_objects(F.col("body")).isNull())
+    # A plain filter would be pushed below the spreading; the output of a generator cannot be.
+    verdict = F.explode(F.array(documents.json_objects(F.col("body")).isNull()))
+    return spread(files).withColumn("unreadable", verdict).where("unreadable").drop("unreadable")
 
 
 def json_record_faults(files: DataFrame) -> DataFrame:
     """One row per JSON record and faulty key: ``file_id``, ``record_no``, ``field`` and ``fault``."""
 
-    def entry(name: str) -> str:
-        field, text = FIELDS[name], _json_value(name).text
-        faults = [("unreadable", f"{text} IS NOT NULL AND {name} IS NULL"), *rules.value_faults(field)]
-        if rules.rejects_null(field):
-            faults.insert(0, ("null", f"{text} IS NULL"))
+    def faults(name: str) -> rules.Faults:
+        field, text, listed = FIELDS[name], _json_value(name).text, []
         if field.required:
-            faults.insert(0, ("absent", f"{text} IS NULL AND NOT array_contains(_record.keys, '{name}')"))
-        return f"named_struct('field', '{name}', 'fault', {rules.first_fault_sql(faults)})"
+            listed.append(("absent", f"{text} IS NULL AND NOT array_contains(_record.keys, '{name}')"))
+        if rules.rejects_null(field):
+            listed.append(("null", f"{text} IS NULL"))
+        return [*listed, ("unreadable", f"{text} IS NOT NULL AND {name} IS NULL"), *rules.value_faults(field)]
 
-    known = f"filter(array({', '.join(map(entry, FIELD_NAMES))}), entry -> entry.fault IS NOT NULL)"
+    known = rules.fault_list_sql({name: faults(name) for name in FIELD_NAMES})
     extra_keys = f"array_distinct(filter(_record.keys, key -> key NOT IN ({literal_list(FIELD_NAMES)})))"
     extra = f"transform({extra_keys}, key -> named_struct('field', key, 'fault', 'extra'))"
     keys = documents.json_object_keys(F.col("body")).alias("keys")
@@ -108,7 +122,7 @@ def text_cell(cell: str, sql_type: str) -> RawValue:
 
 def csv_tickets(files: DataFrame) -> DataFrame:
     """The typed records of every readable CSV body, each read by its own header."""
-    lines = files.select("file_id", documents.csv_records(F.col("body")).alias("lines"))
+    lines = spread(files).select("file_id", documents.csv_records(F.col("body")).alias("lines"))
     headed = lines.withColumn("header", documents.csv_cells(F.get("lines", 0)))
     records = headed.selectExpr("file_id", "header", "posexplode_outer(lines) AS (line_no, line)")
     cells = records.where("line_no > 0").withColumn("cells", documents.csv_cells(F.col("line")))

@@ -40,11 +40,9 @@ def online_upsert_job(lake: Lake, changes: DataFrame) -> StreamJob:
         batch = materialize(batch)
         written, failed = batch.agg(F.count("ticket_id"), F.max(F.when(keyless, F.col("versions")))).first()
         store.upsert(batch.where(~keyless), batch=number)
-        with lake:
-            failures = {"records_failed_so_far": failed} if failed else {}
-            lake.audit.record(
-                Event.PUBLISHED, {"batch": number, **failures}, warn=bool(failed), key="ticket_id", records_written=written
-            )
+        metadata = {"batch": number} | ({"records_failed_so_far": failed} if failed else {})
+        lake.audit.record(Event.PUBLISHED, metadata, warn=bool(failed), key="ticket_id", records_written=written)
+        lake.audit.flush()
 
     return StreamJob(lake, "online_upsert", current.writeStream.outputMode("update").foreachBatch(upsert), store.read)
 
@@ -90,7 +88,8 @@ def current_metrics_job(lake: Lake, changes: DataFrame) -> StreamJob:
     def latest_metrics() -> DataFrame:
         return published.read() if published.batches() else sentiment_metrics(tickets.read())
 
-    return StreamJob(lake, "current_metrics", current.writeStream.outputMode("update").foreachBatch(publish), latest_metrics)
+    writer = current.writeStream.outputMode("update").foreachBatch(publish)
+    return StreamJob(lake, "current_metrics", writer, latest_metrics)
 
 
 def stream_current_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

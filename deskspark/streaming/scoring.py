@@ -23,7 +23,9 @@ def _append_job(lake: Lake, name: str, rows: DataFrame) -> StreamJob:
     spark, path = lake.spark, lake.path(f"predictions/{name}")
 
     def stored() -> DataFrame:
-        return spark.read.schema(rows.schema).parquet(path) if files.exists(spark, path) else small_frame(spark, [], rows.schema)
+        if not files.exists(spark, path):
+            return small_frame(spark, [], rows.schema)
+        return spark.read.schema(rows.schema).parquet(path)
 
     return StreamJob(lake, name, rows.writeStream.format("parquet").option("path", path), stored)
 
@@ -36,7 +38,7 @@ def train_triage_model(trainer: Trainer) -> str:
 
 def triage_job(lake: Lake, changes: DataFrame, classifier: Classifier) -> StreamJob:
     """Append one prediction per change. Repeats are dropped after scoring, when the rows are narrow."""
-    scored = classifier.predict(changes, "change_id", "ticket_id").drop("probabilities")
+    scored = classifier.predict(changes, "change_id", "ticket_id").drop("logits", "probabilities")
     return _append_job(lake, "triage", distinct_changes(scored))
 
 
@@ -78,4 +80,5 @@ def outcome_job(lake: Lake, predictions: DataFrame, feedback: DataFrame, runs: D
 def stream_prediction_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the stream of predictions with the stream of agent feedback, to feed outcomes back to each run."""
     streams = (stream_table(spark, data_dir, name) for name in ("predictions", "agent_feedback"))
-    return outcome_job(Lake.over_tables(spark, data_dir), *streams, read_table(spark, data_dir, "model_runs")).catch_up()
+    runs = read_table(spark, data_dir, "model_runs")
+    return outcome_job(Lake.over_tables(spark, data_dir), *streams, runs).catch_up()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deskspark.functions.rules import is_valid
 from deskspark.functions.times import MICROS_PER_HOUR, micros_between, utc_day
@@ -16,6 +17,7 @@ from deskspark.streaming.job import StreamJob
 BURST_GAP_MICROS = 24 * MICROS_PER_HOUR
 MIN_BURST_TICKETS = 2
 BURST_KEY = ["customer_id", "burst_start"]
+BURST_SCHEMA = "customer_id string, burst_start timestamp, burst_end timestamp, ticket_count bigint"
 
 
 def velocity_job(lake: Lake, rows: DataFrame) -> StreamJob:
@@ -30,8 +32,7 @@ def velocity_job(lake: Lake, rows: DataFrame) -> StreamJob:
         )
     )
     table = KeyedTable(lake.spark, lake.path("signals/velocity"), ["product", "window_start"], counts.schema)
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda batch, number: table.upsert(batch, batch=number))
-    return StreamJob(lake, "velocity", writer, table.read)
+    return StreamJob(lake, "velocity", counts.writeStream.outputMode("update").foreachBatch(table.upsert), table.read)
 
 
 def stream_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,9 @@ def find_bursts(openings: DataFrame) -> DataFrame:
     large share of all rows thus costs a window over their days, not over their rows.
     """
     dated = openings.withColumn("day", utc_day("created_at"))
-    days = dated.groupBy("customer_id", "day").agg(F.min("created_at").alias("first"), F.max("created_at").alias("last"))
+    days = dated.groupBy("customer_id", "day").agg(
+        F.min("created_at").alias("first"), F.max("created_at").alias("last")
+    )
     in_order = Window.partitionBy("customer_id").orderBy("day")
     continues = micros_between(F.lag("last").over(in_order), "first") <= BURST_GAP_MICROS
     starts = days.withColumn("start", F.when(continues, None).otherwise(F.col("first")))
@@ -62,9 +65,8 @@ def find_bursts(openings: DataFrame) -> DataFrame:
 def burst_job(lake: Lake, rows: DataFrame) -> StreamJob:
     """Keep a table of bursts. Each batch rebuilds those of its own customers, since a late row can join two."""
     arriving = rows.select("customer_id", "ticket_id", "created_at").dropna()
-    shape = arriving.selectExpr("customer_id", "created_at AS burst_start", "created_at AS burst_end", "0L AS ticket_count")
     openings = AppendTable(lake.spark, lake.path("signals/openings"), arriving.schema)
-    table = KeyedTable(lake.spark, lake.path("signals/bursts"), BURST_KEY, shape.schema)
+    table = KeyedTable(lake.spark, lake.path("signals/bursts"), BURST_KEY, StructType.fromDDL(BURST_SCHEMA))
 
     @scratch_scope()
     def update(batch: DataFrame, number: int) -> None:
@@ -73,7 +75,7 @@ def burst_job(lake: Lake, rows: DataFrame) -> StreamJob:
         earlier = openings.read(before=number).join(customers, "customer_id", "left_semi")
         bursts = materialize(find_bursts(new.unionByName(earlier)))
         outdated = table.read(before=number).join(customers, "customer_id", "left_semi")
-        table.upsert(bursts, removed=outdated.join(bursts, BURST_KEY, "left_anti"), batch=number)
+        table.upsert(bursts, number, removed=outdated.join(bursts, BURST_KEY, "left_anti"))
 
     return StreamJob(lake, "bursts", arriving.writeStream.foreachBatch(update), table.read)
 

@@ -85,7 +85,8 @@ def _redelivered(random: Random, rows: list[dict]) -> list[dict]:
 
 def _audit_line(random: Random) -> dict:
     counts = dict.fromkeys(["records_loaded", "records_written"], random.choice([5] * 8 + [6, 5.0, "5", None]))
-    payload = json.dumps({"entity_key": random.choice(["raw/a", "bronze/a", "offline/a", "online/a", "Raw/a", 1])} | counts)
+    path = random.choice(["raw/a", "bronze/a", "offline/a", "online/a", "Raw/a", 1])
+    payload = json.dumps({"entity_key": path} | counts)
     return {
         "event_time": at(random.randrange(3)),
         "event_type": random.choice(list(Event)).value,

@@ -16,7 +16,8 @@ from deskspark.schema import FIELD_NAMES, TIME_FIELDS
 from deskspark.sources import exports
 from deskspark.sources.audit import Event
 from deskspark.sources.loader import load_tickets
-from tests.support import START, column, export_frame, frame, numbered, records, ticket
+from tests.awkward import awkward_tables
+from tests.support import START, assert_same_rows, column, export_frame, frame, numbered, records, ticket
 
 # Field, raw JSON, and the value it is read as.
 SPELLINGS = [
@@ -82,6 +83,15 @@ def test_the_last_of_a_repeated_key_wins(spark):
     assert (row["subject"], row["tags"], row["region"]) == ("b", None, "EU")
 
 
+def test_a_large_body_is_split_into_records_and_reads_the_same(spark, monkeypatch):
+    files = frame(spark, "export_files", awkward_tables(seed=6)["export_files"])
+    readers = (exports.json_tickets, exports.json_record_faults)
+    whole = [read(files).toArrow() for read in readers]
+    monkeypatch.setattr(exports, "LARGE_BODY_BYTES", 3)
+    for read, expected in zip(readers, whole):
+        assert_same_rows(read(files).toArrow(), expected)
+
+
 def count_objects(body: str) -> int | None:
     try:
         parsed = json.loads(body, parse_constant=int)

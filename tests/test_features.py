@@ -76,14 +76,18 @@ def zipf_texts(count: int) -> list[list[str]]:
     return [[f"w{int(random.paretovariate(0.6))}" for _ in range(random.randrange(20))] for _ in range(count)]
 
 
+ALL_TIED = [[f"w{(n * 7) % 3001}" for n in range(3001)]] * 2
+
+
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("texts", [zipf_texts(600), [[f"w{(n * 7) % 3001}" for n in range(3001)]] * 2], ids=["zipf", "tied"])
+@pytest.mark.parametrize("texts", [zipf_texts(600), ALL_TIED], ids=["zipf", "tied"])
 def test_pruned_counting_finds_the_exact_vocabulary(spark, texts):
     totals = Counter(term for words in texts for term in runs_of(words, 4))
     holders = Counter(term for words in texts for term in set(runs_of(words, 4)))
     kept = sorted((term for term in totals if holders[term] >= 2), key=lambda term: (-totals[term], term))[:40]
     fitted = Vocabulary.fit(small_frame(spark, zip(texts), "words array<string>"), TextSettings(40, max_words=4))
-    assert [(t.term, t.total_count, t.doc_count) for t in fitted.terms] == [(t, totals[t], holders[t]) for t in sorted(kept)]
+    expected = [(term, totals[term], holders[term]) for term in sorted(kept)]
+    assert [(one.term, one.total_count, one.doc_count) for one in fitted.terms] == expected
 
 
 def assert_within_error(estimates: dict[str, int], totals: Counter, error: float) -> None:

@@ -6,8 +6,9 @@ from random import Random
 
 import pytest
 
+from deskspark.operators import paths
 from deskspark.operators.components import connected_components
-from deskspark.operators.paths import nearest_goal
+from deskspark.operators.staging import materialize
 from deskspark.sources.tables import small_frame
 from tests.support import records
 
@@ -46,14 +47,15 @@ def test_components_are_complete_on_a_long_shuffled_chain(spark):
     assert all(nodes == spread_from(edges, [name]).keys() for name, nodes in members.items())
 
 
-@pytest.mark.parametrize("block_edges", [600, 100_000])
-def test_nearest_goal_is_exact_within_and_across_blocks(spark, block_edges):
-    edges = tangle(12) + list(pairwise(f"step{number:04}" for number in range(700)))
-    goals = sorted({"step0000", edges[0][0], edges[20][0], edges[21][0], *(edge[0] for edge in edges[215:225])})
-    found = nearest_goal(
-        small_frame(spark, edges, "source string, target string"),
-        small_frame(spark, zip(goals), "node string"),
-        block_edges,
-    )
+def test_nearest_goal_crosses_a_long_chain_with_side_branches_in_few_passes(spark, monkeypatch):
+    edges = tangle(200)
+    edges += [(node, f"leaf of {node}") for node, _ in edges[:199:3]]
+    goals = sorted({edges[0][0], edges[220][0], edges[221][0], *(edge[0] for edge in edges[400:410])})
+    stored = []
+    monkeypatch.setattr(paths, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    graph = small_frame(spark, edges, "source string, target string")
+    found = paths.nearest_goal(graph, small_frame(spark, zip(goals), "node string"), plain_passes=1)
+
     expected = {node: way for node, way in spread_from(edges, goals).items() if node not in goals}
     assert {row["node"]: (row["hops"], row["goal"]) for row in records(found)} == expected
+    assert len(stored) < 30

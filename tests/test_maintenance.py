@@ -46,8 +46,9 @@ def test_a_whole_run_stores_every_output_and_a_log_that_balances(spark, make_lak
     lake = make_lake(online_size=2)
     run_maintenance(lake)
 
-    layers = {name: column(lake.read(getattr(lake.layout, name)), "ticket_id") for name in ("bronze", "online", "cleaned")}
-    assert layers == {"bronze": ["T0", "T1", "T2", "T3"], "online": ["T0", "T1"], "cleaned": ["T1", "T2", "T3"]}
+    assert column(lake.read(lake.layout.bronze), "ticket_id") == ["T0", "T1", "T2", "T3"]
+    assert column(lake.read(lake.layout.online), "ticket_id") == ["T0", "T1"]
+    assert column(lake.read(lake.layout.cleaned), "ticket_id") == ["T1", "T2", "T3"]
     assert list(tmp_path.glob("offline/tickets.parquet/*.snappy.parquet"))
     assert column(online_store(lake).read(), "ticket_id") == ["T0", "T1"]
     report = read_document(spark, lake.path(lake.layout.quality_report))
@@ -168,7 +169,8 @@ def test_category_datasets_replace_earlier_output(spark, make_lake, tmp_path):
 
 
 def test_the_environment_overrides_settings():
-    settings = Settings.from_env({"DESKSPARK__DATA__ROOT": "s3a://desk", "DESKSPARK__TUNING__DEPTH": "[2, 3]", "X": "1"})
+    variables = {"DESKSPARK__DATA__ROOT": "s3a://desk", "DESKSPARK__TUNING__DEPTH": "[2, 3]", "OTHER": "1"}
+    settings = Settings.from_env(variables)
     assert (settings.data.root, settings.tuning.depth, settings.data.online_size) == ("s3a://desk", (2, 3), 10_000)
     with pytest.raises(ValueError, match="names no setting"):
         Settings.from_env({"DESKSPARK__DATA__COLOUR": "red"})

@@ -30,7 +30,7 @@ DURATIONS = {
     31_536_000.0: "P1Y",
     -31_622_461.5: "-P1Y1DT1M1.5S",
 }
-DECIMALS = {100.0: "100", 0.5: "0.5", 0.0: "0", -1e-9: "0", 1e-6: "0.000001", 1e15: "1000000000000000", 2 / 3: "0.666667"}
+DECIMALS = {100.0: "100", 0.5: "0.5", 0.0: "0", -1e-9: "0", 1e-6: "0.000001", 1e15: str(10**15), 2 / 3: "0.666667"}
 
 
 def test_durations_are_written_and_read_back(spark):
@@ -45,7 +45,8 @@ def test_half_microseconds_go_to_the_even_one(spark):
 
 
 def test_decimals_have_no_exponent_and_no_trailing_zeros(spark):
-    assert dict(small_frame(spark, zip(DECIMALS), "x double").select("x", decimal_text(F.col("x"))).collect()) == DECIMALS
+    written = small_frame(spark, zip(DECIMALS), "x double").select("x", decimal_text(F.col("x")))
+    assert dict(written.collect()) == DECIMALS
 
 
 def test_absent_columns_are_named_in_order(spark):
@@ -54,7 +55,8 @@ def test_absent_columns_are_named_in_order(spark):
 
 
 def test_an_unreadable_score_counts_in_the_volume_only(spark):
-    rows = ticket_frame(spark, {"subject": "4"}, {"subject": "oops"}, {"subject": None, "customer_sentiment": "neutral"})
+    unscored = {"subject": None, "customer_sentiment": "neutral"}
+    rows = ticket_frame(spark, {"subject": "4"}, {"subject": "oops"}, unscored)
     metrics = sentiment_metrics(rows.withColumn("satisfaction_score", F.col("subject")))
     assert sorted(metrics.select("segment", "volume", "sat_count", "sat_p90").collect()) == [
         ("all", 3, 1, 4.0),
@@ -91,7 +93,8 @@ def test_estimated_percentiles_are_within_half_a_percent_in_rank(spark, snapshot
             for key in product(["all", f"{row['created_at']:%Y-%m}"], segments):
                 groups[key].append((row["resolved_at"] - row["created_at"]).total_seconds())
 
-    estimates = {(row["created_month"], row["segment"]): row for row in records(approx_segment_percentiles(spark, folder))}
+    found = records(approx_segment_percentiles(spark, folder))
+    estimates = {(row["created_month"], row["segment"]): row for row in found}
     assert {key: row["res_count"] for key, row in estimates.items()} == {key: len(own) for key, own in groups.items()}
     for (key, row), percent in product(estimates.items(), (50, 75, 90)):
         values, estimate = np.array(groups[key]), row[f"res_p{percent}"]

@@ -151,7 +151,8 @@ def test_cross_validation_agrees_whether_fits_or_rows_are_spread(data):
 def test_the_default_grid_has_144_candidates_with_l2_varying_fastest():
     candidates = tuning.grid(BoostingSettings(), TuningSettings())
     assert len(set(candidates)) == 144
-    assert [(one.rounds, one.column_share, one.l2) for one in candidates[:3]] == [(500, 0.7, 0.5), (500, 0.7, 1), (500, 0.9, 0.5)]
+    first = [(one.rounds, one.column_share, one.l2) for one in candidates[:3]]
+    assert first == [(500, 0.7, 0.5), (500, 0.7, 1), (500, 0.9, 0.5)]
 
 
 def test_guided_trials_close_in_on_a_peak():

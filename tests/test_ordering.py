@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from deskspark.operators.lookback import Lookback, count_earlier
 from deskspark.operators.percentiles import Measure, summarize
-from deskspark.operators.ranking import with_rank, with_running_totals
+from deskspark.operators.ranking import running_totals, with_rank
 from deskspark.operators.sampling import uniform_sample
 from deskspark.operators.timeline import Timeline
 from deskspark.sources.tables import small_frame
@@ -56,7 +56,7 @@ def test_ranks_run_across_ranges_and_start_again_in_each_group(rows, skewed):
 
 
 def test_running_totals_run_across_ranges_and_batches(rows):
-    totals = with_running_totals(rows.withColumn("amount", F.col("row_no") % 3), ["row_no"], ["amount"])
+    totals = running_totals(rows.withColumn("amount", F.col("row_no") % 3), ["row_no"], ["amount"], ["row_no"])
     assert column(totals, "amount", "row_no") == list(accumulate(number % 3 for number in range(600)))
 
 
@@ -82,7 +82,7 @@ def test_a_sample_is_uniform_and_ignores_partitioning(spark):
 VALUES = st.one_of(st.none(), st.just(float("nan")), st.integers(-3, 3).map(float), st.floats(-1e12, 1e12))
 
 
-@pytest.mark.parametrize("max_groups", [3, None])
+@pytest.mark.parametrize("max_groups", [3, None, 10**9])
 @settings(max_examples=3, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.sampled_from("aaabc"), VALUES, st.integers(1, 3)), min_size=60, max_size=60))
 def test_percentiles_equal_numpy(spark, max_groups, table):

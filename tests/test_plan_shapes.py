@@ -27,11 +27,13 @@ def rows(spark, data_root, set_conf):
     return read_table(spark, str(data_root / "sf0.001"), "ticket_rows")
 
 
-def test_parsing_and_checking_need_no_shuffle_and_no_python(spark, data_root):
-    files = read_table(spark, str(data_root / "sf0.001"), "export_files")
+def test_parsing_and_checking_need_no_shuffle_and_no_python(spark, data_root, tmp_path):
+    one_split = read_table(spark, str(data_root / "sf0.001"), "export_files")
+    one_split.repartition(spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "files"))
+    files = spark.read.parquet(*[str(tmp_path / "files")] * spark.sparkContext.defaultParallelism)
     described = plan(with_flags(exports.json_tickets(files)))
     assert not re.search("Exchange|Python|Arrow", described)
-    assert described.count("from_json(") == 2
+    assert described.count("from_json(") == 4, "two passes to split a large body, and two to read the records"
 
 
 def test_slices_and_splits_are_filters_that_reach_the_scan(rows):
@@ -42,8 +44,8 @@ def test_slices_and_splits_are_filters_that_reach_the_scan(rows):
 
 def test_metrics_read_four_columns_and_hold_no_group_in_memory(rows):
     described = plan(sentiment_metrics(rows))
-    scanned = {name for schema in re.findall("ReadSchema: struct<(.*)>", described) for name in re.findall(r"(\w+):", schema)}
-    assert scanned == set(METRIC_FIELDS)
+    scanned = ",".join(re.findall("ReadSchema: struct<(.*)>", described))
+    assert set(re.findall(r"(\w+):", scanned)) == set(METRIC_FIELDS)
     assert not re.search(r"percentile\(|collect_list|SinglePartition", described)
 
 
@@ -63,4 +65,4 @@ def test_a_hot_key_is_split_when_a_stored_lookup_is_too_large_to_broadcast(spark
 
 def test_a_table_with_enough_splits_is_not_spread(spark):
     wide = spark.range(0, 100, 1, spark.sparkContext.defaultParallelism)
-    assert spread(wide, "id") is wide
+    assert spread(wide) is wide

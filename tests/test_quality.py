@@ -54,7 +54,7 @@ def test_each_fault_raises_its_own_flags(spark):
     assert [{check for check, flag in FLAGS.items() if row[flag]} for row in flagged] == [failed for _, failed in CASES]
 
 
-@pytest.mark.parametrize("reshape", [lambda rows: rows.drop("resolved_at"), lambda rows: rows.withColumn("x", F.lit(1))])
+@pytest.mark.parametrize("reshape", [lambda rows: rows.drop("resolved_at"), lambda rows: rows.selectExpr("*", "1 x")])
 def test_an_absent_or_extra_column_fails_every_row(spark, make_lake, reshape):
     lake = make_lake()
     lake.save(reshape(ticket_frame(spark, {}, {})), lake.layout.offline, "test")

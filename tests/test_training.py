@@ -12,6 +12,7 @@ from deskspark.models.registry import Registry
 from deskspark.plans.evaluation.reports import classification_report
 from deskspark.plans.training import classifiers, serving
 from deskspark.schema import ALL_FEATURES, CATEGORIES, SENTIMENTS, SUBCATEGORIES_BY_CATEGORY, MissingColumnsError
+from deskspark.sources.tables import read_table
 from deskspark.streaming.scoring import stream_triage_scoring
 from tests.awkward import awkward_tables
 from tests.support import at, column, numbered, records, ticket, write_tables
@@ -27,7 +28,7 @@ QUICK = {
     "TUNING__SAMPLE_SIZE": "150",
     "TUNING__TRIALS": "7",
 }
-ODD_FEATURES = [dict.fromkeys(ALL_FEATURES.columns), {"resolution_time_hours": math.nan}, {"resolution_time_hours": math.inf}]
+ODD_FEATURES = [dict.fromkeys(ALL_FEATURES.columns), *({"resolution_time_hours": x} for x in (math.nan, math.inf))]
 VALIDATION_ROWS = range(281, 341)
 
 
@@ -62,7 +63,7 @@ def folder(spark, tickets, tmp_path, monkeypatch) -> str:
     for name, value in (QUICK | {"DATA__ROOT": str(tmp_path)}).items():
         monkeypatch.setenv(f"DESKSPARK__{name}", value)
     changes = [row | {"change_id": row["row_no"], "received_at": at(0), "channel": "fax"} for row in tickets[:50]]
-    feedback = {"feedback_id": 1, "ticket_id": "T53", "given_at": at(0), "target_field": "category", "label": "Security"}
+    feedback = dict(feedback_id=1, ticket_id="T53", given_at=at(0), target_field="category", label="Security")
     return write_tables(tmp_path / "in", ticket_rows=tickets, ticket_changes=changes * 2, agent_feedback=[feedback] * 2)
 
 
@@ -82,8 +83,8 @@ def test_every_validly_labelled_validation_row_is_predicted(spark, folder, tmp_p
 
 
 def test_test_rows_and_other_targets_influence_nothing(spark, folder, tickets, tmp_path):
-    altered = [row | {"subcategory": None} | ({"subject": "Security "} if row["row_no"] > 340 else {}) for row in tickets]
-    other = write_tables(tmp_path / "other", ticket_rows=altered)
+    altered = tickets[:340] + [row | {"subject": "Security "} for row in tickets[340:]]
+    other = write_tables(tmp_path / "other", ticket_rows=[row | {"subcategory": None} for row in altered])
     first, second = (records(classifiers.train_category_boosted(spark, path), "row_no") for path in (folder, other))
     assert first == second
 
@@ -104,7 +105,7 @@ def test_a_training_run_reports_every_category_for_both_models(spark, folder):
 
 
 def test_the_command_line_trains_one_model_on_a_layer_without_row_numbers(spark, folder, tmp_path, capsys):
-    spark.read.parquet(f"{folder}/ticket_rows.parquet").drop("row_no").write.parquet(f"{tmp_path}/online/tickets.parquet")
+    read_table(spark, folder, "ticket_rows").drop("row_no").write.parquet(f"{tmp_path}/online/tickets.parquet")
     main(["train", "--no-boosted"])
     assert "neural" in capsys.readouterr().out
     assert [path.name for path in (tmp_path / "models").iterdir()] == ["category_neural"]
@@ -122,12 +123,14 @@ def test_training_fails_clearly_on_unusable_input(spark, folder, tickets, tmp_pa
     for problem, rows in cases.items():
         with pytest.raises(ValueError, match=problem):
             classifiers.training_run(spark, write_tables(tmp_path / problem, ticket_rows=rows))
-    spark.read.parquet(f"{folder}/ticket_rows.parquet").drop("tags").write.parquet(f"{tmp_path}/ticket_rows.parquet")
+    read_table(spark, folder, "ticket_rows").drop("tags").write.parquet(f"{tmp_path}/ticket_rows.parquet")
     with pytest.raises(MissingColumnsError, match="tags"):
         classifiers.training_run(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize(("job", "count"), [(classifiers.boosted_grid_search, 32), (classifiers.adaptive_parameter_search, 7)])
+@pytest.mark.parametrize(
+    ("job", "count"), [(classifiers.boosted_grid_search, 32), (classifiers.adaptive_parameter_search, 7)]
+)
 def test_a_search_refits_and_saves_its_first_best_candidate(spark, folder, tmp_path, job, count):
     trials = records(job(spark, folder), "candidate_no")
     best = max(trials, key=lambda trial: trial["mean_f1"])
@@ -146,7 +149,9 @@ def test_batch_scoring_gives_all_five_probabilities_once_per_change(spark, folde
 
 
 def test_triage_scores_each_streamed_change_once(spark, folder, tickets):
-    scored = column(stream_triage_scoring(spark, folder), "predicted_label", "change_id")
+    stored = stream_triage_scoring(spark, folder)
+    assert stored.columns == ["change_id", "ticket_id", "predicted_label", "confidence"]
+    scored = column(stored, "predicted_label", "change_id")
     assert sum(label == own["category"] for label, own in zip(scored, tickets[:50], strict=True)) >= 45
 
 

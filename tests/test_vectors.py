@@ -105,7 +105,8 @@ def lookup_model(table: np.ndarray) -> bytes:
     """The smallest ONNX encoder: it looks up one row of ``table`` per token."""
     weights = message((1, table.shape[0]), (1, table.shape[1]), (2, 1), (8, "table"), (9, table.tobytes()))
     node = message((1, "table"), (1, "input_ids"), (2, "states"), (4, "Gather"))
-    ids, states = (message((1, port), (2, message((1, message((1, kind)))))) for port, kind in (("input_ids", 7), ("states", 1)))
+    integers, floats = (message((1, message((1, element_type)))) for element_type in (7, 1))
+    ids, states = message((1, "input_ids"), (2, integers)), message((1, "states"), (2, floats))
     graph = message((1, node), (2, "lookup"), (5, weights), (11, ids), (12, states))
     return message((1, 8), (7, graph), (8, message((2, 13))))
 
