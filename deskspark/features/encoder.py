@@ -3,8 +3,10 @@
 from dataclasses import asdict, dataclass
 from typing import Self
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from deskspark.features.categories import CategoryIndex
 from deskspark.features.tfidf import Vocabulary
@@ -24,6 +26,16 @@ def documents_of(rows: DataFrame, *keep: str, features: FeatureSet = ALL_FEATURE
     return texts.select(*keep, text.tokens("_text").alias("words"))
 
 
+def with_vectors(encoded: DataFrame, width: int) -> DataFrame:
+    """Replace ``indices`` and ``weights`` by the sparse vector column ``features`` that MLlib's estimators read."""
+    stored_form = f"struct(0Y AS type, {width} AS size, indices, weights AS values) AS features"
+    kept = encoded.drop("indices", "weights")
+    # No cast leads from a vector's stored form to its type, but passing it through Arrow unchanged does.
+    return encoded.selectExpr(*kept.columns, stored_form).mapInArrow(
+        lambda batches: batches, StructType([*kept.schema, StructField("features", VectorUDT())])
+    )
+
+
 @dataclass(frozen=True)
 class FeatureEncoder:
     features: FeatureSet

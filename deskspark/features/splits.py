@@ -35,8 +35,8 @@ class ChronologicalSplit:
         self.validation_end = int(self.size * (settings.train + settings.validation))
         if never_empty:
             self.require_three_rows()
-            self.train_end = _clamp(self.train_end, 1, self.size - 2)
-            self.validation_end = _clamp(self.validation_end, self.train_end + 1, self.size - 1)
+            self.train_end = min(max(self.train_end, 1), self.size - 2)
+            self.validation_end = min(max(self.validation_end, self.train_end + 1), self.size - 1)
 
     def require_three_rows(self) -> None:
         if self.size < 3:
@@ -75,7 +75,3 @@ class ChronologicalSplit:
         name = F.when(rank < self.train_end, "train").when(rank < self.validation_end, "validation").otherwise("test")
         ranked = with_rank(self.rows.select(*needed), self.order, "time_rank")
         return ranked.select(*columns, rank, name.alias("split"))
-
-
-def _clamp(value: int, low: int, high: int) -> int:
-    return sorted((low, value, high))[1]

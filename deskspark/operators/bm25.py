@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskspark.functions.text import tokens
-from deskspark.operators.staging import materialize
+from deskspark.operators.staging import materialize_with
 from deskspark.sources.tables import small_frame
 
 K1, B = 1.5, 0.75
@@ -45,10 +45,12 @@ class Bm25Index:
         if only is not None:
             wanted = only.union(small_frame(only.sparkSession, [(_EVERY_DOCUMENT,)], "token string")).distinct()
             occurrences = occurrences.join(wanted, "token", "left_semi")
-        counts = materialize(occurrences.groupBy(*keys, "length", "token").agg(F.count("*").alias("tf")))
-
         is_total = F.col("token") == _EVERY_DOCUMENT
-        size, mean_length = counts.where(is_total).agg(F.count("*"), F.avg("length")).first()
+        counts, size, mean_length = materialize_with(
+            occurrences.groupBy(*keys, "length", "token").agg(F.count("*").alias("tf")),
+            F.count_if(is_total),
+            F.avg(F.when(is_total, F.col("length"))),
+        )
         tf, holders = F.col("tf"), F.count("*")
         saturation = (K1 + 1) * tf / (tf + K1 * (1 - B + B * F.col("length") / (mean_length or 1)))
         idf = F.log(1 + (size - holders + 0.5) / (holders + 0.5))

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskspark.operators.staging import materialize
+from deskspark.operators.staging import materialize, materialize_with
 from deskspark.session import ship_package
 
 _BATCHES_PER_STRETCH = 100
@@ -41,9 +41,9 @@ def connected_components(edges: DataFrame, batches_per_stretch: int = _BATCHES_P
         draws = (F.xxhash64(end, F.lit(len(levels))).alias(f"{end}_draw") for end in ("source", "target"))
         roots = materialize(ordered.select("*", *draws).mapInArrow(merge, "node string, root string"))
         levels.append(materialize(roots.groupBy("node").agg(F.min("root").alias("component"))))
-        bridges = roots.join(levels[-1], "node").where("root <> component")
-        edges = materialize(bridges.selectExpr("root AS source", "component AS target").distinct())
-        if edges.isEmpty():
+        bridges = roots.join(levels[-1], "node").where("root <> component").drop("node").distinct()
+        edges, edge_count = materialize_with(bridges.toDF("source", "target"), F.count("*"))
+        if not edge_count:
             break
 
     labels = levels.pop()

@@ -16,8 +16,12 @@ from deskspark.session import ship_package
 _BLOCK_ROWS = 2048
 
 
+def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(len(embeddings), -1)
+
+
 def unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    matrix = pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(len(embeddings), -1)
+    matrix = _matrix(embeddings)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
@@ -33,14 +37,16 @@ def best_cells(similarities: np.ndarray, allowed: np.ndarray, k: int) -> tuple[n
     return rows[kept], columns[kept]
 
 
-def _match(queries: pa.Table, candidates: pa.Table, filters: Sequence[str], k: int) -> pa.Table:
+def _match(queries: pa.Table, candidates: pa.Table, filters: Sequence[str], k: int, above: float) -> pa.Table:
     """Each query's best candidates. The first column of either table is its id."""
     names = [queries.column_names[0], candidates.column_names[0], "similarity"]
     if not (queries.num_rows and candidates.num_rows):
         return pa.table([queries[0][:0], candidates[0][:0], np.zeros(0)], names=names)
     candidates = candidates.sort_by(names[1])
-    similarities = unit_vectors(queries["embedding"]) @ unit_vectors(candidates["embedding"]).T
-    allowed = np.ones(similarities.shape, bool)
+    # Dividing after the product keeps the cosine of orthogonal vectors at exactly 0.
+    left, right = _matrix(queries["embedding"]), _matrix(candidates["embedding"])
+    similarities = left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
+    allowed = similarities > above
     for name in filters:
         asked = pc.unique(queries[name]).drop_null()
         wanted, held = (pc.index_in(side[name], asked).fill_null(-1).to_numpy() for side in (queries, candidates))
@@ -55,18 +61,25 @@ def nearest(
     ids: tuple[str, str],
     k: int,
     filters: Sequence[str] = (),
+    above: float = -math.inf,
     block_rows: int = _BLOCK_ROWS,
 ) -> DataFrame:
     """Each query's ``k`` most similar candidates: both ``ids``, ``similarity`` and ``rank``.
 
-    Both sides need a usable ``embedding``. A candidate must equal the query in each of the ``filters`` where
-    the query's value is not null. Up to ``block_rows`` queries are broadcast, and the candidates stay where
-    they are. More queries are cut into blocks, each of which is shuffled to meet every block of candidates.
+    Both sides need a usable ``embedding``. A candidate must be more similar than ``above``, and equal the
+    query in each of the ``filters`` where the query's value is not null.
+
+    Up to ``block_rows`` queries are broadcast, and the candidates stay where they are. More queries are cut
+    into blocks, each of which is shuffled to meet every block of candidates.
     """
     spark = queries.sparkSession
     ship_package(spark)
     queries, candidates = (side.select(key, "embedding", *filters) for side, key in zip((queries, candidates), ids))
     schema = StructType([queries.schema[0], candidates.schema[0], StructField("similarity", DoubleType())])
+
+    def match(asked: pa.Table, held: pa.Table) -> pa.Table:
+        return _match(asked, held, filters, k, above)
+
     head = queries.limit(block_rows + 1).toArrow()
     if head.num_rows <= block_rows:
         shared = spark.sparkContext.broadcast(head)
@@ -74,7 +87,7 @@ def nearest(
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, batch.num_rows, block_rows):
-                    yield from _match(shared.value, pa.table(batch.slice(start, block_rows)), filters, k).to_batches()
+                    yield from match(shared.value, pa.table(batch.slice(start, block_rows))).to_batches()
 
         found = candidates.mapInArrow(scan, schema)
     else:
@@ -83,5 +96,5 @@ def nearest(
         every = [F.explode(F.sequence(F.lit(0), F.lit(count - 1))) for count in blocks]
         left = queries.select("*", own[0].alias("_row"), every[1].alias("_column")).groupBy("_row", "_column")
         right = candidates.select("*", every[0].alias("_row"), own[1].alias("_column")).groupBy("_row", "_column")
-        found = left.cogroup(right).applyInArrow(lambda asked, held: _match(asked, held, filters, k), schema)
+        found = left.cogroup(right).applyInArrow(match, schema)
     return best_scored(found, ids[0], "similarity", ids[1], k, "rank")

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from deskspark.operators.components import both_ways
 from deskspark.operators.ranking import top_k
-from deskspark.operators.staging import materialize
+from deskspark.operators.staging import materialize, materialize_with
 
-_PLAIN_PASSES = 6
+_PLAIN_PASSES = 12
 
 
 def nearest_goal(edges: DataFrame, goals: DataFrame, plain_passes: int = _PLAIN_PASSES) -> DataFrame:
     """Per ``node`` that can reach a goal and is none itself: the ``hops``, and the lowest ``goal`` that near.
 
     Edges count both ways; ``goals`` has the column ``node``. In each pass the nodes whose answer has just
-    improved offer it to those within two steps. A search that outlasts ``plain_passes`` is following long
+    improved offer it to their neighbours. A search that outlasts ``plain_passes`` is following long
     chains, and from then on gains shortcuts of doubling length, which cross a chain in logarithmic time.
     """
     inward = both_ways(edges).join(goals.selectExpr("node AS target"), "target", "left_anti")
@@ -28,9 +28,9 @@ def nearest_goal(edges: DataFrame, goals: DataFrame, plain_passes: int = _PLAIN_
     beside_goals = inward.where("from_goal").selectExpr("target AS node", "1 AS hops", "source AS goal", "true AS new")
     answers = _best(beside_goals)
     for number in count(1):
-        near = _best(_offers(answers.where("new"), steps))
-        answers = materialize(_best(answers.withColumn("new", F.lit(False)).union(near).union(_offers(near, steps))))
-        if answers.where("new").isEmpty():
+        offered = answers.withColumn("new", F.lit(False)).union(_offers(answers.where("new"), steps))
+        answers, improved = materialize_with(_best(offered), F.count_if("new"))
+        if not improved:
             return answers.selectExpr("node", "int(hops) AS hops", "goal")
         if number >= plain_passes and (longer := next(shortcuts, None)) is not None:
             steps = steps.union(longer)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskspark.functions.numeric import log_bucket
-from deskspark.operators.staging import materialize
+from deskspark.operators.staging import materialize_with
 from deskspark.sources.tables import small_frame
 
 _RESOLUTION = 512
@@ -49,9 +49,9 @@ def summarize(
     values = _long_form(rows, keys, measures, weight, always)
     wanted = _wanted_buckets(values, keys, measures)
     if max_groups is None:
-        wanted = materialize(wanted)
-    buckets_per_group = sum(1 + 2 * len(measure.percentiles) for measure in measures.values())
-    bucket_count = wanted.count() if max_groups is None else max_groups * buckets_per_group
+        wanted, bucket_count = materialize_with(wanted, F.count("*"))
+    else:
+        bucket_count = max_groups * sum(1 + 2 * len(measure.percentiles) for measure in measures.values())
 
     def distinct_values(weighted: DataFrame) -> DataFrame:
         return weighted.groupBy(*weighted.drop("_rows").columns).agg(F.sum("_rows").alias("_rows"))

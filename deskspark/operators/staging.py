@@ -1,6 +1,6 @@
 """Control over where intermediate results live and how widely they are spread."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 
 from deskspark.sources import files
 
@@ -18,6 +18,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with(rows: DataFrame, *totals: Column) -> tuple:
+    """:func:`materialize`, followed by some aggregates of the rows, which are taken during the write."""
+    observed = Observation()
+    stored = materialize(rows.observe(observed, *(total.alias(str(index)) for index, total in enumerate(totals))))
+    return stored, *(observed.get[str(index)] for index in range(len(totals)))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of costly work per row.
 

@@ -80,16 +80,19 @@ class Timeline:
         return self._time.isNotNull() & (earlier | ((self._time == cut) & within_tie))
 
 
-def newest(rows: DataFrame, size: int, ties: Sequence[str], time: str = "created_at") -> DataFrame:
+def newest(
+    rows: DataFrame, size: int, ties: Sequence[str], time: str = "created_at", keys: DataFrame | None = None
+) -> DataFrame:
     """The ``size`` rows with the latest non-null time; equal times go to the lower ``ties``.
 
-    A sort with a limit would send ``size`` whole rows from every partition to a single task. Here the cut
-    is found on the keys alone, and the wide rows are only filtered.
+    A sort with a limit would send ``size`` whole rows from every partition to a single task. Here the cut is
+    found on the key columns alone, and the wide rows are only filtered. If Spark cannot read those columns
+    without the rest, pass a stored copy of them as ``keys``.
     """
     require_positive_int("The slice size", size)
     require_columns(rows, [time])
-    dated = rows.where(F.col(time).isNotNull())
-    return dated.where(Timeline(dated, time, ties, newest_first=True).first(size))
+    timeline = Timeline(rows if keys is None else keys, time, ties, newest_first=True)
+    return rows.where(F.col(time).isNotNull() & timeline.first(size))
 
 
 def with_online_rank(rows: DataFrame, size: int, ties: Sequence[str], time: str = "created_at") -> DataFrame:

@@ -12,6 +12,7 @@ from deskspark.schema import FIELD_NAMES, FIELDS, REQUIRED_FIELDS, position_colu
 from deskspark.session import concurrently
 from deskspark.sources.audit import AuditLog, Event
 from deskspark.sources.lake import Lake, write_document
+from deskspark.sources.tables import read_table
 
 TASK = "check"
 SCHEMA_SAMPLES = 5
@@ -163,6 +164,11 @@ def quality_check_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_quality_report(lake)
 
 
+def cleaned_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot rows that pass every default check, with all their fields."""
+    return with_flags(read_table(spark, data_dir, "ticket_rows")).where(~is_flagged()).drop(*FLAGS.values())
+
+
 def quarantine(lake: Lake, rule_set: RuleSet = CATEGORY_RULES) -> DataFrame:
     """Split the offline rows into a cleaned table and a quarantine table with ``reasons``, which is returned.
 

@@ -3,6 +3,8 @@
 ``tickets`` has one row per ticket id. A request's product and language narrow its candidates where given.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,11 +55,13 @@ def bm25_history_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword_matches(read_table(spark, data_dir, "search_requests"), tickets)
 
 
-def semantic_matches(requests: DataFrame, tickets: DataFrame, vectors: DataFrame, k: int = RESULTS) -> DataFrame:
-    """Each request's best tickets by exact cosine similarity."""
+def semantic_matches(
+    requests: DataFrame, tickets: DataFrame, vectors: DataFrame, k: int = RESULTS, above: float = -math.inf
+) -> DataFrame:
+    """Each request's best tickets by exact cosine similarity, among those that score more than ``above``."""
     usable = is_usable_embedding("embedding")
     candidates = vectors.where(usable).join(tickets.select("ticket_id", *FILTERS), "ticket_id")
-    found = nearest(requests.where(usable), candidates, ("request_id", "ticket_id"), k, FILTERS)
+    found = nearest(requests.where(usable), candidates, ("request_id", "ticket_id"), k, FILTERS, above)
     return found.selectExpr("request_id", "rank AS result_rank", "ticket_id", "similarity AS score")
 
 
@@ -118,7 +122,7 @@ def linked_matches(requests: DataFrame, graph: CaseGraph, vectors: DataFrame) ->
     def strongest(found: DataFrame) -> DataFrame:
         return found.groupBy("request_id", "ticket_id").agg(F.min("hops").alias("hops"), F.max("score").alias("score"))
 
-    matches = semantic_matches(requests, graph.tickets, vectors, SEEDS).where("score > 0")
+    matches = semantic_matches(requests, graph.tickets, vectors, SEEDS, above=0)
     seeds = materialize(matches.selectExpr("request_id", "ticket_id", "0 AS hops", "score"))
     near = materialize(strongest(follow(seeds, links)))
     # All neighbours of a case get the same score through it, and ties go to the lower id. So on the last

@@ -6,7 +6,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
+from contextvars import Context, copy_context
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -22,6 +22,7 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.python.unix.domain.socket.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
@@ -43,7 +44,8 @@ def ship_package(spark: SparkSession) -> None:
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as target:
         _add_modules(target, resources.files(__package__), __package__)
-    path = f"{files.scratch_folder(spark)}/{__package__}-{uuid.uuid4().hex}.zip"
+    # Executors that join later need the archive too, so it is made outside any scratch scope.
+    path = f"{Context().run(files.scratch_folder, spark)}/{__package__}-{uuid.uuid4().hex}.zip"
     files.write_bytes(spark, path, archive.getvalue())
     context.addPyFile(path)
     _contexts_with_package.add(context)

@@ -58,20 +58,22 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+def require_shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, ready for checkpoints. Only a local session may lack one."""
     context = spark.sparkContext
-    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="deskspark-"))
-    return context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="deskspark-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique path in the shared folder."""
-    return qualified(spark, f"{_shared_folder(spark)}/deskspark-{purpose}-{uuid.uuid4().hex}")
+    return qualified(spark, f"{require_shared_folder(spark)}/deskspark-{purpose}-{uuid.uuid4().hex}")
 
 
 def scratch_folder(spark: SparkSession) -> str:

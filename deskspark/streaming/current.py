@@ -57,9 +57,11 @@ def online_slice_job(lake: Lake, rows: DataFrame) -> StreamJob:
     """Keep the newest rows seen so far. The stored slice is all the state that this needs."""
     online = SnapshotTable(lake.spark, lake.path("online/streamed"), rows.schema)
 
+    @scratch_scope()
     def refresh(batch: DataFrame, number: int) -> None:
         contenders = batch.unionByName(online.read(before=number))
-        online.write(newest(contenders, lake.layout.online_size, ["row_no"]), number)
+        keys = materialize(contenders.select("created_at", "row_no"))
+        online.write(newest(contenders, lake.layout.online_size, ["row_no"], keys=keys), number)
 
     return StreamJob(lake, "online_slice", rows.writeStream.foreachBatch(refresh), online.read)
 

@@ -3,12 +3,12 @@
 from collections import defaultdict
 from itertools import pairwise
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
 from deskspark.operators import paths
 from deskspark.operators.components import connected_components
-from deskspark.operators.staging import materialize
 from deskspark.sources.tables import small_frame
 from tests.support import records
 
@@ -51,11 +51,11 @@ def test_nearest_goal_crosses_a_long_chain_with_side_branches_in_few_passes(spar
     edges = tangle(200)
     edges += [(node, f"leaf of {node}") for node, _ in edges[:199:3]]
     goals = sorted({edges[0][0], edges[220][0], edges[221][0], *(edge[0] for edge in edges[400:410])})
-    stored = []
-    monkeypatch.setattr(paths, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    passes = Mock(wraps=paths.materialize_with)
+    monkeypatch.setattr(paths, "materialize_with", passes)
     graph = small_frame(spark, edges, "source string, target string")
     found = paths.nearest_goal(graph, small_frame(spark, zip(goals), "node string"), plain_passes=1)
 
     expected = {node: way for node, way in spread_from(edges, goals).items() if node not in goals}
     assert {row["node"]: (row["hops"], row["goal"]) for row in records(found)} == expected
-    assert len(stored) < 30
+    assert passes.call_count < 20

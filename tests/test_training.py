@@ -2,6 +2,7 @@
 
 import json
 import math
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from deskspark.cli import main
 from deskspark.models.registry import Registry
 from deskspark.plans.evaluation.reports import classification_report
-from deskspark.plans.training import classifiers, serving
+from deskspark.plans.training import baseline, classifiers, serving
 from deskspark.schema import ALL_FEATURES, CATEGORIES, SENTIMENTS, SUBCATEGORIES_BY_CATEGORY, MissingColumnsError
 from deskspark.sources.tables import read_table
 from deskspark.streaming.scoring import stream_triage_scoring
@@ -82,6 +83,11 @@ def test_every_validly_labelled_validation_row_is_predicted(spark, folder, tmp_p
     assert json.loads(stored.read_text())["overall"]["accuracy"] == pytest.approx(accuracy(predicted))
 
 
+def test_the_forest_baseline_reads_the_same_features(spark, folder):
+    predicted = records(baseline.train_category_forest(spark, folder))
+    assert len(predicted) == 59 and accuracy(predicted) > 0.85
+
+
 def test_test_rows_and_other_targets_influence_nothing(spark, folder, tickets, tmp_path):
     altered = tickets[:340] + [row | {"subject": "Security "} for row in tickets[340:]]
     other = write_tables(tmp_path / "other", ticket_rows=[row | {"subcategory": None} for row in altered])
@@ -139,6 +145,16 @@ def test_a_search_refits_and_saves_its_first_best_candidate(spark, folder, tmp_p
     assert (saved.depth, saved.learning_rate, saved.l2) == (best["depth"], best["learning_rate"], best["l2"])
 
 
+def test_the_text_encoder_decays_its_step_keeps_its_best_epoch_and_encodes(spark, folder, tmp_path):
+    epochs = records(classifiers.text_encoder_training(spark, folder), "epoch")
+    best = min(epochs, key=lambda epoch: epoch["validation_loss"])
+    assert [epoch for epoch in epochs if epoch["kept"]] == [best] and best["validation_accuracy"] > 0.85
+    assert all(later["step_size"] < earlier["step_size"] for earlier, later in pairwise(epochs))
+    encoder = Registry(spark, f"{tmp_path}/models").load("category_text_encoder")
+    encodings = column(encoder.embed(read_table(spark, folder, "ticket_rows"), "row_no"), "encoding", "row_no")
+    assert np.shape(encodings) == (400, 32)
+
+
 def test_batch_scoring_gives_all_five_probabilities_once_per_change(spark, folder, tickets):
     scored = records(serving.batch_scoring(spark, folder), "change_id")
     assert [row["ticket_id"] for row in scored] == [row["ticket_id"] for row in tickets[:50]]
