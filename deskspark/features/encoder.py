@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from deskspark.features.categories import CategoryIndex
 from deskspark.features.tfidf import Vocabulary
 from deskspark.functions import text
+from deskspark.functions.numeric import LARGEST_INPUT
 from deskspark.operators.staging import spread
 from deskspark.schema import ALL_FEATURES, FeatureSet, require_columns
 from deskspark.session import concurrently
@@ -28,7 +29,8 @@ def documents_of(rows: DataFrame, *keep: str, features: FeatureSet = ALL_FEATURE
 
 def with_vectors(encoded: DataFrame, width: int) -> DataFrame:
     """Replace ``indices`` and ``weights`` by the sparse vector column ``features`` that MLlib's estimators read."""
-    stored_form = f"struct(0Y AS type, {width} AS size, indices, weights AS values) AS features"
+    finite = f"transform(weights, weight -> greatest(least(weight, {LARGEST_INPUT}), -{LARGEST_INPUT}))"
+    stored_form = f"struct(0Y AS type, {width} AS size, indices, {finite} AS values) AS features"
     kept = encoded.drop("indices", "weights")
     # No cast leads from a vector's stored form to its type, but passing it through Arrow unchanged does.
     return encoded.selectExpr(*kept.columns, stored_form).mapInArrow(

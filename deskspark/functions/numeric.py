@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EMBEDDING_SIZE = 64
+# Models read larger inputs, infinite ones included, as this.
+LARGEST_INPUT = 1e30
 
 
 def is_finite(number: Column) -> Column:

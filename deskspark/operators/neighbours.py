@@ -39,7 +39,7 @@ def approximate_neighbours(
     """Per ``id`` with a usable ``embedding``, up to ``k`` others whose cosine to it is at least ``floor``.
 
     The columns are ``id``, ``neighbour_id``, the exact ``similarity`` and ``neighbour_rank``. If ``max_passes``
-    do not reach the ``recall``, an exact search takes over.
+    do not reach the ``recall``, an exact search takes over. Which few pairs are missed may vary between runs.
     """
     spark = vectors.sparkSession
     ship_package(spark)

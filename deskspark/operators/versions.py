@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskspark.operators.ranking import latest
+from deskspark.operators.staging import materialize
 from deskspark.schema import FIELD_NAMES
 
-_PRECEDENCE = ("updated_at", "from_change", "source_id")
+# The version that is greatest in these columns wins; a null time is lowest.
+PRECEDENCE = ("updated_at", "from_change", "source_id")
 
 
 def last_written(rows: DataFrame) -> DataFrame:
@@ -26,7 +28,17 @@ def incoming_versions(changes: DataFrame) -> DataFrame:
 
 def winners(versions: DataFrame) -> DataFrame:
     """Per non-null ticket id, the version updated last; on ties a change, then the higher source id."""
-    return latest(versions.where(F.col("ticket_id").isNotNull()), ["ticket_id"], _PRECEDENCE)
+    return latest(versions.where(F.col("ticket_id").isNotNull()), ["ticket_id"], PRECEDENCE)
+
+
+def apply_changes(current: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``incoming`` versions that beat the ``current`` winners, and the winners after that.
+
+    Only the tickets that a change names are contested again; the others are not shuffled.
+    """
+    contested = current.join(incoming.select("ticket_id").distinct(), "ticket_id", "left_semi")
+    won = materialize(winners(contested.unionByName(incoming.select(*current.columns))).where("from_change"))
+    return won, current.join(won, "ticket_id", "left_anti").unionByName(won)
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:

@@ -81,14 +81,8 @@ def online_store_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select("ticket_id", "row_no", times, "document")
 
 
-def winning_slice(all_versions: DataFrame, size: int) -> DataFrame:
-    """Which version of which tickets the online slice holds: the most recently created winners."""
-    winners = materialize(versions.winners(all_versions).select("ticket_id", "created_at", *_VERSION))
-    return newest(winners, size, ["ticket_id"]).drop("created_at")
-
-
 def slice_actions(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The keys to add, rewrite or evict to turn one winning slice into the next, with the version to write."""
+    """The keys to add, rewrite or evict to turn one slice of winners into the next, with the version to write."""
     both = new.join(old.select("ticket_id", F.lit(True).alias("was_online")), "ticket_id", "full")
     action = (
         F.when(F.col("source_id").isNull(), "evict")
@@ -106,18 +100,20 @@ def _documents_of(chosen: DataFrame, all_versions: DataFrame) -> DataFrame:
 
 def refresh_slice(store: KeyedTable, rows: DataFrame, changes: DataFrame, size: int) -> DataFrame:
     """Fill ``store`` with the snapshot's slice, bring it up to date with ``changes``, return the actions."""
-    stored = versions.stored_versions(rows)
-    merged = stored.unionByName(versions.incoming_versions(changes))
+    stored, incoming = versions.stored_versions(rows), versions.incoming_versions(changes)
+    tickets = materialize(versions.winners(stored).select("ticket_id", "created_at", *versions.PRECEDENCE))
 
     def store_old_slice() -> DataFrame:
-        old = materialize(winning_slice(stored, size))
+        old = materialize(newest(tickets, size, ["ticket_id"]))
         store.upsert(_documents_of(old, stored))
         return old
 
-    slices = concurrently(rows.sparkSession, store_old_slice, lambda: winning_slice(merged, size))
-    actions = materialize(slice_actions(*slices))
+    def find_new_slice() -> DataFrame:
+        return newest(versions.apply_changes(tickets, incoming)[1], size, ["ticket_id"])
+
+    actions = materialize(slice_actions(*concurrently(rows.sparkSession, store_old_slice, find_new_slice)))
     evicted = F.col("action") == "evict"
-    store.upsert(_documents_of(actions.where(~evicted), merged), removed=actions.where(evicted))
+    store.upsert(_documents_of(actions.where(~evicted), stored.unionByName(incoming)), removed=actions.where(evicted))
     return actions.select("ticket_id", "action", F.when(F.col("from_change"), F.col("source_id")).alias("change_id"))
 
 

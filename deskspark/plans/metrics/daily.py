@@ -36,13 +36,9 @@ def store_daily_metrics(table: KeyedTable, rows: DataFrame) -> DataFrame:
 
 def refresh_daily_metrics(table: KeyedTable, tickets: DataFrame, changes: DataFrame) -> DataFrame:
     """Recompute only the days that a winning change enters or leaves; return the new current tickets."""
-    incoming = _measured(versions.incoming_versions(changes))
-    contested = tickets.join(incoming.select("ticket_id").distinct(), "ticket_id", "left_semi")
-    won = materialize(versions.winners(contested.unionByName(incoming)).where("from_change"))
-
+    won, current = versions.apply_changes(tickets, _measured(versions.incoming_versions(changes)))
     replaced = tickets.join(won, "ticket_id", "left_semi")
     days = materialize(won.unionByName(replaced).select("created_day").dropna().distinct())
-    current = tickets.join(won, "ticket_id", "left_anti").unionByName(won)
     affected = materialize(current.join(days, "created_day", "left_semi"))
     emptied = days.join(affected.select("created_day").distinct(), "created_day", "left_anti")
     table.upsert(_daily_metrics(affected, refreshed=True), removed=emptied)

@@ -61,7 +61,7 @@ class SnapshotTable(_BatchFolders):
 
 
 class KeyedTable:
-    """Every batch replaces or removes the rows of some keys, at a cost that grows with the batch alone.
+    """Every batch replaces or removes the rows of some non-null keys, at a cost that grows with the batch alone.
 
     Reading merges the batches. Once ``compact_after`` of them have piled up, they are folded into a snapshot.
     """
@@ -101,10 +101,11 @@ class KeyedTable:
         return snapshot, [batch for batch in self._changes.batches(before) if batch > max(snapshot, default=-1)]
 
     def _merged(self, before: int | None) -> DataFrame:
+        """The oldest piece holds most rows, so it is only filtered, and just the later ones are shuffled."""
         snapshot, changes = self._pieces(before)
-        rows = self._snapshots.read_batches(snapshot) if snapshot else self._changes.read_batches(changes)
-        if snapshot and changes:
-            rows = rows.unionByName(self._changes.read_batches(changes))
-        if len(snapshot) + len(changes) > 1:
-            rows = latest(rows, self.keys, ["_batch"])
+        rows = self._snapshots.read_batches(snapshot) if snapshot else self._changes.read_batches(changes[:1])
+        if later := changes if snapshot else changes[1:]:
+            recent = self._changes.read_batches(later)
+            untouched = rows.join(recent.select(*self.keys), self.keys, "left_anti").select(*rows.columns)
+            rows = untouched.unionByName(latest(recent, self.keys, ["_batch"]))
         return rows.where(~F.col("_removed"))

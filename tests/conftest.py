@@ -16,7 +16,7 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
             "spark.ui.showConsoleProgress": "false",
             # Not UTC, so that any dependence on the session's time zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",

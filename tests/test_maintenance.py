@@ -14,7 +14,14 @@ from deskspark.plans.audit.runs import reconcile_counts, summarize_runs
 from deskspark.plans.features.datasets import write_category_datasets
 from deskspark.plans.ingest.layers import make_bronze, make_offline, make_online
 from deskspark.plans.ingest.merge import upsert_snapshot
-from deskspark.plans.ingest.online import online_store, online_store_publish, publish, push_documents, refresh_slice
+from deskspark.plans.ingest.online import (
+    online_slice_refresh,
+    online_store,
+    online_store_publish,
+    publish,
+    push_documents,
+    refresh_slice,
+)
 from deskspark.plans.maintenance import run_maintenance, unfinished_tasks
 from deskspark.schema import FIELD_NAMES, MissingColumnsError
 from deskspark.settings import Settings
@@ -132,6 +139,12 @@ def test_the_published_store_matches_its_sql_when_the_slice_is_cut(spark, data_r
     assert all(tuple(json.loads(document)) == FIELD_NAMES for document in published["document"].to_pylist())
 
 
+def test_the_refresh_matches_its_sql_when_the_slice_is_cut(spark, data_root):
+    actions = online_slice_refresh(spark, str(data_root / "sf0.1")).toArrow()
+    assert set(actions["action"].to_pylist()) == {"add", "evict", "rewrite"}
+    assert_same_rows(actions, run_sql("online_slice_refresh", data_root / "sf0.1"))
+
+
 def change_frame(spark, *changes):
     return frame(spark, "ticket_changes", numbered((ticket(received_at=at(0), **c) for c in changes), "change_id"))
 
@@ -157,7 +170,8 @@ def test_merging_the_same_changes_again_changes_no_field(spark, make_lake):
     lake = make_lake()
     merged = upsert_snapshot(lake, rows, changes.union(changes))
     assert AppendTable(spark, lake.path("quarantine/keyless")).read().count() == 2
-    again = upsert_snapshot(lake, merged.withColumnRenamed("source_id", "row_no"), changes)
+    assert column(merged, "row_no", "ticket_id") == [3, 2, 4]
+    again = upsert_snapshot(lake, merged, changes)
     assert records(again.select(*FIELD_NAMES), "ticket_id") == records(merged.select(*FIELD_NAMES), "ticket_id")
 
 

@@ -10,6 +10,7 @@ import pytest
 
 from deskspark.cli import main
 from deskspark.models.registry import Registry
+from deskspark.models.stopping import MIN_IMPROVEMENT
 from deskspark.plans.evaluation.reports import classification_report
 from deskspark.plans.training import baseline, classifiers, serving
 from deskspark.schema import ALL_FEATURES, CATEGORIES, SENTIMENTS, SUBCATEGORIES_BY_CATEGORY, MissingColumnsError
@@ -147,8 +148,9 @@ def test_a_search_refits_and_saves_its_first_best_candidate(spark, folder, tmp_p
 
 def test_the_text_encoder_decays_its_step_keeps_its_best_epoch_and_encodes(spark, folder, tmp_path):
     epochs = records(classifiers.text_encoder_training(spark, folder), "epoch")
-    best = min(epochs, key=lambda epoch: epoch["validation_loss"])
-    assert [epoch for epoch in epochs if epoch["kept"]] == [best] and best["validation_accuracy"] > 0.85
+    (kept,) = [epoch for epoch in epochs if epoch["kept"]]
+    assert kept["validation_loss"] - min(epoch["validation_loss"] for epoch in epochs) <= MIN_IMPROVEMENT
+    assert kept["validation_accuracy"] > 0.85
     assert all(later["step_size"] < earlier["step_size"] for earlier, later in pairwise(epochs))
     encoder = Registry(spark, f"{tmp_path}/models").load("category_text_encoder")
     encodings = column(encoder.embed(read_table(spark, folder, "ticket_rows"), "row_no"), "encoding", "row_no")
