@@ -18,6 +18,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.stage.maxConsecutiveAttempts": "200",
             # Not UTC, so that any dependence on the session's time zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
