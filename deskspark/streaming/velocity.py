@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from deskspark.functions.rules import is_valid
 from deskspark.functions.times import MICROS_PER_HOUR, micros_between, utc_day
-from deskspark.operators.staging import materialize
+from deskspark.operators.staging import materialize, materialize_with
 from deskspark.schema import NEGATIVE_SENTIMENTS
 from deskspark.sources.batched import AppendTable, KeyedTable
 from deskspark.sources.files import scratch_scope
@@ -40,8 +40,8 @@ def stream_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return velocity_job(Lake.over_tables(spark, data_dir), stream_table(spark, data_dir, "ticket_rows")).catch_up()
 
 
-def find_bursts(openings: DataFrame) -> DataFrame:
-    """Each customer's runs of two or more tickets with no gap of more than 24 hours between openings.
+def find_runs(openings: DataFrame) -> DataFrame:
+    """Each customer's runs of openings with no gap of more than 24 hours, and their distinct tickets.
 
     No such gap fits within one day, so the runs are found on one row per customer and day. A customer with a
     large share of all rows thus costs a window over their days, not over their rows.
@@ -54,30 +54,45 @@ def find_bursts(openings: DataFrame) -> DataFrame:
     continues = micros_between(F.lag("last").over(in_order), "first") <= BURST_GAP_MICROS
     starts = days.withColumn("start", F.when(continues, None).otherwise(F.col("first")))
     placed = materialize(starts.select("customer_id", "day", F.max("start").over(in_order).alias("burst_start")))
-    bursts = (
+    return (
         dated.join(placed, ["customer_id", "day"])
         .groupBy(*BURST_KEY)
         .agg(F.max("created_at").alias("burst_end"), F.count_distinct("ticket_id").alias("ticket_count"))
     )
-    return bursts.where(F.col("ticket_count") >= MIN_BURST_TICKETS)
 
 
 def burst_job(lake: Lake, rows: DataFrame) -> StreamJob:
-    """Keep a table of bursts. Each batch rebuilds those of its own customers, since a late row can join two."""
+    """Keep a table of each customer's runs of openings; those with two or more tickets are the bursts.
+
+    A late row can join two runs. So a batch reopens the runs of its own customers that end at most one gap
+    before their earliest new row, or later, and rebuilds only those from the stored openings.
+    """
     arriving = rows.select("customer_id", "ticket_id", "created_at").dropna()
     openings = AppendTable(lake.spark, lake.path("signals/openings"), arriving.schema)
-    table = KeyedTable(lake.spark, lake.path("signals/bursts"), BURST_KEY, StructType.fromDDL(BURST_SCHEMA))
+    runs = KeyedTable(lake.spark, lake.path("signals/bursts"), BURST_KEY, StructType.fromDDL(BURST_SCHEMA))
 
     @scratch_scope()
     def update(batch: DataFrame, number: int) -> None:
         new = openings.write(batch, number)
-        customers = new.select("customer_id").distinct()
-        earlier = openings.read(before=number).join(customers, "customer_id", "left_semi")
-        bursts = materialize(find_bursts(new.unionByName(earlier)))
-        outdated = table.read(before=number).join(customers, "customer_id", "left_semi")
-        table.upsert(bursts, number, removed=outdated.join(bursts, BURST_KEY, "left_anti"))
+        if number == 0:
+            runs.upsert(find_runs(new), number)
+            return
+        arrivals = new.groupBy("customer_id").agg(F.min("created_at").alias("earliest"))
+        known = runs.read(before=number).join(arrivals, "customer_id")
+        reopened, oldest = materialize_with(
+            known.where(micros_between("burst_end", "earliest") <= BURST_GAP_MICROS),
+            F.min(F.unix_micros("burst_start")),
+        )
+        since = reopened.groupBy("customer_id").agg(F.min("burst_start").alias("since"))
+        recent = openings.read(before=number).where(F.col("created_at") >= F.timestamp_micros(F.lit(oldest)))
+        earlier = recent.join(since, "customer_id").where("created_at >= since").drop("since")
+        rebuilt = materialize(find_runs(new.unionByName(earlier)))
+        runs.upsert(rebuilt, number, removed=reopened.join(rebuilt, BURST_KEY, "left_anti"))
+
+    def bursts() -> DataFrame:
+        return runs.read().where(F.col("ticket_count") >= MIN_BURST_TICKETS)
 
-    return StreamJob(lake, "bursts", arriving.writeStream.foreachBatch(update), table.read)
+    return StreamJob(lake, "bursts", arriving.writeStream.foreachBatch(update), bursts)
 
 
 def stream_customer_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

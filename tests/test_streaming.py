@@ -87,9 +87,9 @@ def test_the_slice_evicts_older_rows_and_admits_a_late_one(spark, tmp_path):
 
 
 def test_a_late_row_joins_two_bursts(spark, tmp_path):
-    rows = numbered(ticket(ticket_id=f"T{hour}", created_at=at(hour)) for hour in (0, 1, 49, 50, 25))
+    rows = numbered(ticket(ticket_id=f"T{hour}", created_at=at(hour)) for hour in (0, 1, 49, 50, 25, 200))
     feed = Feed(spark, tmp_path, "stream_customer_bursts")
     assert column(feed.deliver(ticket_rows=rows[:4]), "burst_start") == [at(0), at(49)]
-    assert records(feed.deliver(ticket_rows=rows[4:])) == [
-        {"customer_id": "text", "burst_start": at(0), "burst_end": at(50), "ticket_count": 5}
-    ]
+    joined = [{"customer_id": "text", "burst_start": at(0), "burst_end": at(50), "ticket_count": 5}]
+    assert records(feed.deliver(ticket_rows=rows[4:5])) == joined
+    assert records(feed.deliver(ticket_rows=rows[5:])) == joined
