@@ -40,6 +40,8 @@ def with_vectors(encoded: DataFrame, width: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class FeatureEncoder:
+    """A fitted vocabulary and category index, with the fields that they apply to."""
+
     features: FeatureSet
     vocabulary: Vocabulary
     categories: CategoryIndex

@@ -26,6 +26,8 @@ _ALL_DOCUMENTS = ""
 
 
 class Term(NamedTuple):
+    """A vocabulary entry, with its occurrences and the documents that hold it among those fitted on."""
+
     term: str
     term_index: int
     total_count: int

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 
 def literal(value: str | int | float) -> str:
+    """A value as SQL. A dollar sign is escaped, so that Spark does not take it for a variable."""
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
     return f"{value!r}D" if isinstance(value, float) else str(value)

@@ -71,6 +71,7 @@ def field_faults(names: Iterable[str] = FIELD_NAMES) -> Column:
 
 
 def breaks_schema() -> Column:
+    """Whether any of the 60 fields breaks its rule."""
     branches = (f"WHEN {test} THEN 1" for name in FIELD_NAMES for _, test in _typed_faults(name))
     return F.expr(f"coalesce(CASE {' '.join(branches)} END, 0) = 1")
 
@@ -81,6 +82,7 @@ def breaks_timing_rule(rule: str) -> Column:
 
 
 def breaks_timing() -> Column:
+    """Whether the row's times are out of order. A comparison with a null time passes."""
     broken = " OR ".join(f"{time} < {floor}" for time, floor in TIMING_RULES.values())
     return F.expr(f"coalesce({broken}, false)")
 

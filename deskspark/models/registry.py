@@ -36,6 +36,8 @@ class NoModelError(LookupError):
 
 
 class Registry:
+    """The models under one folder of any Hadoop file system."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
@@ -98,6 +100,7 @@ class Registry:
         self._serving(experiment).write(promotion)
 
     def serving_run(self, experiment: str) -> str | None:
+        """The run that was promoted last, if any was."""
         record = self._serving(experiment)
         return record.read().first().run if record.batches() else None
 

@@ -54,6 +54,7 @@ class PretrainedEncoder:
         return _embed(texts, lambda: shared.value.start())
 
     def start(self) -> Callable[[pa.RecordBatch], np.ndarray]:
+        """Set up the runtime within a task, and return the function that encodes a batch."""
         import onnxruntime
         import tokenizers
 

@@ -21,6 +21,7 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Embeddings of equal size as the rows of a matrix, each scaled to length 1."""
     matrix = _matrix(embeddings)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 

@@ -152,6 +152,7 @@ def run_checks(lake: Lake, rule_set: RuleSet = NO_RULES, missing_scope: Sequence
 
 
 def read_quality_report(lake: Lake) -> DataFrame:
+    """The stored quality report as one row."""
     counters = ("rows_evaluated", *REPORTED_FLAGS, "rows_removed", "rows_clean")
     schema = ", ".join([*(f"{name} bigint" for name in counters), "summary string"])
     return lake.spark.read.schema(schema).json(lake.path(lake.layout.quality_report))

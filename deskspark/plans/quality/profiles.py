@@ -15,6 +15,7 @@ TIMING_SAMPLES = 3
 
 
 def field_violations(rows: DataFrame) -> DataFrame:
+    """One row per snapshot row and faulty field."""
     return rows.select("row_no", "ticket_id", F.inline(rules.field_faults())).select(
         "row_no", "field", "ticket_id", "fault"
     )
@@ -26,6 +27,7 @@ def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_of_order(rows: DataFrame) -> DataFrame:
+    """The rows that break a timing rule, with one flag per rule."""
     broken = (rules.breaks_timing_rule(rule).alias(rule) for rule in rules.TIMING_RULES)
     worst = F.greatest(*(seconds_between(time, floor) for time, floor in rules.TIMING_RULES.values()))
     return rows.where(rules.breaks_timing()).select("row_no", "ticket_id", *broken, worst.alias("worst_seconds"))
@@ -64,6 +66,8 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_violations(rows: DataFrame) -> DataFrame:
+    """Per check, the faulty rows with the lowest numbers. The wide table is read once."""
+
     def involved(name: str) -> Column:
         broken = [rules.breaks_timing_rule(rule) for rule, pair in rules.TIMING_RULES.items() if name in pair]
         return F.when(F.greatest(*broken), name)
@@ -89,6 +93,7 @@ def violation_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_by_day(rows: DataFrame) -> DataFrame:
+    """Fault counts per UTC day of creation; undated rows form the day ``none``."""
     counted = (
         with_flags(rows)
         .groupBy(utc_day("created_at").alias("created_day"))

@@ -25,6 +25,7 @@ class CaseGraph:
 
     @classmethod
     def of(cls, rows: DataFrame, *keep: str) -> Self:
+        """The graph of a snapshot, with the columns ``keep`` on its tickets."""
         tickets = materialize(last_written(rows).select("ticket_id", "related_cases", *keep))
         named = tickets.selectExpr("ticket_id AS source", "explode(array_distinct(related_cases)) AS target")
         known = named.where("source <> target").join(tickets.selectExpr("ticket_id AS target"), "target", "left_semi")
@@ -36,6 +37,7 @@ class CaseGraph:
 
 
 def case_clusters(rows: DataFrame) -> DataFrame:
+    """Each ticket's cluster and its size. A ticket without links is a cluster of one."""
     graph = CaseGraph.of(rows)
     members = connected_components(graph.links)
     clusters = materialize(members.groupBy("component").agg(F.min("node").alias("lowest"), F.count("*").alias("size")))
@@ -50,6 +52,7 @@ def related_ticket_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_rank(rows: DataFrame) -> DataFrame:
+    """Each ticket's link counts and PageRank. The scores sum to 1."""
     graph = CaseGraph.of(rows)
     return pagerank(graph.nodes, graph.links, RANK_ITERATIONS, RANK_DAMPING).withColumnRenamed("node", "ticket_id")
 
@@ -60,6 +63,7 @@ def related_ticket_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_solved(rows: DataFrame) -> DataFrame:
+    """Per unsolved ticket, the fewest links to a solved one and how that was resolved; null if there is none."""
     is_solved = F.col("resolution_helpful").eqNullSafe(True) & F.col("resolved_at").isNotNull()
     graph = CaseGraph.of(rows.withColumn("solved", is_solved), "solved", "resolution_code")
     solved = graph.tickets.where("solved")

@@ -144,6 +144,8 @@ class RetrievalSettings:
 
 @dataclass(frozen=True)
 class Settings:
+    """All settings, by section."""
+
     data: DataSettings = DataSettings()
     split: SplitSettings = SplitSettings()
     text: TextSettings = TextSettings()

@@ -55,6 +55,7 @@ class AuditLog:
         self._pending: list[tuple] = []
 
     def record(self, event: Event, metadata: Mapping | None = None, warn: bool = False, **payload) -> None:
+        """Note an event, with the keyword arguments as its payload."""
         level = "WARNING" if warn else "INFO"
         details = (json.dumps(dict(metadata or {})), json.dumps(payload))
         self._pending.append((datetime.now(UTC), event.value, level, self.correlation_id, self._labels, *details))

@@ -49,13 +49,14 @@ def _json_value(name: str) -> RawValue:
 def _in_pieces(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Bodies with the number of their ``first_record``: small ones whole, large ones as one array per record.
 
-    A large file's parsed values thus never fill one task's memory, and its records can be spread.
+    Only the records of large files are shuffled, so that no task has to convert such a file alone.
     """
     body = F.col("body")
+    is_large = F.octet_length(body) > LARGE_BODY_BYTES
     records = F.when(documents.json_objects(body).isNotNull(), F.from_json(body, "array<string>"))
-    singles = F.transform(records, lambda record: F.concat(F.lit("["), record, F.lit("]")))
-    pieces = F.when(F.octet_length(body) > LARGE_BODY_BYTES, singles).otherwise(F.array(body))
-    return spread(files.select(*keep, F.posexplode(pieces).alias("first_record", "body")))
+    split = files.where(is_large).select(*keep, F.posexplode(records).alias("first_record", "body"))
+    singles = split.repartition("first_record").withColumn("body", F.concat(F.lit("["), body, F.lit("]")))
+    return spread(files.where(~is_large).select(*keep, F.lit(0).alias("first_record"), body)).union(singles)
 
 
 def _json_records(files: DataFrame, keep: Sequence[str], types: Mapping[str, str], *views: Column) -> DataFrame:

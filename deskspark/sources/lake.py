@@ -77,4 +77,5 @@ def write_document(spark: SparkSession, document: Mapping, path: str) -> None:
 
 
 def read_document(spark: SparkSession, path: str) -> dict:
+    """The document that :func:`write_document` stored."""
     return json.loads(spark.read.text(path).first().value)

@@ -82,6 +82,7 @@ def test_every_validly_labelled_validation_row_is_predicted(spark, folder, tmp_p
     assert accuracy(predicted) > 0.85 and all(0 < row["confidence"] <= 1 for row in predicted)
     (stored,) = tmp_path.glob("models/*/runs/*/validation_report.json/part-*")
     assert json.loads(stored.read_text())["overall"]["accuracy"] == pytest.approx(accuracy(predicted))
+    assert Registry(spark, f"{tmp_path}/models").runs().first().scores["accuracy"] == pytest.approx(accuracy(predicted))
 
 
 def test_the_forest_baseline_reads_the_same_features(spark, folder):
