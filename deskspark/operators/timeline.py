@@ -35,8 +35,8 @@ class Timeline:
         self._sign = -1 if newest_first else 1
         moment = F.unix_micros(time) * self._sign
         self._key = F.struct(self._time.isNull(), F.coalesce(moment, F.lit(0)), *ties)
-        days = self._keys.groupBy(utc_day(time)).agg(F.max(moment), F.count("*")).collect()
-        self._days = sorted(((last is None, last or 0), count) for _, last, count in days)
+        days = self._keys.groupBy(utc_day(time).alias("day")).agg(F.max(moment), F.count("*")).drop("day")
+        self._days = sorted(((last is None, last or 0), count) for last, count in days.collect())
         self.size = sum(count for _, count in self._days)
 
     def first(self, count: int) -> Column:
