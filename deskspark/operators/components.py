@@ -26,20 +26,21 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, batches_per_stretch: int = _BATCHES_PER_STRETCH) -> DataFrame:
-    """Per ``node`` of the string-valued ``edges``, its ``component``, which is named by one of its members.
+    """Per ``node`` of the ``edges``, its ``component``, which is named by one of its members.
 
     A task holds at most ``batches_per_stretch`` Arrow batches of edges at a time.
     """
     ship_package(edges.sparkSession)
+    rooted = edges.selectExpr("source AS node", "target AS root").schema
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_local_roots(pa.Table.from_batches(stretch)) for stretch in batched(batches, batches_per_stretch))
+        return (_rooted_nodes(pa.Table.from_batches(stretch)) for stretch in batched(batches, batches_per_stretch))
 
     levels = []
     while True:
         ordered = both_ways(edges).repartitionByRange("source", "target").sortWithinPartitions("source")
         draws = (F.xxhash64(end, F.lit(len(levels))).alias(f"{end}_draw") for end in ("source", "target"))
-        roots = materialize(ordered.select("*", *draws).mapInArrow(merge, "node string, root string"))
+        roots = materialize(ordered.select("*", *draws).mapInArrow(merge, rooted))
         levels.append(materialize(roots.groupBy("node").agg(F.min("root").alias("component"))))
         bridges = roots.join(levels[-1], "node").where("root <> component").drop("node").distinct()
         edges, edge_count = materialize_with(bridges.toDF("source", "target"), F.count("*"))
@@ -53,20 +54,24 @@ def connected_components(edges: DataFrame, batches_per_stretch: int = _BATCHES_P
     return labels
 
 
-def _local_roots(edges: pa.Table) -> pa.RecordBatch:
+def local_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes numbered from 0, the lowest that the edges between ``left`` and ``right`` lead to."""
+    roots = np.arange(n_nodes)
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+    return roots
+
+
+def _rooted_nodes(edges: pa.Table) -> pa.RecordBatch:
     """For each node of some edges, the node with the lowest draw among those that the edges connect it to."""
     ends = pc.dictionary_encode(pa.concat_arrays([*edges["source"].chunks, *edges["target"].chunks]))
     codes = ends.indices.to_numpy()
     draws = np.empty(len(ends.dictionary), np.int64)
     draws[codes] = np.concatenate([edges["source_draw"].to_numpy(), edges["target_draw"].to_numpy()])
     by_draw = np.argsort(draws)
-    left, right = np.argsort(by_draw)[codes].reshape(2, -1)
-
-    roots = np.arange(len(draws))
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
+    roots = local_roots(len(draws), *np.argsort(by_draw)[codes].reshape(2, -1))
     nodes = ends.dictionary.take(by_draw)
     return pa.record_batch({"node": nodes, "root": nodes.take(roots)})

@@ -1,9 +1,14 @@
 """Control over where intermediate results live and how widely they are spread."""
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from deskspark.sources import files
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared scratch space and read them back.
@@ -13,9 +18,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     threshold, and otherwise takes part in a shuffle join whose hot keys adaptive execution splits.
     """
     spark = rows.sparkSession
-    path = f"{files.scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = files.scratch_folder(spark)
+    rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folders[stored] = folder
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Free the space of results of :func:`materialize` that nothing will read again."""
+    for table in stored:
+        files.release_scratch(_folders.pop(table))
 
 
 def materialize_with(rows: DataFrame, *totals: Column) -> tuple:
@@ -25,6 +38,12 @@ def materialize_with(rows: DataFrame, *totals: Column) -> tuple:
     return stored, *(observed.get[str(index)] for index in range(len(totals)))
 
 
+def join_side(rows: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Narrow ``rows``, stored and counted: marked for broadcast up to ``broadcast_rows``, left to a shuffle beyond."""
+    stored, count = materialize_with(rows, F.count("*"))
+    return F.broadcast(stored) if count <= broadcast_rows else stored
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of costly work per row.
 

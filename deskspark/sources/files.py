@@ -1,6 +1,5 @@
 """Paths on any Hadoop file system, and work folders that every executor can reach."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +9,7 @@ from urllib.parse import urlparse
 from pyspark.sql import SparkSession
 
 _scratch_of_scope: ContextVar[list | None] = ContextVar("scratch_of_scope", default=None)
+_live_scratch: dict[str, tuple] = {}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -59,13 +59,14 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def require_shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, ready for checkpoints. Only a local session may lack one."""
+    """The folder named by ``spark.checkpoint.dir``, ready for checkpoints.
+
+    Where that is unset, a new folder in the session's warehouse stands in until the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="deskspark-")
+        folder = _create_passing(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/deskspark-{uuid.uuid4().hex}")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -78,24 +79,36 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Create a fresh shared folder that lasts until its :func:`scratch_scope` or the application ends."""
-    folder = fresh_folder(spark, "scratch")
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+    folder = _create_passing(spark, fresh_folder(spark, "scratch"))
+    _live_scratch[folder] = _locate(spark, folder)
     if (made := _scratch_of_scope.get()) is not None:
-        made.append((system, location))
+        made.append(folder)
     return folder
 
 
+def release_scratch(folder: str) -> None:
+    """Remove a folder that :func:`scratch_folder` made in this run. Any other path is left alone."""
+    if made := _live_scratch.pop(folder, None):
+        system, location = made
+        system.cancelDeleteOnExit(location)
+        system.delete(location, True)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders that the block itself creates, so that a long-lived job does not pile them up."""
-    made: list = []
+    made: list[str] = []
     token = _scratch_of_scope.set(made)
     try:
         yield
     finally:
         _scratch_of_scope.reset(token)
-        for system, location in made:
-            system.cancelDeleteOnExit(location)
-            system.delete(location, True)
+        for folder in made:
+            release_scratch(folder)
+
+
+def _create_passing(spark: SparkSession, new_folder: str) -> str:
+    system, location = _locate(spark, new_folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return new_folder
