@@ -7,6 +7,7 @@ stored for each prefix, an encoding is read off backwards, and a changed text ke
 
 import base64
 import os
+from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
@@ -37,7 +38,7 @@ _TABLES = "doc_id bigint, text string, token_ids array<int>, piece_ends array<in
 
 
 class _Memo(dict):
-    """Results of a function of one argument. It starts afresh when it is full, and keeps no long text."""
+    """Results of a function of one argument. When full it forgets the later half, which holds the rarer keys."""
 
     def __init__(self, function: Callable):
         super().__init__()
@@ -46,7 +47,8 @@ class _Memo(dict):
     def __missing__(self, key):
         value = self.function(key)
         if len(self) >= _MEMO_SIZE:
-            self.clear()
+            for _ in range(_MEMO_SIZE // 2):
+                self.popitem()
         if not isinstance(key, str) or len(key) <= _MEMO_PIECE_LENGTH:
             self[key] = value
         return value
@@ -76,7 +78,10 @@ class Tokenizer:
         return cls(dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]), strict=True)))
 
     def encode(self, text: str) -> np.ndarray:
-        return self.encode_pieces(self.pattern.findall(text))
+        return self.encode_pieces(self.split(text))
+
+    def split(self, text: str) -> list[str]:
+        return self.pattern.findall(text, concurrent=False)
 
     def encode_pieces(self, pieces: Sequence[str]) -> np.ndarray:
         return np.frombuffer(b"".join(map(self._encoded.__getitem__, pieces)), np.int32)
@@ -103,7 +108,7 @@ class Tokenizer:
     def split_until(self, text: str, start: int, in_step: Callable[[int], bool]) -> list[str]:
         """The pieces from ``start`` on, up to the first whose end is ``in_step`` with an earlier split."""
         pieces = []
-        for match in self.pattern.finditer(text, start):
+        for match in self.pattern.finditer(text, start, concurrent=False):
             pieces.append(match[0])
             if in_step(match.end()):
                 break
@@ -127,7 +132,7 @@ class Tokenizer:
         return automaton
 
     def _encode_piece(self, piece: str) -> bytes:
-        return np.array(self.read_back(self.last_tokens(piece.encode())), np.int32).tobytes()
+        return array("i", self.read_back(self.last_tokens(piece.encode()))).tobytes()
 
     def _can_follow(self, pair: int) -> bool:
         """Whether merging by rank turns the bytes of two tokens into just those tokens."""

@@ -6,9 +6,9 @@ edit has put out of step meet again and then stay together, so few edits become
 sample of the steps makes a hash key under which close sequences collide.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby, repeat
+from itertools import groupby, pairwise, repeat
 
 import numpy as np
 
@@ -18,7 +18,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _STEPS_PER_KEY = 4
 _TRIALS = 400
 _MAX_REPETITIONS = 4_096
-_WALKS_AT_ONCE = 100_000
+_WALKS_AT_ONCE = 12_000
 # Items whose lengths are within this factor of each other share one window size.
 _SIZE_FACTOR = 1.2
 
@@ -55,15 +55,22 @@ class _Tables:
     """The hash tables of the items of one window size, as sorted keys and the item under each.
 
     An edit spoils at most two word pairs, so the ``span`` words from the start of a match hold at least ``pairs``
-    word pairs of the benchmark. Windows with fewer cannot match, and are not embedded.
+    of these items' word pairs. Windows with fewer cannot match, and are not embedded.
     """
 
     walks: Walks
     keys: np.ndarray
     items: np.ndarray
+    known_pairs: np.ndarray
     span: int
     pairs: int
 
+    def possible_starts(self, pair_hashes: np.ndarray) -> np.ndarray:
+        known = np.zeros(len(pair_hashes) + 1 + self.span, np.int32)
+        known[1 : len(pair_hashes) + 1] = self.known_pairs[pair_hashes & len(self.known_pairs) - 1]
+        np.cumsum(known, out=known)
+        return np.flatnonzero(known[self.span - 1 : -1] - known[: -self.span] >= self.pairs)
+
 
 class ItemIndex:
     """Benchmark items, each a non-empty list of words, that may lose ``max_edit_rate`` of their length to edits.
@@ -79,57 +86,56 @@ class ItemIndex:
         self._items = [self._coded(item) for item in items]
         self._budgets = [int(len(item) * max_edit_rate + 1e-9) for item in items]
 
-        self._pair_bits = (32 * sum(map(len, items)) + 1).bit_length()
-        self._known_pairs = np.zeros(1 << self._pair_bits, bool)
-        for item in self._items:
-            self._known_pairs[self._pairs(item)] = True
-
         by_length = sorted(range(len(items)), key=lambda number: len(items[number]))
         sizes = groupby(by_length, key=lambda number: int(np.log(len(items[number])) / np.log(_SIZE_FACTOR)))
         self.tables = [self._build(list(members), recall, rng) for _, members in sizes]
 
-    def find(self, words: Sequence[str]) -> Iterator[tuple[int, int, int, int]]:
-        """For each item that occurs: its number, its least edit distance, and the first and end word of that match."""
-        codes = self._coded(words)
-        for number, hits in groupby(sorted(self._collisions(codes)), key=lambda hit: hit[0]):
-            item, budget = self._items[number], self._budgets[number]
-            starts = np.array([start for _, start in hits])
-            checked = []
-            for near in np.split(starts, np.flatnonzero(np.diff(starts) > len(item)) + 1):
-                low, high = max(near[0] - len(item), 0), near[-1] + 2 * len(item)
+    def find(self, texts: Iterable[Sequence[str]]) -> Iterator[tuple[int, int, int, int, int]]:
+        """For each text and item in it: their numbers, the least edit distance, and that match's first and end word."""
+        coded = [self._coded(words) for words in texts]
+        offsets = np.cumsum([0, *map(len, coded)])
+        items, starts = self._collisions(np.concatenate(coded))
+        holders = np.searchsorted(offsets, starts, "right") - 1
+        for low, high in pairwise([*np.flatnonzero(np.diff(items * len(coded) + holders, prepend=-1)), len(items)]):
+            text, item = int(holders[low]), int(items[low])
+            if match := self._verify(item, coded[text], starts[low:high] - offsets[text]):
+                yield text, item, *match
+
+    def _verify(self, number: int, codes: np.ndarray, starts: np.ndarray) -> tuple[int, int, int] | None:
+        item, budget = self._items[number], self._budgets[number]
+        checked = []
+        for near in np.split(starts, np.flatnonzero(np.diff(starts) > len(item)) + 1):
+            low, high = max(near[0] - len(item), 0), near[-1] + 2 * len(item)
+            # Every word of the item that is not near the window costs an edit.
+            nearby = set(codes[low:high].tolist())
+            if len(item) - sum(map(nearby.__contains__, item.tolist())) <= budget:
                 distance, end = closest_substring(item, codes[low:high])
-                checked.append((distance, low + end))
-            distance, end = min(checked)
-            if distance <= budget:
-                backwards = codes[max(end - len(item) - budget, 0) : end][::-1]
-                yield number, distance, int(end - closest_substring(item[::-1], backwards)[1]), int(end)
-
-    def _collisions(self, codes: np.ndarray) -> set[tuple[int, int]]:
-        """The pairs of an item and the start of a window that share a key."""
-        known = np.concatenate([[0], np.cumsum(self._known_pairs[self._pairs(codes)])])[: len(codes)]
-        ahead = np.concatenate([known, np.full(len(codes), known.max(initial=0))])
-        found = set()
-        for table in self.tables:
-            reach = min(table.span - 1, len(codes))
-            possible = np.flatnonzero(ahead[reach : reach + len(codes)] - known >= table.pairs)
-            repetitions = table.walks.coins.shape[1]
+                checked.append((distance, int(low + end)))
+        distance, end = min(checked, default=(budget + 1, 0))
+        if distance > budget:
+            return None
+        backwards = codes[max(end - len(item) - budget, 0) : end][::-1]
+        return distance, end - closest_substring(item[::-1], backwards)[1], end
+
+    def _collisions(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The items and the starts of the windows that share a key with them, sorted and without repeats."""
+        pair_hashes, found = _pair_hashes(codes), [np.empty(0, np.int64)]
+        for table in self.tables if len(codes) else ():
+            possible, repetitions = table.possible_starts(pair_hashes), table.walks.coins.shape[1]
             for first in range(0, len(possible), step := _WALKS_AT_ONCE // repetitions):
                 starts = possible[first : first + step]
                 keys = table.walks.keys(codes, starts).ravel()
                 low = np.searchsorted(table.keys, keys)
                 hits = np.flatnonzero(table.keys.take(low, mode="clip") == keys)
                 sizes = np.searchsorted(table.keys, keys[hits], "right") - low[hits]
-                items = table.items[index_ranges(low[hits], sizes)]
-                found.update(zip(items.tolist(), np.repeat(starts[hits // repetitions], sizes).tolist()))
-        return found
+                items = table.items[index_ranges(low[hits], sizes)].astype(np.int64)
+                found.append(np.unique(items * len(codes) + np.repeat(starts[hits // repetitions], sizes)))
+        return np.divmod(np.unique(np.concatenate(found)), max(len(codes), 1))
 
     def _coded(self, words: Sequence[str]) -> np.ndarray:
         """Words as numbers. Those that no item has equal nothing in an item, so they can all share one."""
         return np.fromiter(map(self._codes.get, words, repeat(1)), np.uint64, len(words))
 
-    def _pairs(self, codes: np.ndarray) -> np.ndarray:
-        return ((codes[:-1] * _MIX + codes[1:]) * _MIX >> np.uint64(64 - self._pair_bits)).view(np.int64)
-
     def _build(self, members: list[int], recall: float, rng: np.random.Generator) -> _Tables:
         shapes = [(len(self._items[number]), self._budgets[number]) for number in members]
         walks = self._enough_walks(members, shapes[0][0], recall, rng)
@@ -137,7 +143,11 @@ class ItemIndex:
         order = np.argsort(keys, axis=None)
         span = max(length + budget for length, budget in shapes)
         pairs = min(length - 1 - 2 * budget for length, budget in shapes)
-        return _Tables(walks, keys.ravel()[order], np.array(members, np.int32)[order // keys.shape[1]], span, pairs)
+        pair_hashes = np.concatenate([_pair_hashes(self._items[number]) for number in members])
+        known_pairs = np.zeros(32 << len(pair_hashes).bit_length(), bool)
+        known_pairs[pair_hashes & len(known_pairs) - 1] = True
+        owners = np.array(members, np.int32)[order // keys.shape[1]]
+        return _Tables(walks, keys.ravel()[order], owners, known_pairs, span, pairs)
 
     def _enough_walks(self, members: list[int], size: int, recall: float, rng: np.random.Generator) -> Walks:
         trials = rng.choice(members, _TRIALS)
@@ -167,6 +177,10 @@ def closest_substring(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return int(row.min()), int(row.argmin())
 
 
+def _pair_hashes(codes: np.ndarray) -> np.ndarray:
+    return ((codes[:-1] * _MIX + codes[1:]) * _MIX >> np.uint64(32)).view(np.int64)
+
+
 def _keys_of_each(walks: Walks, sequences: list[np.ndarray]) -> np.ndarray:
     lengths = np.array([len(sequence) for sequence in sequences])
     return walks.keys(np.concatenate(sequences), np.cumsum(lengths) - lengths)

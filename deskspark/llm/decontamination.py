@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from deskspark.llm.tasks import map_partitions
 from deskspark.llm.texts import texts_of, without_documents, words_of
 from deskspark.operators.staging import materialize
 
+_TEXTS_AT_ONCE = 256
 _MATCHES = "doc_id bigint, item_id bigint, distance int, first_word bigint, end_word bigint"
 
 
@@ -79,9 +81,9 @@ def _search(texts: DataFrame, part: dict[tuple[str, ...], list[int]], settings:
 
     def search(rows: Iterator[tuple]) -> Iterator[tuple]:
         items, item_ids = shared.value
-        for doc_id, text in rows:
-            for number, *match in items.find(words_of(text)):
-                yield from ((doc_id, item_id, *match) for item_id in item_ids[number])
+        for some in batched(rows, _TEXTS_AT_ONCE):
+            for row, item, *match in items.find(words_of(text) for _, text in some):
+                yield from ((some[row][0], item_id, *match) for item_id in item_ids[item])
 
     matches = materialize(map_partitions(texts, search, _MATCHES))
     shared.destroy()

@@ -1,6 +1,7 @@
 """How the corpus operators see a document: its text, its words, and the runs of its words."""
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from deskspark.operators.staging import join_side, spread
 # Kana and ideographs, which are written without spaces between words.
 _UNSPACED = "぀-ヿ㐀-鿿"
 _WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
+_BEYOND_LATIN = re.compile("[^\x00-\x7fÀ-ÖØ-öø-ÿ]")
+_BLANK_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -19,7 +22,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 def words_of(text: str) -> list[str]:
     """The lower-cased runs of letters and digits. In a script without spaces, each character is a word."""
-    return _WORD.findall(text.lower())
+    lowered = text.lower()
+    if lowered.isascii() or not _BEYOND_LATIN.search(lowered):
+        # Where only ASCII separates words, this gives the same words several times faster.
+        return lowered.encode().translate(_BLANK_PUNCTUATION).decode().split()
+    return _WORD.findall(lowered)
 
 
 def shingles(words: Column, size: int) -> Column:
@@ -31,9 +38,9 @@ def shingles(words: Column, size: int) -> Column:
     return F.transform(firsts, lambda word, at: F.concat_ws(" ", word, *(F.get(words, at + n) for n in range(1, size))))
 
 
-def using(value: Column, body) -> Column:
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the lambdas within ``body`` read it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.transform(F.array(value), body)[0]
 
 
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def count_trees(docs: DataFrame, tokenizer: Tokenizer, leaf_pieces: int = 16) ->
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def plant(doc_id: int, text: str) -> tuple:
-        tree = SegmentTree.over(_leaves(shared.value, shared.value.pattern.findall(text), leaf_pieces))
+        tree = SegmentTree.over(_leaves(shared.value, shared.value.split(text), leaf_pieces))
         return doc_id, text, tree.n_tokens, tree.sums.tobytes()
 
     return map_rows(texts_of(docs), plant, _TREES)
