@@ -1 +1 @@
-"""Encoders that are fitted on training rows and turn tickets into model input."""
+"""Encoders that are fitted on training rows and turn cases into model input."""

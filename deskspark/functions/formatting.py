@@ -1,4 +1,4 @@
-"""Text forms of numbers, durations and whole tickets."""
+"""Text forms of numbers, durations and whole cases."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -1 +1 @@
-"""DataFrame operators that know nothing about tickets and hold up under skew."""
+"""DataFrame operators that know nothing about cases and hold up under skew."""

@@ -34,7 +34,7 @@ def winners(versions: DataFrame) -> DataFrame:
 def apply_changes(current: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``incoming`` versions that beat the ``current`` winners, and the winners after that.
 
-    Only the tickets that a change names are contested again; the others are not shuffled.
+    Only the cases that a change names are contested again; the others are not shuffled.
     """
     contested = current.join(incoming.select("ticket_id").distinct(), "ticket_id", "left_semi")
     won = materialize(winners(contested.unionByName(incoming.select(*current.columns))).where("from_change"))

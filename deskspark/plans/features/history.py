@@ -16,8 +16,8 @@ HISTORY_FEATURES = {
 
 def history_features(rows: DataFrame) -> DataFrame:
     """The ``HISTORY_FEATURES`` of each current ticket that has a creation time."""
-    tickets = last_written(rows).where(F.col("created_at").isNotNull())
-    return count_earlier(tickets, "ticket_id", "created_at", HISTORY_FEATURES)
+    cases = last_written(rows).where(F.col("created_at").isNotNull())
+    return count_earlier(cases, "ticket_id", "created_at", HISTORY_FEATURES)
 
 
 def history_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

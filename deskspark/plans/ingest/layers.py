@@ -16,7 +16,7 @@ from deskspark.schema import position_columns
 from deskspark.session import concurrently
 from deskspark.sources.audit import Event
 from deskspark.sources.lake import Lake
-from deskspark.sources.loader import load_tickets
+from deskspark.sources.loader import load_cases
 
 TASK = "ingest"
 
@@ -26,12 +26,12 @@ def _given_or_stored(lake: Lake, rows: DataFrame | None, key: str) -> DataFrame:
 
 
 def make_bronze(lake: Lake, raw: DataFrame | None = None) -> DataFrame:
-    """Store the raw tickets as typed Parquet. Files that cannot be read are set aside and cost no others."""
+    """Store the raw cases as typed Parquet. Files that cannot be read are set aside and cost no others."""
     if raw is not None and not raw.isEmpty():
         return lake.save(raw, lake.layout.bronze, TASK)
     layout = lake.layout
-    loaded = load_tickets(lake.spark, lake.path(layout.raw))
-    steps = [lambda: lake.save(loaded.tickets, layout.bronze, TASK)]
+    loaded = load_cases(lake.spark, lake.path(layout.raw))
+    steps = [lambda: lake.save(loaded.cases, layout.bronze, TASK)]
     if loaded.unreadable is not None:
         steps.append(lambda: lake.save(loaded.unreadable, layout.unreadable_files, TASK))
     bronze = concurrently(lake.spark, *steps)[0]

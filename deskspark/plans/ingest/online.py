@@ -1,4 +1,4 @@
-"""The online key-value store: the newest tickets as JSON documents keyed by ticket id."""
+"""The online key-value store: the newest cases as JSON documents keyed by ticket id."""
 
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
@@ -101,15 +101,15 @@ def _documents_of(chosen: DataFrame, all_versions: DataFrame) -> DataFrame:
 def refresh_slice(store: KeyedTable, rows: DataFrame, changes: DataFrame, size: int) -> DataFrame:
     """Fill ``store`` with the snapshot's slice, bring it up to date with ``changes``, return the actions."""
     stored, incoming = versions.stored_versions(rows), versions.incoming_versions(changes)
-    tickets = materialize(versions.winners(stored).select("ticket_id", "created_at", *versions.PRECEDENCE))
+    cases = materialize(versions.winners(stored).select("ticket_id", "created_at", *versions.PRECEDENCE))
 
     def store_old_slice() -> DataFrame:
-        old = materialize(newest(tickets, size, ["ticket_id"]))
+        old = materialize(newest(cases, size, ["ticket_id"]))
         store.upsert(_documents_of(old, stored))
         return old
 
     def find_new_slice() -> DataFrame:
-        return newest(versions.apply_changes(tickets, incoming)[1], size, ["ticket_id"])
+        return newest(versions.apply_changes(cases, incoming)[1], size, ["ticket_id"])
 
     actions = materialize(slice_actions(*concurrently(rows.sparkSession, store_old_slice, find_new_slice)))
     evicted = F.col("action") == "evict"

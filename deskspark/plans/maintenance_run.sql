@@ -1,5 +1,5 @@
 WITH checked AS (
-    SELECT *, {{is_out_of_order}} AS invalid_timing FROM {{raw_tickets}}
+    SELECT *, {{is_out_of_order}} AS invalid_timing FROM {{raw_cases}}
 )
 SELECT count(*) AS offline_rows, least(count(created_at), 10000) AS online_rows,
     count(*) FILTER (invalid_schema) AS invalid_schema,

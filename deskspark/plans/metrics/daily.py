@@ -19,8 +19,8 @@ def _measured(all_versions: DataFrame) -> DataFrame:
     return all_versions.select("ticket_id", "from_change", "source_id", *TIME_FIELDS, "satisfaction_score", day)
 
 
-def _daily_metrics(tickets: DataFrame, refreshed: bool) -> DataFrame:
-    dated = tickets.where(F.col("created_day").isNotNull())
+def _daily_metrics(cases: DataFrame, refreshed: bool) -> DataFrame:
+    dated = cases.where(F.col("created_day").isNotNull())
     statistics = summarize(dated, ["created_day"], {"res": resolution_time(50, 90), "sat": satisfaction()})
     return statistics.select(
         "created_day", "volume", "res_p50", "res_p90", "sat_avg", F.lit(refreshed).alias("refreshed")
@@ -28,16 +28,16 @@ def _daily_metrics(tickets: DataFrame, refreshed: bool) -> DataFrame:
 
 
 def store_daily_metrics(table: KeyedTable, rows: DataFrame) -> DataFrame:
-    """Fill ``table`` from a snapshot, and return the current tickets that the metrics stand on."""
-    tickets = materialize(versions.winners(_measured(versions.stored_versions(rows))))
-    table.upsert(_daily_metrics(tickets, refreshed=False))
-    return tickets
+    """Fill ``table`` from a snapshot, and return the current cases that the metrics stand on."""
+    cases = materialize(versions.winners(_measured(versions.stored_versions(rows))))
+    table.upsert(_daily_metrics(cases, refreshed=False))
+    return cases
 
 
-def refresh_daily_metrics(table: KeyedTable, tickets: DataFrame, changes: DataFrame) -> DataFrame:
-    """Recompute only the days that a winning change enters or leaves; return the new current tickets."""
-    won, current = versions.apply_changes(tickets, _measured(versions.incoming_versions(changes)))
-    replaced = tickets.join(won, "ticket_id", "left_semi")
+def refresh_daily_metrics(table: KeyedTable, cases: DataFrame, changes: DataFrame) -> DataFrame:
+    """Recompute only the days that a winning change enters or leaves; return the new current cases."""
+    won, current = versions.apply_changes(cases, _measured(versions.incoming_versions(changes)))
+    replaced = cases.join(won, "ticket_id", "left_semi")
     days = materialize(won.unionByName(replaced).select("created_day").dropna().distinct())
     affected = materialize(current.join(days, "created_day", "left_semi"))
     emptied = days.join(affected.select("created_day").distinct(), "created_day", "left_anti")
@@ -48,6 +48,6 @@ def refresh_daily_metrics(table: KeyedTable, tickets: DataFrame, changes: DataFr
 def daily_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the snapshot's daily metrics, apply the ticket changes to them, and return the final table."""
     table = KeyedTable(spark, Lake.over_tables(spark, data_dir).path("metrics/daily"), ["created_day"])
-    tickets = store_daily_metrics(table, read_table(spark, data_dir, "ticket_rows"))
-    refresh_daily_metrics(table, tickets, read_table(spark, data_dir, "ticket_changes"))
+    cases = store_daily_metrics(table, read_table(spark, data_dir, "ticket_rows"))
+    refresh_daily_metrics(table, cases, read_table(spark, data_dir, "ticket_changes"))
     return table.read()

@@ -77,7 +77,7 @@ def trailing_week_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_raw_scores(files: DataFrame) -> DataFrame:
     """Satisfaction statistics per month of an export table's JSON records; ``none`` holds the undated."""
     types = {"created_at": "timestamp", "satisfaction_score": "double"}
-    records = exports.json_tickets(exports.files_of_format(files, "json"), [], types)
+    records = exports.json_cases(exports.files_of_format(files, "json"), [], types)
     month = F.coalesce(utc_month("created_at"), F.lit("none")).alias("created_month")
     scores = materialize(records.groupBy(month, "satisfaction_score").count())
     statistics = summarize(scores, ["created_month"], {"sat": satisfaction(50, 75, 90)}, weight="count")

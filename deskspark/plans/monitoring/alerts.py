@@ -1,4 +1,4 @@
-"""Daily alerts per product. Tickets are counted per day first, so each window runs over days, not rows."""
+"""Daily alerts per product. Cases are counted per day first, so each window runs over days, not rows."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,9 +16,9 @@ MIN_SENTIMENT_VOLUME = 5
 MIN_ALERT_VOLUME = 3
 
 
-def _per_product_day(tickets: DataFrame, **conditions: Column) -> DataFrame:
-    """The ``volume`` of each valid product and day, and how many of those tickets meet each condition."""
-    used = tickets.where(is_valid("product") & F.col("created_at").isNotNull())
+def _per_product_day(cases: DataFrame, **conditions: Column) -> DataFrame:
+    """The ``volume`` of each valid product and day, and how many of those cases meet each condition."""
+    used = cases.where(is_valid("product") & F.col("created_at").isNotNull())
     return used.groupBy("product", utc_day("created_at").alias("created_day")).agg(
         F.count("*").alias("volume"), *(F.count_if(met).alias(name) for name, met in conditions.items())
     )
@@ -33,7 +33,7 @@ def _baseline_sum(value: Column | str) -> Column:
 
 
 def velocity_scores(rows: DataFrame) -> DataFrame:
-    """Each day's volume against the 28 calendar days before it, in which a day without tickets counts as 0."""
+    """Each day's volume against the 28 calendar days before it, in which a day without cases counts as 0."""
     daily = materialize(_per_product_day(last_written(rows)))
     volume = F.col("volume").cast("decimal(18,0)")
     total, squares = (F.coalesce(_baseline_sum(value), F.lit(0)) for value in (volume, volume * volume))
@@ -51,9 +51,9 @@ def velocity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_scores(rows: DataFrame) -> DataFrame:
-    """Each day's negative tickets against what the share of the 28 days before it would make likely."""
-    tickets = last_written(rows).where(is_valid("customer_sentiment"))
-    daily = _per_product_day(tickets, negative=F.col("customer_sentiment").isin(*NEGATIVE_SENTIMENTS))
+    """Each day's negative cases against what the share of the 28 days before it would make likely."""
+    cases = last_written(rows).where(is_valid("customer_sentiment"))
+    daily = _per_product_day(cases, negative=F.col("customer_sentiment").isin(*NEGATIVE_SENTIMENTS))
     share, volume = F.col("baseline_share"), F.col("volume")
     z_score = F.try_divide(F.col("negative") - volume * share, F.sqrt(volume * share * (1 - share)))
     anomalous = (volume >= MIN_SENTIMENT_VOLUME) & (F.col("z_score") >= ANOMALOUS_Z)
@@ -70,7 +70,7 @@ def sentiment_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggestion_outages(rows: DataFrame) -> DataFrame:
-    """Each day's tickets without suggestions, and how many days in a row they have been the majority."""
+    """Each day's cases without suggestions, and how many days in a row they have been the majority."""
     answered = F.coalesce(F.exists("auto_suggested_solutions", F.isnotnull), F.lit(False))
     daily = _per_product_day(
         last_written(rows), unanswered=~answered, rejected=answered & ~F.col("auto_suggestion_accepted")

@@ -1,7 +1,7 @@
 WITH daily AS (
     SELECT product, created_day, count(*) AS volume,
         count(*) FILTER (customer_sentiment IN ('angry', 'frustrated')) AS negative
-    FROM {{product_tickets}}
+    FROM {{product_cases}}
     WHERE customer_sentiment IN {{valid_customer_sentiment}}
     GROUP BY ALL
 ), shares AS (

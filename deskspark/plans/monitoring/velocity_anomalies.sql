@@ -1,4 +1,4 @@
-WITH daily AS (SELECT product, created_day, count(*) AS volume FROM {{product_tickets}} GROUP BY ALL),
+WITH daily AS (SELECT product, created_day, count(*) AS volume FROM {{product_cases}} GROUP BY ALL),
 baselines AS (
     SELECT days.product, days.created_day,
         avg(coalesce(earlier.volume, 0)) AS baseline_mean, stddev_pop(coalesce(earlier.volume, 0)) AS deviation

@@ -165,7 +165,7 @@ def quality_check_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_quality_report(lake)
 
 
-def cleaned_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot rows that pass every default check, with all their fields."""
     return with_flags(read_table(spark, data_dir, "ticket_rows")).where(~is_flagged()).drop(*FLAGS.values())
 

@@ -61,7 +61,7 @@ def _listed(name: str) -> Column:
 
 
 def article_usage(rows: DataFrame, articles: DataFrame) -> DataFrame:
-    """Per article, used or not: the tickets that list it, and how those that viewed it fared."""
+    """Per article, used or not: the cases that list it, and how those that viewed it fared."""
     lists = last_written(rows).select(
         valid_value("satisfaction_score").alias("score"),
         *(_listed(name).alias(use) for use, name in ARTICLE_LISTS.items())

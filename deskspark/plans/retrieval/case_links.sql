@@ -1,4 +1,4 @@
 -- The distinct links from a ticket to another known one.
-WITH tickets AS (FROM {{last_written_rows}})
-SELECT DISTINCT * FROM (SELECT ticket_id AS source, unnest(related_cases) AS target FROM tickets)
-WHERE source <> target AND target IN (SELECT ticket_id FROM tickets)
+WITH cases AS (FROM {{last_written_rows}})
+SELECT DISTINCT * FROM (SELECT ticket_id AS source, unnest(related_cases) AS target FROM cases)
+WHERE source <> target AND target IN (SELECT ticket_id FROM cases)

@@ -1,4 +1,4 @@
-"""The graph that ``related_cases`` draws between tickets."""
+"""The graph that ``related_cases`` draws between cases."""
 
 from dataclasses import dataclass
 from typing import Self
@@ -18,22 +18,22 @@ RANK_ITERATIONS, RANK_DAMPING = 20, 0.85
 
 @dataclass(frozen=True)
 class CaseGraph:
-    """The current ``tickets``, and the distinct ``links`` from a ``source`` ticket to another known one."""
+    """The current ``cases``, and the distinct ``links`` from a ``source`` ticket to another known one."""
 
-    tickets: DataFrame
+    cases: DataFrame
     links: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, *keep: str) -> Self:
-        """The graph of a snapshot, with the columns ``keep`` on its tickets."""
-        tickets = materialize(last_written(rows).select("ticket_id", "related_cases", *keep))
-        named = tickets.selectExpr("ticket_id AS source", "explode(array_distinct(related_cases)) AS target")
-        known = named.where("source <> target").join(tickets.selectExpr("ticket_id AS target"), "target", "left_semi")
-        return cls(tickets, materialize(known.select("source", "target")))
+        """The graph of a snapshot, with the columns ``keep`` on its cases."""
+        cases = materialize(last_written(rows).select("ticket_id", "related_cases", *keep))
+        named = cases.selectExpr("ticket_id AS source", "explode(array_distinct(related_cases)) AS target")
+        known = named.where("source <> target").join(cases.selectExpr("ticket_id AS target"), "target", "left_semi")
+        return cls(cases, materialize(known.select("source", "target")))
 
     @property
     def nodes(self) -> DataFrame:
-        return self.tickets.selectExpr("ticket_id AS node")
+        return self.cases.selectExpr("ticket_id AS node")
 
 
 def case_clusters(rows: DataFrame) -> DataFrame:
@@ -66,12 +66,12 @@ def nearest_solved(rows: DataFrame) -> DataFrame:
     """Per unsolved ticket, the fewest links to a solved one and how that was resolved; null if there is none."""
     is_solved = F.col("resolution_helpful").eqNullSafe(True) & F.col("resolved_at").isNotNull()
     graph = CaseGraph.of(rows.withColumn("solved", is_solved), "solved", "resolution_code")
-    solved = graph.tickets.where("solved")
+    solved = graph.cases.where("solved")
     paths = nearest_goal(graph.links, solved.selectExpr("ticket_id AS node"))
     answers = paths.join(solved.selectExpr("ticket_id AS goal", "resolution_code"), "goal").selectExpr(
         "node AS ticket_id", "hops", "goal AS solved_ticket_id", "resolution_code"
     )
-    return graph.tickets.where("NOT solved").select("ticket_id").join(answers, "ticket_id", "left")
+    return graph.cases.where("NOT solved").select("ticket_id").join(answers, "ticket_id", "left")
 
 
 def nearest_solved_ticket(spark: SparkSession, data_dir: str) -> DataFrame:

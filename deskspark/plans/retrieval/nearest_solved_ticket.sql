@@ -1,8 +1,8 @@
 WITH RECURSIVE edges AS MATERIALIZED (FROM {{mutual_links}}),
-tickets AS (
+cases AS (
     SELECT *, coalesce(resolution_helpful AND resolved_at IS NOT NULL, false) AS solved FROM {{last_written_rows}}
 ), reached(node, hops, goal) USING KEY (node) AS (
-    SELECT ticket_id, 0, ticket_id FROM tickets WHERE solved
+    SELECT ticket_id, 0, ticket_id FROM cases WHERE solved
     UNION ALL
     SELECT target, min(hops) + 1, min(goal)
     FROM reached JOIN edges ON source = node
@@ -10,5 +10,5 @@ tickets AS (
     GROUP BY target
 )
 SELECT own.ticket_id, hops, goal AS solved_ticket_id, found.resolution_code
-FROM tickets own LEFT JOIN reached ON node = own.ticket_id LEFT JOIN tickets found ON found.ticket_id = goal
+FROM cases own LEFT JOIN reached ON node = own.ticket_id LEFT JOIN cases found ON found.ticket_id = goal
 WHERE NOT own.solved

@@ -1,6 +1,6 @@
 """Answering search requests from past cases: by keywords, by meaning, by both, and along links.
 
-``tickets`` has one row per ticket id. A request's product and language narrow its candidates where given.
+``cases`` has one row per ticket id. A request's product and language narrow its candidates where given.
 """
 
 import math
@@ -37,11 +37,11 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, D
     return requests, last_written(rows), vectors
 
 
-def keyword_matches(requests: DataFrame, tickets: DataFrame, k: int = RESULTS) -> DataFrame:
-    """Each request's best tickets by BM25 on subject and description."""
+def keyword_matches(requests: DataFrame, cases: DataFrame, k: int = RESULTS) -> DataFrame:
+    """Each request's best cases by BM25 on subject and description."""
     wishes = (F.col(name).alias(f"wanted_{name}") for name in FILTERS)
     asked = requests.select("request_id", *wishes, F.explode(query_tokens("query_text")).alias("token"))
-    documents = tickets.select("ticket_id", *FILTERS, F.concat_ws(" ", "subject", "description").alias("text"))
+    documents = cases.select("ticket_id", *FILTERS, F.concat_ws(" ", "subject", "description").alias("text"))
     index = Bm25Index.build(documents, only=asked.select("token"))
     # With a ticket's postings together, its scores add up in place and only each task's best are shuffled.
     shared = fan_out(index.postings, "ticket_id").join(materialize(asked.join(index.idf, "token")), "token")
@@ -51,16 +51,16 @@ def keyword_matches(requests: DataFrame, tickets: DataFrame, k: int = RESULTS) -
 
 def bm25_history_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the past cases that best match each search request's keywords."""
-    tickets = last_written(read_table(spark, data_dir, "ticket_rows"))
-    return keyword_matches(read_table(spark, data_dir, "search_requests"), tickets)
+    cases = last_written(read_table(spark, data_dir, "ticket_rows"))
+    return keyword_matches(read_table(spark, data_dir, "search_requests"), cases)
 
 
 def semantic_matches(
-    requests: DataFrame, tickets: DataFrame, vectors: DataFrame, k: int = RESULTS, above: float = -math.inf
+    requests: DataFrame, cases: DataFrame, vectors: DataFrame, k: int = RESULTS, above: float = -math.inf
 ) -> DataFrame:
-    """Each request's best tickets by exact cosine similarity, among those that score more than ``above``."""
+    """Each request's best cases by exact cosine similarity, among those that score more than ``above``."""
     usable = is_usable_embedding("embedding")
-    candidates = vectors.where(usable).join(tickets.select("ticket_id", *FILTERS), "ticket_id")
+    candidates = vectors.where(usable).join(cases.select("ticket_id", *FILTERS), "ticket_id")
     found = nearest(requests.where(usable), candidates, ("request_id", "ticket_id"), k, FILTERS, above)
     return found.selectExpr("request_id", "rank AS result_rank", "ticket_id", "similarity AS score")
 
@@ -70,11 +70,11 @@ def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return semantic_matches(*_inputs(spark, data_dir))
 
 
-def successful_matches(requests: DataFrame, tickets: DataFrame, vectors: DataFrame) -> DataFrame:
+def successful_matches(requests: DataFrame, cases: DataFrame, vectors: DataFrame) -> DataFrame:
     """The semantic shortlist, ordered again by a blend of similarity and of how well the case ended."""
     helped = F.when(F.col("resolution_helpful"), 0.5).otherwise(0.0)
     pleased = F.coalesce((valid_value("satisfaction_score") - 1) / 8, F.lit(0.0))
-    rated = materialize(tickets.select("ticket_id", *FILTERS, (helped + pleased).alias("success")))
+    rated = materialize(cases.select("ticket_id", *FILTERS, (helped + pleased).alias("success")))
     shortlist = materialize(semantic_matches(requests, rated, vectors, SHORTLIST))
     joined = shortlist.selectExpr("request_id", "ticket_id", "score AS similarity").join(rated, "ticket_id")
     score = SIMILARITY_WEIGHT * F.col("similarity") + SUCCESS_WEIGHT * F.col("success")
@@ -86,12 +86,12 @@ def success_aware_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return successful_matches(*_inputs(spark, data_dir))
 
 
-def hybrid_matches(requests: DataFrame, tickets: DataFrame, vectors: DataFrame, k: int = RESULTS) -> DataFrame:
+def hybrid_matches(requests: DataFrame, cases: DataFrame, vectors: DataFrame, k: int = RESULTS) -> DataFrame:
     """The keyword and the semantic shortlist, merged by reciprocal rank fusion."""
     by_keywords, by_vectors = concurrently(
         requests.sparkSession,
-        lambda: keyword_matches(requests, tickets, SHORTLIST).withColumn("keyword_rank", F.col("result_rank")),
-        lambda: semantic_matches(requests, tickets, vectors, SHORTLIST).withColumn("vector_rank", F.col("result_rank")),
+        lambda: keyword_matches(requests, cases, SHORTLIST).withColumn("keyword_rank", F.col("result_rank")),
+        lambda: semantic_matches(requests, cases, vectors, SHORTLIST).withColumn("vector_rank", F.col("result_rank")),
     )
     fused = (
         by_keywords.unionByName(by_vectors, allowMissingColumns=True)
@@ -122,7 +122,7 @@ def linked_matches(requests: DataFrame, graph: CaseGraph, vectors: DataFrame) ->
     def strongest(found: DataFrame) -> DataFrame:
         return found.groupBy("request_id", "ticket_id").agg(F.min("hops").alias("hops"), F.max("score").alias("score"))
 
-    matches = semantic_matches(requests, graph.tickets, vectors, SEEDS, above=0)
+    matches = semantic_matches(requests, graph.cases, vectors, SEEDS, above=0)
     seeds = materialize(matches.selectExpr("request_id", "ticket_id", "0 AS hops", "score"))
     near = materialize(strongest(follow(seeds, links)))
     # All neighbours of a case get the same score through it, and ties go to the lower id. So on the last

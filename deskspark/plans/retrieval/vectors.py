@@ -28,12 +28,12 @@ def missing_vectors(rows: DataFrame, vectors: DataFrame, model_folder: str = "")
     Without a pretrained model in ``model_folder``, an encoder is distilled from the stored vectors.
     """
     texts = last_written(rows).select("ticket_id", F.concat_ws(" ", "subject", "description").alias("text"))
-    tickets = materialize(texts.join(vectors.where(is_usable_embedding("embedding")), "ticket_id", "left"))
+    cases = materialize(texts.join(vectors.where(is_usable_embedding("embedding")), "ticket_id", "left"))
     if model_folder:
         encoder = PretrainedEncoder.load(rows.sparkSession, model_folder)
     else:
-        encoder = DistilledEncoder.fit(tickets.where("embedding IS NOT NULL"))
-    return encoder(tickets.where("embedding IS NULL").drop("embedding"))
+        encoder = DistilledEncoder.fit(cases.where("embedding IS NOT NULL"))
+    return encoder(cases.where("embedding IS NULL").drop("embedding"))
 
 
 def sentence_embedding_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,19 +22,19 @@ class DataSettings:
     """
 
     root: str = ""
-    raw: str = "raw/tickets.json"
-    bronze: str = "bronze/tickets.parquet"
-    offline: str = "offline/tickets.parquet"
-    online: str = "online/tickets.parquet"
-    cleaned: str = "cleaned/tickets.parquet"
-    quarantine: str = "quarantine/tickets.parquet"
+    raw: str = "raw/desk.json"
+    bronze: str = "bronze/desk.parquet"
+    offline: str = "offline/desk.parquet"
+    online: str = "online/desk.parquet"
+    cleaned: str = "cleaned/desk.parquet"
+    quarantine: str = "quarantine/desk.parquet"
     unreadable_files: str = "quarantine/files.parquet"
-    online_store: str = "store/tickets"
+    online_store: str = "store/desk"
     metrics: str = "offline/metrics.json"
     quality_report: str = "offline/quality_report.json"
     audit_log: str = "audit/events.parquet"
     models: str = "models"
-    training_input: str = "online/tickets.parquet"
+    training_input: str = "online/desk.parquet"
     online_size: int = 10_000
     environment: str = "production"
 

@@ -78,7 +78,7 @@ def _json_records(files: DataFrame, keep: Sequence[str], types: Mapping[str, str
     )
 
 
-def json_tickets(
+def json_cases(
     files: DataFrame, keep: Sequence[str] = ("file_id",), types: Mapping[str, str] = DECLARED_TYPES
 ) -> DataFrame:
     """The records of every body that is a JSON array of objects; absent and unreadable values are null.
@@ -121,7 +121,7 @@ def text_cell(cell: str, sql_type: str) -> RawValue:
     return RawValue(text=cell, kind=kind, elements=f"try_cast({parsed} AS {TEXT_LIST})")
 
 
-def csv_tickets(files: DataFrame) -> DataFrame:
+def csv_cases(files: DataFrame) -> DataFrame:
     """The typed records of every readable CSV body, each read by its own header."""
     lines = spread(files).select("file_id", documents.csv_records(F.col("body")).alias("lines"))
     headed = lines.withColumn("header", documents.csv_cells(F.get("lines", 0)))

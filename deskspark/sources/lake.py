@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deskspark.settings import Settings
 from deskspark.sources import files
 from deskspark.sources.audit import AuditLog, Event
-from deskspark.sources.loader import load_tickets
+from deskspark.sources.loader import load_cases
 from deskspark.sources.tables import small_frame, table_path
 
 
@@ -43,11 +43,11 @@ class Lake:
         return files.resolve(self.root, key)
 
     def read(self, key: str) -> DataFrame:
-        """A stored layer of tickets. A layer whose write never finished is refused."""
+        """A stored layer of cases. A layer whose write never finished is refused."""
         path = self.path(key)
         if files.is_half_written(self.spark, path):
             raise FileNotFoundError(f"{path} is only half-written; run the step that writes it again")
-        return load_tickets(self.spark, path).tickets
+        return load_cases(self.spark, path).cases
 
     def load(self, key: str, task: str) -> DataFrame:
         """:meth:`read` with an audit event. Parquet rows are counted from the files' footers."""

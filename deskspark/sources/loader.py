@@ -12,18 +12,18 @@ from deskspark.sources import exports
 
 @dataclass(frozen=True)
 class Loaded:
-    """Typed tickets and, for text formats, the input that could not be read, as an export table."""
+    """Typed cases and, for text formats, the input that could not be read, as an export table."""
 
-    tickets: DataFrame
+    cases: DataFrame
     unreadable: DataFrame | None = None
 
 
-def load_tickets(spark: SparkSession, path: str) -> Loaded:
+def load_cases(spark: SparkSession, path: str) -> Loaded:
     """Read a file, folder or glob pattern, choosing the reader by the suffix of ``path``.
 
     * ``json``: each file is one array of objects. ``jsonl``: each line is one object, and files may be split.
     * ``csv``: each file has a header that names the fields in any order.
-    * ``parquet``: a table of tickets, or an export table that holds JSON files.
+    * ``parquet``: a table of cases, or an export table that holds JSON files.
     """
     for suffix, reader in _READERS.items():
         if path.rstrip("/").endswith(suffix):
@@ -63,7 +63,7 @@ def conform(rows: DataFrame) -> DataFrame:
 
 def _from_json_files(landed: DataFrame) -> Loaded:
     files = exports.files_of_format(landed, "json")
-    return Loaded(exports.json_tickets(files), exports.unreadable_json_files(files))
+    return Loaded(exports.json_cases(files), exports.unreadable_json_files(files))
 
 
 def _json(spark: SparkSession, path: str) -> Loaded:
@@ -75,12 +75,12 @@ def _json_lines(spark: SparkSession, path: str) -> Loaded:
     lines = read_export_files(spark, path, whole_files=False).where(F.trim("body") != "")
     arrays = lines.withColumn("body", F.concat(F.lit("["), "body", F.lit("]")))
     numbered = arrays.withColumn("file_id", F.monotonically_increasing_id())
-    return Loaded(exports.json_tickets(numbered), exports.unreadable_json_files(arrays))
+    return Loaded(exports.json_cases(numbered), exports.unreadable_json_files(arrays))
 
 
 def _csv(spark: SparkSession, path: str) -> Loaded:
     files = exports.files_of_format(read_export_files(spark, path), "csv")
-    return Loaded(exports.csv_tickets(files), files.where(exports.record_count().isNull()))
+    return Loaded(exports.csv_cases(files), files.where(exports.record_count().isNull()))
 
 
 def _parquet(spark: SparkSession, path: str) -> Loaded:

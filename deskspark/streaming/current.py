@@ -80,15 +80,15 @@ def current_metrics_job(lake: Lake, changes: DataFrame) -> StreamJob:
     """
     keyed = changes.where(F.col("ticket_id").isNotNull())
     current = keyed.groupBy("ticket_id").agg(_winner(*METRIC_FIELDS)).select("ticket_id", "winner.*")
-    tickets = KeyedTable(lake.spark, lake.path("metrics/current_tickets"), ["ticket_id"], current.schema)
+    cases = KeyedTable(lake.spark, lake.path("metrics/current_cases"), ["ticket_id"], current.schema)
     published = SnapshotTable(lake.spark, lake.path("metrics/current"))
 
     def publish(batch: DataFrame, number: int) -> None:
-        tickets.upsert(batch, batch=number)
-        published.write(sentiment_metrics(tickets.read()), number)
+        cases.upsert(batch, batch=number)
+        published.write(sentiment_metrics(cases.read()), number)
 
     def latest_metrics() -> DataFrame:
-        return published.read() if published.batches() else sentiment_metrics(tickets.read())
+        return published.read() if published.batches() else sentiment_metrics(cases.read())
 
     writer = current.writeStream.outputMode("update").foreachBatch(publish)
     return StreamJob(lake, "current_metrics", writer, latest_metrics)

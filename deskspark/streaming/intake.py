@@ -16,7 +16,7 @@ def export_ingest_job(lake: Lake, files: DataFrame) -> StreamJob:
     """Append the records of each landed JSON file to bronze once; unreadable files are set aside."""
 
     def records(batch: DataFrame) -> DataFrame:
-        return exports.json_tickets(batch, ["file_id", "landed_at"])
+        return exports.json_cases(batch, ["file_id", "landed_at"])
 
     bronze = AppendTable(lake.spark, lake.path("bronze/streamed"), records(files).schema)
     unreadable = AppendTable(lake.spark, lake.path("quarantine/streamed_files"))

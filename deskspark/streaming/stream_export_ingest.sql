@@ -1,2 +1,2 @@
 SELECT file_id, record_no, landed_at, ticket_id, created_at, product_version, satisfaction_score
-FROM {{raw_tickets}}
+FROM {{raw_cases}}

@@ -15,7 +15,7 @@ from deskspark.sources.tables import stream_table
 from deskspark.streaming.job import StreamJob
 
 BURST_GAP_MICROS = 24 * MICROS_PER_HOUR
-MIN_BURST_TICKETS = 2
+MIN_BURST_CASES = 2
 BURST_KEY = ["customer_id", "burst_start"]
 BURST_SCHEMA = "customer_id string, burst_start timestamp, burst_end timestamp, ticket_count bigint"
 
@@ -41,7 +41,7 @@ def stream_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_runs(openings: DataFrame) -> DataFrame:
-    """Each customer's runs of openings with no gap of more than 24 hours, and their distinct tickets.
+    """Each customer's runs of openings with no gap of more than 24 hours, and their distinct cases.
 
     No such gap fits within one day, so the runs are found on one row per customer and day. A customer with a
     large share of all rows thus costs a window over their days, not over their rows.
@@ -62,7 +62,7 @@ def find_runs(openings: DataFrame) -> DataFrame:
 
 
 def burst_job(lake: Lake, rows: DataFrame) -> StreamJob:
-    """Keep a table of each customer's runs of openings; those with two or more tickets are the bursts.
+    """Keep a table of each customer's runs of openings; those with two or more cases are the bursts.
 
     A late row can join two runs. So a batch reopens the runs of its own customers that end at most one gap
     before their earliest new row, or later, and rebuilds only those from the stored openings.
@@ -90,7 +90,7 @@ def burst_job(lake: Lake, rows: DataFrame) -> StreamJob:
         runs.upsert(rebuilt, number, removed=reopened.join(rebuilt, BURST_KEY, "left_anti"))
 
     def bursts() -> DataFrame:
-        return runs.read().where(F.col("ticket_count") >= MIN_BURST_TICKETS)
+        return runs.read().where(F.col("ticket_count") >= MIN_BURST_CASES)
 
     return StreamJob(lake, "bursts", arriving.writeStream.foreachBatch(update), bursts)
 

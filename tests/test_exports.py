@@ -15,7 +15,7 @@ from deskspark.plans.ingest.raw_files import load_mixed_files
 from deskspark.schema import FIELD_NAMES, TIME_FIELDS
 from deskspark.sources import exports
 from deskspark.sources.audit import Event
-from deskspark.sources.loader import load_tickets
+from deskspark.sources.loader import load_cases
 from tests.awkward import awkward_tables
 from tests.support import START, assert_same_rows, column, export_frame, frame, numbered, records, ticket
 
@@ -73,19 +73,19 @@ SPELLINGS = [
 
 def test_each_spelling_reads_as_its_value(spark):
     files = export_frame(spark, (f'[{{"{name}": {raw}}}]' for name, raw, _ in SPELLINGS))
-    read = records(exports.json_tickets(files), "file_id")
+    read = records(exports.json_cases(files), "file_id")
     assert [(name, raw, row[name]) for (name, raw, _), row in zip(SPELLINGS, read)] == SPELLINGS
 
 
 def test_the_last_of_a_repeated_key_wins(spark):
     files = export_frame(spark, ['[{"subject": "a", "subject": "b", "tags": {"x": 1, "x": 2}, "region": "EU"}]'])
-    (row,) = records(exports.json_tickets(files))
+    (row,) = records(exports.json_cases(files))
     assert (row["subject"], row["tags"], row["region"]) == ("b", None, "EU")
 
 
 def test_a_large_body_is_split_into_records_and_reads_the_same(spark, monkeypatch):
     files = frame(spark, "export_files", awkward_tables(seed=6)["export_files"])
-    readers = (exports.json_tickets, exports.json_record_faults)
+    readers = (exports.json_cases, exports.json_record_faults)
     whole = [read(files).toArrow() for read in readers]
     monkeypatch.setattr(exports, "LARGE_BODY_BYTES", 3)
     for read, expected in zip(readers, whole):
@@ -112,7 +112,7 @@ def test_a_body_is_readable_exactly_when_it_is_one_array_of_objects(spark, fragm
     assert dict(zip(bodies, column(counted, "count", "file_id"))) == {body: count_objects(body) for body in bodies}
 
 
-TICKETS = [
+CASES = [
     ticket(ticket_id="T1", subject='Comma, "quote"\r\nand break', region="NA", tags=["a,b", None]),
     ticket(ticket_id="T2", product_version="1.10", escalation_reason=None, description="数据"),
 ]
@@ -134,21 +134,21 @@ def as_csv(rows: list[dict], names: list[str], line_end: str) -> str:
 @pytest.mark.parametrize("suffix", ["json", "jsonl", "csv"])
 def test_text_formats_load_back_unchanged_and_bad_input_is_set_aside(spark, tmp_path, suffix):
     bodies = {
-        "json": [json.dumps([as_json(row)], indent=1) for row in TICKETS] + ['[{"ticket_id": "T'],
-        "jsonl": ["\n".join([json.dumps(as_json(TICKETS[0])), '{"ticket_id', "", json.dumps(as_json(TICKETS[1]))])],
-        "csv": [as_csv(TICKETS[:1], FIELD_NAMES, "\r\n"), as_csv(TICKETS[1:], sorted(FIELD_NAMES), "\n"), 'a\n"b'],
+        "json": [json.dumps([as_json(row)], indent=1) for row in CASES] + ['[{"ticket_id": "T'],
+        "jsonl": ["\n".join([json.dumps(as_json(CASES[0])), '{"ticket_id', "", json.dumps(as_json(CASES[1]))])],
+        "csv": [as_csv(CASES[:1], FIELD_NAMES, "\r\n"), as_csv(CASES[1:], sorted(FIELD_NAMES), "\n"), 'a\n"b'],
     }[suffix]
     for number, body in enumerate(bodies):
         (tmp_path / f"export-{number}.{suffix}").write_bytes(body.encode())
-    loaded = load_tickets(spark, f"{tmp_path}/*.{suffix}")
-    assert records(loaded.tickets.select(*FIELD_NAMES), "ticket_id") == TICKETS
+    loaded = load_cases(spark, f"{tmp_path}/*.{suffix}")
+    assert records(loaded.cases.select(*FIELD_NAMES), "ticket_id") == CASES
     assert loaded.unreadable.count() == 1
 
 
 def test_a_very_long_quoted_cell_is_read_whole(spark):
     row = ticket(description='line, "quoted"\n' * 20_000)
     files = export_frame(spark, [as_csv([row], FIELD_NAMES, "\n")], "csv")
-    assert column(exports.csv_tickets(files), "description") == [row["description"]]
+    assert column(exports.csv_cases(files), "description") == [row["description"]]
 
 
 def test_parquet_columns_are_given_their_declared_types(spark, tmp_path):
@@ -157,8 +157,8 @@ def test_parquet_columns_are_given_their_declared_types(spark, tmp_path):
         "updated_at": [START.replace(tzinfo=None), None],
         "satisfaction_score": [4.0, 4.5],
     }
-    pq.write_table(pa.table(loose), tmp_path / "tickets.parquet")
-    loaded = load_tickets(spark, str(tmp_path / "tickets.parquet")).tickets
+    pq.write_table(pa.table(loose), tmp_path / "desk.parquet")
+    loaded = load_cases(spark, str(tmp_path / "desk.parquet")).cases
     assert records(loaded.drop("file_id"), "record_no") == [
         {"record_no": 0, "created_at": START, "updated_at": START, "satisfaction_score": 4},
         {"record_no": 1, "created_at": None, "updated_at": None, "satisfaction_score": None},
@@ -166,14 +166,14 @@ def test_parquet_columns_are_given_their_declared_types(spark, tmp_path):
 
 
 def test_an_unknown_suffix_is_an_error(spark):
-    with pytest.raises(ValueError, match="tickets.xml"):
-        load_tickets(spark, "tickets.xml")
+    with pytest.raises(ValueError, match="desk.xml"):
+        load_cases(spark, "desk.xml")
 
 
 def test_mixed_files_load_into_one_table_with_an_event_per_file(spark, make_lake):
     bodies = {
-        "a.json": json.dumps([as_json(TICKETS[0])]),
-        "b.csv": as_csv(TICKETS, FIELD_NAMES, "\r\n"),
+        "a.json": json.dumps([as_json(CASES[0])]),
+        "b.csv": as_csv(CASES, FIELD_NAMES, "\r\n"),
         "c.json": "[",
         "d.txt": "[]",
     }

@@ -105,7 +105,7 @@ def test_frequent_terms_stay_within_their_error_when_counters_overflow(spark):
     assert_within_error(estimates, Counter(term for words in texts for term in runs_of(words)), 0.005)
 
 
-def test_frequent_terms_of_awkward_tickets(spark, tmp_path):
+def test_frequent_terms_of_awkward_cases(spark, tmp_path):
     folder, totals = write_tables(tmp_path, **awkward_tables(seed=3)), Counter()
     for row in run_sql("term_counts", folder).to_pylist():
         totals[row["term"]] += row["occurrences"]

@@ -44,9 +44,9 @@ from tests.support import (
 
 @pytest.fixture
 def raw_file(tmp_path):
-    tickets = [ticket(ticket_id=f"T{n}", created_at=at(-n), priority="low" if n else "Low") for n in range(4)]
+    cases = [ticket(ticket_id=f"T{n}", created_at=at(-n), priority="low" if n else "Low") for n in range(4)]
     (tmp_path / "raw").mkdir()
-    (tmp_path / "raw/tickets.json").write_text(json.dumps(tickets, default=lambda time: time.isoformat()))
+    (tmp_path / "raw/desk.json").write_text(json.dumps(cases, default=lambda time: time.isoformat()))
 
 
 def test_a_whole_run_stores_every_output_and_a_log_that_balances(spark, make_lake, raw_file, tmp_path):
@@ -56,7 +56,7 @@ def test_a_whole_run_stores_every_output_and_a_log_that_balances(spark, make_lak
     assert column(lake.read(lake.layout.bronze), "ticket_id") == ["T0", "T1", "T2", "T3"]
     assert column(lake.read(lake.layout.online), "ticket_id") == ["T0", "T1"]
     assert column(lake.read(lake.layout.cleaned), "ticket_id") == ["T1", "T2", "T3"]
-    assert list(tmp_path.glob("offline/tickets.parquet/*.snappy.parquet"))
+    assert list(tmp_path.glob("offline/desk.parquet/*.snappy.parquet"))
     assert column(online_store(lake).read(), "ticket_id") == ["T0", "T1"]
     report = read_document(spark, lake.path(lake.layout.quality_report))
     assert report["summary"] == "invalid_schema=1, invalid_timing=0, missing_row=0, invalid_business=0"
@@ -93,8 +93,8 @@ def test_unknown_tasks_and_absent_layers_fail(make_lake):
 def test_a_half_written_layer_is_refused_and_then_replaced(spark, make_lake, tmp_path):
     rows = ticket_frame(spark, {"created_at": None}, {"ticket_id": None}, {}, {})
     make_bronze(make_lake(), rows)
-    (tmp_path / "offline/tickets.parquet/_temporary").mkdir(parents=True)
-    (tmp_path / "offline/tickets.parquet/part-0.parquet").write_text("cut off, for the test")
+    (tmp_path / "offline/desk.parquet/_temporary").mkdir(parents=True)
+    (tmp_path / "offline/desk.parquet/part-0.parquet").write_text("cut off, for the test")
     with pytest.raises(FileNotFoundError, match="half-written"):
         make_online(make_lake())
 

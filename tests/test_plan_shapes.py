@@ -31,7 +31,7 @@ def test_parsing_and_checking_need_no_python_and_shuffle_only_large_files(spark,
     one_split = read_table(spark, str(data_root / "sf0.001"), "export_files")
     one_split.repartition(spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "files"))
     files = spark.read.parquet(*[str(tmp_path / "files")] * spark.sparkContext.defaultParallelism)
-    described = plan(with_flags(exports.json_tickets(files)))
+    described = plan(with_flags(exports.json_cases(files)))
     assert not re.search("Python|Arrow", described)
     assert re.findall(r"Exchange \w+\((\w+)", described) == ["first_record"]
     # Two passes split a large body, and two read the records; the first of those stands in both branches.

@@ -1,4 +1,4 @@
-"""The training jobs end to end, on built tickets whose labels follow from their words."""
+"""The training jobs end to end, on built cases whose labels follow from their words."""
 
 import json
 import math
@@ -55,18 +55,18 @@ def labelled_ticket(random: Random, number: int) -> dict:
 
 
 @pytest.fixture(scope="module")
-def tickets() -> list[dict]:
+def cases() -> list[dict]:
     random = Random(0)
     return numbered(labelled_ticket(random, number) for number in range(1, 401))
 
 
 @pytest.fixture
-def folder(spark, tickets, tmp_path, monkeypatch) -> str:
+def folder(spark, cases, tmp_path, monkeypatch) -> str:
     for name, value in (QUICK | {"DATA__ROOT": str(tmp_path)}).items():
         monkeypatch.setenv(f"DESKSPARK__{name}", value)
-    changes = [row | {"change_id": row["row_no"], "received_at": at(0), "channel": "fax"} for row in tickets[:50]]
+    changes = [row | {"change_id": row["row_no"], "received_at": at(0), "channel": "fax"} for row in cases[:50]]
     feedback = dict(feedback_id=1, ticket_id="T53", given_at=at(0), target_field="category", label="Security")
-    return write_tables(tmp_path / "in", ticket_rows=tickets, ticket_changes=changes * 2, agent_feedback=[feedback] * 2)
+    return write_tables(tmp_path / "in", ticket_rows=cases, ticket_changes=changes * 2, agent_feedback=[feedback] * 2)
 
 
 def accuracy(rows: list[dict]) -> float:
@@ -90,8 +90,8 @@ def test_the_forest_baseline_reads_the_same_features(spark, folder):
     assert len(predicted) == 59 and accuracy(predicted) > 0.85
 
 
-def test_test_rows_and_other_targets_influence_nothing(spark, folder, tickets, tmp_path):
-    altered = tickets[:340] + [row | {"subject": "Security "} for row in tickets[340:]]
+def test_test_rows_and_other_targets_influence_nothing(spark, folder, cases, tmp_path):
+    altered = cases[:340] + [row | {"subject": "Security "} for row in cases[340:]]
     other = write_tables(tmp_path / "other", ticket_rows=[row | {"subcategory": None} for row in altered])
     first, second = (records(classifiers.train_category_boosted(spark, path), "row_no") for path in (folder, other))
     assert first == second
@@ -113,22 +113,22 @@ def test_a_training_run_reports_every_category_for_both_models(spark, folder):
 
 
 def test_the_command_line_trains_one_model_on_a_layer_without_row_numbers(spark, folder, tmp_path, capsys):
-    read_table(spark, folder, "ticket_rows").drop("row_no").write.parquet(f"{tmp_path}/online/tickets.parquet")
+    read_table(spark, folder, "ticket_rows").drop("row_no").write.parquet(f"{tmp_path}/online/desk.parquet")
     main(["train", "--no-boosted"])
     assert "neural" in capsys.readouterr().out
     assert [path.name for path in (tmp_path / "models").iterdir()] == ["category_neural"]
 
 
-def test_training_fails_clearly_on_unusable_input(spark, folder, tickets, tmp_path):
+def test_training_fails_clearly_on_unusable_input(spark, folder, cases, tmp_path):
     with pytest.raises(ValueError, match="Switch on"):
         classifiers.run_training(classifiers.snapshot_trainer(spark, folder), boosted=False, neural=False)
     unlabelled = {"category": None}
-    cases = {
-        "three rows": tickets[:2],
-        "no training rows": [row | unlabelled for row in tickets[:14]] + tickets[14:20],
-        "no validation rows": tickets[:14] + [row | unlabelled for row in tickets[14:20]],
+    problems = {
+        "three rows": cases[:2],
+        "no training rows": [row | unlabelled for row in cases[:14]] + cases[14:20],
+        "no validation rows": cases[:14] + [row | unlabelled for row in cases[14:20]],
     }
-    for problem, rows in cases.items():
+    for problem, rows in problems.items():
         with pytest.raises(ValueError, match=problem):
             classifiers.training_run(spark, write_tables(tmp_path / problem, ticket_rows=rows))
     read_table(spark, folder, "ticket_rows").drop("tags").write.parquet(f"{tmp_path}/ticket_rows.parquet")
@@ -158,20 +158,20 @@ def test_the_text_encoder_decays_its_step_keeps_its_best_epoch_and_encodes(spark
     assert np.shape(encodings) == (400, 32)
 
 
-def test_batch_scoring_gives_all_five_probabilities_once_per_change(spark, folder, tickets):
+def test_batch_scoring_gives_all_five_probabilities_once_per_change(spark, folder, cases):
     scored = records(serving.batch_scoring(spark, folder), "change_id")
-    assert [row["ticket_id"] for row in scored] == [row["ticket_id"] for row in tickets[:50]]
+    assert [row["ticket_id"] for row in scored] == [row["ticket_id"] for row in cases[:50]]
     for row in scored:
         assert len(row["probabilities"]) == 5 and sum(row["probabilities"]) == pytest.approx(1)
         assert row["predicted_label"] == CATEGORIES[np.argmax(row["probabilities"])]
-    assert sum(row["predicted_label"] == own["category"] for row, own in zip(scored, tickets)) >= 45
+    assert sum(row["predicted_label"] == own["category"] for row, own in zip(scored, cases)) >= 45
 
 
-def test_triage_scores_each_streamed_change_once(spark, folder, tickets):
+def test_triage_scores_each_streamed_change_once(spark, folder, cases):
     stored = stream_triage_scoring(spark, folder)
     assert stored.columns == ["change_id", "ticket_id", "predicted_label", "confidence"]
     scored = column(stored, "predicted_label", "change_id")
-    assert sum(label == own["category"] for label, own in zip(scored, tickets[:50], strict=True)) >= 45
+    assert sum(label == own["category"] for label, own in zip(scored, cases[:50], strict=True)) >= 45
 
 
 def test_importance_goes_to_the_field_that_decides(spark, folder):
@@ -198,6 +198,6 @@ def test_each_served_run_gets_a_report_document(spark, folder, tmp_path):
     assert document["per_label"]["Security"].keys() == {"precision", "recall", "f1", "support"}
 
 
-def test_the_default_settings_reach_their_accuracy_on_typical_tickets(spark, data_root):
+def test_the_default_settings_reach_their_accuracy_on_typical_cases(spark, data_root):
     report = records(classifiers.training_run(spark, str(data_root / "sf0.01")))
     assert [row["f1"] > 0.75 for row in report if row["label"] == "macro avg"] == [True, True]
