@@ -3,13 +3,15 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from deskspark.catalog import jobs
 from deskspark.models.evaluation import report
 from deskspark.plans import maintenance
-from deskspark.plans.training import classifiers
+from deskspark.plans.evaluation.labels import run_label_merge
+from deskspark.plans.training import classifiers, triage
 from deskspark.schema import TARGETS
 from deskspark.session import build_session
 from deskspark.settings import Settings
@@ -21,15 +23,26 @@ SHOWN_ROWS = 40
 def _maintain(arguments: argparse.Namespace) -> DataFrame | None:
     lake = Lake(build_session(), Settings.from_env(), arguments.resume)
     print(f"Run {lake.audit.correlation_id} under {lake.root}")
-    pending = maintenance.unfinished_tasks(lake) if arguments.resume else list(maintenance.TASKS)
-    results = maintenance.run_maintenance(lake, arguments.tasks or pending)
+    if arguments.merged:
+        results = maintenance.run_merged_maintenance(lake, arguments.tasks or list(maintenance.MERGED_TASKS))
+    else:
+        pending = maintenance.unfinished_tasks(lake) if arguments.resume else list(maintenance.TASKS)
+        results = maintenance.run_maintenance(lake, arguments.tasks or pending)
     if "check" in results:
         print(results["check"]["summary"])
     return results.get("analyze")
 
 
 def _train(arguments: argparse.Namespace) -> DataFrame:
-    trainer = classifiers.Trainer(Lake(build_session(), Settings.from_env()))
+    settings = Settings.from_env()
+    if arguments.tune:
+        settings = replace(settings, tuning=replace(settings.tuning, before_training=True))
+    lake = Lake(build_session(), settings)
+    if arguments.merged:
+        run_label_merge(lake)
+    trainer = classifiers.Trainer(lake, arguments.merged)
+    if arguments.serve:
+        return triage.train_serving_models(trainer)
     if arguments.target == "category":
         return classifiers.run_training(trainer, arguments.boosted, arguments.neural)
     if arguments.target == "subcategory":
@@ -37,6 +50,11 @@ def _train(arguments: argparse.Namespace) -> DataFrame:
     return report(classifiers.train_target(trainer, arguments.target), []).orderBy("row_kind", "label")
 
 
+def _score(arguments: argparse.Namespace) -> DataFrame:
+    with Lake(build_session(), Settings.from_env()) as lake:
+        return triage.run_scoring(lake, arguments.changes)
+
+
 def _run(arguments: argparse.Namespace) -> DataFrame | None:
     result = jobs()[arguments.job](build_session(), arguments.data_dir)
     if arguments.output is None:
@@ -59,16 +77,25 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     maintain = commands.add_parser("maintain", help="ingest, check and analyze")
-    maintain.add_argument("tasks", nargs="*", choices=list(maintenance.TASKS), help="default: all, in order")
-    maintain.add_argument("--resume", metavar="RUN", help="finish the stopped run with this correlation id")
+    maintain.add_argument("tasks", nargs="*", choices=[*maintenance.TASKS, "merge"], help="default: all, in order")
+    start = maintain.add_mutually_exclusive_group()
+    start.add_argument("--merged", action="store_true", help="merge the change feed instead of ingesting")
+    start.add_argument("--resume", metavar="RUN", help="finish the stopped run with this correlation id")
     maintain.set_defaults(command=_maintain)
 
     train = commands.add_parser("train", help="train classifiers and report on the validation rows")
     train.add_argument("target", nargs="?", choices=TARGETS, default="category")
     for model in ("boosted", "neural"):
         train.add_argument(f"--{model}", action=argparse.BooleanOptionalAction, default=True, help="category only")
+    train.add_argument("--tune", action="store_true", help="search the grid before training boosted trees")
+    train.add_argument("--merged", action="store_true", help="learn from the merged table and agents' labels")
+    train.add_argument("--serve", action="store_true", help="train all targets on every row, for the score command")
     train.set_defaults(command=_train)
 
+    score = commands.add_parser("score", help="label changes with the serving models, without training")
+    score.add_argument("changes", nargs="?", help="default: the change feed of the settings")
+    score.set_defaults(command=_score)
+
     run = commands.add_parser("run", help="run one job on a folder of tables")
     run.add_argument("job", choices=list(jobs()), metavar="job")
     run.add_argument("data_dir")

@@ -3,15 +3,15 @@
 from dataclasses import asdict, dataclass
 from typing import Self
 
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from deskspark.features.categories import CategoryIndex
 from deskspark.features.tfidf import Vocabulary
 from deskspark.functions import text
 from deskspark.functions.numeric import LARGEST_INPUT
+from deskspark.functions.rules import valid_value
 from deskspark.operators.staging import spread
 from deskspark.schema import ALL_FEATURES, FeatureSet, require_columns
 from deskspark.session import concurrently
@@ -28,14 +28,12 @@ def documents_of(rows: DataFrame, *keep: str, features: FeatureSet = ALL_FEATURE
 
 
 def with_vectors(encoded: DataFrame, width: int) -> DataFrame:
-    """Replace ``indices`` and ``weights`` by the sparse vector column ``features`` that MLlib's estimators read."""
-    finite = f"transform(weights, weight -> greatest(least(weight, {LARGEST_INPUT}), -{LARGEST_INPUT}))"
-    stored_form = f"struct(0Y AS type, {width} AS size, indices, {finite} AS values) AS features"
-    kept = encoded.drop("indices", "weights")
-    # No cast leads from a vector's stored form to its type, but passing it through Arrow unchanged does.
-    return encoded.selectExpr(*kept.columns, stored_form).mapInArrow(
-        lambda batches: batches, StructType([*kept.schema, StructField("features", VectorUDT())])
-    )
+    """Replace ``indices`` and ``weights`` by the vector column ``features`` that MLlib's estimators read."""
+    zeros = "array_repeat(0D, index - coalesce(get(indices, place - 1), -1) - 1)"
+    weight = f"greatest(least(weights[place], {LARGEST_INPUT}), -{LARGEST_INPUT})"
+    last_zeros = f"array_repeat(0D, {width} - coalesce(array_max(indices), -1) - 1)"
+    dense = f"concat(flatten(transform(indices, (index, place) -> array_append({zeros}, {weight}))), {last_zeros})"
+    return encoded.withColumn("features", array_to_vector(F.expr(dense))).drop("indices", "weights")
 
 
 @dataclass(frozen=True)
@@ -53,13 +51,18 @@ class FeatureEncoder:
         position: Column,
         features: FeatureSet = ALL_FEATURES,
         settings: TextSettings = TextSettings(),
+        valid_only: bool = False,
     ) -> Self:
-        """Fit the vocabulary and the category codes, which follow the rows' ``position``."""
+        """Fit the vocabulary and the category codes, which follow the rows' ``position``.
+
+        With ``valid_only``, values outside a field's domain count as unknown, so the schema bounds the width.
+        """
         require_columns(training, features.columns)
+        coded = training.withColumns({name: valid_value(name) for name in features.categoricals if valid_only})
         vocabulary, categories = concurrently(
             training.sparkSession,
             lambda: Vocabulary.fit(documents_of(training, features=features), settings),
-            lambda: CategoryIndex.fit(training, features.categoricals, position),
+            lambda: CategoryIndex.fit(coded, features.categoricals, position),
         )
         return cls(features, vocabulary, categories)
 

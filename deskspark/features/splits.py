@@ -21,15 +21,17 @@ def with_row_no(rows: DataFrame) -> DataFrame:
 
 
 class ChronologicalSplit:
-    """Rows in order of time (nulls last) and ``row_no``, cut into training, validation and test stretches.
+    """Rows in order of time (nulls last) and ``tie``, cut into training, validation and test stretches.
 
     The stretches are predicates on the time and the row number, so selecting one shuffles nothing. With
     ``never_empty`` each stretch gets at least one row, which takes three rows or more.
     """
 
-    def __init__(self, rows: DataFrame, settings: SplitSettings = SplitSettings(), never_empty: bool = False):
-        self.rows, self._time = rows, settings.time_column
-        self._timeline = Timeline(rows, self._time, ["row_no"])
+    def __init__(
+        self, rows: DataFrame, settings: SplitSettings = SplitSettings(), never_empty: bool = False, tie: str = "row_no"
+    ):
+        self.rows, self._time, self._tie = rows, settings.time_column, tie
+        self._timeline = Timeline(rows, self._time, [tie])
         self.size = self._timeline.size
         self.train_end = int(self.size * settings.train)
         self.validation_end = int(self.size * (settings.train + settings.validation))
@@ -60,7 +62,7 @@ class ChronologicalSplit:
 
     @property
     def order(self) -> list[Column]:
-        return [F.asc_nulls_last(self._time), F.asc("row_no")]
+        return [F.asc_nulls_last(self._time), F.asc(self._tie)]
 
     @property
     def position(self) -> Column:
@@ -70,7 +72,7 @@ class ChronologicalSplit:
 
     def ranked(self, *columns: str) -> DataFrame:
         """The given columns of every row, with its ``time_rank`` from 0 and the name of its ``split``."""
-        needed = dict.fromkeys([*columns, self._time, "row_no"])
+        needed = dict.fromkeys([*columns, self._time, self._tie])
         rank = F.col("time_rank")
         name = F.when(rank < self.train_end, "train").when(rank < self.validation_end, "validation").otherwise("test")
         ranked = with_rank(self.rows.select(*needed), self.order, "time_rank")

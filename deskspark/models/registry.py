@@ -35,6 +35,11 @@ class NoModelError(LookupError):
     """No trained model exists where one was asked for."""
 
 
+def new_run_name() -> str:
+    """A unique name. Names sort in the order in which they were made."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 class Registry:
     """The models under one folder of any Hadoop file system."""
 
@@ -45,9 +50,8 @@ class Registry:
         return f"{self.root}/{experiment}/runs/{run}"
 
     def save(self, experiment: str, classifier: Classifier, scores: Mapping[str, float] | None = None) -> str:
-        """Store a classifier as a new run, and return the run's name. Names sort in order of saving."""
-        now = datetime.now(UTC)
-        run = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        """Store a classifier as a new run, and return the run's name."""
+        run = new_run_name()
         folder = self.folder(experiment, run)
         concurrently(
             self.spark,
@@ -57,7 +61,7 @@ class Registry:
         description = {
             "experiment": experiment,
             "run": run,
-            "saved_at": now.isoformat(),
+            "saved_at": datetime.now(UTC).isoformat(),
             "target": classifier.target,
             "labels": list(classifier.labels),
             "encoder": type(classifier.encoder).__name__,

@@ -1,125 +1,123 @@
-"""Sentence encoders. Each turns a frame of ``ticket_id`` and ``text`` into ``ticket_id`` and ``embedding``."""
+"""Pretrained text models in ONNX form: a sentence encoder and a text generator, both run on padded batches."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
+from itertools import batched
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from deskspark.features.hashing import HashedTextEncoder
-from deskspark.models.blocks import Block, batch_results, sum_over, to_lists
-from deskspark.operators.cosine import unit_vectors
 from deskspark.session import ship_package
+from deskspark.sources.tables import read_table
 
 _MAX_MODEL_BYTES = 1 << 30
-
-
-def _embed(rows: DataFrame, make_encoder: Callable[[], Callable[[pa.RecordBatch], np.ndarray]]) -> DataFrame:
-    """Apply an encoder, which each task sets up once, and scale its vectors to unit length."""
-
-    def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = make_encoder()
-        for batch in batches:
-            vectors = encode(batch)
-            units = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-            yield pa.record_batch({"ticket_id": batch["ticket_id"], "embedding": to_lists(units.astype(np.float32))})
-
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(encode_all, "ticket_id string, embedding array<float>")
+_SEQUENCES_PER_CALL = 64
 
 
 @dataclass(frozen=True)
-class PretrainedEncoder:
-    """A transformer exported to ONNX, with mean pooling. A long text is read whole, one window at a time."""
+class TextModel:
+    """The bytes of a model and of its tokenizer. Each Python worker sets up their runtimes once."""
 
+    name: str
     model: bytes
-    tokenizer: str
-    window: int = 256
+    tokenizer: bytes
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, window: int = 256) -> Self:
-        def content(name: str) -> bytes:
-            file = spark.read.format("binaryFile").load(f"{folder}/{name}")
-            if file.select("length").first().length > _MAX_MODEL_BYTES:
-                raise ValueError(f"{folder}/{name} is too large to send to every executor")
-            return bytes(file.first().content)
-
-        return cls(content("model.onnx"), content("tokenizer.json").decode(), window)
-
-    def __call__(self, texts: DataFrame) -> DataFrame:
-        shared = texts.sparkSession.sparkContext.broadcast(self)
-        return _embed(texts, lambda: shared.value.start())
-
-    def start(self) -> Callable[[pa.RecordBatch], np.ndarray]:
-        """Set up the runtime within a task, and return the function that encodes a batch."""
+    def load(cls, spark: SparkSession, source: str, data_dir: str = "") -> Self:
+        """``source`` is a folder with ``model.onnx`` and ``tokenizer.json``, or a name in the table ``text_models``."""
+        if "/" in source:
+            files = (spark.read.format("binaryFile").load(f"{source}/{n}") for n in ("model.onnx", "tokenizer.json"))
+            parts = [file.select("content") for file in files]
+        else:
+            named = read_table(spark, data_dir, "text_models").where(F.col("model_name") == source)
+            parts = [named.select(F.col(name).alias("content")) for name in ("model_onnx", "tokenizer_json")]
+        found = [part.where(F.length("content") <= _MAX_MODEL_BYTES).first() for part in parts]
+        if None in found:
+            raise LookupError(f"There is no model {source} of at most {_MAX_MODEL_BYTES} bytes")
+        return cls(source, *(bytes(row.content) for row in found))
+
+    def embed(self, texts: Sequence[str], window: int) -> list[np.ndarray | None]:
+        """Per text, the mean output of all its tokens at unit length, read ``window`` at a time; None without tokens."""
+        parts = []
+        for number, text in enumerate(texts):
+            if (whole := self._tokenizer.encode(text or "", add_special_tokens=False)).ids:
+                whole.truncate(window - self._tokenizer.num_special_tokens_to_add(False))
+                first = self._tokenizer.post_process(whole)
+                parts += [(number, part.ids) for part in (first, *first.overflowing)]
+        sums = {}
+        for some in batched(sorted(parts, key=lambda part: len(part[1])), _SEQUENCES_PER_CALL):
+            states, mask = self._run([ids for _, ids in some], pad_left=False)
+            for (number, _), total in zip(some, np.einsum("btd,bt->bd", states, mask)):
+                sums[number] = sums.get(number, 0) + total
+        units = {number: total / np.linalg.norm(total) for number, total in sums.items() if total.any()}
+        return [units.get(number) for number in range(len(texts))]
+
+    def complete(self, prompts: Sequence[str | None], max_tokens: int, end_token: int) -> list[str | None]:
+        """Per prompt, the likeliest next tokens (the lowest id on ties) up to the end token; None without tokens."""
+        asked = {n: ids for n, prompt in enumerate(prompts) if (ids := self._tokenizer.encode(prompt or "").ids)}
+        answers = {number: [] for number in asked}
+        for live in batched(sorted(asked, key=lambda number: len(asked[number])), _SEQUENCES_PER_CALL):
+            while live and len(answers[live[0]]) < max_tokens:
+                logits = self._run([asked[number] + answers[number] for number in live], pad_left=True)[0]
+                chosen = dict(zip(live, logits.reshape(len(live), -1, logits.shape[-1])[:, -1].argmax(axis=1).tolist()))
+                live = [number for number in live if chosen[number] != end_token]
+                for number in live:
+                    answers[number].append(chosen[number])
+        return [self._tokenizer.decode(answers[n]) if n in answers else None for n in range(len(prompts))]
+
+    def _run(self, sequences: list[list[int]], pad_left: bool) -> tuple[np.ndarray, np.ndarray]:
+        lengths = np.array([len(sequence) for sequence in sequences])
+        mask = (np.arange(lengths.max()) < lengths[:, None])[:, :: -1 if pad_left else 1].astype(np.int64)
+        ids = np.zeros_like(mask)
+        ids[mask > 0] = np.concatenate(sequences)
+        offered = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
+        return self._session.run(None, {one.name: offered[one.name] for one in self._session.get_inputs()})[0], mask
+
+    @cached_property
+    def _session(self):
         import onnxruntime
-        import tokenizers
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        session = onnxruntime.InferenceSession(self.model, options)
-        tokenizer = tokenizers.Tokenizer.from_str(self.tokenizer)
+        return onnxruntime.InferenceSession(self.model, options)
+
+    @cached_property
+    def _tokenizer(self):
+        import tokenizers
+
+        tokenizer = tokenizers.Tokenizer.from_buffer(self.tokenizer)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        room = self.window - tokenizer.num_special_tokens_to_add(False)
+        return tokenizer
 
-        def token_sum(part: tokenizers.Encoding) -> np.ndarray:
-            offered = {"input_ids": part.ids, "attention_mask": part.attention_mask, "token_type_ids": part.type_ids}
-            inputs = {wanted.name: np.array([offered[wanted.name]], np.int64) for wanted in session.get_inputs()}
-            return session.run(None, inputs)[0][0].sum(axis=0)
 
-        def encode_one(text: str) -> np.ndarray:
-            whole = tokenizer.encode(text, add_special_tokens=False)
-            whole.truncate(room)
-            first = tokenizer.post_process(whole)
-            return sum(map(token_sum, [first, *first.overflowing]))
+def with_embeddings(rows: DataFrame, text: Column | str, encoder: TextModel, window: int = 256) -> DataFrame:
+    """Add the ``embedding`` of each row's text; see :meth:`TextModel.embed`."""
+    shared = _shared(rows.sparkSession, encoder)
 
-        return lambda batch: np.stack([encode_one(text) for text in batch["text"].to_pylist()])
+    @F.arrow_udf("array<float>")
+    def embed(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.embed(texts.to_pylist(), window), pa.list_(pa.float64())).cast(pa.list_(pa.float32()))
 
+    return rows.withColumn("embedding", embed.asNondeterministic()(text))
 
-@dataclass(frozen=True)
-class DistilledEncoder:
-    """A linear stand-in for the encoder that filled the vector store, fitted to its output by ridge regression.
 
-    It needs no model file, and its vectors lie in the same space as the stored ones.
-    """
+def with_completions(rows: DataFrame, prompt: Column, generator: TextModel, max_tokens: int, end_token: int) -> DataFrame:
+    """Add the ``completion`` of each row's prompt; see :meth:`TextModel.complete`."""
+    shared = _shared(rows.sparkSession, generator)
 
-    words: HashedTextEncoder
-    weights: np.ndarray
+    @F.arrow_udf("string")
+    def complete(prompts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.complete(prompts.to_pylist(), max_tokens, end_token), pa.string())
 
-    @classmethod
-    def fit(cls, pairs: DataFrame, buckets: int = 1024, l2: float = 1.0) -> Self:
-        """Fit on rows of ``text`` and usable ``embedding``. Tasks emit only their share of the normal equations."""
-        if pairs.isEmpty():
-            raise ValueError("The vector store holds no usable vector to learn from")
-        ship_package(pairs.sparkSession)
-        words = HashedTextEncoder(("text",), buckets)
-        shares = batch_results(words.transform(pairs, "embedding"), partial(_normal_equations, buckets))
-        gram, moments = sum_over(shares)
-        return cls(words, np.linalg.solve(gram + l2 * np.eye(buckets + 1), moments))
-
-    def __call__(self, texts: DataFrame) -> DataFrame:
-        return _embed(self.words.transform(texts, "ticket_id"), lambda: self._encode)
-
-    def _encode(self, batch: pa.RecordBatch) -> np.ndarray:
-        return _design_matrix(self.words.width, batch) @ self.weights
-
-
-def _design_matrix(buckets: int, batch: pa.RecordBatch) -> np.ndarray:
-    """Each row's word buckets at unit length, followed by a constant."""
-    block = Block.from_arrow(batch, labelled=False)
-    lengths = np.diff(block.starts)
-    matrix = np.zeros((block.size, buckets + 1), np.float32)
-    matrix[np.repeat(np.arange(block.size), lengths), block.columns] = np.repeat(lengths, lengths) ** -0.5
-    matrix[:, -1] = 1
-    return matrix
-
-
-def _normal_equations(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    for batch in batches:
-        design = _design_matrix(buckets, batch)
-        targets = unit_vectors(batch["embedding"]).astype(np.float32)
-        yield [(design.T @ right).astype(np.float64) for right in (design, targets)]
+    return rows.withColumn("completion", complete.asNondeterministic()(prompt))
+
+
+def _shared(spark: SparkSession, model: TextModel):
+    """The functions that use a model are marked as nondeterministic, so that Spark never calls them twice for a row."""
+    ship_package(spark)
+    return spark.sparkContext.broadcast(TextModel(model.name, model.model, model.tokenizer))

@@ -1,13 +1,12 @@
-"""Approximate nearest neighbours of every vector, with a recall that is measured rather than hoped for.
+"""Approximate nearest neighbours of every vector, by random hyperplanes (Charikar, 2002).
 
-Vectors are sorted by a signature of random hyperplanes (Charikar, 2002) and compared within blocks of a fixed
-number of consecutive rows. Unlike hash buckets, such blocks cannot grow, however the vectors cluster. Passes
-with fresh hyperplanes are added until enough of the true neighbours of some probe vectors have been found.
+Two vectors fall on the same side of a random hyperplane with a chance that follows from their angle. The table's size
+sets the hyperplanes per hash table, and that chance at the lowest wanted cosine sets the number of tables. Buckets are
+searched exactly, crowded ones in tiles, so every pair is found with at least the chance asked for, and runs repeat.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,51 +14,40 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskspark.operators.cosine import best_cells, nearest, unit_vectors
+from deskspark.operators.cosine import best_cells, unit_vectors
 from deskspark.operators.ranking import best_scored, top_k
-from deskspark.operators.sampling import uniform_sample
-from deskspark.operators.staging import materialize, spread
-from deskspark.session import concurrently, ship_package
-
-_SIGNATURE_BITS = 62
-_ORDERS_PER_PASS = 6
-_PROBES = 400
-_SIGNED_SCHEMA = "id string, embedding array<float>, order bigint, signature bigint, offset double"
+from deskspark.operators.staging import fan_out, materialize, materialize_with, spread
+from deskspark.session import ship_package
+
 _PAIR_SCHEMA = "id string, neighbour_id string, similarity double"
+_TABLES_PER_PASS = 16
+
+
+def hash_layout(size: int, floor: float, recall: float, bucket_rows: int) -> tuple[int, int]:
+    """The hyperplanes per table and the tables with which a pair at cosine ``floor`` meets with chance ``recall``."""
+    planes = max(size // bucket_rows, 1).bit_length()
+    together = (1 - math.acos(floor) / math.pi) ** planes
+    return planes, math.ceil(math.log(1 - recall) / math.log1p(-together)) if together < 1 else 1
 
 
 def approximate_neighbours(
-    vectors: DataFrame,
-    k: int,
-    floor: float,
-    recall: float = 0.93,
-    block_rows: int = 2048,
-    max_passes: int = 40,
+    vectors: DataFrame, k: int, floor: float, recall: float = 0.93, tile_rows: int = 2048
 ) -> DataFrame:
     """Per ``id`` with a usable ``embedding``, up to ``k`` others whose cosine to it is at least ``floor``.
 
-    The columns are ``id``, ``neighbour_id``, the exact ``similarity`` and ``neighbour_rank``. If ``max_passes``
-    do not reach the ``recall``, an exact search takes over. Which few pairs are missed may vary between runs.
+    The columns are ``id``, ``neighbour_id``, the exact ``similarity`` and ``neighbour_rank``. A task compares about
+    ``tile_rows`` vectors with as many at a time.
     """
-    spark = vectors.sparkSession
-    ship_package(spark)
+    ship_package(vectors.sparkSession)
     # Of many equal vectors only the k + 1 lowest ids can be anyone's neighbour, so only they are searched.
     marked = vectors.selectExpr("*", "struct(xxhash64(embedding) AS wide, hash(embedding) AS narrow) AS fingerprint")
-    stored = materialize(top_k(marked, ["fingerprint"], ["id"], k + 1, "copy_no"))
-    searched = spread(stored.select("id", "embedding"))
-
-    def one_pass(number: int, earlier: DataFrame | None = None) -> DataFrame:
-        pairs = _block_pairs(searched, number, k, floor, block_rows)
-        return materialize(_best(pairs.union(earlier.select(*pairs.columns)) if earlier else pairs, k))
-
-    probes = uniform_sample(stored.select("id", "embedding"), _PROBES, seed=0, key="id")
-    truth, found = concurrently(spark, lambda: materialize(_exact(probes, searched, k, floor)), partial(one_pass, 0))
-    passes, needed = 1, recall * truth.count()
-    while found.join(truth, ["id", "neighbour_id"], "left_semi").count() < needed:
-        if passes == max_passes:
-            found = materialize(_exact(searched, searched, k, floor))
-            break
-        found, passes = one_pass(passes, found), passes + 1
+    stored, size = materialize_with(top_k(marked, ["fingerprint"], ["id"], k + 1, "copy_no"), F.count("*"))
+    searched, found = spread(stored.select("id", "embedding")), None
+    planes, tables = hash_layout(size, floor, recall, tile_rows // 2)
+    for first in range(0, tables, _TABLES_PER_PASS):
+        bucketed = _bucketed(searched, planes, range(first, min(first + _TABLES_PER_PASS, tables)))
+        pairs = _best_in_buckets(bucketed, k, floor, tile_rows)
+        found = materialize(_best(pairs.union(found.select(*pairs.columns)) if found else pairs, k))
 
     # A copy that was not searched has the same neighbours as the last copy that was.
     last_copies = stored.where(F.col("copy_no") == k + 1).select("fingerprint", "id")
@@ -75,50 +63,41 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
     return best_scored(distinct, "id", "similarity", "neighbour_id", k, "neighbour_rank")
 
 
-def _exact(queries: DataFrame, vectors: DataFrame, k: int, floor: float) -> DataFrame:
-    pairs = nearest(queries, vectors.withColumnRenamed("id", "neighbour_id"), ("id", "neighbour_id"), k + 1)
-    return _best(pairs.where((F.col("id") != F.col("neighbour_id")) & (F.round("similarity", 6) >= floor)), k)
+def _bucketed(vectors: DataFrame, planes: int, tables: range) -> DataFrame:
+    """Each vector once per table, with the ``bucket`` that the table's number and its hyperplanes give it."""
 
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units = unit_vectors(batch["embedding"])
+            for table in tables:
+                above = units @ np.random.default_rng(table).normal(size=(units.shape[1], planes)) > 0
+                yield batch.append_column("bucket", pa.array(above @ (1 << np.arange(planes)) + (table << planes)))
 
-def _block_pairs(vectors: DataFrame, seed: int, k: int, floor: float, block_rows: int) -> DataFrame:
-    """Each vector's best partners within its block, in each of several random orders."""
+    return vectors.mapInArrow(sign, "id string, embedding array<float>, bucket bigint")
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_signed(batch, seed, order) for batch in batches for order in range(_ORDERS_PER_PASS))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for order in pc.unique(batch["order"]):
-                stretch = batch.filter(pc.equal(batch["order"], order))
-                size = math.ceil(stretch.num_rows / math.ceil(stretch.num_rows / block_rows))
-                for start in range(0, stretch.num_rows, size):
-                    yield _pairs_within(stretch.slice(start, size).sort_by("id"), k, floor)
-
-    sort_key = ["order", "signature", "offset", "id"]
-    signed = vectors.mapInArrow(sign, _SIGNED_SCHEMA)
-    return signed.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key).mapInArrow(compare, _PAIR_SCHEMA)
-
-
-def _signed(batch: pa.RecordBatch, seed: int, order: int) -> pa.RecordBatch:
-    """The vectors with their place in one random order: a signature, then an offset along one more direction."""
-    units = unit_vectors(batch["embedding"])
-    sides = units @ np.random.default_rng([seed, order]).normal(size=(units.shape[1], _SIGNATURE_BITS + 1))
-    # Read as a Gray code, consecutive signatures differ in one hyperplane only.
-    bits = np.logical_xor.accumulate(sides[:, 1:] > 0, axis=1)
-    return (
-        batch.append_column("order", pa.repeat(order, len(units)))
-        .append_column("signature", pa.array(bits @ (1 << np.arange(_SIGNATURE_BITS))[::-1]))
-        .append_column("offset", pa.array(sides[:, 0].round(9)))
-    )
-
-
-def _pairs_within(block: pa.RecordBatch, k: int, floor: float) -> pa.RecordBatch:
+def _best_in_buckets(bucketed: DataFrame, k: int, floor: float, tile_rows: int) -> DataFrame:
+    """Each vector's best partners per bucket. A crowded bucket is cut into parts, and each two parts make a tile."""
+    crowded = bucketed.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("parts")).where("parts > 1")
+    sized = bucketed.join(materialize(crowded), "bucket", "left").fillna(1, "parts")
+    met = sized.withColumn("own", F.pmod(F.xxhash64("id"), "parts")).selectExpr("*", "explode(sequence(0, parts - 1)) met")
+    tiled = met.selectExpr("bucket", "least(own, met) * parts + greatest(own, met) AS tile", "own", "id", "embedding")
+
+    def compare(tile: pa.Table) -> pa.Table:
+        parts = [tile.filter(pc.equal(tile["own"], part)).sort_by("id") for part in pc.unique(tile["own"])]
+        return pa.concat_tables(_partners(one, other, k, floor) for one, other in zip(parts, reversed(parts)))
+
+    return fan_out(tiled, "bucket", "tile").groupBy("bucket", "tile").applyInArrow(compare, _PAIR_SCHEMA)
+
+
+def _partners(seekers: pa.Table, others: pa.Table, k: int, floor: float) -> pa.Table:
     """Partners are picked in single precision, and their similarity is then computed exactly."""
-    units = unit_vectors(block["embedding"])
-    rough = units.astype(np.float32) @ units.T.astype(np.float32)
+    left, right = unit_vectors(seekers["embedding"]), unit_vectors(others["embedding"])
+    rough = left.astype(np.float32) @ right.T.astype(np.float32)
     close = rough >= floor - 1e-5
-    np.fill_diagonal(close, False)
+    if seekers is others:
+        np.fill_diagonal(close, False)
     rows, columns = best_cells(rough, close, k)
-    exact = np.einsum("ij,ij->i", units[rows], units[columns])
-    pairs = {"id": block["id"].take(rows), "neighbour_id": block["id"].take(columns), "similarity": exact}
-    return pa.record_batch(pairs).filter(exact.round(6) >= floor)
+    exact = np.einsum("ij,ij->i", left[rows], right[columns])
+    pairs = {"id": seekers["id"].take(rows), "neighbour_id": others["id"].take(columns), "similarity": exact}
+    return pa.table(pairs).filter(exact.round(6) >= floor)

@@ -2,7 +2,8 @@
 
 Spark's own ``percentile`` holds every distinct value of a group in the memory of one task. Here a first pass
 counts values in narrow logarithmic buckets, which combines map-side to almost nothing and shows which
-buckets hold the wanted ranks. A second pass keeps only the values of those buckets, and ranks them there.
+buckets hold the wanted ranks. A bucket with too many values for one task is cut into even pieces and counted again,
+as often as it takes. A last pass keeps only the values of the wanted buckets, and ranks them there.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,6 +18,8 @@ from deskspark.sources.tables import small_frame
 
 _RESOLUTION = 512
 _NULL_BUCKET = -(1 << 62)
+_PIECES = 1024
+_TOTALS = ("_volume", "_count", "_total")
 MAX_BROADCAST_BUCKETS = 200_000
 
 
@@ -36,32 +39,22 @@ def summarize(
     weight: str | None = None,
     max_groups: int | None = None,
     always: Sequence[tuple] = (),
+    sort_limit: int = 200_000,
 ) -> DataFrame:
     """Per group: ``volume``, and for each measure ``m`` its ``m_count``, ``m_avg`` and ``m_p<percentile>``.
 
     Null and NaN values are skipped, and a statistic without values is 0. Rows with a null key belong to no
     group, and the groups listed in ``always`` appear even without rows. A row counts ``weight`` times.
-    ``rows`` is read twice, so a costly input should be materialized.
+    ``rows`` is read at least twice, so a costly input should be materialized. No more than ``sort_limit`` values
+    are ever sorted together.
 
     ``max_groups`` is a bound that follows from the keys' domains. Without one, the wanted buckets are stored
     and counted to see whether they are few enough to broadcast.
     """
     values = _long_form(rows, keys, measures, weight, always)
-    wanted = _wanted_buckets(values, keys, measures)
-    if max_groups is None:
-        wanted, bucket_count = materialize_with(wanted, F.count("*"))
-    else:
-        bucket_count = max_groups * sum(1 + 2 * len(measure.percentiles) for measure in measures.values())
-
-    def distinct_values(weighted: DataFrame) -> DataFrame:
-        return weighted.groupBy(*weighted.drop("_rows").columns).agg(F.sum("_rows").alias("_rows"))
-
-    bucket = [*keys, "_measure", "_bucket"]
-    if bucket_count <= MAX_BROADCAST_BUCKETS:
-        candidates = distinct_values(values.join(F.broadcast(wanted), bucket))
-    else:
-        candidates = distinct_values(values).join(wanted, bucket)
-    so_far = Window.partitionBy(*bucket).orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
+    candidates = _candidates(values, keys, measures, max_groups, sort_limit)
+    in_bucket = Window.partitionBy(*keys, "_measure", "_low").orderBy("_value")
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
     ranked = candidates.withColumn("_end", F.col("_below") + F.sum("_rows").over(so_far))
     statistics = [column for item in enumerate(measures.items()) for column in _statistics(item[0], *item[1])]
     return ranked.groupBy(*keys).agg(F.expr("coalesce(max(_volume), 0) AS volume"), *statistics)
@@ -88,35 +81,73 @@ def _neighbour_ranks(percentile: int) -> tuple[str, str]:
     return f"({percentile} * (_count - 1)) div 100", f"({percentile} * (_count - 1) + 99) div 100"
 
 
-def _wanted_buckets(values: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
-    """The buckets that hold a wanted rank, with their group's totals and the count of values below them.
+def _candidates(
+    values: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], max_groups: int | None, sort_limit: int
+) -> DataFrame:
+    """The distinct values of the wanted buckets, once none of those has more than ``sort_limit``."""
+    crowded = f"_present > {sort_limit} AND _low < _high"
+    per_group = sum(1 + 2 * len(measure.percentiles) for measure in measures.values())
+
+    def settle(buckets: DataFrame) -> tuple[DataFrame, int, int]:
+        if max_groups is None or max_groups * per_group > MAX_BROADCAST_BUCKETS:
+            return materialize_with(buckets, F.count("*"), F.count_if(F.expr(crowded)))
+        few = buckets.selectExpr("*", crowded).collect()
+        held = small_frame(values.sparkSession, (row[:-1] for row in few), buckets.schema)
+        return held, len(few), sum(bool(row[-1]) for row in few)
+
+    def distinct(weighted: DataFrame) -> DataFrame:
+        return weighted.groupBy(*weighted.drop("_rows").columns).agg(F.sum("_rows").alias("_rows"))
 
-    The first bucket of each group and measure is always kept, to carry the totals.
-    """
+    def within(buckets: DataFrame, count: int) -> DataFrame:
+        left, right = (values, F.broadcast(buckets)) if count <= MAX_BROADCAST_BUCKETS else (distinct(values), buckets)
+        return left.join(right, [*keys, "_measure", "_bucket"]).where("coalesce(_value BETWEEN _low AND _high, true)")
+
+    wanted, count, n_crowded = settle(_wanted(_first_buckets(values, keys), keys, measures))
+    while n_crowded:
+        pieces = _pieces(within(wanted.where(crowded), count), keys)
+        finer = wanted.where(f"({crowded}) IS NOT TRUE").unionByName(pieces.select(*wanted.columns))
+        wanted, count, n_crowded = settle(_wanted(finer, keys, measures))
+    return distinct(within(wanted, count))
+
+
+def _extent() -> list[Column]:
+    return [F.expr("sum(if(_value IS NULL, 0, _rows)) AS _present"), F.min("_value").alias("_low"), F.max("_value").alias("_high")]
+
+
+def _first_buckets(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each logarithmic bucket's extent, with its group's totals and the count of values below it."""
     histogram = values.groupBy(*keys, "_measure", "_bucket").agg(
-        F.expr("sum(_rows) AS _all"),
-        F.expr("sum(if(_value IS NULL, 0, _rows)) AS _present"),
-        F.expr("sum(_value * _rows) AS _sum"),
+        *_extent(), F.expr("sum(_rows) AS _all"), F.expr("sum(_value * _rows) AS _sum")
     )
-    in_order = Window.partitionBy(*keys, "_measure").orderBy("_bucket")
+    in_order = Window.partitionBy(*keys, "_measure").orderBy("_low")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = histogram.withColumns(
-        {
-            "_volume": F.sum("_all").over(whole),
-            "_count": F.sum("_present").over(whole),
-            "_total": F.sum("_sum").over(whole),
-            "_below": F.sum("_present").over(in_order) - F.col("_present"),
-            "_place": F.row_number().over(in_order),
-        }
+    totals = {total: F.sum(part).over(whole) for total, part in zip(_TOTALS, ("_all", "_present", "_sum"))}
+    return histogram.withColumns(totals | {"_below": F.sum("_present").over(in_order) - F.col("_present")})
+
+
+def _pieces(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The buckets that the values are joined to, each cut into pieces. Its least and greatest value always part."""
+    bucket = [*keys, "_measure", "_bucket", *_TOTALS, "_below"]
+    piece = F.expr(f"floor((_value - _low) / (_high - _low) * {_PIECES})")
+    before = F.sum("_present").over(Window.partitionBy(*bucket).orderBy("_low")) - F.col("_present")
+    return values.groupBy(*bucket, piece).agg(*_extent()).withColumn("_below", F.col("_below") + before)
+
+
+def _wanted(buckets: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    """The buckets that hold a wanted rank. One value of each group and measure is always kept, to carry the totals."""
+    holds_rank = F.expr(
+        " OR ".join(
+            f"(_measure = {index} AND _below <= {rank} AND {rank} < _below + _present)"
+            for index, measure in enumerate(measures.values())
+            for percentile in measure.percentiles
+            for rank in _neighbour_ranks(percentile)
+        )
+        or "false"
     )
-    holds_rank = [
-        f"(_measure = {index} AND _below <= {rank} AND {rank} < _below + _present)"
-        for index, measure in enumerate(measures.values())
-        for percentile in measure.percentiles
-        for rank in _neighbour_ranks(percentile)
-    ]
-    kept = placed.where(" OR ".join(["_place = 1", *holds_rank]))
-    return kept.select(*keys, "_measure", "_bucket", "_volume", "_count", "_total", "_below")
+    is_first = F.row_number().over(Window.partitionBy(*keys, "_measure").orderBy("_low")) == 1
+    kept = buckets.withColumn("_first", is_first).where(F.col("_first") | holds_rank)
+    high = F.when(holds_rank, F.col("_high")).otherwise(F.col("_low")).alias("_high")
+    return kept.select(*keys, "_measure", "_bucket", *_TOTALS, "_below", "_present", "_low", high)
 
 
 def _statistics(index: int, name: str, measure: Measure) -> list[Column]:

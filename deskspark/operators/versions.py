@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskspark.operators.ranking import latest
-from deskspark.operators.staging import materialize
+from deskspark.operators.staging import join_side, materialize
 from deskspark.schema import FIELD_NAMES
 
 # The version that is greatest in these columns wins; a null time is lowest.
@@ -16,6 +16,17 @@ def last_written(rows: DataFrame) -> DataFrame:
     return latest(rows.where(F.col("ticket_id").isNotNull()), ["ticket_id"], ["row_no"])
 
 
+def without_superseded(rows: DataFrame) -> DataFrame:
+    """:func:`last_written` for wide rows that are read more than once.
+
+    The contest is decided on the keys alone. While its losers fit a broadcast, the rows are filtered and not shuffled.
+    """
+    keyed = rows.where(F.col("ticket_id").isNotNull())
+    versions = keyed.groupBy("ticket_id").agg(F.max("row_no").alias("last"), F.count("*").alias("versions"))
+    losers = keyed.join(versions.where("versions > 1"), "ticket_id").where("row_no < last").select("row_no")
+    return keyed.join(join_side(losers), "row_no", "left_anti")
+
+
 def stored_versions(rows: DataFrame) -> DataFrame:
     """Snapshot rows as versions: the ticket fields, ``from_change`` and the ``source_id`` of the row."""
     return rows.selectExpr("false AS from_change", "row_no AS source_id", *FIELD_NAMES)

@@ -1,18 +1,19 @@
-"""The maintenance run: ingest, check and analyze, in that order.
+"""The maintenance runs: ingest or merge, then check and analyze.
 
 Each task reads only stored layers and flushes its audit events when it ends, so the log tells which tasks of
 a run are done, and a stopped run can go on from the task that stopped.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskspark.plans.ingest.layers import run_ingest
-from deskspark.plans.metrics.measures import ALL
+from deskspark.plans.ingest.merge import run_merge
+from deskspark.plans.metrics.measures import ALL, by_sentiment
 from deskspark.plans.metrics.sentiment import run_analysis
-from deskspark.plans.quality.checks import read_quality_report, run_checks
+from deskspark.plans.quality.checks import is_flagged, read_quality_report, run_checks, with_flags
 from deskspark.sources.audit import Event
 from deskspark.sources.lake import Lake
 
@@ -22,14 +23,28 @@ TASKS = {
     "check": (run_checks, Event.REPORTED),
     "analyze": (run_analysis, Event.METRICS_SAVED),
 }
+MERGED_TASKS = {
+    "merge": run_merge,
+    "check": lambda lake: run_checks(lake, source=lake.layout.merged),
+    "analyze": lambda lake: run_analysis(lake, lake.layout.merged),
+}
 
 
 def run_maintenance(lake: Lake, tasks: Sequence[str] = tuple(TASKS)) -> dict[str, object]:
     """Run the named tasks in their proper order, and return each one's result under its name."""
-    if unknown := sorted(set(tasks) - set(TASKS)):
-        raise ValueError(f"Unknown task {', '.join(unknown)}; the tasks are {', '.join(TASKS)}")
+    return _run(lake, {name: run for name, (run, _) in TASKS.items()}, tasks)
+
+
+def run_merged_maintenance(lake: Lake, tasks: Sequence[str] = tuple(MERGED_TASKS)) -> dict[str, object]:
+    """The recurring run: merge the change feed into the offline layer, then check and analyze the merged table."""
+    return _run(lake, MERGED_TASKS, tasks)
+
+
+def _run(lake: Lake, known: Mapping[str, Callable[[Lake], object]], tasks: Sequence[str]) -> dict[str, object]:
+    if unknown := sorted(set(tasks) - set(known)):
+        raise ValueError(f"Unknown task {', '.join(unknown)}; the tasks are {', '.join(known)}")
     results = {}
-    for name, (run, _) in TASKS.items():
+    for name, run in known.items():
         if name in tasks:
             with lake:
                 results[name] = run(lake)
@@ -58,3 +73,15 @@ def maintenance_run(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(overall.res_p50).alias("res_p50"),
         F.lit(overall.sat_avg).alias("sat_avg"),
     )
+
+
+def merged_maintenance_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the change feed into the snapshot, check and analyze the result, and sum it up per sentiment."""
+    lake = Lake.over_tables(spark, data_dir, offline="ticket_rows", changes="ticket_changes")
+    metrics = run_merged_maintenance(lake)["analyze"]
+    flagged = with_flags(lake.read(lake.layout.merged))
+    conditions = {flag: F.col(flag) for flag in ("invalid_schema", "invalid_timing", "missing_row")}
+    conditions = {"changed_rows": F.col("action") != "kept", **conditions, "rows_clean": ~is_flagged()}
+    counts = by_sentiment(flagged).groupBy("segment").agg(*(F.count_if(c).alias(n) for n, c in conditions.items()))
+    summary = metrics.join(counts, "segment", "left").fillna(0, list(conditions))
+    return summary.select("segment", "volume", *conditions, "res_p50", "res_p90", "sat_avg")

@@ -16,6 +16,8 @@ from deskspark.sources.tables import read_table
 
 TASK = "check"
 SCHEMA_SAMPLES = 5
+# What the merged table says about each row's origin.
+MERGE_NOTES = {"action", "source_id"}
 FLAGS = {
     "schema": "invalid_schema",
     "timing": "invalid_timing",
@@ -53,7 +55,8 @@ class BlockingRuleError(RuntimeError):
 
 def _misfits(rows: DataFrame) -> list[str]:
     """The ticket fields that the table lacks and the columns it should not have."""
-    return sorted(set(FIELD_NAMES) ^ (set(rows.columns) - set(position_columns(rows))))
+    notes = MERGE_NOTES if MERGE_NOTES <= set(rows.columns) else set()
+    return sorted(set(FIELD_NAMES) ^ (set(rows.columns) - set(position_columns(rows)) - notes))
 
 
 def with_flags(
@@ -79,14 +82,14 @@ def is_flagged() -> Column:
 
 
 def _schema_samples(rows: DataFrame) -> list[str]:
-    """A few messages for the audit log; the scan stops as soon as it has them."""
+    """Messages for the audit log about the first few faulty rows."""
     if misfits := _misfits(rows):
         return [f"absent or extra columns: {', '.join(misfits)}"]
-    position = F.concat_ws(":", *position_columns(rows))
-    faulty = rows.select(position, rules.field_faults().alias("faults")).where(F.array_size("faults") > 0)
+    position = position_columns(rows)
+    first = rows.where(rules.breaks_schema()).orderBy(*position).limit(SCHEMA_SAMPLES)
     return [
-        f"row={row}: {', '.join(f'{name} ({fault})' for name, fault in faults)}"
-        for row, faults in faulty.take(SCHEMA_SAMPLES)
+        f"row={':'.join(map(str, row))}: {', '.join(f'{name} ({fault})' for name, fault in faults)}"
+        for *row, faults in first.select(*position, rules.field_faults()).collect()
     ]
 
 
@@ -129,9 +132,11 @@ def _record_checks(lake: Lake, report: Mapping, samples: list[str], rule_set: Ru
     )
 
 
-def run_checks(lake: Lake, rule_set: RuleSet = NO_RULES, missing_scope: Sequence[str] = FIELD_NAMES) -> dict:
-    """Store the offline rows without faults and a report of the counts, in one pass; return the report."""
-    offline = lake.load(lake.layout.offline, TASK)
+def run_checks(
+    lake: Lake, rule_set: RuleSet = NO_RULES, missing_scope: Sequence[str] = FIELD_NAMES, source: str | None = None
+) -> dict:
+    """Store the faultless rows of the offline layer or another ``source``, and a report, which is returned."""
+    offline = lake.load(source or lake.layout.offline, TASK)
     counted = Observation()
     flagged = with_flags(spread(offline), rule_set, missing_scope).observe(
         counted,
@@ -140,14 +145,18 @@ def run_checks(lake: Lake, rule_set: RuleSet = NO_RULES, missing_scope: Sequence
         F.count_if(is_flagged()).alias("rows_removed"),
         *rule_set.failure_counts(),
     )
-    lake.save(flagged.where(~is_flagged()).drop(*REPORTED_FLAGS), lake.layout.cleaned, TASK)
+    _, samples = concurrently(
+        lake.spark,
+        lambda: lake.save(flagged.where(~is_flagged()).drop(*REPORTED_FLAGS), lake.layout.cleaned, TASK),
+        lambda: _schema_samples(offline),
+    )
 
     counts = counted.get
     report = {name: counts[name] for name in ("rows_evaluated", *REPORTED_FLAGS, "rows_removed")}
     report["rows_clean"] = lake.row_counts[lake.layout.cleaned]
     report["summary"] = ", ".join(f"{flag}={report[flag]}" for flag in REPORTED_FLAGS)
     write_document(lake.spark, report, lake.path(lake.layout.quality_report))
-    _record_checks(lake, counts | report, _schema_samples(offline) if report["invalid_schema"] else [], rule_set)
+    _record_checks(lake, counts | report, samples if report["invalid_schema"] else [], rule_set)
     return report
 
 

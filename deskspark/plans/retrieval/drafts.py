@@ -1,18 +1,16 @@
 """Draft resolutions for search requests, grounded in past cases that were solved and in articles."""
 
-import pkgutil
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskspark.models.sentences import TextModel, with_completions
 from deskspark.operators.staging import materialize
 from deskspark.operators.versions import last_written
 from deskspark.plans.retrieval.articles import suggest_articles
 from deskspark.plans.retrieval.search import FILTERS, hybrid_matches
+from deskspark.plans.retrieval.vectors import current_vectors
 from deskspark.session import concurrently
-from deskspark.settings import Settings
+from deskspark.settings import RetrievalSettings, Settings
 from deskspark.sources.tables import read_tables
 
 CASES, ARTICLES = 3, 2
@@ -28,23 +26,18 @@ def _evidence(found: DataFrame, sources: DataFrame, key: str, text: Column | str
     )
 
 
-def _generated(generator: str, prompt: Column) -> Column:
-    @F.pandas_udf("string")
-    def generate(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        complete = pkgutil.resolve_name(generator)
-        for prompts in batches:
-            asked = prompts.dropna()
-            yield pd.Series(complete(asked.tolist()), asked.index, dtype=object).reindex(prompts.index)
-
-    return generate(prompt)
-
-
 def draft_resolutions(
-    requests: DataFrame, rows: DataFrame, vectors: DataFrame, articles: DataFrame, generator: str = ""
+    requests: DataFrame,
+    rows: DataFrame,
+    vectors: DataFrame,
+    articles: DataFrame,
+    generator: TextModel | None,
+    settings: RetrievalSettings = RetrievalSettings(),
 ) -> DataFrame:
-    """Per request the ids of the cases and articles retrieved, and a ``draft``; null if nothing was found.
+    """Per request the ids of the cases and articles retrieved, a ``draft`` and its ``origin``; null without evidence.
 
-    ``generator`` names the function that completes prompts. Without one, the draft quotes the evidence.
+    A draft is ``generated`` from the request and the evidence. Where there is no generator, or it has nothing to
+    say, the evidence is ``quoted`` instead.
     """
     helpful = last_written(rows).where("resolution_helpful AND resolution <> ''")
     solved = materialize(helpful.select("ticket_id", *FILTERS, "subject", "description", "resolution"))
@@ -54,7 +47,7 @@ def draft_resolutions(
 
     def quote_articles() -> DataFrame:
         found = suggest_articles(requests, "request_id", "query_text", articles, ARTICLES)
-        return _evidence(found, articles, "article_id", F.concat_ws(". ", "title", "body") if generator else "title")
+        return _evidence(found, articles, "article_id", F.concat_ws(". ", "title", "body"))
 
     cases, reading = concurrently(requests.sparkSession, quote_cases, quote_articles)
     sections = F.concat_ws(
@@ -62,16 +55,21 @@ def draft_resolutions(
         F.concat(F.lit("What resolved similar cases:\n"), "ticket_id_notes"),
         F.concat(F.lit("Articles that may help:\n"), "article_id_notes"),
     )
-    draft = F.nullif(sections, F.lit(""))
-    if generator:
-        request = F.concat_ws("\n\n", F.lit(INSTRUCTION), "query_text", F.lit(""))
-        draft = _generated(generator, F.concat(request, draft))
+    evidence = F.nullif(sections, F.lit(""))
     answered = requests.join(cases, "request_id", "left").join(reading, "request_id", "left")
+    generated = F.lit(None)
+    if generator:
+        prompt = F.concat(F.lit(f"{INSTRUCTION}\n\n"), evidence, F.concat_ws("", F.lit("\n\nRequest: "), "query_text"))
+        answered = with_completions(answered, prompt, generator, settings.draft_tokens, settings.end_token)
+        generated = F.nullif("completion", F.lit(""))
+    origin = F.when(generated.isNotNull(), "generated").when(evidence.isNotNull(), "quoted")
     ids = (F.expr(f"coalesce({name}, array()) AS {name}") for name in ("ticket_ids", "article_ids"))
-    return answered.select("request_id", *ids, draft.alias("draft"))
+    return answered.select("request_id", *ids, F.coalesce(generated, evidence).alias("draft"), origin.alias("origin"))
 
 
 def resolution_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draft a resolution for each search request from retrieved past cases and articles."""
-    tables = read_tables(spark, data_dir, "search_requests", "ticket_rows", "ticket_vectors", "kb_articles")
-    return draft_resolutions(*tables, Settings.from_env().retrieval.generator)
+    """Draft a resolution for each search request from retrieved past cases and articles, with a generative model."""
+    requests, rows, articles = read_tables(spark, data_dir, "search_requests", "ticket_rows", "kb_articles")
+    settings = Settings.from_env().retrieval
+    generator = TextModel.load(spark, settings.generator, data_dir) if settings.generator else None
+    return draft_resolutions(requests, rows, current_vectors(spark, data_dir), articles, generator, settings)

@@ -15,8 +15,9 @@ from deskspark.operators.components import both_ways
 from deskspark.operators.cosine import nearest
 from deskspark.operators.ranking import best_scored, top_k
 from deskspark.operators.staging import fan_out, materialize
-from deskspark.operators.versions import last_written
+from deskspark.operators.versions import without_superseded
 from deskspark.plans.retrieval.links import CaseGraph
+from deskspark.plans.retrieval.vectors import current_vectors
 from deskspark.session import concurrently
 from deskspark.sources.tables import read_table, read_tables
 
@@ -33,8 +34,8 @@ def _best(scored: DataFrame, k: int, *shown: str, decimals: int = 6) -> DataFram
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    requests, rows, vectors = read_tables(spark, data_dir, "search_requests", "ticket_rows", "ticket_vectors")
-    return requests, last_written(rows), vectors
+    requests, rows = read_tables(spark, data_dir, "search_requests", "ticket_rows")
+    return requests, without_superseded(rows), current_vectors(spark, data_dir)
 
 
 def keyword_matches(requests: DataFrame, cases: DataFrame, k: int = RESULTS) -> DataFrame:
@@ -51,7 +52,7 @@ def keyword_matches(requests: DataFrame, cases: DataFrame, k: int = RESULTS) ->
 
 def bm25_history_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the past cases that best match each search request's keywords."""
-    cases = last_written(read_table(spark, data_dir, "ticket_rows"))
+    cases = without_superseded(read_table(spark, data_dir, "ticket_rows"))
     return keyword_matches(read_table(spark, data_dir, "search_requests"), cases)
 
 
@@ -134,5 +135,5 @@ def linked_matches(requests: DataFrame, graph: CaseGraph, vectors: DataFrame) ->
 
 def graph_expanded_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen semantic search results along the links between cases, to find ones that the vectors miss."""
-    requests, rows, vectors = read_tables(spark, data_dir, "search_requests", "ticket_rows", "ticket_vectors")
-    return linked_matches(requests, CaseGraph.of(rows, *FILTERS), vectors)
+    requests, rows = read_tables(spark, data_dir, "search_requests", "ticket_rows")
+    return linked_matches(requests, CaseGraph.of(rows, *FILTERS), current_vectors(spark, data_dir))

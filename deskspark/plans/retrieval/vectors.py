@@ -4,42 +4,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskspark.functions.numeric import is_usable_embedding
-from deskspark.models.sentences import DistilledEncoder, PretrainedEncoder
+from deskspark.models.sentences import TextModel, with_embeddings
 from deskspark.operators.neighbours import approximate_neighbours
-from deskspark.operators.staging import materialize
+from deskspark.operators.staging import fan_out
 from deskspark.operators.versions import last_written
 from deskspark.sources.batched import KeyedTable
 from deskspark.sources.lake import Lake
-from deskspark.sources.tables import read_table, read_tables
+from deskspark.sources.tables import read_table
 
 NEIGHBOURS, MIN_SIMILARITY = 5, 0.8
+# The encoder recorded for vectors that came with the table ``ticket_vectors``.
+GIVEN = "given"
+
+
+def vector_store(lake: Lake) -> KeyedTable:
+    """The one store of ``ticket_id``, ``embedding`` and ``encoder``, which holds given and backfilled vectors."""
+    return KeyedTable(lake.spark, lake.path(lake.layout.vector_store), ["ticket_id"])
+
+
+def current_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """What searches read: the lake's vector store once it has been filled, and until then the given vectors."""
+    store = vector_store(Lake.over_tables(spark, tables))
+    return store.read().drop("encoder") if store.exists() else read_table(spark, tables, "ticket_vectors")
 
 
 def approx_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find up to five very similar past cases for every stored vector, to propose links between them."""
-    usable = read_table(spark, data_dir, "ticket_vectors").where(is_usable_embedding("embedding"))
+    usable = current_vectors(spark, data_dir).where(is_usable_embedding("embedding"))
     found = approximate_neighbours(usable.selectExpr("ticket_id AS id", "embedding"), NEIGHBOURS, MIN_SIMILARITY)
     return found.selectExpr("id AS ticket_id", "neighbour_id", "neighbour_rank", "similarity")
 
 
-def missing_vectors(rows: DataFrame, vectors: DataFrame, model_folder: str = "") -> DataFrame:
-    """A vector for the subject and description of every ticket that has no usable one.
+def backfill(store: KeyedTable, rows: DataFrame, given: DataFrame, encoder: TextModel, window: int = 256) -> None:
+    """Store the usable ``given`` vectors that are new, and encode the subject and description of every other case.
 
-    Without a pretrained model in ``model_folder``, an encoder is distilled from the stored vectors.
+    A case without words gets no vector.
     """
-    texts = last_written(rows).select("ticket_id", F.concat_ws(" ", "subject", "description").alias("text"))
-    cases = materialize(texts.join(vectors.where(is_usable_embedding("embedding")), "ticket_id", "left"))
-    if model_folder:
-        encoder = PretrainedEncoder.load(rows.sparkSession, model_folder)
-    else:
-        encoder = DistilledEncoder.fit(cases.where("embedding IS NOT NULL"))
-    return encoder(cases.where("embedding IS NULL").drop("embedding"))
+    usable = given.where(is_usable_embedding("embedding")).select("ticket_id", "embedding")
+    texts = rows.select("ticket_id", "row_no", F.concat_ws(" ", "subject", "description").alias("text"))
+    texts = texts.join(usable, "ticket_id", "left_anti")
+    if store.exists():
+        usable, texts = (side.join(store.read(), "ticket_id", "left_anti") for side in (usable, texts))
+    encoded = with_embeddings(fan_out(last_written(texts), "ticket_id"), "text", encoder, window)
+    added = encoded.dropna(subset="embedding").select("ticket_id", "embedding", F.lit(encoder.name).alias("encoder"))
+    store.upsert(added.union(usable.withColumn("encoder", F.lit(GIVEN))))
 
 
 def sentence_embedding_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode every ticket that lacks a usable vector, and keep the results in a store beside the given one."""
+    """Encode every case that lacks a usable vector, add it to the vector store, and list the encoded vectors."""
     lake = Lake.over_tables(spark, data_dir)
-    rows, vectors = read_tables(spark, data_dir, "ticket_rows", "ticket_vectors")
-    store = KeyedTable(spark, lake.path("store/backfilled_vectors"), ["ticket_id"])
-    store.upsert(missing_vectors(rows, vectors, lake.settings.retrieval.sentence_encoder))
-    return store.read()
+    settings, store = lake.settings.retrieval, vector_store(lake)
+    rows, given = (read_table(spark, data_dir, name) for name in ("ticket_rows", "ticket_vectors"))
+    backfill(store, rows, given, TextModel.load(spark, settings.sentence_encoder, data_dir), settings.encoder_window)
+    return store.read().where(F.col("encoder") != GIVEN)

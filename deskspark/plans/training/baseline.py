@@ -1,6 +1,6 @@
 """A stock MLlib model on the same features, as a yardstick for the boosted and neural classifiers."""
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from deskspark.features.encoder import with_vectors
 from deskspark.functions.literals import literal_array
 from deskspark.models.classifier import TrainingData
+from deskspark.models.registry import new_run_name
 from deskspark.plans.training.classifiers import snapshot_trainer
+from deskspark.sources.lake import write_document
 
 
-def forest_predictions(data: TrainingData, trees: int = 40, depth: int = 12, seed: int = 42) -> DataFrame:
-    """Fit a random forest on the training rows, and predict the validation rows."""
-    training, validation = (with_vectors(rows, data.encoder.width) for rows in (data.training, data.validation))
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(training)
-    return forest.transform(validation).select(
+def fit_forest(data: TrainingData, trees: int = 40, depth: int = 12, seed: int = 42) -> RandomForestClassificationModel:
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
+    return forest.fit(with_vectors(data.training, data.encoder.width))
+
+
+def forest_predictions(forest: RandomForestClassificationModel, data: TrainingData) -> DataFrame:
+    """The forest's predictions for the validation rows."""
+    return forest.transform(with_vectors(data.validation, data.encoder.width)).select(
         "row_no",
         "true_label",
         F.get(literal_array(data.labels, "string"), F.col("prediction").cast("int")).alias("predicted_label"),
@@ -24,5 +29,11 @@ def forest_predictions(data: TrainingData, trees: int = 40, depth: int = 12, see
 
 
 def train_category_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a random-forest category classifier as a baseline, and predict the validation rows."""
-    return forest_predictions(snapshot_trainer(spark, data_dir).development_data("category"))
+    """Train and save a random-forest category classifier as a baseline, and predict the validation rows."""
+    trainer = snapshot_trainer(spark, data_dir)
+    data = trainer.development_data("category")
+    forest, folder = fit_forest(data), trainer.registry.folder("category_forest", new_run_name())
+    forest.save(f"{folder}/model")
+    data.encoder.save(spark, f"{folder}/encoder")
+    write_document(spark, {"labels": data.labels}, f"{folder}/labels.json")
+    return forest_predictions(forest, data)

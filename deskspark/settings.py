@@ -7,6 +7,7 @@ from dataclasses import dataclass, fields, replace
 from typing import Self
 
 ENV_PREFIX = "DESKSPARK__"
+MAX_TUNING_SAMPLE = 100_000
 
 
 def require_positive_int(name: str, value: object) -> None:
@@ -25,11 +26,17 @@ class DataSettings:
     raw: str = "raw/desk.json"
     bronze: str = "bronze/desk.parquet"
     offline: str = "offline/desk.parquet"
+    changes: str = "raw/changes.parquet"
+    feedback: str = "raw/feedback.parquet"
+    merged: str = "offline/merged"
+    labels: str = "labels/merged.parquet"
     online: str = "online/desk.parquet"
     cleaned: str = "cleaned/desk.parquet"
     quarantine: str = "quarantine/desk.parquet"
+    ledger: str = "ledger/files.parquet"
     unreadable_files: str = "quarantine/files.parquet"
     online_store: str = "store/desk"
+    vector_store: str = "store/vectors"
     metrics: str = "offline/metrics.json"
     quality_report: str = "offline/quality_report.json"
     audit_log: str = "audit/events.parquet"
@@ -67,7 +74,7 @@ class TextSettings:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Gradient-boosted trees. Each round adds one tree per class."""
+    """Gradient-boosted trees. Each round adds one tree per class; without validation rows, all ``rounds`` are run."""
 
     rounds: int = 1000
     depth: int = 6
@@ -76,22 +83,29 @@ class BoostingSettings:
     column_share: float = 0.9
     l2: float = 1.0
     patience: int = 10
-    rounds_without_validation: int = 50
     bins: int = 32
     overlap: bool = True
     seed: int = 42
 
     def __post_init__(self) -> None:
-        for name in ("rounds", "depth", "patience", "rounds_without_validation"):
+        for name in ("rounds", "depth", "patience"):
             require_positive_int(name, getattr(self, name))
         if not 2 <= self.bins <= 250:
             raise ValueError("bins must lie between 2 and 250")
 
+    def shaped_after(self, number: int) -> int:
+        """How many finished rounds give the gradients from which round ``number`` takes its shape."""
+        return max(number - self.depth, 0) if self.overlap else number
+
 
 @dataclass(frozen=True)
 class TuningSettings:
-    """Cross-validated search over boosting settings, on a sample of the training rows."""
+    """Cross-validated search over boosting settings, on a sample of the training rows.
+
+    The ``recurring`` training job searches first; others do so only with ``before_training``.
+    """
 
+    recurring: bool = True
     before_training: bool = False
     sample_size: int = 5000
     folds: int = 3
@@ -108,13 +122,18 @@ class TuningSettings:
     def __post_init__(self) -> None:
         for name in ("sample_size", "trials", "trials_per_wave"):
             require_positive_int(name, getattr(self, name))
+        if self.sample_size > MAX_TUNING_SAMPLE:
+            raise ValueError(f"The tuning sample is sent to every executor, and may have {MAX_TUNING_SAMPLE} rows at most")
         if self.folds < 2:
             raise ValueError("Cross-validation needs at least two folds")
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """A feed-forward network of rectified units. The step size shrinks by ``decay`` every epoch."""
+    """A feed-forward network of rectified units. The step size shrinks by ``decay`` every epoch.
+
+    Up to ``shards`` copies of it train side by side, for about ``local_steps`` batches each, and are then averaged.
+    """
 
     hidden: tuple[int, ...] = (128,)
     dropout: float = 0.1
@@ -123,23 +142,34 @@ class NetworkSettings:
     decay: float = 1.0
     epochs: int = 100
     patience: int = 5
-    epochs_without_validation: int = 15
+    shards: int = 32
+    local_steps: int = 8
     seed: int = 42
 
     def step_at(self, epoch: int) -> float:
         return self.step_size * self.decay**epoch
 
 
+@dataclass(frozen=True)
+class ServingSettings:
+    """How long the models train that learn from every labelled row, and so have none to stop early on."""
+
+    rounds: int = 50
+    epochs: int = 15
+
+
 @dataclass(frozen=True)
 class RetrievalSettings:
-    """Outside models, both optional.
+    """Outside models: each is a folder with ``model.onnx`` and ``tokenizer.json``, or a name in ``text_models``.
 
-    ``sentence_encoder`` is a folder with a pretrained ``model.onnx`` and its ``tokenizer.json``.
-    ``generator`` names a function, as ``module:function``, that turns a list of prompts into a list of texts.
+    With an empty ``generator``, drafts quote their evidence.
     """
 
-    sentence_encoder: str = ""
-    generator: str = ""
+    sentence_encoder: str = "sentence_encoder"
+    encoder_window: int = 256
+    generator: str = "draft_generator"
+    draft_tokens: int = 64
+    end_token: int = 2
 
 
 @dataclass(frozen=True)
@@ -152,6 +182,7 @@ class Settings:
     boosting: BoostingSettings = BoostingSettings()
     tuning: TuningSettings = TuningSettings()
     network: NetworkSettings = NetworkSettings()
+    serving: ServingSettings = ServingSettings()
     retrieval: RetrievalSettings = RetrievalSettings()
 
     @classmethod

@@ -2,11 +2,11 @@
 
 Each batch goes to a folder of its own and counts once Spark has marked that folder complete. A write that
 stops half-way therefore leaves the earlier content readable, and a stream that replays a batch after a
-restart overwrites its own first attempt. Earlier batches are never removed here.
+restart overwrites its own first attempt. A long-running job removes the superseded batches that it wrote itself.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from deskspark.sources.tables import small_frame
 class _BatchFolders:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark, self.path, self.schema = spark, path, schema
+        self._removers: dict[int, Callable[[], object]] = {}
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
@@ -33,10 +34,16 @@ class _BatchFolders:
     def write(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Store ``rows`` as the given batch, or as the next one, and return them as stored."""
         batch = self.next_batch() if batch is None else batch
+        self._removers.setdefault(batch, files.claim_new(self.spark, f"{self.path}/batch={batch}"))
         rows.write.parquet(f"{self.path}/batch={batch}", mode="overwrite", compression="snappy")
         self.schema = rows.schema
         return self.read_batches([batch])
 
+    def expire(self, before: int) -> None:
+        """Remove the batches below a number, but only those whose folders this very object made."""
+        for batch in [batch for batch in self._removers if batch < before]:
+            self._removers.pop(batch)()
+
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         if batches:
             reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
@@ -64,6 +71,7 @@ class KeyedTable:
     """Every batch replaces or removes the rows of some non-null keys, at a cost that grows with the batch alone.
 
     Reading merges the batches. Once ``compact_after`` of them have piled up, they are folded into a snapshot.
+    Files are sorted by ``cluster_by``, so that a filter on those columns skips most of each.
     """
 
     def __init__(
@@ -73,8 +81,9 @@ class KeyedTable:
         keys: Sequence[str],
         schema: StructType | None = None,
         compact_after: int = 32,
+        cluster_by: Sequence[str] = (),
     ):
-        self.keys, self._compact_after = list(keys), compact_after
+        self.keys, self._compact_after, self._cluster_by = list(keys), compact_after, cluster_by
         marks = [StructField("_removed", BooleanType()), StructField("_batch", LongType())]
         stored_schema = StructType([*schema, *marks]) if schema else None
         self._changes = AppendTable(spark, f"{path}/changes", stored_schema)
@@ -87,14 +96,25 @@ class KeyedTable:
         if removed is not None:
             tombstones = removed.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self._changes.write(changes.withColumn("_batch", F.lit(batch).cast("bigint")), batch)
-        if len(self._pieces(None)[1]) >= self._compact_after:
-            self._snapshots.write(self._merged(None), batch)
+        self._changes.write(self._clustered(changes.withColumn("_batch", F.lit(batch).cast("bigint"))), batch)
+        previous, piled_up = self._pieces(None)
+        if len(piled_up) >= self._compact_after:
+            self._snapshots.write(self._clustered(self._merged(None)), batch)
+            # The previous snapshot and the changes since stay, for readers under way and for a replay of this batch.
+            for superseded in previous:
+                self._snapshots.expire(superseded)
+                self._changes.expire(superseded + 1)
+
+    def exists(self) -> bool:
+        return bool(self._changes.batches())
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a given batch."""
         return self._merged(before).drop("_removed", "_batch")
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self._cluster_by) if self._cluster_by else rows
+
     def _pieces(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if any, and the batches of changes that follow it."""
         snapshot = self._snapshots.batches(before)[-1:]

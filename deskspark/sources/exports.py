@@ -1,6 +1,7 @@
 """From whole export files to typed ticket records, with built-in expressions only.
 
-An *export table* has one row per file: ``file_id``, ``file_path``, ``landed_at`` and the text ``body``.
+An *export table* has one row per file: ``file_id``, ``file_path``, ``landed_at`` and the text ``body``. A large
+file may come as several rows, each a readable body of its own, with the number of its ``first_record``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,14 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskspark.functions import documents, rules
-from deskspark.functions.literals import literal_list
+from deskspark.functions.literals import literal_array, literal_list
 from deskspark.functions.spellings import RawValue, read_sql
 from deskspark.operators.staging import spread
 from deskspark.schema import FIELD_NAMES, FIELDS, TEXT_LIST
 
 EXPORT_COLUMNS = ("file_id", "file_path", "landed_at", "body")
 FORMATS = ("json", "parquet", "csv")
-LARGE_BODY_BYTES = 4 << 20
 DECLARED_TYPES = {name: field.type for name, field in FIELDS.items()}
 
 
@@ -30,36 +30,14 @@ def files_of_format(files: DataFrame, name: str) -> DataFrame:
     return files.where(F.col("file_path").endswith(name))
 
 
-def record_count() -> Column:
-    """The number of records in a JSON or CSV body; null if the body is unreadable or of another format."""
-    body = F.col("body")
-    without_header = F.filter(documents.csv_records(body), lambda _, place: place > 0)
-    return (
-        F.when(file_format() == "json", F.array_size(documents.json_objects(body)))
-        .when(file_format() == "csv", F.array_size(without_header))
-        .cast("bigint")
-    )
-
-
 def _json_value(name: str) -> RawValue:
     value = f"_record.values.{name}"
     return RawValue(f"_record.texts.{name}", f"schema_of_variant({value})", f"try_cast({value} AS {TEXT_LIST})")
 
 
-def _in_pieces(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Bodies with the number of their ``first_record``: small ones whole, large ones as one array per record.
-
-    Only the records of large files are shuffled, so that no task has to convert such a file alone.
-    """
-    body = F.col("body")
-    is_large = F.octet_length(body) > LARGE_BODY_BYTES
-    records = F.when(documents.json_objects(body).isNotNull(), F.from_json(body, "array<string>"))
-    split = files.where(is_large).select(*keep, F.posexplode(records).alias("first_record", "body"))
-    singles = split.repartition("first_record").withColumn("body", F.concat(F.lit("["), body, F.lit("]")))
-    return spread(files.where(~is_large).select(*keep, F.lit(0).alias("first_record"), body)).union(singles)
-
-
-def _json_records(files: DataFrame, keep: Sequence[str], types: Mapping[str, str], *views: Column) -> DataFrame:
+def _json_records(
+    files: DataFrame, keep: Sequence[Column | str], types: Mapping[str, str], *views: Column, explode=F.posexplode
+) -> DataFrame:
     """One row per object of the readable bodies: ``keep``, ``record_no``, ``_record`` and the typed fields.
 
     A body is parsed twice, into variants for the JSON type of each value and into strings for its text. That
@@ -70,12 +48,8 @@ def _json_records(files: DataFrame, keep: Sequence[str], types: Mapping[str, str
     texts = F.from_json(body, f"array<struct<{', '.join(f'{name}: string' for name in types)}>>")
     records = F.when(F.col("values").isNotNull(), F.arrays_zip("values", texts.alias("texts"), *views))
     typed = (f"{read_sql(_json_value(name), sql_type)} AS {name}" for name, sql_type in types.items())
-    return (
-        _in_pieces(files, keep)
-        .withColumn("values", values)
-        .select(*keep, "first_record", F.posexplode(records).alias("place", "_record"))
-        .selectExpr(*keep, "bigint(first_record + place) AS record_no", "_record", *typed)
-    )
+    exploded = files.withColumn("values", values).select(*keep, explode(records).alias("place", "_record"))
+    return exploded.selectExpr(*exploded.columns[:-2], "bigint(place) AS record_no", "_record", *typed)
 
 
 def json_cases(
@@ -85,14 +59,23 @@ def json_cases(
 
     The columns are ``keep``, ``record_no``, and the fields that ``types`` maps to their types.
     """
-    return _json_records(files, keep, types).drop("_record")
+    return _json_records(spread(files), keep, types).drop("_record")
 
 
-def unreadable_json_files(files: DataFrame) -> DataFrame:
-    """The files whose body is not one complete JSON array of objects."""
-    # A plain filter would be pushed below the spreading; the output of a generator cannot be.
-    verdict = F.explode(F.array(documents.json_objects(F.col("body")).isNull()))
-    return spread(files).withColumn("unreadable", verdict).where("unreadable").drop("unreadable")
+def parse_files(files: DataFrame, all_json: bool = False) -> DataFrame:
+    """Read every body once: a row per record, and one with a null ``record_no`` for a body without any.
+
+    Beside the 60 fields, rows have the file's id, path and time, whether it is ``readable``, and if not its ``body``.
+    The suffix of the path says whether a body is JSON or CSV, unless they are ``all_json``.
+    """
+    by_suffix = F.when(file_format() == "json", F.col("body"))
+    as_json = F.col("body") if all_json else by_suffix.when(file_format() == "csv", _csv_as_json())
+    pieces = files if "first_record" in files.columns else spread(files).withColumn("first_record", F.lit(0))
+    bodies = pieces.withColumns({"original": F.col("body"), "first": F.col("first_record"), "body": as_json})
+    readable = F.col("values").isNotNull()
+    keep = [*EXPORT_COLUMNS[:-1], "first", readable.alias("readable"), F.when(~readable, F.col("original")).alias("body")]
+    records = _json_records(bodies, keep, DECLARED_TYPES, explode=F.posexplode_outer)
+    return records.withColumn("record_no", F.col("first") + F.col("record_no")).drop("first")
 
 
 def json_record_faults(files: DataFrame) -> DataFrame:
@@ -110,7 +93,7 @@ def json_record_faults(files: DataFrame) -> DataFrame:
     extra_keys = f"array_distinct(filter(_record.keys, key -> key NOT IN ({literal_list(FIELD_NAMES)})))"
     extra = f"transform({extra_keys}, key -> named_struct('field', key, 'fault', 'extra'))"
     keys = documents.json_object_keys(F.col("body")).alias("keys")
-    records = _json_records(files, ["file_id"], DECLARED_TYPES, keys)
+    records = _json_records(spread(files), ["file_id"], DECLARED_TYPES, keys)
     return records.selectExpr("file_id", "record_no", f"inline(concat({known}, {extra}))")
 
 
@@ -121,16 +104,19 @@ def text_cell(cell: str, sql_type: str) -> RawValue:
     return RawValue(text=cell, kind=kind, elements=f"try_cast({parsed} AS {TEXT_LIST})")
 
 
-def csv_cases(files: DataFrame) -> DataFrame:
-    """The typed records of every readable CSV body, each read by its own header."""
-    lines = spread(files).select("file_id", documents.csv_records(F.col("body")).alias("lines"))
-    headed = lines.withColumn("header", documents.csv_cells(F.get("lines", 0)))
-    records = headed.selectExpr("file_id", "header", "posexplode_outer(lines) AS (line_no, line)")
-    cells = records.where("line_no > 0").withColumn("cells", documents.csv_cells(F.col("line")))
-    named = cells.selectExpr(
-        "file_id",
-        "line_no - 1L AS record_no",
-        *(f"get(cells, int(array_position(header, '{name}')) - 1) AS {name}" for name in FIELD_NAMES),
-    )
-    typed = (f"{read_sql(text_cell(name, kind), kind)} AS {name}" for name, kind in DECLARED_TYPES.items())
-    return named.selectExpr("file_id", "record_no", *typed)
+def _csv_as_json() -> Column:
+    """A readable CSV body as a JSON array. Cells are spelled like JSON strings, and a list's cell holds JSON."""
+    names = literal_array(FIELD_NAMES, "string")
+
+    def record(cells: Column, places: Column) -> Column:
+        texts = {name: F.get(cells, places[number]) for number, name in enumerate(FIELD_NAMES)}
+        typed = {name: F.try_parse_json(text) for name, text in texts.items() if DECLARED_TYPES[name] == TEXT_LIST}
+        return F.struct(*(value.alias(name) for name, value in (texts | typed).items()))
+
+    def array_of(rows: Column) -> Column:
+        header = F.array(F.transform(names, lambda name: (F.array_position(F.get(rows, 0), name) - 1).cast("int")))
+        data = F.filter(rows, lambda _, place: place > 0)
+        return F.transform(header, lambda places: F.transform(data, lambda cells: record(cells, places)))[0]
+
+    table = F.transform(documents.csv_records(F.col("body")), lambda line: documents.csv_cells(line))
+    return F.to_json(F.transform(F.array(table), array_of)[0])

@@ -1,7 +1,7 @@
 """Paths on any Hadoop file system, and work folders that every executor can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from urllib.parse import urlparse
@@ -49,6 +49,13 @@ def is_half_written(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_temporary") and not exists(spark, f"{path}/_SUCCESS")
 
 
+def claim_new(spark: SparkSession, folder: str) -> Callable[[], object]:
+    """Create a folder, and return the function that removes it again. That does nothing if the folder was there."""
+    system, location = _locate(spark, folder)
+    made_here = not system.exists(location) and system.mkdirs(location)
+    return lambda: made_here and system.delete(location, True)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, False)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deskspark.settings import Settings
 from deskspark.sources import files
 from deskspark.sources.audit import AuditLog, Event
+from deskspark.sources.batched import SnapshotTable
 from deskspark.sources.loader import load_cases
 from deskspark.sources.tables import small_frame, table_path
 
@@ -45,6 +46,8 @@ class Lake:
     def read(self, key: str) -> DataFrame:
         """A stored layer of cases. A layer whose write never finished is refused."""
         path = self.path(key)
+        if key == self.layout.merged:
+            return SnapshotTable(self.spark, path).read()
         if files.is_half_written(self.spark, path):
             raise FileNotFoundError(f"{path} is only half-written; run the step that writes it again")
         return load_cases(self.spark, path).cases
@@ -54,20 +57,26 @@ class Lake:
         rows = self.read(key)
         if key not in self.row_counts:
             self.row_counts[key] = rows.count()
-        self.audit.record(Event.LOADED, feature_group=task, entity_key=key, records_loaded=self.row_counts[key])
+        self.note_load(key, task, self.row_counts[key])
         return rows
 
+    def note_load(self, key: str, task: str, count: int) -> None:
+        self.audit.record(Event.LOADED, feature_group=task, entity_key=key, records_loaded=count)
+
     def save(self, rows: DataFrame, key: str, task: str, partition_by: str | None = None) -> DataFrame:
         """Replace a table with ``rows``, counting them as they are written; return them as stored."""
         if key in self._read_only:
             raise PermissionError(f"{key} is an input table and is never overwritten")
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(
-            self.path(key), mode="overwrite", compression="snappy", partitionBy=partition_by
-        )
+        written, path = Observation(), self.path(key)
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        if key == self.layout.merged:
+            stored = SnapshotTable(self.spark, path).write(counted)
+        else:
+            counted.write.parquet(path, mode="overwrite", compression="snappy", partitionBy=partition_by)
+            stored = self.spark.read.schema(rows.schema).parquet(path)
         self.row_counts[key] = written.get["rows"]
         self.audit.record(Event.SAVED, feature_group=task, entity_key=key, records_written=self.row_counts[key])
-        return self.spark.read.schema(rows.schema).parquet(self.path(key))
+        return stored
 
 
 def write_document(spark: SparkSession, document: Mapping, path: str) -> None:

@@ -1,44 +1,85 @@
 """One loader for ticket files in every supported format. Types are declared, never guessed."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskspark.functions.spellings import read_sql
-from deskspark.schema import FIELDS, position_columns
-from deskspark.sources import exports
+from deskspark.operators.staging import join_side, materialize
+from deskspark.schema import FIELD_NAMES, FIELDS, TICKET_DDL, position_columns
+from deskspark.sources import exports, large_files
+from deskspark.sources.tables import small_frame
+
+# A larger JSON or CSV file is read in pieces of about this size.
+PIECE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
 class Loaded:
-    """Typed cases and, for text formats, the input that could not be read, as an export table."""
+    """Typed cases and, for raw input, an export table of what could not be read and a ledger of every file."""
 
     cases: DataFrame
     unreadable: DataFrame | None = None
+    ledger: DataFrame | None = None
 
 
 def load_cases(spark: SparkSession, path: str) -> Loaded:
     """Read a file, folder or glob pattern, choosing the reader by the suffix of ``path``.
 
-    * ``json``: each file is one array of objects. ``jsonl``: each line is one object, and files may be split.
+    * ``json``: each file is one array of objects. ``jsonl``: each line is one object.
     * ``csv``: each file has a header that names the fields in any order.
     * ``parquet``: a table of cases, or an export table that holds JSON files.
+    * a closing ``/`` after any other name: a folder of mixed files; see :func:`load_folder`.
     """
     for suffix, reader in _READERS.items():
         if path.rstrip("/").endswith(suffix):
             return reader(spark, path)
-    raise ValueError(f"No reader for {path}: it must end in one of {', '.join(_READERS)}")
+    if path.endswith("/"):
+        return load_folder(spark, path)
+    raise ValueError(f"No reader for {path}: it must end in one of {', '.join(_READERS)} or /")
 
 
-def read_export_files(spark: SparkSession, path: str, whole_files: bool = True) -> DataFrame:
-    """The text files under ``path`` as an export table, with one row per file or one per line."""
-    return spark.read.text(path, wholetext=whole_files, recursiveFileLookup=True).selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id",
-        "_metadata.file_path AS file_path",
-        "_metadata.file_modification_time AS landed_at",
-        "value AS body",
-    )
+def load_exports(files: DataFrame, all_json: bool = False) -> Loaded:
+    """Read an export table in one scan. A file that comes in pieces counts only if they are all readable."""
+    parsed = materialize(exports.parse_files(files, all_json))
+    unreadable = parsed.where("NOT readable").select(*exports.EXPORT_COLUMNS)
+    cases = parsed.dropna(subset="record_no").select("file_id", "record_no", *FIELD_NAMES)
+    if "first_record" in files.columns:
+        cases = cases.join(join_side(unreadable.select("file_id")), "file_id", "left_anti")
+    counts = parsed.groupBy("file_id", "file_path").agg(F.when(F.bool_and("readable"), F.count("record_no")))
+    return Loaded(cases, unreadable, _ledger(counts.toDF("file_id", "file_path", "record_count")))
+
+
+def load_folder(
+    spark: SparkSession, path: str, file_id: Callable[[str], Column] = F.xxhash64, piece_bytes: int = PIECE_BYTES
+) -> Loaded:
+    """Read the JSON, CSV and Parquet files of any size under ``path``, each by its own suffix.
+
+    ``file_id`` makes a file's number from the column of its path. The ledger also lists the files of other
+    formats as rejected, and those that are empty or broken as unreadable.
+    """
+    found = {"recursiveFileLookup": True}
+    whole = _text_files(spark, path, f"<= {piece_bytes}", wholetext=True, pathGlobFilter="*{json,csv}")
+    pieces = [whole.drop("split", "place").withColumn("first_record", F.lit(0))]
+    for name, separator in large_files.SEPARATORS.items():
+        fragments = _text_files(spark, path, f"> {piece_bytes}", lineSep=separator, pathGlobFilter=f"*{name}")
+        pieces.append(large_files.in_pieces(fragments, name, piece_bytes))
+    texts = load_exports(reduce(DataFrame.unionByName, pieces).withColumn("file_id", file_id("file_path")))
+
+    reader = spark.read.schema(TICKET_DDL).options(**found, pathGlobFilter="*parquet", ignoreCorruptFiles=True)
+    position = file_id("_metadata.file_path").alias("file_id"), F.col("_metadata.row_index").alias("record_no")
+    tables = reader.parquet(path).select("_metadata.file_path", *position, "*")
+
+    listed = small_frame(spark, zip(spark.read.options(**found).text(path).inputFiles()), "file_path string")
+    counts = texts.ledger.select("file_path", "record_count").union(tables.groupBy("file_path").count())
+    # The listing and the readers spell a path without a host differently.
+    spelled = F.regexp_replace("file_path", "^([a-z0-9]+):///", "$1:/").alias("file_path")
+    known = counts.unionByName(listed, allowMissingColumns=True).groupBy(spelled)
+    ledger = known.agg(F.max("record_count").alias("record_count")).withColumn("file_id", file_id("file_path"))
+    return Loaded(texts.cases.unionByName(tables.drop("file_path")), texts.unreadable, _ledger(ledger))
 
 
 def conform(rows: DataFrame) -> DataFrame:
@@ -61,35 +102,47 @@ def conform(rows: DataFrame) -> DataFrame:
     return rows.withColumns(casts) if casts else rows
 
 
-def _from_json_files(landed: DataFrame) -> Loaded:
-    files = exports.files_of_format(landed, "json")
-    return Loaded(exports.json_cases(files), exports.unreadable_json_files(files))
+def _ledger(counts: DataFrame) -> DataFrame:
+    """Per file its format, its record count, and whether it is loaded, unreadable or rejected."""
+    file_format = exports.file_format()
+    status = F.when(file_format == "unknown", "rejected").when(F.col("record_count").isNull(), "unreadable")
+    described = file_format.alias("file_format"), status.otherwise("loaded").alias("status")
+    return counts.select("file_id", "file_path", *described, "record_count")
 
 
-def _json(spark: SparkSession, path: str) -> Loaded:
-    return _from_json_files(read_export_files(spark, path))
+def _text_files(spark: SparkSession, path: str, size: str = ">= 0", **options: object) -> DataFrame:
+    """The files of some ``size`` as rows of text, which ``split`` and ``place`` put in order within each file."""
+    lines = spark.read.text(path, recursiveFileLookup=True, **options).where(f"_metadata.file_size {size}")
+    return lines.selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_modification_time AS landed_at",
+        "value AS body",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS place",
+    )
 
 
 def _json_lines(spark: SparkSession, path: str) -> Loaded:
-    """Each line is read like a file of one record, so that a bad line costs no other."""
-    lines = read_export_files(spark, path, whole_files=False).where(F.trim("body") != "")
-    arrays = lines.withColumn("body", F.concat(F.lit("["), "body", F.lit("]")))
-    numbered = arrays.withColumn("file_id", F.monotonically_increasing_id())
-    return Loaded(exports.json_cases(numbered), exports.unreadable_json_files(arrays))
-
-
-def _csv(spark: SparkSession, path: str) -> Loaded:
-    files = exports.files_of_format(read_export_files(spark, path), "csv")
-    return Loaded(exports.csv_cases(files), files.where(exports.record_count().isNull()))
+    """Each line is read like a file of one record, so that a bad line costs no other. ``record_no`` counts lines."""
+    lines = materialize(_text_files(spark, path))
+    splits = lines.groupBy("file_path", "split").agg(F.min("place").alias("first"), F.count("*").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("file_path").orderBy("split")) - F.col("size")
+    shifts = join_side(splits.select("file_path", "split", (before - F.col("first")).alias("shift")), 100_000)
+    arrays = lines.join(shifts, ["file_path", "split"]).where(F.trim("body") != "").selectExpr(
+        "xxhash64(file_path) AS file_id", "file_path", "landed_at", "'[' || body || ']' AS body", "place + shift AS first_record"
+    )
+    parsed = materialize(exports.parse_files(arrays, all_json=True))
+    cases = parsed.dropna(subset="record_no").select("file_id", "record_no", *FIELD_NAMES)
+    return Loaded(cases, parsed.where("NOT readable").select(*exports.EXPORT_COLUMNS))
 
 
 def _parquet(spark: SparkSession, path: str) -> Loaded:
     rows = spark.read.parquet(path)
     if set(exports.EXPORT_COLUMNS) <= set(rows.columns):
-        return _from_json_files(rows)
+        return load_exports(exports.files_of_format(rows, "json"), all_json=True)
     if not position_columns(rows):
         rows = rows.selectExpr("xxhash64(_metadata.file_path) AS file_id", "_metadata.row_index AS record_no", "*")
     return Loaded(conform(rows))
 
 
-_READERS = {"json": _json, "jsonl": _json_lines, "parquet": _parquet, "csv": _csv}
+_READERS = {"json": load_folder, "jsonl": _json_lines, "parquet": _parquet, "csv": load_folder}

@@ -39,12 +39,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, batch_bytes: int = 64 << 30
 ) -> DataFrame:
-    """A table as a stream of its files, the ones added later included."""
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """A table as a stream of its files, the ones added later included. A backlog is taken in bounded batches."""
+    bound = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(STREAM_SCHEMAS[name]).option(*bound)
     path = table_path(data_dir, name)
     # The file source watches folders and patterns only, so a lone file is named by a pattern.
     return reader.parquet(table_path(data_dir, f"{{{name}}}") if files.is_file(spark, path) else path)

@@ -1,4 +1,4 @@
-"""Streams that keep a view current: the key-value store, the online slice and the service metrics."""
+"""Streams that keep a view current: the key-value store and the online slice."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,14 +7,12 @@ from deskspark.functions.formatting import ticket_document
 from deskspark.operators.staging import materialize
 from deskspark.operators.timeline import newest, with_online_rank
 from deskspark.operators.versions import distinct_changes
-from deskspark.plans.metrics.sentiment import sentiment_metrics
-from deskspark.schema import METRIC_FIELDS
 from deskspark.sources.audit import Event
 from deskspark.sources.batched import KeyedTable, SnapshotTable
 from deskspark.sources.files import scratch_scope
 from deskspark.sources.lake import Lake
 from deskspark.sources.tables import stream_table
-from deskspark.streaming.job import StreamJob
+from deskspark.streaming.job import KEPT_SNAPSHOTS, StreamJob
 
 _SERVED_COLUMNS = ("change_id", "updated_at", "priority", "customer_sentiment", "satisfaction_score")
 
@@ -62,6 +60,7 @@ def online_slice_job(lake: Lake, rows: DataFrame) -> StreamJob:
         contenders = batch.unionByName(online.read(before=number))
         keys = materialize(contenders.select("created_at", "row_no"))
         online.write(newest(contenders, lake.layout.online_size, ["row_no"], keys=keys), number)
+        online.expire(before=number - KEPT_SNAPSHOTS)
 
     return StreamJob(lake, "online_slice", rows.writeStream.foreachBatch(refresh), online.read)
 
@@ -71,30 +70,3 @@ def stream_online_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.over_tables(spark, data_dir)
     online = online_slice_job(lake, stream_table(spark, data_dir, "ticket_rows")).catch_up()
     return with_online_rank(online.select("row_no", "ticket_id", "created_at"), lake.layout.online_size, ["row_no"])
-
-
-def current_metrics_job(lake: Lake, changes: DataFrame) -> StreamJob:
-    """After each batch, publish exact metrics over the latest version of every ticket.
-
-    Exact percentiles cannot be updated in place, so they are taken from a table of four columns per ticket.
-    """
-    keyed = changes.where(F.col("ticket_id").isNotNull())
-    current = keyed.groupBy("ticket_id").agg(_winner(*METRIC_FIELDS)).select("ticket_id", "winner.*")
-    cases = KeyedTable(lake.spark, lake.path("metrics/current_cases"), ["ticket_id"], current.schema)
-    published = SnapshotTable(lake.spark, lake.path("metrics/current"))
-
-    def publish(batch: DataFrame, number: int) -> None:
-        cases.upsert(batch, batch=number)
-        published.write(sentiment_metrics(cases.read()), number)
-
-    def latest_metrics() -> DataFrame:
-        return published.read() if published.batches() else sentiment_metrics(cases.read())
-
-    writer = current.writeStream.outputMode("update").foreachBatch(publish)
-    return StreamJob(lake, "current_metrics", writer, latest_metrics)
-
-
-def stream_current_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the ticket changes, and return the metrics per sentiment that were published last."""
-    job = current_metrics_job(Lake.over_tables(spark, data_dir), stream_table(spark, data_dir, "ticket_changes"))
-    return job.catch_up().select("segment", "volume", "res_avg", "res_p90", "sat_avg", "sat_p50")

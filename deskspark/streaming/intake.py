@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from deskspark.operators.staging import materialize
 from deskspark.operators.versions import distinct_changes
 from deskspark.plans.quality.checks import FLAGS, is_flagged, with_flags
+from deskspark.schema import TICKET_DDL
 from deskspark.sources import exports
 from deskspark.sources.batched import AppendTable
+from deskspark.sources.files import scratch_scope
 from deskspark.sources.lake import Lake
 from deskspark.sources.tables import stream_table
 from deskspark.streaming.job import StreamJob, cached
@@ -14,19 +18,17 @@ from deskspark.streaming.job import StreamJob, cached
 
 def export_ingest_job(lake: Lake, files: DataFrame) -> StreamJob:
     """Append the records of each landed JSON file to bronze once; unreadable files are set aside."""
-
-    def records(batch: DataFrame) -> DataFrame:
-        return exports.json_cases(batch, ["file_id", "landed_at"])
-
-    bronze = AppendTable(lake.spark, lake.path("bronze/streamed"), records(files).schema)
+    schema = StructType.fromDDL(f"file_id bigint, landed_at timestamp, record_no bigint, {TICKET_DDL}")
+    bronze = AppendTable(lake.spark, lake.path("bronze/streamed"), schema)
     unreadable = AppendTable(lake.spark, lake.path("quarantine/streamed_files"))
 
-    @cached
+    @scratch_scope()
     def store(batch: DataFrame, number: int) -> None:
-        bronze.write(records(batch), number)
-        unreadable.write(exports.unreadable_json_files(batch), number)
+        parsed = materialize(exports.parse_files(batch, all_json=True))
+        bronze.write(parsed.dropna(subset="record_no").select(*schema.names), number)
+        unreadable.write(parsed.where("NOT readable").select(*exports.EXPORT_COLUMNS), number)
 
-    landed = exports.files_of_format(files, "json").dropDuplicates(["file_id"])
+    landed = exports.files_of_format(files, "json")
     return StreamJob(lake, "export_ingest", landed.writeStream.foreachBatch(store), bronze.read)
 
 

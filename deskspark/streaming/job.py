@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from deskspark.sources.lake import Lake
 
+# How many superseded snapshots a job leaves to readers that are under way.
+KEPT_SNAPSHOTS = 10
 # Without watermarks the state only grows, so it is kept on disk and not on the executors' heaps.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -1,5 +1,7 @@
 """Streams around the served models: triage of arriving cases, and the feedback that follows a prediction."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,8 @@ def _append_job(lake: Lake, name: str, rows: DataFrame) -> StreamJob:
 def train_triage_model(trainer: Trainer) -> str:
     """Train and save a category network on what is known when a case is opened; return the run's name."""
     data = trainer.encode(trainer.split.rows.where(is_valid("category")), "category", TRIAGE_FEATURES)
-    return trainer.registry.save(TRIAGE_EXPERIMENT, data.fit(trainer.settings.network))
+    settings = replace(trainer.settings.network, epochs=trainer.settings.serving.epochs)
+    return trainer.registry.save(TRIAGE_EXPERIMENT, data.fit(settings))
 
 
 def triage_job(lake: Lake, changes: DataFrame, classifier: Classifier) -> StreamJob:
@@ -49,11 +52,12 @@ def stream_triage_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage_job(trainer.lake, stream_table(spark, data_dir, "ticket_changes"), classifier).catch_up()
 
 
-def outcome_job(lake: Lake, predictions: DataFrame, feedback: DataFrame, runs: DataFrame) -> StreamJob:
+def outcome_job(lake: Lake, predictions: DataFrame, feedback: DataFrame, runs: DataFrame, salts: int = 8) -> StreamJob:
     """Append each pair of a prediction and feedback on its ticket and target that follows within a week.
 
     Time is cut into weeks, and the week is part of the join key. Feedback is filed under its own week and
-    the one before, so a busy ticket is spread over the state and only rows near in time are compared.
+    the one before, so only rows near in time are compared. A busy ticket's predictions are further dealt over
+    ``salts`` keys, each of which gets a copy of the feedback; that number must not change once the job has started.
     """
 
     def week(time: str) -> Column:
@@ -63,8 +67,10 @@ def outcome_job(lake: Lake, predictions: DataFrame, feedback: DataFrame, runs: D
     labelled = feedback.dropna(subset=["ticket_id", "target_field", "label"]).drop("agent_id")
     weeks = F.explode(F.array(week("given_at") - 1, week("given_at")))
     given = labelled.dropDuplicates(["feedback_id"]).withColumn("week", weeks)
+    waiting = waiting.withColumn("salt", F.pmod(F.hash("prediction_id"), F.lit(salts)))
+    given = given.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     outcomes = (
-        waiting.join(given, ["ticket_id", "target_field", "week"])
+        waiting.join(given, ["ticket_id", "target_field", "week", "salt"])
         .where(micros_between("predicted_at", "given_at").between(0, FEEDBACK_MICROS))
         .select(
             "prediction_id",

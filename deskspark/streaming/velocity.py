@@ -1,12 +1,15 @@
 """Live signals of how fast cases arrive, per product and per customer."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskspark.functions.rules import is_valid
 from deskspark.functions.times import MICROS_PER_HOUR, micros_between, utc_day
-from deskspark.operators.staging import materialize, materialize_with
+from deskspark.operators.staging import materialize
 from deskspark.schema import NEGATIVE_SENTIMENTS
 from deskspark.sources.batched import AppendTable, KeyedTable
 from deskspark.sources.files import scratch_scope
@@ -17,7 +20,8 @@ from deskspark.streaming.job import StreamJob
 BURST_GAP_MICROS = 24 * MICROS_PER_HOUR
 MIN_BURST_CASES = 2
 BURST_KEY = ["customer_id", "burst_start"]
-BURST_SCHEMA = "customer_id string, burst_start timestamp, burst_end timestamp, ticket_count bigint"
+BURST_SCHEMA = "customer_id string, burst_start timestamp, burst_end timestamp, ticket_count bigint, bucket int"
+CUSTOMER_BUCKETS = 256
 
 
 def velocity_job(lake: Lake, rows: DataFrame) -> StreamJob:
@@ -61,36 +65,50 @@ def find_runs(openings: DataFrame) -> DataFrame:
     )
 
 
+def _bucketed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.hash("customer_id"), F.lit(CUSTOMER_BUCKETS)))
+
+
+def _reaching(time: str, needs: DataFrame, earliest: Column) -> Column:
+    """A filter that scans can skip by: a bucket of the ``needs``, and a ``time`` from that bucket's ``earliest`` day."""
+    first_days = needs.groupBy("bucket").agg(F.floor(F.min(earliest) / BURST_GAP_MICROS).alias("day"))
+    stretches = [
+        F.col("bucket").isin(buckets) & (F.col(time) >= F.timestamp_micros(F.lit(day * BURST_GAP_MICROS)))
+        for day, buckets in first_days.groupBy("day").agg(F.collect_list("bucket")).collect()
+    ]
+    return reduce(operator.or_, stretches, F.lit(False))
+
+
 def burst_job(lake: Lake, rows: DataFrame) -> StreamJob:
     """Keep a table of each customer's runs of openings; those with two or more cases are the bursts.
 
     A late row can join two runs. So a batch reopens the runs of its own customers that end at most one gap
-    before their earliest new row, or later, and rebuilds only those from the stored openings.
+    before their earliest new row, or later, and rebuilds only those from the stored openings. Both tables are
+    sorted by customer bucket and time, and only the buckets and days that a batch affects are read.
     """
-    arriving = rows.select("customer_id", "ticket_id", "created_at").dropna()
+    arriving = _bucketed(rows.select("customer_id", "ticket_id", "created_at").dropna())
     openings = AppendTable(lake.spark, lake.path("signals/openings"), arriving.schema)
-    runs = KeyedTable(lake.spark, lake.path("signals/bursts"), BURST_KEY, StructType.fromDDL(BURST_SCHEMA))
+    key, schema = ["bucket", *BURST_KEY, "burst_end"], StructType.fromDDL(BURST_SCHEMA)
+    runs = KeyedTable(lake.spark, lake.path("signals/bursts"), key, schema, cluster_by=["bucket", "burst_end"])
 
     @scratch_scope()
     def update(batch: DataFrame, number: int) -> None:
-        new = openings.write(batch, number)
+        new = openings.write(batch.sortWithinPartitions("bucket", "created_at"), number)
         if number == 0:
-            runs.upsert(find_runs(new), number)
+            runs.upsert(_bucketed(find_runs(new)), number)
             return
         arrivals = new.groupBy("customer_id").agg(F.min("created_at").alias("earliest"))
-        known = runs.read(before=number).join(arrivals, "customer_id")
-        reopened, oldest = materialize_with(
-            known.where(micros_between("burst_end", "earliest") <= BURST_GAP_MICROS),
-            F.min(F.unix_micros("burst_start")),
-        )
+        known = runs.read(before=number).where(_reaching("burst_end", new, F.unix_micros("created_at") - BURST_GAP_MICROS))
+        within_gap = micros_between("burst_end", "earliest") <= BURST_GAP_MICROS
+        reopened = materialize(known.join(arrivals, "customer_id").where(within_gap))
         since = reopened.groupBy("customer_id").agg(F.min("burst_start").alias("since"))
-        recent = openings.read(before=number).where(F.col("created_at") >= F.timestamp_micros(F.lit(oldest)))
+        recent = openings.read(before=number).where(_reaching("created_at", reopened, F.unix_micros("burst_start")))
         earlier = recent.join(since, "customer_id").where("created_at >= since").drop("since")
-        rebuilt = materialize(find_runs(new.unionByName(earlier)))
-        runs.upsert(rebuilt, number, removed=reopened.join(rebuilt, BURST_KEY, "left_anti"))
+        rebuilt = materialize(_bucketed(find_runs(new.unionByName(earlier))))
+        runs.upsert(rebuilt, number, removed=reopened.join(rebuilt, key, "left_anti"))
 
     def bursts() -> DataFrame:
-        return runs.read().where(F.col("ticket_count") >= MIN_BURST_CASES)
+        return runs.read().where(F.col("ticket_count") >= MIN_BURST_CASES).drop("bucket")
 
     return StreamJob(lake, "bursts", arriving.writeStream.foreachBatch(update), bursts)
 

@@ -11,13 +11,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from deskspark.plans.ingest.raw_files import load_mixed_files
+from deskspark.plans.ingest.raw_files import ingest_folder, store_raw
 from deskspark.schema import FIELD_NAMES, TIME_FIELDS
-from deskspark.sources import exports
+from deskspark.sources import exports, large_files
 from deskspark.sources.audit import Event
-from deskspark.sources.loader import load_cases
-from tests.awkward import awkward_tables
-from tests.support import START, assert_same_rows, column, export_frame, frame, numbered, records, ticket
+from deskspark.sources.loader import load_cases, load_exports, load_folder
+from tests.support import START, arrow_table, column, export_frame, frame, numbered, records, ticket
 
 # Field, raw JSON, and the value it is read as.
 SPELLINGS = [
@@ -83,15 +82,6 @@ def test_the_last_of_a_repeated_key_wins(spark):
     assert (row["subject"], row["tags"], row["region"]) == ("b", None, "EU")
 
 
-def test_a_large_body_is_split_into_records_and_reads_the_same(spark, monkeypatch):
-    files = frame(spark, "export_files", awkward_tables(seed=6)["export_files"])
-    readers = (exports.json_cases, exports.json_record_faults)
-    whole = [read(files).toArrow() for read in readers]
-    monkeypatch.setattr(exports, "LARGE_BODY_BYTES", 3)
-    for read, expected in zip(readers, whole):
-        assert_same_rows(read(files).toArrow(), expected)
-
-
 def count_objects(body: str) -> int | None:
     try:
         parsed = json.loads(body, parse_constant=int)
@@ -108,8 +98,8 @@ FRAGMENTS = st.lists(st.sampled_from(PIECES), max_size=4).map("".join)
 @given(st.lists(FRAGMENTS, min_size=100, max_size=100))
 def test_a_body_is_readable_exactly_when_it_is_one_array_of_objects(spark, fragments):
     bodies = [shape % fragment for fragment in fragments for shape in ("%s", "[%s]", "[{},%s]", "[{}]%s")]
-    counted = export_frame(spark, bodies).withColumn("count", exports.record_count())
-    assert dict(zip(bodies, column(counted, "count", "file_id"))) == {body: count_objects(body) for body in bodies}
+    counted = load_exports(export_frame(spark, bodies), all_json=True).ledger
+    assert dict(zip(bodies, column(counted, "record_count", "file_id"))) == {body: count_objects(body) for body in bodies}
 
 
 CASES = [
@@ -148,7 +138,7 @@ def test_text_formats_load_back_unchanged_and_bad_input_is_set_aside(spark, tmp_
 def test_a_very_long_quoted_cell_is_read_whole(spark):
     row = ticket(description='line, "quoted"\n' * 20_000)
     files = export_frame(spark, [as_csv([row], FIELD_NAMES, "\n")], "csv")
-    assert column(exports.csv_cases(files), "description") == [row["description"]]
+    assert column(load_exports(files).cases, "description") == [row["description"]]
 
 
 def test_parquet_columns_are_given_their_declared_types(spark, tmp_path):
@@ -179,8 +169,48 @@ def test_mixed_files_load_into_one_table_with_an_event_per_file(spark, make_lake
     }
     landed = ({"file_path": path, "landed_at": START, "body": body} for path, body in bodies.items())
     lake = make_lake()
-    ledger = load_mixed_files(lake, frame(spark, "export_files", numbered(landed, "file_id")))
+    ledger = store_raw(lake, load_exports(frame(spark, "export_files", numbered(landed, "file_id"))))[1]
     assert column(ledger, "status", "file_id") == ["loaded", "loaded", "unreadable", "rejected"]
     assert column(lake.read(lake.layout.bronze), "ticket_id") == ["T1", "T1", "T2"]
     loads = [json.loads(e["payload_json"]) for e in records(lake.audit.read()) if e["event_type"] == Event.LOADED]
     assert {load["entity_key"]: load["records_loaded"] for load in loads} == {"a.json": 1, "b.csv": 2}
+
+
+@given(st.lists(st.sampled_from([*PIECES, ",{}", ",{}", r',{"a":"}\"{,","b":{"c":[{},{}]}}']), max_size=7))
+def test_json_pieces_are_all_readable_exactly_when_the_whole_is(parts):
+    body = f"[{{}}{''.join(parts)}]"
+    firsts, pieces = zip(*large_files.json_pieces(body.split("}"), size=1))
+    counts = list(map(count_objects, pieces))
+    assert (None if None in counts else sum(counts)) == count_objects(body)
+    assert None in counts or list(firsts) == [sum(counts[:at]) for at in range(len(counts))]
+
+
+@pytest.mark.parametrize("piece_bytes", [3_000, 1 << 20])
+def test_a_mixed_folder_loads_in_one_call_whole_or_in_pieces(spark, tmp_path, piece_bytes):
+    rows = [CASES[number % 2] | {"ticket_id": f"T{number}", "resolution": '}, {"\\'} for number in range(30)]
+    as_array, as_table = json.dumps(list(map(as_json, rows))), as_csv(rows, FIELD_NAMES, "\r\n\r\n")
+    bodies = {"a.json": as_array, "b c.csv": as_table, "d.json": as_array[:-1], "e.csv": as_table + '"', "f.csv": ""}
+    for name, body in (bodies | {"g.JSON": "[]", "h.parquet": "not Parquet"}).items():
+        (tmp_path / name).write_bytes(body.encode())
+    pq.write_table(arrow_table("ticket_rows", rows).drop_columns("row_no"), tmp_path / "i.parquet")
+
+    loaded = load_folder(spark, str(tmp_path), piece_bytes=piece_bytes)
+    expected = ["loaded", "loaded", "unreadable", "unreadable", "unreadable", "rejected", "unreadable", "loaded"]
+    assert column(loaded.ledger, "status", "file_path") == expected
+    cases = records(loaded.cases.drop("file_id"), "record_no")
+    assert cases == [{"record_no": number} | row for number, row in enumerate(rows) for _ in range(3)]
+
+
+def test_a_landing_folder_replaces_bronze(make_lake, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.json").write_text(json.dumps([as_json(CASES[0])]))
+    for _ in range(2):
+        assert column(ingest_folder(make_lake(), str(tmp_path / "landing")), "file_format") == ["json"]
+
+
+def test_json_lines_are_numbered_alike_however_the_file_is_split(spark, tmp_path, set_conf):
+    (tmp_path / "a.jsonl").write_text("".join(f'{{"previous_cases": {number}}}\n' for number in range(500)))
+    set_conf("spark.sql.files.maxPartitionBytes", 1_000)
+    cases = records(load_cases(spark, str(tmp_path / "a.jsonl")).cases, "previous_cases")
+    assert [row["record_no"] for row in cases] == list(range(500))
+    assert len({row["file_id"] for row in cases}) == 1

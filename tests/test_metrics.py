@@ -5,11 +5,13 @@ from datetime import timedelta
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from deskspark.functions.formatting import decimal_text, duration_seconds, duration_text
+from deskspark.operators import percentiles
 from deskspark.plans.metrics.daily import refresh_daily_metrics, store_daily_metrics
 from deskspark.plans.metrics.sentiment import sentiment_metrics
 from deskspark.plans.metrics.sketches import approx_active_customers, approx_segment_percentiles
@@ -116,3 +118,16 @@ def test_estimated_distinct_counts_are_within_five_percent(spark, snapshot):
     for key, kind in product(groups, ("customer", "organization")):
         exact = len({row[f"{kind}_id"] for row in groups[key]} - {None})
         assert estimates[key][f"{kind}s"] == pytest.approx(exact, rel=0.05)
+
+
+@pytest.mark.parametrize("max_groups", [1, None])
+def test_distinct_times_within_one_minute_are_never_sorted_together(spark, max_groups):
+    random = np.random.default_rng(0)
+    seconds = np.concatenate([259_200 + random.random(60_000) * 60, 259_230 + random.random(30_000) / 1e4, [1, 1e7]])
+    rows = spark.createDataFrame(pa.table({"seconds": seconds})).withColumn("key", F.lit(0))
+    measures = {"res": percentiles.Measure(F.col("seconds"), (10, 50, 90))}
+    found = percentiles.summarize(rows, ["key"], measures, max_groups=max_groups, sort_limit=100).first()
+    assert found[-4:] == pytest.approx([seconds.mean(), *np.percentile(seconds, [10, 50, 90])], rel=1e-13)
+    values = percentiles._long_form(rows, ["key"], measures, None, ())
+    sorted_together = percentiles._candidates(values, ["key"], measures, max_groups, 100).groupBy("_low").count()
+    assert max(column(sorted_together, "count")) <= 100

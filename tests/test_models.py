@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from deskspark.features.hashing import HashedTextEncoder
 from deskspark.models import tuning
@@ -13,6 +14,7 @@ from deskspark.models.network import loss_gradients
 from deskspark.models.registry import NoModelError, Registry
 from deskspark.models.stopping import EarlyStopping
 from deskspark.models.trees import BinnedRows, Cuts, Grower
+from deskspark.operators.sampling import uniform_sample
 from deskspark.settings import BoostingSettings, NetworkSettings, TuningSettings
 from deskspark.sources.tables import small_frame
 from tests.support import column, records
@@ -139,13 +141,51 @@ def test_boosting_is_unchanged_by_the_loss_of_every_cached_block(spark, data, mo
     assert data.fit(BOOSTING).model.to_dict() == expected
 
 
-def test_cross_validation_agrees_whether_fits_or_rows_are_spread(data):
+def test_cross_validation_prefers_the_candidate_that_can_learn_the_classes(data):
     stump, deep = replace(BOOSTING, depth=1, rounds=2), replace(BOOSTING, depth=4, rounds=12)
-    limits = TuningSettings(sample_size=800, folds=2)
-    by_fits = tuning.CrossValidation(data, limits, bins=32).scores([stump, deep, replace(deep, rounds=1)])
-    by_rows = tuning.CrossValidation(data, limits, bins=32, broadcast_rows=10).scores([stump])
-    assert by_fits[1] > max(0.85, by_fits[0], by_fits[2])
-    assert by_rows[0] == pytest.approx(by_fits[0], abs=0.1)
+    validation = tuning.CrossValidation(data, TuningSettings(sample_size=800, folds=2), bins=32)
+    scores = validation.scores([stump, deep, replace(deep, rounds=1)])
+    assert scores[1] > max(0.85, scores[0], scores[2])
+
+
+def test_a_trial_is_the_very_fit_that_the_distributed_trainer_makes(data):
+    settings = replace(BOOSTING, rounds=60, learning_rate=0.2)
+    validation = tuning.CrossValidation(data, TuningSettings(sample_size=300, folds=2), bins=32)
+    trial = validation.fits([settings])[0]
+    rows = validation.sample.where("fold <> 0").drop("fold").unionByName(data.validation)
+    refit = TrainingData.of(rows, data.target, data.encoder).fit(settings).model
+    assert trial.rounds_kept(60) == len(refit.rounds) > 16
+    assert trial.stopping.best_loss == pytest.approx(min(step["validation_loss"] for step in refit.history), rel=1e-9)
+
+
+def test_validation_rows_beyond_the_sample_size_change_where_a_trial_stops(data):
+    def stop(rows: TrainingData) -> int:
+        validation = tuning.CrossValidation(rows, TuningSettings(sample_size=100, folds=2), bins=32)
+        return validation.fits([BOOSTING])[0].stopping.steps
+
+    sampled = column(uniform_sample(data.validation, 101, seed=42), "row_no")
+    misleading = F.when(F.col("held_out") & ~F.col("row_no").isin(sampled), (F.col("label") + 1) % 3)
+    assert stop(replace(data, examples=data.examples.withColumn("label", F.coalesce(misleading, "label")))) < stop(data)
+
+
+def test_the_network_does_not_depend_on_the_cluster(spark, data, monkeypatch, set_conf):
+    settings = replace(NETWORK, epochs=3, local_steps=4, shards=3)
+    expected = data.fit(settings).model.to_dict()
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
+    assert replace(data, examples=data.examples.repartition(7)).fit(settings).model.to_dict() == expected
+
+
+def test_without_validation_rows_every_round_and_epoch_is_run(data):
+    unwatched = TrainingData.of(data.training, data.target, data.encoder)
+    assert len(unwatched.fit(replace(BOOSTING, rounds=53, depth=1)).model.rounds) == 53
+    assert len(unwatched.fit(replace(NETWORK, epochs=17)).model.history) == 17
+
+
+def test_a_tiny_share_of_a_huge_node_can_be_split_off():
+    grower = Grower(Cuts([0], [0.0], 1), 1, BoostingSettings(column_share=1), 0)
+    grower.split(np.array([[-90_000 + 45_000j, 500_000_000j]]))
+    assert grower.gains[0] > 0
 
 
 def test_the_default_grid_has_144_candidates_with_l2_varying_fastest():

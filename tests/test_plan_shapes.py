@@ -27,15 +27,13 @@ def rows(spark, data_root, set_conf):
     return read_table(spark, str(data_root / "sf0.001"), "ticket_rows")
 
 
-def test_parsing_and_checking_need_no_python_and_shuffle_only_large_files(spark, data_root, tmp_path):
+def test_parsing_and_checking_need_one_scan_no_python_and_no_shuffle(spark, data_root, tmp_path):
     one_split = read_table(spark, str(data_root / "sf0.001"), "export_files")
     one_split.repartition(spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "files"))
     files = spark.read.parquet(*[str(tmp_path / "files")] * spark.sparkContext.defaultParallelism)
-    described = plan(with_flags(exports.json_cases(files)))
-    assert not re.search("Python|Arrow", described)
-    assert re.findall(r"Exchange \w+\((\w+)", described) == ["first_record"]
-    # Two passes split a large body, and two read the records; the first of those stands in both branches.
-    assert described.count("from_json(") == 5 and not re.search("Filter .*from_json", described)
+    described = plan(with_flags(exports.parse_files(files)))
+    assert not re.search("Python|Arrow|Exchange|Filter .*from_json", described)
+    assert (described.count("FileScan"), described.count("from_json(")) == (1, 2)
 
 
 def test_slices_and_splits_are_filters_that_reach_the_scan(rows):

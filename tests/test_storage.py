@@ -58,3 +58,13 @@ def test_scratch_space_lies_in_the_shared_folder_and_a_scope_removes_only_its_ow
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert outer.is_relative_to(urlparse(shared).path)
     assert outer.exists() and not inner.exists()
+
+
+def test_a_table_expires_only_the_superseded_batches_that_it_wrote_itself(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["key"]).upsert(pairs(spark, a=0, b=0))
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)
+    for value in range(1, 6):
+        table.upsert(pairs(spark, a=value))
+    left = sorted(str(folder.relative_to(tmp_path)) for folder in tmp_path.glob("*/batch=*"))
+    assert left == [*(f"changes/batch={n}" for n in (0, 4, 5)), *(f"snapshots/batch={n}" for n in (3, 5))]
+    assert dict(table.read(before=5).collect()) == {"a": 4, "b": 0}

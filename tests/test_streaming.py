@@ -10,7 +10,7 @@ from deskspark.operators.timeline import with_online_rank
 from deskspark.settings import DataSettings, Settings
 from deskspark.sources.lake import Lake
 from deskspark.sources.tables import read_table, stream_table
-from deskspark.streaming import current, intake, scoring, velocity
+from deskspark.streaming import current, intake, metrics, scoring, velocity
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_same_rows, at, column, numbered, records, run_sql, ticket, write_tables
 
@@ -20,7 +20,7 @@ STREAMS = {
     "stream_quality_gate": (intake.quality_gate_job, ["ticket_changes"]),
     "stream_online_upsert": (current.online_upsert_job, ["ticket_changes"]),
     "stream_online_slice": (current.online_slice_job, ["ticket_rows"]),
-    "stream_current_metrics": (current.current_metrics_job, ["ticket_changes"]),
+    "stream_current_metrics": (metrics.current_metrics_job, ["ticket_changes"]),
     "stream_velocity_windows": (velocity.velocity_job, ["ticket_rows"]),
     "stream_customer_bursts": (velocity.burst_job, ["ticket_rows"]),
     "stream_prediction_feedback": (scoring.outcome_job, ["predictions", "agent_feedback"]),

@@ -2,22 +2,26 @@
 
 import json
 import math
+from functools import partial
 from itertools import pairwise
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from deskspark.cli import main
-from deskspark.models.registry import Registry
+from deskspark.models.classifier import TrainingData
+from deskspark.models.registry import NoModelError, Registry
 from deskspark.models.stopping import MIN_IMPROVEMENT
 from deskspark.plans.evaluation.reports import classification_report
-from deskspark.plans.training import baseline, classifiers, serving
-from deskspark.schema import ALL_FEATURES, CATEGORIES, SENTIMENTS, SUBCATEGORIES_BY_CATEGORY, MissingColumnsError
+from deskspark.plans.training import baseline, classifiers, serving, triage
+from deskspark.schema import ALL_FEATURES, CATEGORIES, SENTIMENTS, SUBCATEGORIES_BY_CATEGORY, TARGETS, MissingColumnsError
 from deskspark.sources.tables import read_table
-from deskspark.streaming.scoring import stream_triage_scoring
+from deskspark.streaming.scoring import TRIAGE_EXPERIMENT, stream_triage_scoring, triage_job
 from tests.awkward import awkward_tables
 from tests.support import at, column, numbered, records, ticket, write_tables
+from tests.test_streaming import Feed
 
 QUICK = {
     "BOOSTING__ROUNDS": "5",
@@ -136,17 +140,73 @@ def test_training_fails_clearly_on_unusable_input(spark, folder, cases, tmp_path
         classifiers.training_run(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize(
-    ("job", "count"), [(classifiers.boosted_grid_search, 32), (classifiers.adaptive_parameter_search, 7)]
-)
-def test_a_search_refits_and_saves_its_first_best_candidate(spark, folder, tmp_path, job, count):
-    trials = records(job(spark, folder), "candidate_no")
+def assert_best_is_saved(registry: Registry, target: str, trials: list[dict], count: int) -> None:
     best = max(trials, key=lambda trial: trial["mean_f1"])
     assert len(trials) == count and [trial for trial in trials if trial["is_best"]] == [best] and best["mean_f1"] > 0.85
-    saved = Registry(spark, f"{tmp_path}/models").load("category_boosted").settings
+    saved = registry.load(f"{target}_boosted").settings
     assert (saved.depth, saved.learning_rate, saved.l2) == (best["depth"], best["learning_rate"], best["l2"])
 
 
+def test_the_grid_search_refits_and_saves_its_first_best_candidate(spark, folder, tmp_path):
+    trials = records(classifiers.boosted_grid_search(spark, folder), "candidate_no")
+    assert_best_is_saved(Registry(spark, f"{tmp_path}/models"), "category", trials, 32)
+
+
+def test_the_adaptive_search_covers_every_target(spark, folder, tmp_path):
+    trials = records(classifiers.adaptive_parameter_search(spark, folder), "candidate_no")
+    for target in TARGETS:
+        own = [trial for trial in trials if trial["target"] == target]
+        assert_best_is_saved(Registry(spark, f"{tmp_path}/models"), target, own, 7)
+
+
+def test_the_command_line_tunes_first_and_records_what_it_read(spark, folder, tmp_path, make_lake):
+    read_table(spark, folder, "ticket_rows").write.parquet(f"{tmp_path}/online/desk.parquet")
+    main(["train", "--tune", "--no-neural"])
+    assert len(list(tmp_path.glob("models/category_boosted/runs/*/trials.json"))) == 1
+    assert training_loads(make_lake()) == {"online/desk.parquet": 400}
+
+
+def training_loads(lake) -> dict[str, int]:
+    payloads = map(json.loads, column(lake.audit.read(), "payload_json"))
+    return {one["entity_key"]: one["records_loaded"] for one in payloads if one["feature_group"] == "train"}
+
+
+@pytest.mark.parametrize("tuned", [True, False])
+def test_recurring_training_learns_from_the_merged_rows_and_labels(spark, folder, make_lake, monkeypatch, tuned):
+    monkeypatch.setenv("DESKSPARK__TUNING__RECURRING", json.dumps(tuned))
+    predicted = records(classifiers.tuned_training_run(spark, folder), "ticket_id")
+    expected = [(f"T{n}", "validation" if n in VALIDATION_ROWS else "test") for n in range(281, 401) if n % 53]
+    assert [(row["ticket_id"], row["split"]) for row in predicted] == expected and accuracy(predicted) > 0.85
+    # Five of the 280 training rows have no category, and an agent gave one of them a label.
+    assert {(row["train_rows"], row["candidate_no"] is not None) for row in predicted} == {(276, tuned)}
+    assert training_loads(make_lake()) == {"offline/merged": 400, "labels/merged.parquet": 400}
+
+
+def test_scoring_needs_only_the_serving_models(spark, folder, cases, tmp_path, monkeypatch):
+    changes = f"{folder}/ticket_changes.parquet"
+    with pytest.raises(NoModelError, match="category, subcategory, customer_sentiment"):
+        main(["score", changes])
+    labelled = records(triage.saved_model_triage(spark, folder), "change_id")
+    assert all(row["predicted_subcategory"] in SUBCATEGORIES_BY_CATEGORY[row["predicted_category"]] for row in labelled)
+    right = (list(row.values())[2:] == [own[target] for target in TARGETS] for row, own in zip(labelled, cases))
+    assert len(labelled) == 50 and sum(right) >= 45
+
+    monkeypatch.delattr(TrainingData, "fit")
+    main(["score", changes])
+    stored = spark.read.parquet(f"{tmp_path}/{triage.PREDICTIONS}")
+    assert records(stored.select(*labelled[0]), "change_id") == labelled
+    assert set(column(stored, "category_run")) == {Registry(spark, f"{tmp_path}/models").serving_run(triage.CATEGORY)}
+
+
+def test_junk_in_a_coded_field_does_not_widen_the_model(spark, folder):
+    trainer = classifiers.snapshot_trainer(spark, folder)
+    copies = trainer.development_rows("category").withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(199))))
+    junk = copies.withColumn("row_no", F.expr("row_no * 200 + copy")).withColumn("channel", F.expr("'junk' || row_no"))
+    data = trainer.encode(junk, "category")
+    assert data.training_size > 50_000 and data.encoder.width < 300
+    assert data.fit(trainer.settings.boosting).model.rounds
+
+
 def test_the_text_encoder_decays_its_step_keeps_its_best_epoch_and_encodes(spark, folder, tmp_path):
     epochs = records(classifiers.text_encoder_training(spark, folder), "epoch")
     (kept,) = [epoch for epoch in epochs if epoch["kept"]]
@@ -167,11 +227,17 @@ def test_batch_scoring_gives_all_five_probabilities_once_per_change(spark, folde
     assert sum(row["predicted_label"] == own["category"] for row, own in zip(scored, cases)) >= 45
 
 
-def test_triage_scores_each_streamed_change_once(spark, folder, cases):
-    stored = stream_triage_scoring(spark, folder)
-    assert stored.columns == ["change_id", "ticket_id", "predicted_label", "confidence"]
-    scored = column(stored, "predicted_label", "change_id")
-    assert sum(label == own["category"] for label, own in zip(scored, cases[:50], strict=True)) >= 45
+def test_triage_scores_each_streamed_change_once_across_a_restart(spark, folder, cases, tmp_path):
+    first = records(stream_triage_scoring(spark, folder), "change_id")
+    assert list(first[0]) == ["change_id", "ticket_id", "predicted_label", "confidence"]
+    assert sum(row["predicted_label"] == own["category"] for row, own in zip(first, cases[:50], strict=True)) >= 45
+
+    feed = Feed(spark, tmp_path, "stream_quality_gate")
+    feed.build = partial(triage_job, classifier=Registry(spark, f"{tmp_path}/models").load(TRIAGE_EXPERIMENT))
+    changes = records(read_table(spark, folder, "ticket_changes"))
+    feed.deliver(ticket_changes=changes[:30])
+    feed.lose_commit(0)
+    assert records(feed.deliver(ticket_changes=changes[20:]), "change_id") == first
 
 
 def test_importance_goes_to_the_field_that_decides(spark, folder):
@@ -180,14 +246,20 @@ def test_importance_goes_to_the_field_that_decides(spark, folder):
     assert ranked[0]["source"] == "text" and ranked[0]["importance"] > 0.9
 
 
-def test_the_challenger_serves_only_if_it_is_better(spark, folder, tmp_path):
-    challenger, champion = records(serving.feedback_retraining(spark, folder), "model")
-    assert (champion["train_rows"], challenger["train_rows"], champion["test_rows"]) == (275, 335, 59)
-    assert challenger["serving"] == (challenger["macro_f1"] > champion["macro_f1"]) != champion["serving"]
+@pytest.mark.parametrize("corrected", [False, True])
+def test_the_challenger_serves_only_if_it_is_better(spark, folder, cases, tmp_path, corrected):
+    # Both models get every test row right, unless agents have moved a whole category, which only the challenger learns.
+    plain = [row | {"subject": f"{row['category']} ", "description": "", "feedback_text": ""} for row in cases]
+    moved = {"given_at": at(0), "target_field": "category", "label": CATEGORIES[1]}
+    feedback = [moved | {"ticket_id": row["ticket_id"]} for row in cases if corrected and row["category"] == CATEGORIES[0]]
+    tables = write_tables(tmp_path / "plain", ticket_rows=plain, agent_feedback=numbered(feedback, "feedback_id"))
+    challenger, champion = records(serving.feedback_retraining(spark, tables), "model")
+    assert (champion["train_rows"], challenger["train_rows"], champion["test_rows"]) == (275, 334, 59)
+    assert (challenger["macro_f1"], challenger["serving"], champion["serving"]) == (1, corrected, not corrected)
     registry = Registry(spark, f"{tmp_path}/models")
     learned = {row.run: row.scores["train_rows"] for row in registry.runs().collect()}
-    assert sorted(learned.values()) == [275, 335]
-    assert learned[registry.serving_run(serving.EXPERIMENT)] == (335 if challenger["serving"] else 275)
+    assert sorted(learned.values()) == [275, 334]
+    assert learned[registry.serving_run(serving.EXPERIMENT)] == (334 if corrected else 275)
 
 
 def test_each_served_run_gets_a_report_document(spark, folder, tmp_path):

@@ -1,12 +1,18 @@
 """Exact and approximate vector search, sentence encoders, and drafts."""
 
+import shutil
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from deskspark.models.sentences import PretrainedEncoder
+from deskspark.models.blocks import to_lists
+from deskspark.models.sentences import TextModel
 from deskspark.operators.cosine import nearest
 from deskspark.operators.neighbours import approximate_neighbours
 from deskspark.plans.retrieval.drafts import INSTRUCTION, draft_resolutions
+from deskspark.plans.retrieval.search import semantic_search
 from deskspark.plans.retrieval.vectors import approx_nearest_neighbours, sentence_embedding_backfill
 from deskspark.sources.tables import small_frame
 from tests.support import frame, numbered, records, ticket, ticket_frame, write_tables
@@ -64,26 +70,45 @@ def test_neighbours_with_a_third_of_the_vectors_equal_and_some_unusable(spark, t
         assert row["ticket_id"] != row["neighbour_id"] and row["neighbour_rank"] <= 5 and row["similarity"] > 0.7999
 
 
-@pytest.mark.parametrize(("max_passes", "least_recall"), [(40, 0.88), (1, 1.0)])
-def test_tiny_blocks_take_more_passes_and_then_the_exact_search(spark, max_passes, least_recall):
-    vectors = clustered(1500, 300)
-    found = approximate_neighbours(vector_frame(spark, vectors), 5, 0.8, block_rows=24, max_passes=max_passes)
-    truth = true_pairs(vectors)
-    assert len({(row["id"], row["neighbour_id"]) for row in records(found)} & truth) >= least_recall * len(truth)
+def found_pairs(found) -> set[tuple[str, str]]:
+    return {(row["id"], row["neighbour_id"]) for row in records(found)}
+
 
+def test_crowded_buckets_are_searched_in_tiles_and_runs_agree(spark):
+    vectors = clustered(600, 3)
+    stored, truth = vector_frame(spark, vectors), true_pairs(vectors)
+    first, second = (approximate_neighbours(rows, 5, 0.8, tile_rows=48) for rows in (stored, stored.repartition(5)))
+    assert found_pairs(first) == found_pairs(second)
+    assert len(found_pairs(first) & truth) >= 0.93 * len(truth)
 
-def test_backfilled_vectors_land_beside_those_of_the_same_problem(spark, tmp_path):
-    vectors = clustered(300, 10)
-    rows = [ticket(ticket_id=name(n), subject=f"problem{n % 10} again", description=None) for n in range(300)]
-    rows += [ticket(ticket_id=None), ticket(ticket_id="wordless", subject=None, description="")]
-    stored = [{"ticket_id": name(n), "embedding": vectors[n].tolist() if n < 200 else None} for n in range(210)]
-    folder = write_tables(tmp_path, ticket_rows=numbered(rows), ticket_vectors=stored)
-    added = records(sentence_embedding_backfill(spark, folder), "ticket_id")
 
-    assert [row["ticket_id"] for row in added] == [*map(name, range(200, 300)), "wordless"]
-    made = np.array([row["embedding"] for row in added])
-    assert np.linalg.norm(made, axis=1) == pytest.approx(1, abs=1e-5)
-    assert cosines(made[:100], vectors[200:]).diagonal().min() > 0.8
+def test_rare_pairs_just_above_the_floor_are_found_among_many_vectors(spark, tmp_path):
+    vectors = np.random.default_rng(0).normal(size=(200_000, 64))
+    for number in range(0, 400, 2):
+        one, across = np.linalg.qr(vectors[number : number + 2].T)[0].T
+        vectors[number : number + 2] = one, 0.805 * one + np.sqrt(1 - 0.805**2) * across
+    table = pa.table({"id": list(map(name, range(len(vectors)))), "embedding": to_lists(vectors.astype(np.float32))})
+    pq.write_table(table, tmp_path / "vectors.parquet", row_group_size=20_000)
+    found = found_pairs(approximate_neighbours(spark.read.parquet(str(tmp_path)), 5, 0.8))
+    assert len(found & {(name(number), name(number ^ 1)) for number in range(400)}) >= 0.85 * 400
+
+
+def test_a_backfilled_case_is_found_by_semantic_search(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setenv("DESKSPARK__DATA__ROOT", str(tmp_path / "lake"))
+    subjects = {"given": "sync fails", "lacking": "invoice is wrong", "unusable": "cannot log in", "wordless": None}
+    (asked,) = TextModel.load(spark, "sentence_encoder", str(data_root / "sf0.001")).embed(["wrong invoice"], 256)
+    folder = write_tables(
+        tmp_path,
+        ticket_rows=numbered(ticket(ticket_id=key, subject=text, description="") for key, text in subjects.items()),
+        ticket_vectors=[{"ticket_id": "given", "embedding": [1.0] * 64}, {"ticket_id": "unusable", "embedding": [0.0]}],
+        search_requests=[{"request_id": 1, "embedding": asked.tolist()}],
+    )
+    shutil.copy(data_root / "sf0.001" / "text_models.parquet", tmp_path)
+    for _ in range(2):
+        added = sentence_embedding_backfill(spark, folder).drop("embedding")
+        assert sorted(added.collect()) == [("lacking", "sentence_encoder"), ("unusable", "sentence_encoder")]
+    found = column(semantic_search(spark, folder), "ticket_id", "result_rank")
+    assert found[0] == "lacking" and sorted(found) == ["given", "lacking", "unusable"]
 
 
 def message(*fields: tuple[int, int | str | bytes]) -> bytes:
@@ -120,14 +145,23 @@ def test_a_pretrained_encoder_pools_over_the_whole_of_a_long_text(spark, tmp_pat
     tokenizer.save(str(tmp_path / "tokenizer.json"))
     (tmp_path / "model.onnx").write_bytes(lookup_model(np.eye(3, dtype=np.float32)))
 
-    texts = small_frame(spark, [("empty", ""), ("long", "sync " * 8 + "fails")], "ticket_id string, text string")
-    empty, long = records(PretrainedEncoder.load(spark, str(tmp_path), window=4)(texts), "ticket_id")
-    assert empty["embedding"] == [1, 0, 0]
-    assert long["embedding"] == pytest.approx(np.array([3, 8, 1]) / np.sqrt(74))
+    empty, long, short = TextModel.load(spark, str(tmp_path)).embed(["", "sync " * 8 + "fails", "fails"], window=4)
+    assert empty is None
+    assert long == pytest.approx(np.array([3, 8, 1]) / np.sqrt(74))
+    assert short == pytest.approx(np.array([1, 0, 1]) / np.sqrt(2))
+
+
+def test_a_batch_of_prompts_is_completed_like_each_alone(spark, data_root):
+    generator = TextModel.load(spark, "draft_generator", str(data_root / "sf0.001"))
+    prompts = ["sync fails", None, "the invoice is wrong " * 30, "", "cannot log in"]
+    together = generator.complete(prompts, 20, end_token=2)
+    assert together == [generator.complete([prompt], 20, end_token=2)[0] for prompt in prompts]
+    assert [bool(text) for text in together] == [True, False, True, False, True]
 
 
-@pytest.mark.parametrize("generator", ["", "builtins:list"])
-def test_drafts_cite_only_helpful_cases_and_matching_articles(spark, generator):
+@pytest.mark.parametrize("origin", ["quoted", "generated"])
+def test_drafts_cite_only_helpful_cases_and_matching_articles(spark, data_root, origin):
+    generator = TextModel.load(spark, "draft_generator", str(data_root / "sf0.001")) if origin == "generated" else None
     rows = ticket_frame(
         spark,
         {"ticket_id": "T1", "subject": "sync fails", "resolution": "Reset the sync.", "resolution_helpful": True},
@@ -135,11 +169,14 @@ def test_drafts_cite_only_helpful_cases_and_matching_articles(spark, generator):
         {"ticket_id": "T3", "subject": "sync fails", "resolution": None, "resolution_helpful": True},
     )
     requests = frame(spark, "search_requests", [{"request_id": 1, "query_text": "SYNC"}, {"request_id": 2}])
-    articles = frame(spark, "kb_articles", [{"article_id": "A1", "title": "Sync help"}, {"article_id": "A2"}])
+    article = {"article_id": "A1", "title": "Sync help", "body": "Retry."}
+    articles = frame(spark, "kb_articles", [article, {"article_id": "A2"}])
     drafts = draft_resolutions(requests, rows, frame(spark, "ticket_vectors", []), articles, generator)
     answered, unanswered = records(drafts, "request_id")
 
     assert (answered["ticket_ids"], answered["article_ids"]) == (["T1"], ["A1"])
-    assert "T1: Reset the sync." in answered["draft"] and "A1: Sync help" in answered["draft"]
-    assert answered["draft"].startswith(INSTRUCTION) == bool(generator)
-    assert unanswered == {"request_id": 2, "ticket_ids": [], "article_ids": [], "draft": None}
+    evidence = "What resolved similar cases:\nT1: Reset the sync.\n\nArticles that may help:\nA1: Sync help. Retry."
+    prompt = f"{INSTRUCTION}\n\n{evidence}\n\nRequest: SYNC"
+    assert answered["draft"] == (generator.complete([prompt], 64, end_token=2)[0] if generator else evidence)
+    assert answered["origin"] == origin
+    assert unanswered == {"request_id": 2, "ticket_ids": [], "article_ids": [], "draft": None, "origin": None}
