@@ -177,7 +177,7 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def prefix_tables(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Encodings that can be changed: ``doc_id``, ``text``, ``token_ids``, ``piece_ends``, and ``last_tokens`` per byte."""
+    """Editable encodings: ``doc_id``, ``text``, ``token_ids``, ``piece_ends``, and ``last_tokens`` per byte."""
     nothing = F.array().cast("array<int>")
     empty = texts_of(docs).select(
         "doc_id", F.col("text").alias("suffix"), nothing.alias("piece_ends"), nothing.alias("last_tokens")

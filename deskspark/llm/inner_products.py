@@ -70,16 +70,17 @@ def top_inner_products(
     # Of equal vectors only the first k can be among the best, or one more where a query skips itself.
     contenders = top_k(_usable(candidates, number), ["vector"], ["id"], k + 1, "copy").drop("copy")
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    measured, count, widest = materialize_with(contenders.withColumn("length", length), F.count("*"), F.max(F.size("vector")))
+    extent = F.count("*"), F.max(F.size("vector"))
+    measured, count, widest = materialize_with(contenders.withColumn("length", length), *extent)
     ordered = with_rank(measured, [F.desc("length"), "id"], "place").drop("group_size")
     axes, leading = _principal_axes(measured, widest or 1)
 
-    started, n_queries = materialize_with(_start(_usable(queries, number), ordered, count, axes, leading, k, skip_own_id), F.count("*"))
+    started = _start(_usable(queries, number), ordered, count, axes, leading, k, skip_own_id)
+    started, n_queries, furthest = materialize_with(started, F.count("*"), F.max("reach"))
     band_rows, blocks = max(band_values // len(axes), 1), max(-(-n_queries // block_queries), 1)
     asking = started.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
     asking = asking.withColumn("band", F.explode(F.sequence(F.lit(0), F.expr(f"reach div {band_rows}"))))
-    furthest = started.agg(F.max("reach")).first()[0] or 0
-    offered = ordered.where(F.col("place") <= furthest).withColumn("band", F.expr(f"place div {band_rows}"))
+    offered = ordered.where(F.col("place") <= (furthest or 0)).withColumn("band", F.expr(f"place div {band_rows}"))
     offered = offered.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def search(block: pa.Table, band: pa.Table) -> pa.Table:
@@ -90,7 +91,8 @@ def top_inner_products(
     cells = fan_out(asking, "block", "band").groupBy("block", "band")
     cells = cells.cogroup(fan_out(offered, "block", "band").groupBy("block", "band"))
     found = cells.applyInArrow(search, f"query_id bigint, vec_id bigint, score {number}")
-    return top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank").select("query_id", "rank", "vec_id", "score")
+    best = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def scan(queries: Vectors, candidates: Vectors, floors: np.ndarray, k: int, skip_own_id: bool) -> list[np.ndarray]:
@@ -128,7 +130,7 @@ def _products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np
 
 
 def _usable(rows: DataFrame, number: str) -> DataFrame:
-    named = rows.select(F.col("vec_id").cast("bigint").alias("id"), F.col("embedding").cast(f"array<{number}>").alias("vector"))
+    named = rows.selectExpr("bigint(vec_id) AS id", f"CAST(embedding AS array<{number}>) AS vector")
     finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < float("inf"))
     return named.where(F.col("id").isNotNull() & finite).distinct()
 

@@ -36,7 +36,7 @@ def scan_licenses(
         raise ValueError(f"The threshold must be in (0, 1], and the templates within {MAX_TEMPLATE_CHARS} characters")
     ratio = threshold / (2 - threshold) - _ROUNDING
     known = _template_bigrams(docs.sparkSession, templates)
-    postings = known.select("template", "license", F.size("bigrams").alias("wanted"), F.explode("bigrams").alias("known"))
+    postings = known.selectExpr("template", "license", "size(bigrams) AS wanted", "explode(bigrams) AS known")
 
     passages = _passages(texts_of(docs), [row.bigrams for row in known.collect()], ratio)
     sized = passages.select("doc_id", "passage", F.size("bigrams").alias("size"), F.explode("bigrams").alias("bigram"))
@@ -80,14 +80,16 @@ def _passages(texts: DataFrame, templates: list[list[str]], ratio: float) -> Dat
     normalised = texts.select("doc_id", F.explode(F.array(_normalised(F.col("text")))).alias("text"))
     suspects = normalised.withColumn("bigrams", _bigrams(F.col("text"))).where(f"exists(bigrams, {_is_among(needed)})")
 
-    lines = F.transform(F.split("text", "\n"), lambda line: F.struct(line.alias("text"), _bigrams(line).alias("bigrams")))
+    lines = F.transform(
+        F.split("text", "\n"), lambda line: F.struct(line.alias("text"), _bigrams(line).alias("bigrams"))
+    )
     familiar = f"2 * size(filter(line.bigrams, {_is_among(templates)})) >= size(line.bigrams) - 1"
     only_familiar = F.array_join(F.expr(f"transform(lines, line -> if({familiar}, line.text, char(0)))"), "\n")
     cuts = (F.split("text", separator) for separator in (r"\n[^\p{L}\p{N}\n]*\n", "\n", r"\n|[.!?;]\s"))
     passages = F.array_distinct(F.concat(F.array("text"), *cuts, F.split(only_familiar, r"\x00")))
     listed = suspects.withColumn("lines", lines).select("doc_id", F.explode(passages).alias("text"))
     bigrams = F.explode(F.array(F.array_distinct(_bigrams(F.col("text"))))).alias("bigrams")
-    return listed.distinct().select("doc_id", F.xxhash64("text").alias("passage"), "text").select("doc_id", "passage", bigrams)
+    return listed.distinct().withColumn("passage", F.xxhash64("text")).select("doc_id", "passage", bigrams)
 
 
 def _is_among(lists: Iterable[list[str]]) -> str:

@@ -51,7 +51,8 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's stored size, checksum, shard and slot. The ``law`` is that row counts are at most one apart."""
     data = F.coalesce("text", F.lit("")).cast("binary")
     size = F.length(data).cast("bigint") + RECORD_OVERHEAD_BYTES
-    listed = read_table(spark, data_dir, "documents").select("doc_id", size.alias("size"), F.crc32(data).alias("text_crc32"))
+    docs = read_table(spark, data_dir, "documents")
+    listed = docs.select("doc_id", size.alias("size"), F.crc32(data).alias("text_crc32"))
     return assign_shards(listed, SHARDS).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
     )

@@ -65,7 +65,7 @@ class Minimizers:
 
 
 def repeated_spans(docs: DataFrame, length: int = 400, group_rows: int = 2_000) -> DataFrame:
-    """Per row: ``doc_id``, ``text``, and the ``spans`` covered by strings of ``length`` bytes that also start elsewhere.
+    """Per row: ``doc_id``, ``text``, and the ``spans`` under strings of ``length`` bytes that also start elsewhere.
 
     Spans are maximal runs of UTF-8 bytes, as ``start`` and exclusive ``end``. The other occurrence may be in the same
     text and may overlap, but no string crosses texts. A null text is empty. Repeated rows are copies of each other,
@@ -94,7 +94,9 @@ def repeated_spans(docs: DataFrame, length: int = 400, group_rows: int = 2_000)
 
 def remove_repeats(docs: DataFrame, length: int = 400, group_rows: int = 2_000) -> DataFrame:
     """:func:`repeated_spans`, and the bytes ``kept`` outside them. A cut may fall within a character."""
-    found = repeated_spans(docs, length, group_rows).withColumn("data", F.explode(F.array(F.col("text").cast("binary"))))
+    # Exploding a list of one keeps Spark from copying the text again for each span.
+    data = F.explode(F.array(F.col("text").cast("binary")))
+    found = repeated_spans(docs, length, group_rows).withColumn("data", data)
     gaps = "concat(array(0), spans.end), concat(spans.start, array(length(data)))"
     kept = F.expr(f"array_join(zip_with({gaps}, (low, high) -> string(substring(data, low + 1, high - low))), '')")
     return found.select("doc_id", "text", "spans", kept.cast("binary").alias("kept"))
@@ -125,10 +127,13 @@ def _regions(texts: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     stretches = materialize(_merged(samples.join(repeated, "print", "left_semi").drop("print"), *_DOCUMENT))
     discard(samples, repeated)
 
-    cut_out = texts.join(stretches, list(_DOCUMENT)).withColumn("data", F.expr("substring(data, start + 1, end - start)"))
+    stretch = F.expr("substring(data, start + 1, end - start)")
+    cut_out = texts.join(stretches, list(_DOCUMENT)).withColumn("data", stretch)
     found = materialize(cut_out.withColumn("digest", F.unhex(F.sha2("data", 256))))
-    distinct = found.groupBy("digest").agg(F.first("data").alias("data"), F.least(F.count("*"), F.lit(2)).alias("copies"))
-    regions = materialize(distinct.sortWithinPartitions("digest").withColumn("sequence", F.monotonically_increasing_id()))
+    distinct = found.groupBy("digest").agg(F.first("data").alias("data"), F.expr("least(count(*), 2) AS copies"))
+    regions = materialize(
+        distinct.sortWithinPartitions("digest").withColumn("sequence", F.monotonically_increasing_id())
+    )
     numbered = found.drop("data").join(regions.select("digest", "sequence"), "digest")
     locations = materialize(numbered.selectExpr(*_DOCUMENT, "sequence", "start AS at").distinct())
     discard(stretches, found)
@@ -169,14 +174,17 @@ def _flanked(regions: DataFrame, phrasing: Minimizers) -> DataFrame:
 def _unique_windows(flanked: DataFrame, group_rows: int) -> DataFrame:
     """Per ``sequence``, the ranges of the starts of windows that share their core with others but not their flanks."""
     variants = materialize(_variants(flanked))
-    sizes = variants.groupBy("rank").agg(F.ceil(F.count("*") / group_rows).alias("parts"), F.min("copies").alias("rarest"))
+    sizes = variants.groupBy("rank").agg(
+        F.ceil(F.count("*") / group_rows).alias("parts"), F.min("copies").alias("rarest")
+    )
     contested = materialize(variants.join(sizes.where("rarest = 1").drop("rarest"), "rank"))
     discard(variants)
 
     # A core with too many variants for one group is taken apart into single windows, which are dealt out by content.
     single = contested.where("parts > 1").withColumn("at", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
     window = F.expr("substring(flanks, at + 1, length(flanks) - count + 1)")
-    single = single.withColumns({"flanks": window, "lead": F.expr("lead - at"), "start": F.expr("start + at"), "count": F.lit(1)})
+    moved = {"lead": F.expr("lead - at"), "start": F.expr("start + at")}
+    single = single.withColumns({"flanks": window, "count": F.lit(1), **moved})
     dealt = contested.where("parts = 1").unionByName(_variants(single, "parts"))
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64("lead", "flanks"), "parts"))
     groups = fan_out(dealt, "rank", "part").sortWithinPartitions("rank", "part")

@@ -34,7 +34,9 @@ class Rule:
 
 
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -118,4 +120,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         back = F.pow(2, level).cast("int")
         return F.transform(totals, lambda own, at: F.when(at < back, own).otherwise(combine(totals[at - back], own)))
 
-    return using(values, lambda bound: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(bound)).cast("int")), bound, double))
+    def scan(bound: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(bound)).cast("int")), bound, double)
+
+    return using(values, scan)

@@ -16,6 +16,7 @@ from deskspark.operators.staging import discard, materialize, materialize_with
 MAX_RING_NODES = 1 << 20
 _FIRST_POSITION, _LAST_POSITION = -(1 << 63), (1 << 63) - 1
 _ROWS_PER_SORT = 100_000
+_MIN_TASK_ROWS = 10_000
 
 
 def assign_shards(
@@ -45,8 +46,8 @@ def assign_shards(
     # Whenever rows are turned away, a shard has become full, so there are at most as many passes as shards.
     while placed is None or sum(load) < total:
         open_shards = [shard for shard in range(shards) if load[shard] < capacity[shard]]
-        arrived = _at_next_node(waiting, open_shards, virtual_nodes)
-        queued = _in_turn(arrived, total - sum(load))
+        queued = _in_turn(_at_next_node(waiting, open_shards, virtual_nodes), total - sum(load))
+        queued = queued.coalesce((total - sum(load)) // _MIN_TASK_ROWS + 1)
         offered = materialize(queued.withColumn("slot", F.col("place") + literal_array(load, "bigint")[F.col("shard")]))
         admitted = F.col("slot") < literal_array(capacity, "bigint")[F.col("shard")]
         placed = offered.where(admitted) if placed is None else placed.union(offered.where(admitted))

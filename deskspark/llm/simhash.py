@@ -87,7 +87,9 @@ def hamming_links(distinct: DataFrame, max_distance: int, segments: int = 2, til
     # If every segment differed by more than its radius, the fingerprints would differ by more than max_distance.
     radii = [(max_distance - segment) // segments for segment in range(segments)]
     lookups = fan_out(distinct, "fingerprint").select("fingerprint", F.explode(_keys(segments, radii)).alias("key"))
-    near = F.filter("members", lambda other: F.bit_count(other.bitwiseXOR(F.col("fingerprint"))).between(1, max_distance))
+    near = F.filter(
+        "members", lambda other: F.bit_count(other.bitwiseXOR(F.col("fingerprint"))).between(1, max_distance)
+    )
     fetched = lookups.join(table, "key").where(F.col("members") != F.array("fingerprint"))
     matches = fetched.select("fingerprint", near.alias("near"))
     ship_package(distinct.sparkSession)

@@ -1,6 +1,6 @@
 """A trigram inverted index, and the Boolean trigram query that a text must satisfy to match a regular expression.
 
-Postings are bitmaps over blocks of 64 consecutive document ids, so queries intersect and unite them with bit operations.
+Postings are bitmaps over blocks of 64 consecutive document ids, which queries intersect and unite bit by bit.
 """
 
 import operator

@@ -12,4 +12,6 @@ def tokenizer() -> Tokenizer:
 @pytest.fixture(scope="session")
 def library_encode(tokenizer):
     """The tiktoken library's encoder for the same ranks."""
-    return tiktoken.Encoding("same", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={}).encode_ordinary
+    return tiktoken.Encoding(
+        "same", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={}
+    ).encode_ordinary

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from deskspark.sources.tables import small_frame
 
 # Names that the operators use for their own columns.
-CLASHING = ("score", "toxic", "fingerprint", "spans", "row", "block", "bit", "id", "start", "end", "rank", "data", "a.b")
+CLASHING = (
+    "score", "toxic", "fingerprint", "spans", "row", "block", "bit", "id", "start", "end", "rank", "data", "a.b"
+)
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None], ids: Iterable[int | None] | None = None) -> DataFrame:

@@ -62,7 +62,9 @@ def test_appends_and_edits_equal_a_fresh_encoding(spark, tokenizer, library_enco
         return "".join(draw.choices(TRICKY[:12] + "aelrst", k=draw.randint(0, most)))
 
     cases = [(n, text(25), text(6), at := draw.randint(0, 25), at + draw.randint(0, 4), text(3)) for n in range(1_500)]
-    changes = small_frame(spark, cases, "doc_id bigint, text string, suffix string, start int, end int, replacement string")
+    changes = small_frame(
+        spark, cases, "doc_id bigint, text string, suffix string, start int, end int, replacement string"
+    )
     tables = bpe.prefix_tables(changes, tokenizer)
     for step in (bpe.append_text, bpe.replace_text):
         tables = step(tables.join(changes.drop("text"), "doc_id"), tokenizer)

@@ -33,7 +33,9 @@ def corrupted(words: list[str], edits: int, draw: random.Random) -> list[str]:
 @given(st.lists(st.integers(0, 3), min_size=1, max_size=6), st.lists(st.integers(0, 3), max_size=9))
 def test_verification_equals_the_best_of_all_substrings(item, text):
     stretches = ((text[start:end], end) for end in range(len(text) + 1) for start in range(end + 1))
-    assert closest_substring(np.array(item), np.array(text)) == min((edit_distance(item, s), end) for s, end in stretches)
+    assert closest_substring(np.array(item), np.array(text)) == min(
+        (edit_distance(item, s), end) for s, end in stretches
+    )
 
 
 def test_keys_collide_more_often_for_fewer_edits():
@@ -49,7 +51,9 @@ def test_items_with_the_most_edits_allowed_are_recalled():
     draw, items = random.Random(1), [prose(n, 10 + n % 60).split() for n in range(300)]
     index, found = ItemIndex(items, max_edit_rate=0.2, recall=0.99, seed=0), 0
     for number, item in enumerate(items):
-        words = prose(1_000 + number, 80).split() + corrupted(item, len(item) // 5, draw) + prose(-1, number % 3).split()
+        words = prose(1_000 + number, 80).split() + corrupted(
+            item, len(item) // 5, draw
+        ) + prose(-1, number % 3).split()
         for _, match, distance, first, end in index.find([words]):
             assert edit_distance(items[match], words[first:end]) == distance <= len(items[match]) // 5
             found += match == number
@@ -68,7 +72,9 @@ def test_matches_in_odd_documents_over_several_index_parts(spark):
         None,
         "",
     ]
-    rows = records(benchmark_matches(documents(spark, texts), benchmark, MatchSettings(index_words=35)), "doc_id", "item_id")
+    rows = records(
+        benchmark_matches(documents(spark, texts), benchmark, MatchSettings(index_words=35)), "doc_id", "item_id"
+    )
     assert [tuple(row.values()) for row in rows] == [
         (0, 1, 0, 7, 37),
         (1, 2, 0, 150_000, 150_020),

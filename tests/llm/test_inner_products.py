@@ -28,7 +28,9 @@ def test_search_equals_brute_force_across_blocks_and_bands(spark, many_partition
     values = (draw.normal(size=(1_500, 12)) * draw.lognormal(1, spread, (1_500, 1))).astype(int).tolist()
     rows = list(enumerate([[0] * 12, [], [-5], *values, *[values[0]] * 700]))
     asked = rows[:4] + rows[50::50]
-    found = top_inner_products(vectors(spark, asked), vectors(spark, rows + rows[:9]), 5, band_values=4_000, block_queries=16)
+    found = top_inner_products(
+        vectors(spark, asked), vectors(spark, rows + rows[:9]), 5, band_values=4_000, block_queries=16
+    )
     assert sorted(found.collect()) == brute_force(asked, rows, 5)
 
 

@@ -20,7 +20,10 @@ def test_notices_and_full_texts_are_found_wherever_they_stand(spark):
         (f"{prose(3, 80)}. LICENSED UNDER CC BY-NC 4.0. {prose(4, 80)}", ["CC-BY-NC-4.0"]),
         ("Licensed under CC BY 4.0", ["CC-BY-4.0"]),
         (f"{prose(5, 300)}\n * Copyright (c) 2020 Some One\n{commented}\n{prose(6, 300)}", ["MIT"]),
-        (f"Copyright 2019 A Firm. All rights reserved.\n\n{FULL_TEXTS['BSD-3-Clause']}", ["All-Rights-Reserved", "BSD-3-Clause"]),
+        (
+            f"Copyright 2019 A Firm. All rights reserved.\n\n{FULL_TEXTS['BSD-3-Clause']}",
+            ["All-Rights-Reserved", "BSD-3-Clause"],
+        ),
         (FULL_TEXTS["BSD-2-Clause"], ["BSD-2-Clause"]),
         (f"{prose(7, 100_000)}\nThis work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
         (f"{prose(8, 50)}\nShe was released under the terms of her bail, without a license.", []),

@@ -17,7 +17,9 @@ def folder(spark, tmp_path) -> str:
     """Labels that mark every fifth of the first hundred documents as toxic, and one benchmark item."""
     labels = small_frame(spark, [(n, int(n % 5 == 0)) for n in range(100)], "doc_id bigint, toxic int")
     labels.write.parquet(str(tmp_path / "labels.parquet"))
-    small_frame(spark, [(0, prose(500, 30))], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    small_frame(
+        spark, [(0, prose(500, 30))], "item_id bigint, text string"
+    ).write.parquet(str(tmp_path / "benchmark.parquet"))
     return str(tmp_path)
 
 
@@ -25,7 +27,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, library_enco
     # The insult and the password are made up for this test.
     texts = [prose(n, 60) + " grumblo" * 2 * (n % 5 == 0) for n in range(101)]
     texts += [texts[1], f"{prose(200, 40)} {prose(500, 30)}", "my password=opensesame ok", None, "", prose(201, 60_000)]
-    docs = documents(spark, [*texts, texts[2]], [*range(len(texts)), 2]).withColumn("n_chars", F.length("text").cast("bigint"))
+    docs = documents(
+        spark, [*texts, texts[2]], [*range(len(texts)), 2]
+    ).withColumn("n_chars", F.length("text").cast("bigint"))
     columns, kept = docs.dtypes, set(range(len(texts)))
     for (_, stage), gone in zip(corpus_pipeline.STAGES, [range(0, 101, 5), [101, 105], [102], []]):
         docs, kept = materialize(stage(spark, docs, folder)), kept - set(gone)

@@ -38,9 +38,12 @@ def test_equal_runs_and_only_those_share_a_rank(spark):
             rows.append((sequence, place, symbol, size, 11, 1))
             places[symbols[place : place + size]].add((sequence, place))
     named = defaultdict(set)
-    for row in name_runs(small_frame(spark, rows, "sequence int, place int, symbol string, size int, longest int, copies int")).collect():
+    schema = "sequence int, place int, symbol string, size int, longest int, copies int"
+    for row in name_runs(small_frame(spark, rows, schema)).collect():
         named[row.rank].add((row.sequence, row.place))
-    assert sorted(map(sorted, named.values())) == sorted(sorted(at) for run, at in places.items() if run and len(at) > 1)
+    assert sorted(map(sorted, named.values())) == sorted(
+        sorted(at) for run, at in places.items() if run and len(at) > 1
+    )
 
 
 @pytest.mark.parametrize(("length", "group_rows"), [(14, 2_000), (37, 3)])
@@ -50,7 +53,9 @@ def test_dense_repeats_equal_brute_force(spark, length, group_rows):
 
     def patchwork() -> str:
         starts = (draw.randrange(len(stock)) for _ in range(draw.randint(0, 5)))
-        return "".join(stock[at : at + draw.randint(1, length)] + draw.choice("xyz") * draw.randint(0, 3) for at in starts)
+        return "".join(
+            stock[at : at + draw.randint(1, length)] + draw.choice("xyz") * draw.randint(0, 3) for at in starts
+        )
 
     texts = [patchwork() for _ in range(200)] + ["q" * length, "r" * (length + 1), "st" * length]
     assert removed(documents(spark, texts), length=length, group_rows=group_rows) == brute_force(texts, length)
@@ -60,8 +65,14 @@ def test_passages_around_the_threshold_and_odd_rows(spark):
     texts = [None, "", "short", "short", prose(1, 30_000), "ab" * 500]
     for size in range(396, 412):
         passage = prose(size, 200).replace("é", "e")[:size]
-        texts += [f"{prose(size + 50, 90)}<{passage}>{prose(size + 100, 40)}", f"{passage}]", f"({passage[:-9]}{prose(size, 9)}"]
-    texts += [f"{prose(2, 120)} | {prose(2, 120)}", texts[4][70_000:71_000], prose(3, 100), prose(3, 100), prose(3, 100) + "!"]
+        texts += [
+            f"{prose(size + 50, 90)}<{passage}>{prose(size + 100, 40)}",
+            f"{passage}]",
+            f"({passage[:-9]}{prose(size, 9)}",
+        ]
+    texts += [
+        f"{prose(2, 120)} | {prose(2, 120)}", texts[4][70_000:71_000], prose(3, 100), prose(3, 100), prose(3, 100) + "!"
+    ]
     ids = [*range(len(texts) - 2), len(texts) - 3, None]
     assert removed(documents(spark, texts, ids)) == brute_force(texts, 400)
 

@@ -16,7 +16,9 @@ from tests.llm.corpus import documents, prose
 from tests.support import column, records
 
 ACCESS, HEX = "AKIA" + "Q7" * 8, "0a1b2c" * 4
-PATTERNS = [rule.pattern for rule in RULES[:6]] + [r"ab(cd|e)?fg+h{2,5}[ix]jk", r"(abc)*de[^x]fgh|wxyz", r"(?:ab.c){2}dé"]
+PATTERNS = [rule.pattern for rule in RULES[:6]] + [
+    r"ab(cd|e)?fg+h{2,5}[ix]jk", r"(abc)*de[^x]fgh|wxyz", r"(?:ab.c){2}dé"
+]
 
 
 def full_scan(text: str | None) -> list[dict]:
@@ -38,7 +40,9 @@ def test_every_match_satisfies_its_trigram_query(pattern, data):
 
 def test_which_trigrams_are_mandatory():
     assert trigram_query(r"AKIA[A-Z0-9]+").trigrams == {"aki", "kia"}
-    assert [trigram_query(r"(?i)api_?key|token").holds(text) for text in ("API_KEY", "api key", "toke")] == [True, False, False]
+    assert [
+        trigram_query(r"(?i)api_?key|token").holds(text) for text in ("API_KEY", "api key", "toke")
+    ] == [True, False, False]
     assert {trigram_query(pattern) for pattern in (r"[0-9a-f]{24,}", "abc|d", r"\p{L}abc", "[a[b]]cde")} == {EVERY_TEXT}
 
 
@@ -51,10 +55,22 @@ def test_postings_name_only_the_candidates(spark):
 @pytest.mark.parametrize("stored_index", [False, True])
 def test_spans_equal_a_full_scan(spark, stored_index):
     draw = random.Random(0)
-    parts = ["Password", "token", "API_KEY", "apikey", "secret", "=", " : ", '"', "'", " ", "abc", "🙂é", "\n", "İ", "=x1y2z3"]
-    parts += [ACCESS, ACCESS[:-1], HEX, HEX[:-1], " ghp_" + "x" * 36, "ftp://me:hunter2@host", "-----BEGIN RSA PRIVATE KEY-----"]
+    parts = [
+        "Password", "token", "API_KEY", "apikey", "secret", "=", " : ", '"', "'", " ", "abc", "🙂é", "\n", "İ", "=x1y2z3"
+    ]
+    parts += [
+        ACCESS,
+        ACCESS[:-1],
+        HEX,
+        HEX[:-1],
+        " ghp_" + "x" * 36,
+        "ftp://me:hunter2@host",
+        "-----BEGIN RSA PRIVATE KEY-----",
+    ]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(600)]
-    texts += [None, "secret: token : abcdefgh", f"{prose(1, 60_000)} {ACCESS}", "token=abcdef " * 5_000, HEX, HEX, ACCESS]
+    texts += [
+        None, "secret: token : abcdefgh", f"{prose(1, 60_000)} {ACCESS}", "token=abcdef " * 5_000, HEX, HEX, ACCESS
+    ]
     docs = documents(spark, texts, [*range(-70, len(texts) - 72), len(texts) - 73, None])
     found = find_secrets(docs, index=materialize(trigram_index(docs)) if stored_index else None)
     assert column(found, "spans", "doc_id") == list(map(full_scan, texts))

@@ -32,7 +32,9 @@ def test_groups_equal_those_of_all_pairs(spark):
     odd = [None, "", " \t\x0b", "One", "ONE", "two words É", "two words", prose(99, 70_000), base[0].upper()]
     texts = base + near + odd + [base[1]] * 30
     prints = list(map(plain_simhash, texts))
-    close = (pair for pair in combinations(range(len(texts)), 2) if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= 3)
+    close = (
+        pair for pair in combinations(range(len(texts)), 2) if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= 3
+    )
     rows = records(near_duplicate_groups(documents(spark, texts)), "doc_id")
     assert [row["fingerprint"] % 2**64 for row in rows] == prints
     assert {row["doc_id"]: row["component_id"] for row in rows} == smallest_reachable(range(len(texts)), close)

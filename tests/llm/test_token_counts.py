@@ -35,7 +35,9 @@ def test_counts_stay_exact_through_generations_of_edits(spark, tokenizer, librar
 
 def test_an_edit_in_a_long_text_encodes_little_again(spark, tokenizer, library_encode):
     trees = count_trees(documents(spark, [prose(1, 100_000)]), tokenizer)
-    (row,) = records(apply_edits(with_edits(trees, small_frame(spark, [(0, 250_000, 250_010, "new")], EDITS)), tokenizer))
+    (row,) = records(
+        apply_edits(with_edits(trees, small_frame(spark, [(0, 250_000, 250_010, "new")], EDITS)), tokenizer)
+    )
     assert row["n_tokens"] == len(library_encode(row["text"]))
     assert row["n_reencoded"] < 400
 
@@ -44,7 +46,9 @@ def test_odd_rows_and_edits(spark, tokenizer):
     docs = documents(spark, [None, "", "one two three", "same", "same", "no id"], [0, 1, 2, 3, 3, None])
     edits = [(0, 0, 0, "now"), (2, 0, 4, None), (2, 0, 4, None), (2, 2, 6, "overlap"), (2, 9, 99, "outside")]
     edits += [(2, None, 1, "x"), (2, 8, 7, "backwards"), (3, 4, 4, " again"), (None, 0, 1, "x"), (8, 0, 0, "x")]
-    rows = records(apply_edits(with_edits(count_trees(docs, tokenizer), small_frame(spark, edits, EDITS)), tokenizer), "doc_id")
+    rows = records(
+        apply_edits(with_edits(count_trees(docs, tokenizer), small_frame(spark, edits, EDITS)), tokenizer), "doc_id"
+    )
     assert [(row["text"], row["n_tokens_before"], row["n_tokens"], row["n_edits"]) for row in rows] == [
         ("now", 0, 1, 1),
         ("", 0, 0, 0),
