@@ -21,6 +21,8 @@ _MAX_REPETITIONS = 4_096
 _WALKS_AT_ONCE = 12_000
 # Items whose lengths are within this factor of each other share one window size.
 _SIZE_FACTOR = 1.2
+# A longer item is indexed in even parts, one of which has no more than its share of the edits.
+_MAX_WINDOW = 128
 
 
 @dataclass(frozen=True)
@@ -84,11 +86,16 @@ class ItemIndex:
         words = sorted({word for item in items for word in item})
         self._codes = dict(zip(words, rng.integers(2, 1 << 64, len(words), dtype=np.uint64).tolist()))
         self._items = [self._coded(item) for item in items]
-        self._budgets = [int(len(item) * max_edit_rate + 1e-9) for item in items]
+        self._max_edit_rate = max_edit_rate
 
-        by_length = sorted(range(len(items)), key=lambda number: len(items[number]))
-        sizes = groupby(by_length, key=lambda number: int(np.log(len(items[number])) / np.log(_SIZE_FACTOR)))
-        self.tables = [self._build(list(members), recall, rng) for _, members in sizes]
+        parts = [
+            (number, part)
+            for number, item in enumerate(self._items)
+            for part in np.array_split(item, -(-len(item) // _MAX_WINDOW))
+        ]
+        parts.sort(key=lambda owned: len(owned[1]))
+        sizes = groupby(parts, key=lambda owned: int(np.log(len(owned[1])) / np.log(_SIZE_FACTOR)))
+        self.tables = [self._build(*zip(*members), recall, rng) for _, members in sizes]
 
     def find(self, texts: Iterable[Sequence[str]]) -> Iterator[tuple[int, int, int, int, int]]:
         """For each text and item in it: their numbers, the least edit distance, and that match's first and end word."""
@@ -102,10 +109,10 @@ class ItemIndex:
                 yield text, item, *match
 
     def _verify(self, number: int, codes: np.ndarray, starts: np.ndarray) -> tuple[int, int, int] | None:
-        item, budget = self._items[number], self._budgets[number]
-        checked = []
+        item, checked = self._items[number], []
+        budget = self._budget(item)
         for near in np.split(starts, np.flatnonzero(np.diff(starts) > len(item)) + 1):
-            low, high = max(near[0] - len(item), 0), near[-1] + 2 * len(item)
+            low, high = max(near[0] - len(item) - budget, 0), near[-1] + 2 * len(item)
             # Every word of the item that is not near the window costs an edit.
             nearby = set(codes[low:high].tolist())
             if len(item) - sum(map(nearby.__contains__, item.tolist())) <= budget:
@@ -136,23 +143,26 @@ class ItemIndex:
         """Words as numbers. Those that no item has equal nothing in an item, so they can all share one."""
         return np.fromiter(map(self._codes.get, words, repeat(1)), np.uint64, len(words))
 
-    def _build(self, members: list[int], recall: float, rng: np.random.Generator) -> _Tables:
-        shapes = [(len(self._items[number]), self._budgets[number]) for number in members]
-        walks = self._enough_walks(members, shapes[0][0], recall, rng)
-        keys = _keys_of_each(walks, [self._items[number] for number in members])
+    def _budget(self, words: np.ndarray) -> int:
+        return int(len(words) * self._max_edit_rate + 1e-9)
+
+    def _build(
+        self, owners: Sequence[int], parts: Sequence[np.ndarray], recall: float, rng: np.random.Generator
+    ) -> _Tables:
+        walks = self._enough_walks(parts, len(parts[0]), recall, rng)
+        keys = _keys_of_each(walks, parts)
         order = np.argsort(keys, axis=None)
-        span = max(length + budget for length, budget in shapes)
-        pairs = min(length - 1 - 2 * budget for length, budget in shapes)
-        pair_hashes = np.concatenate([_pair_hashes(self._items[number]) for number in members])
+        span = max(len(part) + self._budget(part) for part in parts)
+        pairs = min(len(part) - 1 - 2 * self._budget(part) for part in parts)
+        pair_hashes = np.concatenate(list(map(_pair_hashes, parts)))
         known_pairs = np.zeros(32 << len(pair_hashes).bit_length(), bool)
         known_pairs[pair_hashes & len(known_pairs) - 1] = True
-        owners = np.array(members, np.int32)[order // keys.shape[1]]
-        return _Tables(walks, keys.ravel()[order], owners, known_pairs, span, pairs)
+        items = np.array(owners, np.int32)[order // keys.shape[1]]
+        return _Tables(walks, keys.ravel()[order], items, known_pairs, span, pairs)
 
-    def _enough_walks(self, members: list[int], size: int, recall: float, rng: np.random.Generator) -> Walks:
-        trials = rng.choice(members, _TRIALS)
-        originals = [self._items[number] for number in trials]
-        edited = [_randomly_edited(self._items[number], self._budgets[number], rng) for number in trials]
+    def _enough_walks(self, parts: Sequence[np.ndarray], size: int, recall: float, rng: np.random.Generator) -> Walks:
+        originals = [parts[number] for number in rng.integers(len(parts), size=_TRIALS)]
+        edited = [_randomly_edited(part, self._budget(part), rng) for part in originals]
         repetitions = 64
         while repetitions <= _MAX_REPETITIONS:
             walks = Walks.draw(size, repetitions, rng)
@@ -181,7 +191,7 @@ def _pair_hashes(codes: np.ndarray) -> np.ndarray:
     return ((codes[:-1] * _MIX + codes[1:]) * _MIX >> np.uint64(32)).view(np.int64)
 
 
-def _keys_of_each(walks: Walks, sequences: list[np.ndarray]) -> np.ndarray:
+def _keys_of_each(walks: Walks, sequences: Sequence[np.ndarray]) -> np.ndarray:
     lengths = np.array([len(sequence) for sequence in sequences])
     return walks.keys(np.concatenate(sequences), np.cumsum(lengths) - lengths)
 

@@ -5,7 +5,6 @@ import pyarrow.parquet as pq
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from deskspark.llm import bpe
 from deskspark.llm.queries import bpe_round_trip

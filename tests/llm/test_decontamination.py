@@ -60,6 +60,13 @@ def test_items_with_the_most_edits_allowed_are_recalled():
     assert found >= 0.97 * len(items)
 
 
+def test_items_of_any_length_are_found():
+    items = [prose(length, length).split() for length in (*range(1, 12), 129, 3_000)]
+    index = ItemIndex(items, max_edit_rate=0.2, recall=0.99, seed=0)
+    texts = [["before", *corrupted(item, len(item) // 10, random.Random(0)), "after"] for item in items]
+    assert {found[:2] for found in index.find(texts)} >= {(number, number) for number in range(len(items))}
+
+
 def test_matches_in_odd_documents_over_several_index_parts(spark):
     first, second = prose(1, 30), prose(2, 20)
     benchmark = small_frame(spark, [(1, first), (2, second), (3, second), (4, None), (5, "?!"), (1, first)], BENCHMARK)
