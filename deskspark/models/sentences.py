@@ -1,6 +1,6 @@
 """Pretrained text models in ONNX form: a sentence encoder and a text generator, both run on padded batches."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import batched
@@ -41,7 +41,7 @@ class TextModel:
         return cls(source, *(bytes(row.content) for row in found))
 
     def embed(self, texts: Sequence[str], window: int) -> list[np.ndarray | None]:
-        """Per text, the mean output of all its tokens at unit length, read ``window`` at a time; None without tokens."""
+        """Each text's mean token output at unit length, read ``window`` tokens at a time; None without tokens."""
         parts = []
         for number, text in enumerate(texts):
             if (whole := self._tokenizer.encode(text or "", add_special_tokens=False)).ids:
@@ -53,7 +53,7 @@ class TextModel:
             states, mask = self._run([ids for _, ids in some], pad_left=False)
             for (number, _), total in zip(some, np.einsum("btd,bt->bd", states, mask)):
                 sums[number] = sums.get(number, 0) + total
-        units = {number: total / np.linalg.norm(total) for number, total in sums.items() if total.any()}
+        units = {n: (total / np.linalg.norm(total)).astype(np.float32) for n, total in sums.items() if total.any()}
         return [units.get(number) for number in range(len(texts))]
 
     def complete(self, prompts: Sequence[str | None], max_tokens: int, end_token: int) -> list[str | None]:
@@ -101,12 +101,14 @@ def with_embeddings(rows: DataFrame, text: Column | str, encoder: TextModel, win
 
     @F.arrow_udf("array<float>")
     def embed(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.embed(texts.to_pylist(), window), pa.list_(pa.float64())).cast(pa.list_(pa.float32()))
+        return pa.array(shared.value.embed(texts.to_pylist(), window), pa.list_(pa.float32()))
 
     return rows.withColumn("embedding", embed.asNondeterministic()(text))
 
 
-def with_completions(rows: DataFrame, prompt: Column, generator: TextModel, max_tokens: int, end_token: int) -> DataFrame:
+def with_completions(
+    rows: DataFrame, prompt: Column, generator: TextModel, max_tokens: int, end_token: int
+) -> DataFrame:
     """Add the ``completion`` of each row's prompt; see :meth:`TextModel.complete`."""
     shared = _shared(rows.sparkSession, generator)
 

@@ -80,7 +80,7 @@ def _best_in_buckets(bucketed: DataFrame, k: int, floor: float, tile_rows: int)
     """Each vector's best partners per bucket. A crowded bucket is cut into parts, and each two parts make a tile."""
     crowded = bucketed.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("parts")).where("parts > 1")
     sized = bucketed.join(materialize(crowded), "bucket", "left").fillna(1, "parts")
-    met = sized.withColumn("own", F.pmod(F.xxhash64("id"), "parts")).selectExpr("*", "explode(sequence(0, parts - 1)) met")
+    met = sized.selectExpr("*", "pmod(xxhash64(id), parts) AS own", "explode(sequence(0, parts - 1)) AS met")
     tiled = met.selectExpr("bucket", "least(own, met) * parts + greatest(own, met) AS tile", "own", "id", "embedding")
 
     def compare(tile: pa.Table) -> pa.Table:

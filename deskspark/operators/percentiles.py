@@ -111,7 +111,11 @@ def _candidates(
 
 
 def _extent() -> list[Column]:
-    return [F.expr("sum(if(_value IS NULL, 0, _rows)) AS _present"), F.min("_value").alias("_low"), F.max("_value").alias("_high")]
+    return [
+        F.expr("sum(if(_value IS NULL, 0, _rows)) AS _present"),
+        F.min("_value").alias("_low"),
+        F.max("_value").alias("_high"),
+    ]
 
 
 def _first_buckets(values: DataFrame, keys: Sequence[str]) -> DataFrame:

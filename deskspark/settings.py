@@ -123,7 +123,9 @@ class TuningSettings:
         for name in ("sample_size", "trials", "trials_per_wave"):
             require_positive_int(name, getattr(self, name))
         if self.sample_size > MAX_TUNING_SAMPLE:
-            raise ValueError(f"The tuning sample is sent to every executor, and may have {MAX_TUNING_SAMPLE} rows at most")
+            raise ValueError(
+                f"The tuning sample is sent to every executor, and may have {MAX_TUNING_SAMPLE} rows at most"
+            )
         if self.folds < 2:
             raise ValueError("Cross-validation needs at least two folds")
 

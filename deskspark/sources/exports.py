@@ -73,7 +73,9 @@ def parse_files(files: DataFrame, all_json: bool = False) -> DataFrame:
     pieces = files if "first_record" in files.columns else spread(files).withColumn("first_record", F.lit(0))
     bodies = pieces.withColumns({"original": F.col("body"), "first": F.col("first_record"), "body": as_json})
     readable = F.col("values").isNotNull()
-    keep = [*EXPORT_COLUMNS[:-1], "first", readable.alias("readable"), F.when(~readable, F.col("original")).alias("body")]
+    keep = [
+        *EXPORT_COLUMNS[:-1], "first", readable.alias("readable"), F.when(~readable, F.col("original")).alias("body")
+    ]
     records = _json_records(bodies, keep, DECLARED_TYPES, explode=F.posexplode_outer)
     return records.withColumn("record_no", F.col("first") + F.col("record_no")).drop("first")
 

@@ -48,18 +48,17 @@ def csv_pieces(lines: Iterable[str], size: int) -> Iterator[tuple[int, str]]:
     header, held, length, first, count, quoted = [], [], 0, 0, -1, False
     for line in lines:
         if not quoted and length >= size and held:
-            yield first, "\n".join(header + held)
+            yield first, "\n".join([*header, *held, ""])
             held, length, first = [], 0, count
         (held if count >= 0 else header).append(line)
         length += len(line) + 1
-        plain = _CSV_QUOTED.sub("_", '"' * quoted + line)
-        quoted = bool(opening := _CSV_OPENS.search(plain))
-        count += len(re.findall(r"[^\r]+", plain[: opening.end()] if opening else plain)) - quoted
+        quoted = bool(_CSV_OPENS.search(_CSV_QUOTED.sub("_", '"' * quoted + line)))
+        count += not quoted and line not in ("", "\r")
     yield first, "\n".join(header + held)
 
 
 def in_pieces(fragments: DataFrame, file_format: str, size: int) -> DataFrame:
-    """An export table with ``first_record``, from one whose bodies are fragments in the order of ``split`` and ``place``."""
+    """An export table with ``first_record``, from fragments in the order of ``split`` and ``place``."""
     ship_package(fragments.sparkSession)
     cut = {"json": json_pieces, "csv": csv_pieces}[file_format]
 
@@ -67,7 +66,9 @@ def in_pieces(fragments: DataFrame, file_format: str, size: int) -> DataFrame:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         for (path, landed), texts in groupby(rows, key=lambda row: row[:2]):
             for first, body in cut((row[2] for row in texts), size):
-                yield pa.record_batch({"file_path": [path], "landed": [landed], "body": [body], "first_record": [first]})
+                yield pa.record_batch(
+                    {"file_path": [path], "landed": [landed], "body": [body], "first_record": [first]}
+                )
 
     ordered = fan_out(fragments, "file_path").sortWithinPartitions("file_path", "split", "place")
     streamed = ordered.select("file_path", F.unix_micros("landed_at"), "body")

@@ -129,7 +129,11 @@ def _json_lines(spark: SparkSession, path: str) -> Loaded:
     before = F.sum("size").over(Window.partitionBy("file_path").orderBy("split")) - F.col("size")
     shifts = join_side(splits.select("file_path", "split", (before - F.col("first")).alias("shift")), 100_000)
     arrays = lines.join(shifts, ["file_path", "split"]).where(F.trim("body") != "").selectExpr(
-        "xxhash64(file_path) AS file_id", "file_path", "landed_at", "'[' || body || ']' AS body", "place + shift AS first_record"
+        "xxhash64(file_path) AS file_id",
+        "file_path",
+        "landed_at",
+        "'[' || body || ']' AS body",
+        "place + shift AS first_record",
     )
     parsed = materialize(exports.parse_files(arrays, all_json=True))
     cases = parsed.dropna(subset="record_no").select("file_id", "record_no", *FIELD_NAMES)

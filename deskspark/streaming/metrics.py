@@ -11,7 +11,7 @@ from functools import reduce
 from itertools import accumulate
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
@@ -46,7 +46,9 @@ def version_changes(changes: DataFrame) -> DataFrame:
         F.col("satisfaction_score").alias("score"),
     )
     updated = F.coalesce(F.unix_micros("updated_at"), F.lit(_BEFORE_ALL_TIMES)).alias("updated")
-    versions = changes.dropna(subset="ticket_id").select("ticket_id", updated, "change_id", F.to_json(figures).alias("figures"))
+    versions = changes.dropna(subset="ticket_id").select(
+        "ticket_id", updated, "change_id", F.to_json(figures).alias("figures")
+    )
     thinned = versions.mapInPandas(_latest_of_each, versions.schema).groupBy("ticket_id")
     replaced = thinned.applyInPandasWithState(
         _replace,
@@ -55,7 +57,9 @@ def version_changes(changes: DataFrame) -> DataFrame:
         "append",
         GroupStateTimeout.NoTimeout,
     )
-    unpacked = replaced.withColumn("figures", F.from_json("figures", _FIGURES)).select("ticket_id", "figures.*", "weight")
+    unpacked = replaced.withColumn(
+        "figures", F.from_json("figures", _FIGURES)
+    ).select("ticket_id", "figures.*", "weight")
     return unpacked.withColumn("bucket", log_bucket(F.col("micros"), _RESOLUTION))
 
 
@@ -75,7 +79,8 @@ def _replace(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
 def _wanted_buckets(tallies: DataFrame) -> set[int]:
     """The buckets that hold a rank next to a percentile of some segment. There are a bounded number in all."""
     counts: dict[str, list[Row]] = {}
-    for row in sorted(by_sentiment(tallies.dropna(subset="bucket")).groupBy("segment", "bucket").sum("weight").collect()):
+    histogram = by_sentiment(tallies.dropna(subset="bucket")).groupBy("segment", "bucket").sum("weight")
+    for row in sorted(histogram.collect()):
         counts.setdefault(row.segment, []).append(row)
     wanted = set()
     for rows in counts.values():
@@ -111,7 +116,9 @@ def current_metrics_job(lake: Lake, changes: DataFrame) -> StreamJob:
         batch = materialize(batch)
         signed = batch.withColumn("total", (F.col("micros") * F.col("weight")).cast("decimal(38, 0)"))
         both = signed.select(*tallies.schema.names).union(tallies.read(before=number))
-        summed = both.groupBy("customer_sentiment", "bucket", "score").agg(*(F.sum(n).alias(n) for n in ("weight", "total")))
+        summed = both.groupBy("customer_sentiment", "bucket", "score").agg(
+            *(F.sum(n).alias(n) for n in ("weight", "total"))
+        )
         timed = batch.dropna(subset="micros").select(*StructType.fromDDL(_TIMES).names, "weight")
         added, retracted = (timed.where(F.col("weight") == weight).drop("weight") for weight in (1, -1))
         current, _ = concurrently(
@@ -126,7 +133,9 @@ def current_metrics_job(lake: Lake, changes: DataFrame) -> StreamJob:
     def latest_metrics() -> DataFrame:
         return published.read() if published.batches() else _metrics(tallies.read(), times.read())
 
-    return StreamJob(lake, "current_metrics", version_changes(changes).writeStream.foreachBatch(publish), latest_metrics)
+    return StreamJob(
+        lake, "current_metrics", version_changes(changes).writeStream.foreachBatch(publish), latest_metrics
+    )
 
 
 def stream_current_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

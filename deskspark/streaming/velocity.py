@@ -70,7 +70,7 @@ def _bucketed(rows: DataFrame) -> DataFrame:
 
 
 def _reaching(time: str, needs: DataFrame, earliest: Column) -> Column:
-    """A filter that scans can skip by: a bucket of the ``needs``, and a ``time`` from that bucket's ``earliest`` day."""
+    """A filter that scans skip by: a bucket of the ``needs``, and a ``time`` from its ``earliest`` day on."""
     first_days = needs.groupBy("bucket").agg(F.floor(F.min(earliest) / BURST_GAP_MICROS).alias("day"))
     stretches = [
         F.col("bucket").isin(buckets) & (F.col(time) >= F.timestamp_micros(F.lit(day * BURST_GAP_MICROS)))
@@ -98,7 +98,9 @@ def burst_job(lake: Lake, rows: DataFrame) -> StreamJob:
             runs.upsert(_bucketed(find_runs(new)), number)
             return
         arrivals = new.groupBy("customer_id").agg(F.min("created_at").alias("earliest"))
-        known = runs.read(before=number).where(_reaching("burst_end", new, F.unix_micros("created_at") - BURST_GAP_MICROS))
+        known = runs.read(before=number).where(
+            _reaching("burst_end", new, F.unix_micros("created_at") - BURST_GAP_MICROS)
+        )
         within_gap = micros_between("burst_end", "earliest") <= BURST_GAP_MICROS
         reopened = materialize(known.join(arrivals, "customer_id").where(within_gap))
         since = reopened.groupBy("customer_id").agg(F.min("burst_start").alias("since"))

@@ -99,7 +99,9 @@ FRAGMENTS = st.lists(st.sampled_from(PIECES), max_size=4).map("".join)
 def test_a_body_is_readable_exactly_when_it_is_one_array_of_objects(spark, fragments):
     bodies = [shape % fragment for fragment in fragments for shape in ("%s", "[%s]", "[{},%s]", "[{}]%s")]
     counted = load_exports(export_frame(spark, bodies), all_json=True).ledger
-    assert dict(zip(bodies, column(counted, "record_count", "file_id"))) == {body: count_objects(body) for body in bodies}
+    assert dict(
+        zip(bodies, column(counted, "record_count", "file_id"))
+    ) == {body: count_objects(body) for body in bodies}
 
 
 CASES = [

@@ -152,7 +152,7 @@ def test_a_trial_is_the_very_fit_that_the_distributed_trainer_makes(data):
     settings = replace(BOOSTING, rounds=60, learning_rate=0.2)
     validation = tuning.CrossValidation(data, TuningSettings(sample_size=300, folds=2), bins=32)
     trial = validation.fits([settings])[0]
-    rows = validation.sample.where("fold <> 0").drop("fold").unionByName(data.validation)
+    rows = validation.sample.where("fold <> 0").select(*data.validation.columns).union(data.validation)
     refit = TrainingData.of(rows, data.target, data.encoder).fit(settings).model
     assert trial.rounds_kept(60) == len(refit.rounds) > 16
     assert trial.stopping.best_loss == pytest.approx(min(step["validation_loss"] for step in refit.history), rel=1e-9)

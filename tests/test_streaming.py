@@ -1,5 +1,7 @@
 """Each stream gives its batch answer when rows arrive shuffled, in several batches, across a crash."""
 
+import math
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -93,3 +95,49 @@ def test_a_late_row_joins_two_bursts(spark, tmp_path):
     joined = [{"customer_id": "text", "burst_start": at(0), "burst_end": at(50), "ticket_count": 5}]
     assert records(feed.deliver(ticket_rows=rows[4:5])) == joined
     assert records(feed.deliver(ticket_rows=rows[5:])) == joined
+
+
+def blank_out(table: Path, needed: Callable[[int, int], bool]) -> float:
+    """Deliberately destroy the row groups whose range of buckets is not needed, and return their share of the rows."""
+    destroyed = total = 0
+    for path in table.rglob("part-*.parquet"):
+        metadata, content = pq.read_metadata(path), bytearray(path.read_bytes())
+        for group in map(metadata.row_group, range(metadata.num_row_groups)):
+            chunk, total = group.column(metadata.schema.names.index("bucket")), total + group.num_rows
+            if not needed(chunk.statistics.min, chunk.statistics.max):
+                content[chunk.data_page_offset : chunk.data_page_offset + 8] = bytes(8)
+                destroyed += group.num_rows
+        path.write_bytes(content)
+        path.with_name(f".{path.name}.crc").unlink()
+    return destroyed / total
+
+
+@pytest.fixture
+def small_row_groups(spark):
+    spark.conf.set("parquet.block.size", 1)
+    yield
+    spark.conf.unset("parquet.block.size")
+
+
+def test_a_late_opening_reads_only_its_own_customers_bucket(spark, tmp_path, small_row_groups):
+    rows = numbered(
+        {"ticket_id": f"T{n}", "customer_id": f"C{n % 8_000}", "created_at": at(n % 9)} for n in range(8_001)
+    )
+    feed = Feed(spark, tmp_path, "stream_customer_bursts")
+    feed.deliver(ticket_rows=rows[1:])
+    own = spark.sql(f"SELECT pmod(hash('C0'), {velocity.CUSTOMER_BUCKETS})").first()[0]
+    assert blank_out(tmp_path / "lake/signals", lambda low, high: low <= own <= high) > 0.8
+    bursts = feed.deliver(ticket_rows=rows[:1])
+    assert column(bursts, "customer_id") == ["C0"]
+
+
+def test_a_changed_case_reads_only_the_times_around_the_percentiles(spark, tmp_path, small_row_groups, set_conf):
+    set_conf("spark.sql.shuffle.partitions", 1)
+    versions = [(f"T{n}", n) for n in range(1, 2_002)] + [("T1", 3_000)]
+    changes = numbered(({"ticket_id": k, "created_at": at(0), "resolved_at": at(n)} for k, n in versions), "change_id")
+    feed = Feed(spark, tmp_path, "stream_current_metrics")
+    feed.deliver(ticket_changes=changes[:-1])
+    around = [math.floor(math.log1p(hours * 3.6e9) * 512) for hours in (1_002, 1_502, 1_802)]
+    assert blank_out(tmp_path / "lake/metrics/times", lambda low, high: any(low <= one <= high for one in around)) > 0.6
+    (published,) = feed.deliver(ticket_changes=changes[-1:]).collect()
+    assert (published.volume, published.res_p50, published.res_p90) == (2_001, 1_002 * 3600, 1_802 * 3600)

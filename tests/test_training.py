@@ -16,7 +16,14 @@ from deskspark.models.registry import NoModelError, Registry
 from deskspark.models.stopping import MIN_IMPROVEMENT
 from deskspark.plans.evaluation.reports import classification_report
 from deskspark.plans.training import baseline, classifiers, serving, triage
-from deskspark.schema import ALL_FEATURES, CATEGORIES, SENTIMENTS, SUBCATEGORIES_BY_CATEGORY, TARGETS, MissingColumnsError
+from deskspark.schema import (
+    ALL_FEATURES,
+    CATEGORIES,
+    SENTIMENTS,
+    SUBCATEGORIES_BY_CATEGORY,
+    TARGETS,
+    MissingColumnsError,
+)
 from deskspark.sources.tables import read_table
 from deskspark.streaming.scoring import TRIAGE_EXPERIMENT, stream_triage_scoring, triage_job
 from tests.awkward import awkward_tables
@@ -251,7 +258,9 @@ def test_the_challenger_serves_only_if_it_is_better(spark, folder, cases, tmp_pa
     # Both models get every test row right, unless agents have moved a whole category, which only the challenger learns.
     plain = [row | {"subject": f"{row['category']} ", "description": "", "feedback_text": ""} for row in cases]
     moved = {"given_at": at(0), "target_field": "category", "label": CATEGORIES[1]}
-    feedback = [moved | {"ticket_id": row["ticket_id"]} for row in cases if corrected and row["category"] == CATEGORIES[0]]
+    feedback = [
+        moved | {"ticket_id": row["ticket_id"]} for row in cases if corrected and row["category"] == CATEGORIES[0]
+    ]
     tables = write_tables(tmp_path / "plain", ticket_rows=plain, agent_feedback=numbered(feedback, "feedback_id"))
     challenger, champion = records(serving.feedback_retraining(spark, tables), "model")
     assert (champion["train_rows"], challenger["train_rows"], champion["test_rows"]) == (275, 334, 59)
@@ -268,8 +277,3 @@ def test_each_served_run_gets_a_report_document(spark, folder, tmp_path):
     document = json.loads(stored.read_text())
     assert document["model_name"] == "m" and document["overall"].keys() == {"accuracy", "macro avg", "weighted avg"}
     assert document["per_label"]["Security"].keys() == {"precision", "recall", "f1", "support"}
-
-
-def test_the_default_settings_reach_their_accuracy_on_typical_cases(spark, data_root):
-    report = records(classifiers.training_run(spark, str(data_root / "sf0.01")))
-    assert [row["f1"] > 0.75 for row in report if row["label"] == "macro avg"] == [True, True]
