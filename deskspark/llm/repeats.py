@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest
 
 from deskspark.llm.doubling import name_runs
 from deskspark.llm.tasks import expand_rows, map_partitions
-from deskspark.llm.texts import texts_of
+from deskspark.llm.texts import computed_once, texts_of
 from deskspark.operators.staging import discard, fan_out, materialize
 from deskspark.session import configured
 
@@ -94,8 +94,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, group_rows: int = 2_000)
 
 def remove_repeats(docs: DataFrame, length: int = 400, group_rows: int = 2_000) -> DataFrame:
     """:func:`repeated_spans`, and the bytes ``kept`` outside them. A cut may fall within a character."""
-    # Exploding a list of one keeps Spark from copying the text again for each span.
-    data = F.explode(F.array(F.col("text").cast("binary")))
+    data = computed_once(F.col("text").cast("binary"))
     found = repeated_spans(docs, length, group_rows).withColumn("data", data)
     gaps = "concat(array(0), spans.end), concat(spans.start, array(length(data)))"
     kept = F.expr(f"array_join(zip_with({gaps}, (low, high) -> string(substring(data, low + 1, high - low))), '')")

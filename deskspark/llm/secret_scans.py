@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskspark.llm.texts import using
+from deskspark.llm.texts import computed_once, using
 from deskspark.llm.trigrams import EVERY_TEXT, candidate_bitmaps, id_bits, trigram_index, trigram_query
 from deskspark.operators.staging import join_side, spread
 
@@ -96,8 +96,7 @@ def _scanned(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) ->
         listed = F.lit(True) if query == EVERY_TEXT else F.col("candidates")[number].bitwiseAND(F.col("bit")) != 0
         matched = F.when(listed, text.rlike(rule.pattern))
         verified.append(F.when(matched, _spans(text, rule, number)).otherwise(F.expr(_NO_SPANS)))
-    # Exploding a list of one keeps Spark from scanning again for each use of the spans.
-    return rows.select("row", F.explode(F.array(F.sort_array(F.concat(F.expr(_NO_SPANS), *verified)))).alias("spans"))
+    return rows.select("row", computed_once(F.sort_array(F.concat(F.expr(_NO_SPANS), *verified))).alias("spans"))
 
 
 def _spans(text: Column, rule: Rule, number: int) -> Column:

@@ -43,6 +43,11 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a column that Spark does not compute again for each filter or lambda that reads it."""
+    return F.explode(F.array(value))
+
+
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not in ``rejected``. Texts are shuffled only if there are many ids."""
     return docs.join(join_side(rejected.select("doc_id")), "doc_id", "left_anti").to(docs.schema)
