@@ -15,7 +15,7 @@ from deskspark.plans.retrieval.drafts import INSTRUCTION, draft_resolutions
 from deskspark.plans.retrieval.search import semantic_search
 from deskspark.plans.retrieval.vectors import approx_nearest_neighbours, sentence_embedding_backfill
 from deskspark.sources.tables import small_frame
-from tests.support import frame, numbered, records, ticket, ticket_frame, write_tables
+from tests.support import column, frame, numbered, records, ticket, ticket_frame, write_tables
 
 
 def clustered(count: int, clusters: int, seed: int = 0) -> np.ndarray:
