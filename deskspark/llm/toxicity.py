@@ -22,6 +22,7 @@ from deskspark.operators.staging import materialize, materialize_with
 
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 _OTHER_WORDS = 0
+_MIN_LIFT = 10
 _EVIDENCE = "array<struct<example_id: bigint, cosine: double, examples: bigint, toxic_examples: bigint>>"
 
 
@@ -174,7 +175,7 @@ def _choose_examples(texts: DataFrame, labels: DataFrame, settings: ToxicitySett
 
 
 def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, max_terms: int) -> Vocabulary:
-    """The terms that raise the odds of toxicity at least threefold, by more than chance explains; strongest first."""
+    """The terms that toxic examples hold far more often than clean ones, beyond chance; strongest first."""
     if not 0 < n_toxic < n_examples:
         return Vocabulary(())
     held = map_rows(
@@ -187,7 +188,7 @@ def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, max_terms
     toxic, clean, n_clean = F.col("toxic"), F.col("clean"), n_examples - n_toxic
     apart = _log_likelihood(toxic, clean) + _log_likelihood(n_toxic - toxic, n_clean - clean)
     gain = apart - _log_likelihood(F.lit(n_toxic), F.lit(n_clean))
-    telling = tallies.where((toxic * n_clean >= 3 * clean * n_toxic) & (gain >= math.log(n_examples) + 1))
+    telling = tallies.where((toxic * n_clean >= _MIN_LIFT * clean * n_toxic) & (gain >= math.log(n_examples)))
     return Vocabulary(tuple(row.term for row in telling.orderBy(gain.desc(), "term").limit(max_terms).collect()))
 
 
