@@ -26,6 +26,8 @@ from deskspark.llm.texts import computed_once, texts_of
 from deskspark.operators.staging import discard, fan_out, materialize
 from deskspark.session import configured
 
+MAX_REGION_WINDOWS = 1 << 17
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 _DOCUMENT = ("id", "check")
@@ -126,8 +128,12 @@ def _regions(texts: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     stretches = materialize(_merged(samples.join(repeated, "print", "left_semi").drop("print"), *_DOCUMENT))
     discard(samples, repeated)
 
+    # A long stretch becomes several regions, which overlap so that each window lies in exactly one.
+    starts = F.explode(F.sequence("start", F.col("end") - length, F.lit(MAX_REGION_WINDOWS)))
+    end = F.least("end", F.col("start") + (MAX_REGION_WINDOWS + length - 1))
+    bounded = stretches.withColumn("start", starts).withColumn("end", end)
     stretch = F.expr("substring(data, start + 1, end - start)")
-    cut_out = texts.join(stretches, list(_DOCUMENT)).withColumn("data", stretch)
+    cut_out = texts.join(bounded, list(_DOCUMENT)).withColumn("data", stretch)
     found = materialize(cut_out.withColumn("digest", F.unhex(F.sha2("data", 256))))
     distinct = found.groupBy("digest").agg(F.first("data").alias("data"), F.expr("least(count(*), 2) AS copies"))
     regions = materialize(

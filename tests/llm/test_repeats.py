@@ -61,7 +61,8 @@ def test_dense_repeats_equal_brute_force(spark, length, group_rows):
     assert removed(documents(spark, texts), length=length, group_rows=group_rows) == brute_force(texts, length)
 
 
-def test_passages_around_the_threshold_and_odd_rows(spark):
+def test_passages_around_the_threshold_and_odd_rows(spark, monkeypatch):
+    monkeypatch.setattr("deskspark.llm.repeats.MAX_REGION_WINDOWS", 250)
     texts = [None, "", "short", "short", prose(1, 30_000), "ab" * 500]
     for size in range(396, 412):
         passage = prose(size, 200).replace("é", "e")[:size]
