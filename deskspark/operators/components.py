@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskspark.operators.staging import materialize, materialize_with
+from deskspark.operators.staging import discard, materialize, materialize_with
 from deskspark.session import ship_package
 
 _BATCHES_PER_STRETCH = 100
@@ -44,6 +44,7 @@ def connected_components(edges: DataFrame, batches_per_stretch: int = _BATCHES_P
         levels.append(materialize(roots.groupBy("node").agg(F.min("root").alias("component"))))
         bridges = roots.join(levels[-1], "node").where("root <> component").drop("node").distinct()
         edges, edge_count = materialize_with(bridges.toDF("source", "target"), F.count("*"))
+        discard(roots)
         if not edge_count:
             break
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from deskspark.operators.components import both_ways
 from deskspark.operators.ranking import top_k
-from deskspark.operators.staging import materialize, materialize_with
+from deskspark.operators.staging import discard, materialize, materialize_with
 
 _PLAIN_PASSES = 12
 
@@ -29,7 +29,9 @@ def nearest_goal(edges: DataFrame, goals: DataFrame, plain_passes: int = _PLAIN_
     answers = _best(beside_goals)
     for number in count(1):
         offered = answers.withColumn("new", F.lit(False)).union(_offers(answers.where("new"), steps))
-        answers, improved = materialize_with(_best(offered), F.count_if("new"))
+        earlier, (answers, improved) = answers, materialize_with(_best(offered), F.count_if("new"))
+        if number > 1:
+            discard(earlier)
         if not improved:
             return answers.selectExpr("node", "int(hops) AS hops", "goal")
         if number >= plain_passes and (longer := next(shortcuts, None)) is not None:
