@@ -18,7 +18,7 @@ from deskspark.llm.blockmax import BlockMaxIndex, SparseVector
 from deskspark.llm.tasks import map_partitions, map_rows
 from deskspark.llm.texts import shingles, texts_of, using, without_documents, words_of
 from deskspark.operators.sampling import uniform_sample
-from deskspark.operators.staging import materialize, materialize_with
+from deskspark.operators.staging import materialize, materialize_with, spread
 
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 _OTHER_WORDS = 0
@@ -212,7 +212,7 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
                 if weight:
                     yield round(shared.value.poll(terms, counts, label)[0], 3), label, weight
 
-    polled = map_partitions(examples, votes, "vote double, label int, weight bigint")
+    polled = map_partitions(spread(examples), votes, "vote double, label int, weight bigint")
     vote, label, weight = np.array(sorted(polled.groupBy("vote", "label").sum("weight").collect())).T
     n_toxic, n_clean = weight @ label, weight @ (1 - label)
     target = np.where(label == 1, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
