@@ -18,6 +18,7 @@ from deskspark.operators.staging import discard, materialize, materialize_with
 from deskspark.session import ship_package
 
 _BATCHES_PER_STRETCH = 100
+_MIN_TASK_EDGES = 100_000
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -36,9 +37,12 @@ def connected_components(edges: DataFrame, batches_per_stretch: int = _BATCHES_P
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_rooted_nodes(pa.Table.from_batches(stretch)) for stretch in batched(batches, batches_per_stretch))
 
-    levels = []
+    levels, edge_count = [], None
     while True:
-        ordered = both_ways(edges).repartitionByRange("source", "target").sortWithinPartitions("source")
+        ranged = both_ways(edges).repartitionByRange("source", "target")
+        # A task with only a handful of edges merges next to nothing, so few bridges go to few tasks.
+        ranged = ranged.coalesce(edge_count // _MIN_TASK_EDGES + 1) if edge_count else ranged
+        ordered = ranged.sortWithinPartitions("source")
         draws = (F.xxhash64(end, F.lit(len(levels))).alias(f"{end}_draw") for end in ("source", "target"))
         roots = materialize(ordered.select("*", *draws).mapInArrow(merge, rooted))
         levels.append(materialize(roots.groupBy("node").agg(F.min("root").alias("component"))))
