@@ -7,7 +7,8 @@ sample of the steps makes a hash key under which close sequences collide.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby, pairwise, repeat
 
 import numpy as np
@@ -15,6 +16,7 @@ import numpy as np
 from deskspark.llm.tasks import index_ranges
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_UNKNOWN = 1
 _STEPS_PER_KEY = 4
 _TRIALS = 400
 _MAX_REPETITIONS = 4_096
@@ -27,37 +29,58 @@ _MAX_WINDOW = 128
 
 @dataclass(frozen=True)
 class Walks:
-    """Independent embeddings of windows of ``size`` words: per step and repetition, a coin and a sampling weight."""
+    """Independent embeddings of windows of ``size`` words, a column per repetition.
+
+    Each has a coin per step, a few ``sampled`` steps, and a weight for the word at each of those.
+    """
 
     size: int
     coins: np.ndarray
-    samples: np.ndarray
+    sampled: np.ndarray
+    weights: np.ndarray
 
     @classmethod
     def draw(cls, size: int, repetitions: int, rng: np.random.Generator) -> "Walks":
-        coins, weights = rng.integers(1 << 64, size=(2, 2 * size, repetitions), dtype=np.uint64)
-        sampled = rng.random(coins.shape).argsort(axis=0) < _STEPS_PER_KEY
-        return cls(size, coins, weights * sampled)
+        coins = rng.integers(1 << 16, size=(2 * size, repetitions), dtype=np.uint16)
+        sampled = rng.random(coins.shape).argsort(axis=0)[:_STEPS_PER_KEY]
+        return cls(size, coins, sampled, rng.integers(1 << 64, size=sampled.shape, dtype=np.uint64))
+
+    def first(self, repetitions: int) -> "Walks":
+        return Walks(self.size, *(part[:, :repetitions].copy() for part in (self.coins, self.sampled, self.weights)))
 
     def keys(self, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The hash keys of the windows at ``starts``, a column per repetition. A walk rests on its last word."""
-        at = np.repeat(starts[:, None], self.coins.shape[1], axis=1)
-        last = np.minimum(starts + self.size, len(codes))[:, None] - 1
-        keys = np.zeros(at.shape, np.uint64)
-        for coin, sample in zip(self.coins, self.samples):
-            word = codes[at]
-            keys += word * sample
-            at += (word * coin).view(np.int64) < 0
-            np.minimum(at, last, out=at)
-        return keys
+        steps, repetitions = self.coins.shape
+        words = codes.take(starts[:, None] + np.minimum(np.arange(steps), self.size - 1), mode="clip").ravel()
+        short_words, origins = words.astype(np.uint16) | 1, np.arange(len(starts)) * steps
+        at = np.tile(origins, (repetitions, 1))
+        moves, picked = np.empty(at.shape, np.uint16), np.empty((*self.sampled.shape, len(starts)), np.int64)
+        for coin, (slots, sampling) in zip(self.coins[:, :, None], self._sampled_at):
+            picked[slots, sampling] = at[sampling]
+            short_words.take(at, out=moves, mode="clip")
+            moves *= coin
+            moves >>= 15
+            at += moves
+        return (words[picked] * self.weights[:, :, None]).sum(axis=0).T
+
+    @cached_property
+    def _sampled_at(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [np.nonzero(self.sampled == step) for step in range(len(self.coins))]
+
+    def digests(self, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """A hash of all the words of each window."""
+        digests = np.zeros(len(starts), np.uint64)
+        for place in range(self.size):
+            digests = digests * _MIX + codes.take(starts + place, mode="clip")
+        return digests
 
 
 @dataclass(frozen=True)
 class _Tables:
     """The hash tables of the items of one window size, as sorted keys and the item under each.
 
-    An edit spoils at most two word pairs, so the ``span`` words from the start of a match hold at least ``pairs``
-    of these items' word pairs. Windows with fewer cannot match, and are not embedded.
+    An edit spoils two word pairs at most, or one while it pushes another further on. So the ``span`` words from the
+    start of a match hold at least ``pairs`` of these items' word pairs, and windows with fewer are not embedded.
     """
 
     walks: Walks
@@ -73,6 +96,17 @@ class _Tables:
         np.cumsum(known, out=known)
         return np.flatnonzero(known[self.span - 1 : -1] - known[: -self.span] >= self.pairs)
 
+    def lookups(self, codes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Items, and the numbers of the windows that share a key with them."""
+        repetitions = self.walks.coins.shape[1]
+        for first in range(0, len(starts), step := _WALKS_AT_ONCE // repetitions):
+            keys = self.walks.keys(codes, starts[first : first + step]).ravel()
+            low = np.searchsorted(self.keys, keys)
+            hits = np.flatnonzero(self.keys.take(low, mode="clip") == keys)
+            sizes = np.searchsorted(self.keys, keys[hits], "right") - low[hits]
+            items = self.items[index_ranges(low[hits], sizes)].astype(np.int64)
+            yield np.divmod(np.unique(items * len(starts) + np.repeat(first + hits // repetitions, sizes)), len(starts))
+
 
 class ItemIndex:
     """Benchmark items, each a non-empty list of words, that may lose ``max_edit_rate`` of their length to edits.
@@ -128,20 +162,19 @@ class ItemIndex:
         """The items and the starts of the windows that share a key with them, sorted and without repeats."""
         pair_hashes, found = _pair_hashes(codes), [np.empty(0, np.int64)]
         for table in self.tables if len(codes) else ():
-            possible, repetitions = table.possible_starts(pair_hashes), table.walks.coins.shape[1]
-            for first in range(0, len(possible), step := _WALKS_AT_ONCE // repetitions):
-                starts = possible[first : first + step]
-                keys = table.walks.keys(codes, starts).ravel()
-                low = np.searchsorted(table.keys, keys)
-                hits = np.flatnonzero(table.keys.take(low, mode="clip") == keys)
-                sizes = np.searchsorted(table.keys, keys[hits], "right") - low[hits]
-                items = table.items[index_ranges(low[hits], sizes)].astype(np.int64)
-                found.append(np.unique(items * len(codes) + np.repeat(starts[hits // repetitions], sizes)))
+            starts = table.possible_starts(pair_hashes)
+            # Equal windows, as in repetitive text, are embedded once.
+            digests = table.walks.digests(codes, starts)
+            starts = starts[np.argsort(digests)]
+            _, firsts, copies = np.unique(np.sort(digests), return_index=True, return_counts=True)
+            for items, windows in table.lookups(codes, starts[firsts]):
+                places = starts[index_ranges(firsts[windows], copies[windows])]
+                found.append(np.repeat(items, copies[windows]) * len(codes) + places)
         return np.divmod(np.unique(np.concatenate(found)), max(len(codes), 1))
 
     def _coded(self, words: Sequence[str]) -> np.ndarray:
         """Words as numbers. Those that no item has equal nothing in an item, so they can all share one."""
-        return np.fromiter(map(self._codes.get, words, repeat(1)), np.uint64, len(words))
+        return np.fromiter(map(self._codes.get, words, repeat(_UNKNOWN)), np.uint64, len(words))
 
     def _budget(self, words: np.ndarray) -> int:
         return int(len(words) * self._max_edit_rate + 1e-9)
@@ -152,7 +185,7 @@ class ItemIndex:
         walks = self._enough_walks(parts, len(parts[0]), recall, rng)
         keys = _keys_of_each(walks, parts)
         order = np.argsort(keys, axis=None)
-        span = max(len(part) + self._budget(part) for part in parts)
+        span = max(len(part) for part in parts)
         pairs = min(len(part) - 1 - 2 * self._budget(part) for part in parts)
         pair_hashes = np.concatenate(list(map(_pair_hashes, parts)))
         known_pairs = np.zeros(32 << len(pair_hashes).bit_length(), bool)
@@ -170,8 +203,7 @@ class ItemIndex:
             # Each trial's own collision rate gives its chance of being missed by any number of repetitions.
             missed = ((1 - collided.mean(axis=1))[:, None] ** np.arange(1, repetitions + 1)).mean(axis=0)
             if missed[-1] <= 1 - recall:
-                enough = np.argmax(missed <= 1 - recall) + 1
-                return replace(walks, coins=walks.coins[:, :enough].copy(), samples=walks.samples[:, :enough].copy())
+                return walks.first(np.argmax(missed <= 1 - recall) + 1)
             repetitions *= 4
         raise ValueError(f"{_MAX_REPETITIONS} repetitions do not reach a recall of {recall} for items of {size} words")
 
@@ -188,7 +220,9 @@ def closest_substring(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 
 def _pair_hashes(codes: np.ndarray) -> np.ndarray:
-    return ((codes[:-1] * _MIX + codes[1:]) * _MIX >> np.uint64(32)).view(np.int64)
+    """An odd hash of each two words in a row, or 0 if either is in no item."""
+    hashes = ((codes[:-1] * _MIX + codes[1:]) * _MIX >> np.uint64(32)).view(np.int64) | 1
+    return hashes * ((codes[:-1] != _UNKNOWN) & (codes[1:] != _UNKNOWN))
 
 
 def _keys_of_each(walks: Walks, sequences: Sequence[np.ndarray]) -> np.ndarray:

@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from deskspark.llm.cgk import ItemIndex, Walks, closest_substring
+from deskspark.llm.cgk import ItemIndex, Walks, _pair_hashes, closest_substring
 from deskspark.llm.decontamination import MatchSettings, benchmark_matches, contamination
 from deskspark.sources.tables import small_frame
 from tests.llm.corpus import documents, prose
@@ -97,3 +97,9 @@ def test_repeated_rows_and_empty_tables(spark):
     assert [(row["contaminated"], row["item_ids"]) for row in rows] == [(True, [7])] * 2 + [(False, [])] * 2
     assert contamination(docs, benchmark.limit(0)).where("contaminated").count() == 0
     assert contamination(documents(spark, []), benchmark).count() == 0
+
+
+def test_text_in_another_language_is_never_embedded():
+    index = ItemIndex([prose(n, 20).split() for n in range(50)], max_edit_rate=0.2, recall=0.9, seed=0)
+    foreign = _pair_hashes(index._coded(["foreign"] * 100))
+    assert not foreign.any() and not any(len(table.possible_starts(foreign)) for table in index.tables)
