@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from deskspark.functions.literals import literal_array, literal_list
 from deskspark.llm.license_templates import TEMPLATES
-from deskspark.llm.texts import shingles, texts_of, using
+from deskspark.llm.texts import computed_once, shingles, texts_of, using
 
 # Bounds the templates' bigrams, which are collected and broadcast.
 MAX_TEMPLATE_CHARS = 2_000_000
 
-_COPYRIGHT_STATEMENT = r"(?:copyright[ \t]*(?:\(c\)|©)?|\(c\)|©)[ \t]*\d{4}[^.\n]{0,80}(?=[.\n]|$)"
+_COPYRIGHT_STATEMENT = r"(?:\bcopyright[ \t]*(?:\(c\)|©)?|\(c\)|©)[ \t]*\d{4}[^.\n]{0,80}(?=[.\n]|$)"
 _ROUNDING = 1e-9
 
 
@@ -42,7 +42,8 @@ def scan_licenses(
     sized = passages.select("doc_id", "passage", F.size("bigrams").alias("size"), F.explode("bigrams").alias("bigram"))
     within_bounds = F.col("size").between(F.col("wanted") * ratio, F.col("wanted") / ratio)
     shared = sized.join(F.broadcast(postings), (F.col("bigram") == F.col("known")) & within_bounds)
-    overlaps = shared.groupBy("doc_id", "passage", "size", "template", "license", "wanted").count()
+    overlaps = shared.groupBy("doc_id", "passage", "size", "template", "license", "wanted")
+    overlaps = overlaps.agg(F.count_distinct("bigram").alias("count"))
     matches = overlaps.withColumn("dice", 2 * F.col("count") / (F.col("size") + F.col("wanted")))
 
     merit = F.struct((-F.col("dice")).alias("miss"), (-F.col("wanted")).alias("brevity"), "license", "dice")
@@ -52,10 +53,13 @@ def scan_licenses(
     return docs.select("doc_id").join(found, "doc_id", "left").select("doc_id", "best.license", "best.dice", licenses)
 
 
+def _respelled(text: Column) -> Column:
+    return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+
+
 def _normalised(text: Column) -> Column:
     """Lower case, one spelling of "license", and no copyright statements, whose years and names vary."""
-    lowered = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_replace(lowered, _COPYRIGHT_STATEMENT, " ")
+    return F.regexp_replace(_respelled(text), _COPYRIGHT_STATEMENT, " ")
 
 
 def _bigrams(text: Column) -> Column:
@@ -73,12 +77,17 @@ def _passages(texts: DataFrame, templates: list[list[str]], ratio: float) -> Dat
     """The distinct ``bigrams`` of each whole text, paragraph, line, sentence and run of license-like lines.
 
     A match shares at least ``ratio`` of its template's bigrams, so it must hold one of any set of them that leaves
-    out fewer. The longest serve as that set, and a text without any of them is not taken apart.
+    out fewer. Those with the longest words serve as that set. Texts without such a word, and then texts and passages
+    without such a bigram, go no further.
     """
-    needed = (sorted(bigrams, key=len)[math.ceil(len(bigrams) * ratio) - 1 :] for bigrams in templates)
-    # Exploding a list of one keeps Spark from computing the text again for the filter.
-    normalised = texts.select("doc_id", F.explode(F.array(_normalised(F.col("text")))).alias("text"))
-    suspects = normalised.withColumn("bigrams", _bigrams(F.col("text"))).where(f"exists(bigrams, {_is_among(needed)})")
+    needed = [sorted(one, key=lambda bigram: len(_longest_word(bigram))) for one in templates]
+    needed = [one[math.ceil(len(one) * ratio) - 1 :] for one in needed]
+    telling = literal_array(sorted({_longest_word(bigram) for one in needed for bigram in one}), "string")
+    has_needed = f"exists(bigrams, {_is_among(needed)})"
+    has_word = F.arrays_overlap(F.split(_respelled(F.col("text")), r"[^\p{L}\p{N}]"), telling)
+    worded = texts.withColumn("has_word", computed_once(has_word)).where("has_word")
+    normalised = worded.select("doc_id", computed_once(_normalised(F.col("text"))).alias("text"))
+    suspects = normalised.withColumn("bigrams", _bigrams(F.col("text"))).where(has_needed)
 
     lines = F.transform(
         F.split("text", "\n"), lambda line: F.struct(line.alias("text"), _bigrams(line).alias("bigrams"))
@@ -88,8 +97,12 @@ def _passages(texts: DataFrame, templates: list[list[str]], ratio: float) -> Dat
     cuts = (F.split("text", separator) for separator in (r"\n[^\p{L}\p{N}\n]*\n", "\n", r"\n|[.!?;]\s"))
     passages = F.array_distinct(F.concat(F.array("text"), *cuts, F.split(only_familiar, r"\x00")))
     listed = suspects.withColumn("lines", lines).select("doc_id", F.explode(passages).alias("text"))
-    bigrams = F.explode(F.array(F.array_distinct(_bigrams(F.col("text"))))).alias("bigrams")
-    return listed.distinct().withColumn("passage", F.xxhash64("text")).select("doc_id", "passage", bigrams)
+    bigrams = computed_once(F.array_distinct(_bigrams(F.col("text")))).alias("bigrams")
+    return listed.withColumn("passage", F.xxhash64("text")).select("doc_id", "passage", bigrams).where(has_needed)
+
+
+def _longest_word(bigram: str) -> str:
+    return max(bigram.split(), key=len)
 
 
 def _is_among(lists: Iterable[list[str]]) -> str:
