@@ -32,6 +32,7 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 MAX_VOCABULARY = 1_000_000
 
 _START = -1
+_ID_BYTES = 4
 _MEMO_SIZE = 400_000
 _MEMO_PIECE_LENGTH = 64
 _TABLES = "doc_id bigint, text string, token_ids array<int>, piece_ends array<int>, last_tokens array<int>"
@@ -86,6 +87,10 @@ class Tokenizer:
     def encode_pieces(self, pieces: Sequence[str]) -> np.ndarray:
         return np.frombuffer(b"".join(map(self._encoded.__getitem__, pieces)), np.int32)
 
+    def count_pieces(self, pieces: Sequence[str]) -> int:
+        """How many tokens :meth:`encode_pieces` gives."""
+        return len(b"".join(map(self._encoded.__getitem__, pieces))) // _ID_BYTES
+
     def last_tokens(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
         """The last token in the encoding of each prefix of a piece, going on from those that are ``known``."""
         last, follows = [_START, *known], self._follows

@@ -15,27 +15,34 @@ from deskspark.llm.bpe import Tokenizer
 from deskspark.llm.tasks import map_rows
 from deskspark.llm.texts import texts_of
 
-_CHARS, _TOKENS = 0, 1
+_CHAR_BITS = 32
+_CHARS = (1 << _CHAR_BITS) - 1
 _TREES = "doc_id bigint, text string, n_tokens bigint, tree binary"
 _EDIT = "struct<start: bigint, end: bigint, replacement: string>"
 
 
 class SegmentTree:
-    """Sums of (characters, tokens) in heap order: the root is node 1, and the leaves fill the second half."""
+    """Sums in heap order: the root is node 1, and the leaves fill the second half.
 
-    def __init__(self, sums: np.ndarray):
+    A sum has the characters in its lower 32 bits and the tokens above them, so that one addition updates both.
+    """
+
+    def __init__(self, sums: list[int]):
         self.sums = sums
 
     @classmethod
-    def over(cls, leaves) -> "SegmentTree":
+    def over(cls, leaves: list[int]) -> "SegmentTree":
         width = 1 << max(len(leaves) - 1, 0).bit_length()
-        tree = cls(np.zeros((2 * width, 2), "<i4"))
-        tree.replace(0, width, leaves)
+        tree = cls([0] * (2 * width))
+        tree.replace(0, len(leaves), leaves)
         return tree
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> "SegmentTree":
-        return cls(np.frombuffer(stored, "<i4").reshape(-1, 2).copy())
+        return cls(np.frombuffer(stored, "<i8").tolist())
+
+    def to_bytes(self) -> bytes:
+        return np.array(self.sums, "<i8").tobytes()
 
     @property
     def width(self) -> int:
@@ -43,30 +50,29 @@ class SegmentTree:
 
     @property
     def n_tokens(self) -> int:
-        return self.sums.item(1, _TOKENS)
+        return self.sums[1] >> _CHAR_BITS
 
     def locate(self, offset: int) -> tuple[int, int]:
         """The leaf that holds a character, and the offset at which that leaf starts."""
-        node, start, width = 1, 0, self.width
+        node, start, sums, width = 1, 0, self.sums, self.width
         while node < width:
             node *= 2
-            if offset >= start + (left := self.sums.item(node, _CHARS)):
-                node, start = node + 1, start + left
+            if offset >= (middle := start + (sums[node] & _CHARS)):
+                node, start = node + 1, middle
         return node - width, start
 
-    def replace(self, first: int, stop: int, leaves) -> None:
+    def replace(self, first: int, stop: int, leaves: list[int]) -> None:
         """Put new leaves in the place of those from ``first`` to ``stop``. The tree is regrown if they are more."""
-        low, high = first + self.width, stop + self.width
-        leaves = np.array(leaves, "<i4").reshape(-1, 2)
+        sums, width = self.sums, self.width
+        low, high = first + width, stop + width
         if len(leaves) > stop - first:
-            spliced = np.concatenate([self.sums[self.width : low], leaves, self.sums[high:]])
-            self.sums = SegmentTree.over(spliced[spliced[:, _CHARS] > 0]).sums
+            self.sums = SegmentTree.over([leaf for leaf in sums[width:low] + leaves + sums[high:] if leaf]).sums
             return
-        self.sums[low:high] = 0
-        self.sums[low : low + len(leaves)] = leaves
+        sums[low:high] = leaves + [0] * (stop - first - len(leaves))
         while low > 1:
             low, high = low // 2, (high + 1) // 2
-            self.sums[low:high] = self.sums[2 * low : 2 * high : 2] + self.sums[2 * low + 1 : 2 * high : 2]
+            for node in range(low, high):
+                sums[node] = sums[2 * node] + sums[2 * node + 1]
 
 
 def count_trees(docs: DataFrame, tokenizer: Tokenizer, leaf_pieces: int = 16) -> DataFrame:
@@ -78,7 +84,7 @@ def count_trees(docs: DataFrame, tokenizer: Tokenizer, leaf_pieces: int = 16) ->
 
     def plant(doc_id: int, text: str) -> tuple:
         tree = SegmentTree.over(_leaves(shared.value, shared.value.split(text), leaf_pieces))
-        return doc_id, text, tree.n_tokens, tree.sums.tobytes()
+        return doc_id, text, tree.n_tokens, tree.to_bytes()
 
     return map_rows(texts_of(docs), plant, _TREES)
 
@@ -109,14 +115,14 @@ def apply_edits(trees: DataFrame, tokenizer: Tokenizer, leaf_pieces: int = 16) -
         for start, end, replacement in reversed(valid):
             text = text[:start] + replacement + text[end:]
             reencoded += _recount(tree, shared.value, text, start, end, len(replacement), leaf_pieces)
-        return doc_id, text, tree.n_tokens, tree.sums.tobytes(), before, len(valid), reencoded
+        return doc_id, text, tree.n_tokens, tree.to_bytes(), before, len(valid), reencoded
 
     given = trees.select("doc_id", "text", "tree", F.sort_array(F.col("edits").cast(f"array<{_EDIT}>")))
     return map_rows(given, edit, f"{_TREES}, n_tokens_before bigint, n_edits int, n_reencoded bigint")
 
 
-def _leaves(tokenizer: Tokenizer, pieces: list[str], leaf_pieces: int) -> list[tuple[int, int]]:
-    return [(len("".join(run)), len(tokenizer.encode_pieces(run))) for run in batched(pieces, leaf_pieces)]
+def _leaves(tokenizer: Tokenizer, pieces: list[str], leaf_pieces: int) -> list[int]:
+    return [len("".join(run)) + (tokenizer.count_pieces(run) << _CHAR_BITS) for run in batched(pieces, leaf_pieces)]
 
 
 def _applicable(edits: list[dict | None], length: int) -> list[tuple[int, int, str]]:

@@ -29,7 +29,7 @@ def test_counts_stay_exact_through_generations_of_edits(spark, tokenizer, librar
         trees = materialize(apply_edits(with_edits(trees, small_frame(spark, edits, EDITS)), tokenizer, leaf_pieces=2))
         rows = records(trees, "doc_id")
         assert [(row["text"], row["n_tokens"]) for row in rows] == [(new, len(library_encode(new))) for new in texts]
-    for sums in (SegmentTree.from_bytes(row["tree"]).sums for row in rows):
+    for sums in (np.array(SegmentTree.from_bytes(row["tree"]).sums) for row in rows):
         assert np.array_equal(sums[1 : len(sums) // 2], sums[2::2] + sums[3::2])
 
 
