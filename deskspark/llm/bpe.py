@@ -7,10 +7,11 @@ stored for each prefix, an encoding is read off backwards, and a changed text ke
 
 import base64
 import os
+import pickle
 from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -70,7 +71,7 @@ class Tokenizer:
         self._follows, self._encoded = _Memo(self._can_follow), _Memo(self._encode_piece)
 
     def __reduce__(self):
-        return Tokenizer, (self.ranks, self.pattern.pattern, self.lookahead)
+        return _restore, (pickle.dumps((self.ranks, self.pattern.pattern, self.lookahead)),)
 
     @classmethod
     def load(cls, name: str = MULTILINGUAL_RANKS, folder: str | None = None) -> "Tokenizer":
@@ -152,6 +153,12 @@ class Tokenizer:
         return parts == tokens
 
 
+@lru_cache(1)
+def _restore(definition: bytes) -> Tokenizer:
+    """Spark drops a worker's broadcasts whenever it gives the worker another step. This keeps the memos filled."""
+    return Tokenizer(*pickle.loads(definition))
+
+
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Per row, ``doc_id`` and ``token_ids``.
 

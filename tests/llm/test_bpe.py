@@ -1,4 +1,5 @@
 import hashlib
+import pickle
 import random
 
 import pyarrow.parquet as pq
@@ -40,6 +41,17 @@ def test_ranks_that_no_training_would_give():
         assert bpe.Tokenizer(ranks).encode(text).tolist() == library.encode_ordinary(text)
 
 
+def test_a_process_keeps_its_tokenizer_until_another_arrives(tokenizer):
+    def received(sent: bpe.Tokenizer) -> bpe.Tokenizer:
+        return pickle.loads(pickle.dumps(sent))
+
+    assert received(tokenizer) is received(tokenizer)
+    bytes_only = bpe.Tokenizer({bytes([byte]): byte for byte in range(256)})
+    assert received(bytes_only).encode("the").tolist() == list(b"the")
+    assert received(bpe.Tokenizer(tokenizer.ranks, pattern="(?s).")).split("the") == list("the")
+    assert received(tokenizer).encode("the").tolist() == [tokenizer.ranks[b"the"]]
+
+
 def test_odd_documents_make_the_round_trip(spark, tokenizer, library_encode):
     docs = documents(spark, ODD_TEXTS, [0, 1, 2, 3, 4, 5, None, None])
     rows = records(bpe.decode_documents(bpe.encode_documents(docs, tokenizer), tokenizer), "doc_id")
