@@ -40,9 +40,15 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Whole words, and stems written with a closing ``*``. They are numbered from 1."""
+    """Whole words, and stems written with a closing ``*``. They are numbered from 1.
+
+    Terms after the first ``proven`` ones may owe their place to chance. One that n clean words lack may still make up
+    3 / n of clean text (the rule of three), so in a long text they count only beyond that ``chance_rate``.
+    """
 
     terms: tuple[str, ...]
+    proven: int = 0
+    chance_rate: float = 0.0
 
     @cached_property
     def _numbers(self) -> dict[str, int]:
@@ -53,7 +59,7 @@ class Vocabulary:
         return frozenset(term[: _STEM_LENGTHS[0]] for term in self.terms)
 
     def count(self, text: str) -> tuple[list[int], list[int]]:
-        """The numbers of a text's terms, ascending, and how often each occurs.
+        """The numbers of a text's terms, ascending, and how often each occurs beyond chance.
 
         Other words are counted to the power of two below, which lets texts of like length share a vector.
         """
@@ -63,6 +69,8 @@ class Vocabulary:
             numbers = [self._numbers[term] for term in _terms_of({word}) if term in self._numbers]
             counts.update(numbers)
             others -= bool(numbers)
+        if by_chance := int(len(words) * self.chance_rate):
+            counts -= Counter({number: by_chance for number in counts if number > self.proven})
         if others:
             counts[_OTHER_WORDS] = 1 << others.bit_length() - 1
         return sorted(counts), [counts[number] for number in sorted(counts)]
@@ -189,7 +197,12 @@ def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, max_terms
     apart = _log_likelihood(toxic, clean) + _log_likelihood(n_toxic - toxic, n_clean - clean)
     gain = apart - _log_likelihood(F.lit(n_toxic), F.lit(n_clean))
     telling = tallies.where((toxic * n_clean >= _MIN_LIFT * clean * n_toxic) & (gain >= math.log(n_examples)))
-    return Vocabulary(tuple(row.term for row in telling.orderBy(gain.desc(), "term").limit(max_terms).collect()))
+    best = telling.select("term", gain.alias("gain")).orderBy(F.desc("gain"), "term").limit(max_terms).collect()
+    lengths = map_rows(examples.where("toxic = 0").select("text"), lambda text: (len(words_of(text)),), "words bigint")
+    clean_words = lengths.agg(F.sum("words")).first()[0]
+    # The more words were tried, the greater the gain that one of them reaches by luck.
+    proven = sum(row.gain >= math.log(n_examples * (clean_words or 1)) for row in best)
+    return Vocabulary(tuple(row.term for row in best), proven, 3 / clean_words if clean_words else 0.0)
 
 
 def _log_likelihood(toxic: Column, clean: Column) -> Column:
