@@ -90,7 +90,8 @@ def hamming_links(distinct: DataFrame, max_distance: int, segments: int = 2, til
     near = F.filter(
         "members", lambda other: F.bit_count(other.bitwiseXOR(F.col("fingerprint"))).between(1, max_distance)
     )
-    fetched = lookups.join(table, "key").where(F.col("members") != F.array("fingerprint"))
+    # Spark sizes the lookups by the fingerprints that they come from, and would broadcast dozens of times as much.
+    fetched = lookups.join(table.hint("merge"), "key").where(F.col("members") != F.array("fingerprint"))
     matches = fetched.select("fingerprint", near.alias("near"))
     ship_package(distinct.sparkSession)
     links = materialize(matches.mapInArrow(_forests, "source bigint, target bigint").distinct())

@@ -6,6 +6,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from deskspark.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
+from deskspark.operators.staging import materialize
 from deskspark.sources.tables import small_frame
 from tests.llm.corpus import documents, prose
 from tests.support import column, records
@@ -62,3 +63,16 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
+
+
+def test_lookups_and_hash_tables_are_never_broadcast(spark, monkeypatch):
+    plans = []
+
+    def note_plan(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr("deskspark.llm.simhash.materialize", note_plan)
+    drop_near_duplicates(documents(spark, [prose(n, 30) for n in range(20)]))
+    (lookup,) = (plan for plan in plans if "_forests" in plan)
+    assert "Broadcast" not in lookup
