@@ -53,7 +53,7 @@ def near_duplicate_groups(
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("linked_id"))
     named = distinct.join(linked.drop("first_id").join(materialize(smallest), "component"), "fingerprint", "left")
     groups = materialize(named.select("fingerprint", F.least("linked_id", "first_id").alias("component_id")))
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(groups.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:

@@ -76,3 +76,8 @@ def test_lookups_and_hash_tables_are_never_broadcast(spark, monkeypatch):
     drop_near_duplicates(documents(spark, [prose(n, 30) for n in range(20)]))
     (lookup,) = (plan for plan in plans if "_forests" in plan)
     assert "Broadcast" not in lookup
+
+
+def test_groups_reach_their_documents_without_a_broadcast(spark):
+    groups = near_duplicate_groups(documents(spark, [prose(n, 30) for n in range(20)]))
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
