@@ -55,15 +55,19 @@ FORMAT_RULES = (
 RULES = BASE_RULES + FORMAT_RULES
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None, whole_matches: bool = False
+) -> DataFrame:
     """Per row, ``doc_id`` and its ``spans`` of ``kind``, ``start`` and exclusive ``end``, in code points.
 
+    A span covers the secret, or with ``whole_matches`` all that its rule matched, such as ``token=`` before it.
     Spans are ordered by start and then by rule; those of different rules may overlap. ``index`` is a stored
     :func:`trigram_index` of the same documents; without one, just the rules' trigrams are indexed. A null or empty
     text has no spans. Repeated rows and null ids are scanned like any other, and other columns are ignored.
     """
     spans = F.transform("spans", lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
-    return _scanned(docs.select("doc_id", "text"), rules, index).select("row.doc_id", spans.alias("spans"))
+    scanned = _scanned(docs.select("doc_id", "text"), rules, index, whole_matches)
+    return scanned.select("row.doc_id", spans.alias("spans"))
 
 
 def redact_secrets(
@@ -83,7 +87,7 @@ def redact_secrets(
     return scanned.select(*(redacted.alias(n) if n == "text" else F.col("row")[n].alias(n) for n in docs.columns))
 
 
-def _scanned(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
+def _scanned(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None, whole_matches: bool = False) -> DataFrame:
     """Each ``row`` of the documents, as a struct, with its sorted ``spans``."""
     queries = [trigram_query(rule.pattern) for rule in rules]
     if index is None:
@@ -95,21 +99,22 @@ def _scanned(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) ->
     for number, (rule, query) in enumerate(zip(rules, queries)):
         listed = F.lit(True) if query == EVERY_TEXT else F.col("candidates")[number].bitwiseAND(F.col("bit")) != 0
         matched = F.when(listed, text.rlike(rule.pattern))
-        verified.append(F.when(matched, _spans(text, rule, number)).otherwise(F.expr(_NO_SPANS)))
+        verified.append(F.when(matched, _spans(text, rule, number, whole_matches)).otherwise(F.expr(_NO_SPANS)))
     return rows.select("row", computed_once(F.sort_array(F.concat(F.expr(_NO_SPANS), *verified))).alias("spans"))
 
 
-def _spans(text: Column, rule: Rule, number: int) -> Column:
+def _spans(text: Column, rule: Rule, number: int, whole_matches: bool) -> Column:
     """A rule's secrets in a text. The lengths of the matches and of the gaps between them add up to the offsets."""
     matches, secrets = (F.regexp_extract_all(text, F.lit(rule.pattern), group) for group in (0, rule.group))
     strides = F.zip_with(F.split(text, rule.pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
 
-    def span(end: Column, secret: Column) -> Column:
-        start = (end - F.length(secret)).alias("start")
+    def span(end: Column, covered: Column) -> Column:
+        start = (end - F.length(covered)).alias("start")
         return F.struct(start, F.lit(number).alias("rule"), end.alias("end"), F.lit(rule.kind).alias("kind"))
 
-    spans = F.zip_with(_running(strides, lambda a, b: a + b), secrets, span)
-    return F.filter(spans, lambda found: found["end"] - found["start"] >= rule.min_length)
+    spans = F.zip_with(_running(strides, lambda a, b: a + b), matches if whole_matches else secrets, span)
+    kept = F.zip_with(spans, secrets, lambda found, secret: F.when(F.length(secret) >= rule.min_length, found))
+    return F.filter(kept, lambda found: found.isNotNull())
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

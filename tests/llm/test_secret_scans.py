@@ -86,8 +86,14 @@ def test_overlapping_secrets_get_one_mask(spark):
 
 def test_the_job_counts_and_digests_the_base_kinds(spark, tmp_path):
     documents(spark, [f"token={HEX} xoxb-0123456789", None]).write.parquet(str(tmp_path / "documents.parquet"))
-    base = "assign:6:30,hex:6:30"
+    base = "assign:0:30,hex:6:30"
     assert [tuple(row.values()) for row in records(secret_findings(spark, str(tmp_path)), "doc_id")] == [
         (0, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},slack_token:31:46"),
         (1, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
     ]
+
+
+def test_a_whole_match_starts_at_its_keyword_but_only_its_value_counts_for_length(spark):
+    docs = documents(spark, ["🙂 Password = 'abcdef'", "password = abcde"])
+    found = column(find_secrets(docs, whole_matches=True), "spans", "doc_id")
+    assert found == [[{"kind": "assign", "start": 2, "end": 20}], []]
