@@ -54,3 +54,22 @@ def test_histograms_are_exactly_the_same_however_the_rows_are_dealt():
         return rows.histograms(rows.route([]), np.arange(3), gradients)
 
     assert np.array_equal(roots(np.arange(1200)), sum(roots(np.arange(first, 1200, 3)) for first in range(3)))
+
+
+def test_histograms_of_many_tasks_stay_on_the_executors_and_give_the_same_trees(spark, data, received, monkeypatch):
+    settings = BoostingSettings(rounds=7, depth=3)
+    expected = data.fit(settings).model.to_dict()
+    from_two_tasks, collect, deal = sum(received), RDD.collect, tuning.to_blocks
+    received.clear()
+
+    def lose_cache_and_collect(rows):
+        if len(received) in (3, 8):
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+        return collect(rows)
+
+    monkeypatch.setattr(RDD, "collect", lose_cache_and_collect)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    monkeypatch.setattr("deskspark.models.boosting.to_blocks", lambda rows, size: deal(rows, size, task_rows=100))
+    assert data.fit(settings).model.to_dict() == expected
+    assert sum(received) < from_two_tasks / 20
