@@ -56,6 +56,22 @@ def test_histograms_are_exactly_the_same_however_the_rows_are_dealt():
     assert np.array_equal(roots(np.arange(1200)), sum(roots(np.arange(first, 1200, 3)) for first in range(3)))
 
 
+def test_tuning_bounds_the_margins_that_it_keeps_and_scores_the_same(spark, data, monkeypatch):
+    candidates = [BoostingSettings(rounds=18, depth=depth, learning_rate=0.5, patience=2) for depth in (1, 2)]
+    validation = tuning.CrossValidation(data, TuningSettings(sample_size=200, folds=2), bins=8)
+    expected, watched, add_up = validation.scores(candidates), [], CachedBlocks.sum
+
+    def count_fits(blocks, measure):
+        watched.append(len(losses := add_up(blocks, measure)))
+        return losses
+
+    monkeypatch.setattr(CachedBlocks, "sum", count_fits)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(tuning, "_MARGINS_PER_CORE", data.validation_size * len(data.labels))
+    assert validation.scores(candidates) == expected
+    assert max(watched) == 2
+
+
 def test_histograms_of_many_tasks_stay_on_the_executors_and_give_the_same_trees(spark, data, received, monkeypatch):
     settings = BoostingSettings(rounds=7, depth=3)
     expected = data.fit(settings).model.to_dict()
