@@ -89,3 +89,13 @@ def test_histograms_of_many_tasks_stay_on_the_executors_and_give_the_same_trees(
     monkeypatch.setattr("deskspark.models.boosting.to_blocks", lambda rows, size: deal(rows, size, task_rows=100))
     assert data.fit(settings).model.to_dict() == expected
     assert sum(received) < from_two_tasks / 20
+
+
+def test_the_driver_gets_one_network_per_epoch_however_many_shards_train(data, received, monkeypatch):
+    settings = NetworkSettings(hidden=(64,), batch_size=8, local_steps=3, shards=6, epochs=1)
+    unwatched = replace(data, examples=data.training, validation_size=0)
+    model = unwatched.fit(settings).model
+    with_moments = 3 * sum(layer.nbytes for layer in model.layers)
+    assert sum(received) < 1.5 * with_moments
+    monkeypatch.setattr("deskspark.models.states._MAX_COLLECTED_TASKS", 1000)
+    assert unwatched.fit(settings).model.to_dict() == model.to_dict()
