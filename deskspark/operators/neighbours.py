@@ -3,10 +3,15 @@
 Two vectors fall on the same side of a random hyperplane with a chance that follows from their angle. The table's size
 sets the hyperplanes per hash table, and that chance at the lowest wanted cosine sets the number of tables. Buckets are
 searched exactly, crowded ones in tiles, so every pair is found with at least the chance asked for, and runs repeat.
+
+Many vectors need dozens of tables, and each would shuffle them all. They are instead shuffled a few times, into large
+cells by the nearest of some random axes (Andoni et al., 2015), and the hash tables are built within each cell's task.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +21,18 @@ from pyspark.sql import functions as F
 
 from deskspark.operators.cosine import best_cells, unit_vectors
 from deskspark.operators.ranking import best_scored, top_k
-from deskspark.operators.staging import fan_out, materialize, materialize_with, spread
+from deskspark.operators.staging import materialize, materialize_with, spread
 from deskspark.session import ship_package
 
 _PAIR_SCHEMA = "id string, neighbour_id string, similarity double"
-_TABLES_PER_PASS = 16
+_MAX_SHUFFLED_TABLES = 8
+_MIN_AXES = 32
+_TILES_PER_CELL = 64
+_TASK_ROWS = 400_000
+_ROWS_AT_ONCE = 16_384
+_SIMULATED_PAIRS = 20_000
+# Of the pairs that may be missed, the share that may be lost between cells. The rest is left to the search within.
+_MISSED_BETWEEN_CELLS = 0.75
 
 
 def hash_layout(size: int, floor: float, recall: float, bucket_rows: int) -> tuple[int, int]:
@@ -30,6 +42,17 @@ def hash_layout(size: int, floor: float, recall: float, bucket_rows: int) -> tup
     return planes, math.ceil(math.log(1 - recall) / math.log1p(-together)) if together < 1 else 1
 
 
+def cell_layout(size: int, floor: float, recall: float, cell_rows: int) -> tuple[int, int, float]:
+    """The axes per table, the tables, and the recall within a cell that together give ``recall`` at ``floor``."""
+    axes, random, met = max(_MIN_AXES, size // (2 * cell_rows)), np.random.default_rng(0), 0
+    for _ in range(_SIMULATED_PAIRS // 100):
+        one, across = random.normal(size=(2, 100, axes))
+        met += np.sum(_largest_side(one) == _largest_side(floor * one + math.sqrt(1 - floor**2) * across))
+    together = (met + 1) / (_SIMULATED_PAIRS + 2)
+    tables = math.ceil(math.log(_MISSED_BETWEEN_CELLS * (1 - recall)) / math.log1p(-together))
+    return axes, tables, (1 - (1 - recall) ** (1 / tables)) / together
+
+
 def approximate_neighbours(
     vectors: DataFrame, k: int, floor: float, recall: float = 0.93, tile_rows: int = 2048
 ) -> DataFrame:
@@ -42,12 +65,14 @@ def approximate_neighbours(
     # Of many equal vectors only the k + 1 lowest ids can be anyone's neighbour, so only they are searched.
     marked = vectors.selectExpr("*", "struct(xxhash64(embedding) AS wide, hash(embedding) AS narrow) AS fingerprint")
     stored, size = materialize_with(top_k(marked, ["fingerprint"], ["id"], k + 1, "copy_no"), F.count("*"))
-    searched, found = spread(stored.select("id", "embedding")), None
     planes, tables = hash_layout(size, floor, recall, tile_rows // 2)
-    for first in range(0, tables, _TABLES_PER_PASS):
-        bucketed = _bucketed(searched, planes, range(first, min(first + _TABLES_PER_PASS, tables)))
-        pairs = _best_in_buckets(bucketed, k, floor, tile_rows)
-        found = materialize(_best(pairs.union(found.select(*pairs.columns)) if found else pairs, k))
+    code, part_rows, within = partial(_sides, planes), tile_rows, None
+    if tables > _MAX_SHUFFLED_TABLES:
+        axes, tables, within = cell_layout(size, floor, recall, _TILES_PER_CELL * tile_rows)
+        code, part_rows = partial(_nearest_axis, axes), 2 * _TILES_PER_CELL * tile_rows
+    bucketed = _bucketed(spread(stored.select("id", "embedding")), code, tables)
+    search = partial(_partners, k=k, floor=floor, recall=within, tile_rows=tile_rows)
+    found = materialize(_best(_best_in_buckets(bucketed, size * tables, part_rows, search), k))
 
     # A copy that was not searched has the same neighbours as the last copy that was.
     last_copies = stored.where(F.col("copy_no") == k + 1).select("fingerprint", "id")
@@ -63,41 +88,98 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
     return best_scored(distinct, "id", "similarity", "neighbour_id", k, "neighbour_rank")
 
 
-def _bucketed(vectors: DataFrame, planes: int, tables: range) -> DataFrame:
-    """Each vector once per table, with the ``bucket`` that the table's number and its hyperplanes give it."""
+def _sides(planes: int, seed: int | list[int], units: np.ndarray) -> np.ndarray:
+    above = units @ np.random.default_rng(seed).normal(size=(units.shape[1], planes)).astype(units.dtype) > 0
+    return above @ (1 << np.arange(planes))
+
+
+def _nearest_axis(axes: int, seed: int, units: np.ndarray) -> np.ndarray:
+    return _largest_side(units @ np.random.default_rng(seed).normal(size=(units.shape[1], axes)))
+
+
+def _largest_side(projections: np.ndarray) -> np.ndarray:
+    return np.hstack([projections, -projections]).argmax(axis=1)
+
+
+def _bucketed(vectors: DataFrame, code: Callable[[int, np.ndarray], np.ndarray], tables: int) -> DataFrame:
+    """Each vector once per table, with the ``bucket`` that the table's number and its ``code`` there give it."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = unit_vectors(batch["embedding"])
-            for table in tables:
-                above = units @ np.random.default_rng(table).normal(size=(units.shape[1], planes)) > 0
-                yield batch.append_column("bucket", pa.array(above @ (1 << np.arange(planes)) + (table << planes)))
+            for table in range(tables):
+                yield batch.append_column("bucket", pa.array(code(table, units) * tables + table))
 
     return vectors.mapInArrow(sign, "id string, embedding array<float>, bucket bigint")
 
 
-def _best_in_buckets(bucketed: DataFrame, k: int, floor: float, tile_rows: int) -> DataFrame:
+def _best_in_buckets(bucketed: DataFrame, size: int, part_rows: int, search: Callable) -> DataFrame:
     """Each vector's best partners per bucket. A crowded bucket is cut into parts, and each two parts make a tile."""
-    crowded = bucketed.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("parts")).where("parts > 1")
+    crowded = bucketed.groupBy("bucket").agg(F.ceil(F.count("*") / part_rows).alias("parts")).where("parts > 1")
     sized = bucketed.join(materialize(crowded), "bucket", "left").fillna(1, "parts")
     met = sized.selectExpr("*", "pmod(xxhash64(id), parts) AS own", "explode(sequence(0, parts - 1)) AS met")
     tiled = met.selectExpr("bucket", "least(own, met) * parts + greatest(own, met) AS tile", "own", "id", "embedding")
 
     def compare(tile: pa.Table) -> pa.Table:
         parts = [tile.filter(pc.equal(tile["own"], part)).sort_by("id") for part in pc.unique(tile["own"])]
-        return pa.concat_tables(_partners(one, other, k, floor) for one, other in zip(parts, reversed(parts)))
+        return pa.concat_tables(search(one, other) for one, other in zip(parts, reversed(parts)))
+
+    tasks = max(int(bucketed.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // _TASK_ROWS)
+    return tiled.repartition(tasks, "bucket", "tile").groupBy("bucket", "tile").applyInArrow(compare, _PAIR_SCHEMA)
 
-    return fan_out(tiled, "bucket", "tile").groupBy("bucket", "tile").applyInArrow(compare, _PAIR_SCHEMA)
 
+def _partners(
+    seekers: pa.Table, others: pa.Table, k: int, floor: float, recall: float | None, tile_rows: int
+) -> pa.Table:
+    """Partners are picked in single precision, and their similarity is then computed exactly.
 
-def _partners(seekers: pa.Table, others: pa.Table, k: int, floor: float) -> pa.Table:
-    """Partners are picked in single precision, and their similarity is then computed exactly."""
-    left, right = unit_vectors(seekers["embedding"]), unit_vectors(others["embedding"])
-    rough = left.astype(np.float32) @ right.T.astype(np.float32)
-    close = rough >= floor - 1e-5
-    if seekers is others:
-        np.fill_diagonal(close, False)
-    rows, columns = best_cells(rough, close, k)
-    exact = np.einsum("ij,ij->i", left[rows], right[columns])
+    Without a ``recall``, or among few vectors, all pairs are compared.
+    """
+    left = _rough_units(seekers)
+    right = left if seekers is others else _rough_units(others)
+    hashed = recall is not None and len(right) > tile_rows
+    planes, tables = hash_layout(len(right), floor, recall, max(tile_rows // 4, 1)) if hashed else (0, 1)
+    found, held = [np.empty((3, 0), np.int64)], 0
+    for table in range(1, tables + 1):
+        code = partial(_sides, planes, [seekers["bucket"][0].as_py(), table])
+        for rows, columns in _tiles(code(left), code(right), tile_rows):
+            rough = left[rows] @ right[columns].T
+            close = rough >= floor - 1e-5
+            if seekers is others and rows[0] == columns[0]:
+                np.fill_diagonal(close, False)
+            cells = best_cells(rough, close, k)
+            found.append(np.stack([rows[cells[0]], columns[cells[1]], np.rint(rough[cells] * 1e6).astype(np.int64)]))
+            if (held := held + len(cells[0])) > k * len(left):
+                found, held = [_leading(np.hstack(found), k)], 0
+    rows, columns, _ = _leading(np.hstack(found), k)
+    exact = np.empty(len(rows))
+    for start in range(0, len(rows), _ROWS_AT_ONCE):
+        some = slice(start, start + _ROWS_AT_ONCE)
+        ends = seekers["embedding"].take(rows[some]), others["embedding"].take(columns[some])
+        exact[some] = np.einsum("ij,ij->i", *map(unit_vectors, ends))
     pairs = {"id": seekers["id"].take(rows), "neighbour_id": others["id"].take(columns), "similarity": exact}
     return pa.table(pairs).filter(exact.round(6) >= floor)
+
+
+def _rough_units(vectors: pa.Table) -> np.ndarray:
+    batches = vectors.to_batches(_ROWS_AT_ONCE)
+    return np.concatenate([unit_vectors(batch["embedding"]).astype(np.float32) for batch in batches])
+
+
+def _tiles(left: np.ndarray, right: np.ndarray, tile_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of equal codes on either side, in ascending runs of at most ``tile_rows``."""
+
+    def runs(codes: np.ndarray) -> dict[int, list[np.ndarray]]:
+        order = np.argsort(codes, kind="stable")
+        groups = np.split(order, np.flatnonzero(np.diff(codes[order])) + 1)
+        return {codes[one[0]]: [one[at : at + tile_rows] for at in range(0, len(one), tile_rows)] for one in groups}
+
+    held = runs(right)
+    return (tile for code, asking in runs(left).items() for tile in product(asking, held.get(code, ())))
+
+
+def _leading(found: np.ndarray, k: int) -> np.ndarray:
+    """Of stacked rows, columns and scores, each row's ``k`` best distinct columns; ties go to the left."""
+    distinct = found[:, np.unique(found[0] << 32 | found[1], return_index=True)[1]]
+    ranked = distinct[:, np.argsort((distinct[0] << 32) - distinct[2], kind="stable")]
+    return ranked[:, np.arange(ranked.shape[1]) - np.searchsorted(ranked[0], ranked[0]) < k]

@@ -9,6 +9,7 @@ import pytest
 
 from deskspark.models.blocks import to_lists
 from deskspark.models.sentences import TextModel
+from deskspark.operators import neighbours
 from deskspark.operators.cosine import nearest
 from deskspark.operators.neighbours import approximate_neighbours
 from deskspark.plans.retrieval.drafts import INSTRUCTION, draft_resolutions
@@ -93,6 +94,19 @@ def test_rare_pairs_just_above_the_floor_are_found_among_many_vectors(spark, tmp
     assert len(found & {(name(number), name(number ^ 1)) for number in range(400)}) >= 0.85 * 400
 
 
+def test_vectors_are_shuffled_a_few_times_however_many_hash_tables_they_need(spark, monkeypatch):
+    vectors, shuffled, search = clustered(4000, 500), [], neighbours._best_in_buckets
+
+    def count_and_search(bucketed, *options):
+        shuffled.append(bucketed.count())
+        return search(bucketed, *options)
+
+    monkeypatch.setattr(neighbours, "_best_in_buckets", count_and_search)
+    found = found_pairs(approximate_neighbours(vector_frame(spark, vectors), 5, 0.8, tile_rows=32))
+    assert sum(shuffled) <= 8 * len(vectors)
+    assert len(found & (truth := true_pairs(vectors))) >= 0.93 * len(truth)
+
+
 def test_a_backfilled_case_is_found_by_semantic_search(spark, data_root, tmp_path, monkeypatch):
     monkeypatch.setenv("DESKSPARK__DATA__ROOT", str(tmp_path / "lake"))
     subjects = {"given": "sync fails", "lacking": "invoice is wrong", "unusable": "cannot log in", "wordless": None}
