@@ -1,5 +1,7 @@
 """A stock MLlib model on the same features, as a yardstick for the boosted and neural classifiers."""
 
+import math
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +14,21 @@ from deskspark.models.registry import new_run_name
 from deskspark.plans.training.classifiers import snapshot_trainer
 from deskspark.sources.lake import write_document
 
+_MAX_TASK_CELLS = 25_000_000
+
 
 def fit_forest(data: TrainingData, trees: int = 40, depth: int = 12, seed: int = 42) -> RandomForestClassificationModel:
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
-    return forest.fit(with_vectors(data.training, data.encoder.width))
+    return forest.fit(with_vectors(_in_bounded_partitions(data), data.encoder.width))
+
+
+def _in_bounded_partitions(data: TrainingData) -> DataFrame:
+    """MLlib caches every input of every row, many times the size of the sparse files that the splits are cut from."""
+    rows, needed = data.training, math.ceil(data.training_size * data.encoder.width / _MAX_TASK_CELLS)
+    if needed <= 1:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(math.ceil(needed / cores) * cores, "row_no").sortWithinPartitions("row_no")
 
 
 def forest_predictions(forest: RandomForestClassificationModel, data: TrainingData) -> DataFrame:

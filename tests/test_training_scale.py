@@ -99,3 +99,11 @@ def test_the_driver_gets_one_network_per_epoch_however_many_shards_train(data, r
     assert sum(received) < 1.5 * with_moments
     monkeypatch.setattr("deskspark.models.states._MAX_COLLECTED_TASKS", 1000)
     assert unwatched.fit(settings).model.to_dict() == model.to_dict()
+
+
+def test_a_forest_task_gets_a_bounded_number_of_inputs(data, monkeypatch):
+    monkeypatch.setattr(baseline, "_MAX_TASK_CELLS", 100 * WIDTH)
+    monkeypatch.setattr(baseline.RandomForestClassifier, "fit", lambda _, rows: rows)
+    given = baseline.fit_forest(replace(data, examples=data.examples.coalesce(1)))
+    sizes = [size for _, size in given.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == data.training_size and max(sizes) < 150
