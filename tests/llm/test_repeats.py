@@ -4,7 +4,7 @@ from itertools import groupby
 
 import pytest
 
-from deskspark.llm.doubling import name_runs
+from deskspark.llm.doubling import _pair_up, name_runs
 from deskspark.llm.repeats import remove_repeats
 from deskspark.sources.tables import small_frame
 from tests.llm.corpus import documents, prose
@@ -81,3 +81,12 @@ def test_passages_around_the_threshold_and_odd_rows(spark, monkeypatch):
 def test_nothing_to_remove(spark):
     assert removed(documents(spark, [prose(1, 200)])) == [(0, prose(1, 200).encode())]
     assert removed(documents(spark, [])) == []
+
+
+def test_ranks_are_paired_across_batches_without_a_join(spark, many_partitions):
+    places = [place for place in range(120) if place % 7]
+    rows = [(sequence, place, 0, 4, 1, 1000 * sequence + place) for sequence in range(20) for place in places]
+    schema = "sequence int, place int, size int, longest int, copies int, rank bigint"
+    pairs = _pair_up(small_frame(spark, rows, schema), 2).select("left", "right")
+    assert sorted(pairs.collect()) == [(row[-1], row[-1] + 2) for row in rows if row[1] + 2 in places]
+    assert "Join" not in pairs._jdf.queryExecution().executedPlan().toString()
