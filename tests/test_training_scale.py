@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from deskspark.features.hashing import HashedTextEncoder
 from deskspark.models import tuning
-from deskspark.models.blocks import Block, CachedBlocks
+from deskspark.models.blocks import Block, CachedBlocks, to_blocks
 from deskspark.models.classifier import TrainingData
 from deskspark.models.trees import BinnedRows, Cuts
 from deskspark.plans.training import baseline
+from deskspark.session import ship_package
 from deskspark.settings import BoostingSettings, NetworkSettings, TuningSettings
 from deskspark.sources.tables import small_frame
 
@@ -107,3 +108,15 @@ def test_a_forest_task_gets_a_bounded_number_of_inputs(data, monkeypatch):
     given = baseline.fit_forest(replace(data, examples=data.examples.coalesce(1)))
     sizes = [size for _, size in given.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == data.training_size and max(sizes) < 150
+
+
+@pytest.mark.parametrize("batch_rows", [7, 10_000])
+def test_blocks_are_full_whatever_the_size_of_arrow_batches(spark, data, set_conf, monkeypatch, batch_rows):
+    ship_package(spark)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    tasks = to_blocks(data.examples, len(POINTS), task_rows=50).glom().collect()
+    assert {training.size + validation.size for pairs in tasks for training, validation in pairs[:-1]} == {250}
+    blocks = [block for pairs in tasks for pair in pairs for block in pair]
+    assert sorted(key for block in blocks for key in block.keys) == list(range(len(POINTS)))
+    assert all(np.array_equal(block.values, POINTS[block.keys].ravel()) for block in blocks)
