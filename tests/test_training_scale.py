@@ -120,3 +120,27 @@ def test_blocks_are_full_whatever_the_size_of_arrow_batches(spark, data, set_con
     blocks = [block for pairs in tasks for pair in pairs for block in pair]
     assert sorted(key for block in blocks for key in block.keys) == list(range(len(POINTS)))
     assert all(np.array_equal(block.values, POINTS[block.keys].ravel()) for block in blocks)
+
+
+def test_tuning_keeps_small_blocks_and_hands_a_stopped_fits_place_on(spark, data, monkeypatch):
+    candidates = [BoostingSettings(rounds=rounds, depth=1, patience=99) for rounds in (80, 16, 32)]
+    validation = tuning.CrossValidation(data, TuningSettings(sample_size=200, folds=2), bins=8)
+    expected, watched, sizes, add_up = validation.fits(candidates), [], [], CachedBlocks.sum
+
+    def note_sizes_and_lose_cache(blocks, measure):
+        watched.append(len(losses := add_up(blocks, measure)))
+        with blocks.measured(lambda _, state: sum(one[0].size for one in state.values())) as margins:
+            sizes.extend(margins.collect())
+        if len(watched) == 3:
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+        return losses
+
+    monkeypatch.setattr(CachedBlocks, "sum", note_sizes_and_lose_cache)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    monkeypatch.setattr(tuning, "_MARGINS_PER_CORE", data.validation_size * len(data.labels))
+    monkeypatch.setattr(tuning, "_MARGINS_PER_BLOCK", 300)
+    monkeypatch.setattr(tuning, "_TURNS_PER_CHECKPOINT", 2)
+    fits = validation.fits(candidates)
+    assert [(fit.scores, fit.improvements) for fit in fits] == [(fit.scores, fit.improvements) for fit in expected]
+    assert watched == [3, 3, 3, 3, 3, 1] and max(sizes) <= 300
