@@ -144,3 +144,11 @@ def test_tuning_keeps_small_blocks_and_hands_a_stopped_fits_place_on(spark, data
     fits = validation.fits(candidates)
     assert [(fit.scores, fit.improvements) for fit in fits] == [(fit.scores, fit.improvements) for fit in expected]
     assert watched == [3, 3, 3, 3, 3, 1] and max(sizes) <= 300
+
+
+def test_a_small_training_set_stops_sending_histograms_to_the_driver(data, received, monkeypatch):
+    settings = BoostingSettings(rounds=14, depth=6)
+    model = data.fit(settings).model.to_dict()
+    assert sum(received) < 13_000_000
+    monkeypatch.setattr("deskspark.models.states._MAX_COLLECTED_BYTES", np.inf)
+    assert data.fit(settings).model.to_dict() == model
