@@ -152,3 +152,11 @@ def test_a_small_training_set_stops_sending_histograms_to_the_driver(data, recei
     assert sum(received) < 13_000_000
     monkeypatch.setattr("deskspark.models.states._MAX_COLLECTED_BYTES", np.inf)
     assert data.fit(settings).model.to_dict() == model
+
+
+def test_the_optimizers_moments_never_reach_the_driver(data, received, monkeypatch):
+    settings = NetworkSettings(hidden=(64,), batch_size=64, local_steps=2, shards=3, epochs=2)
+    model = data.fit(settings).model
+    assert sum(received) < (settings.epochs + 2) * sum(layer.nbytes for layer in model.layers)
+    monkeypatch.setattr("deskspark.models.states._MAX_COLLECTED_TASKS", 1000)
+    assert data.fit(settings).model.to_dict() == model.to_dict()
