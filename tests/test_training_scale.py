@@ -160,3 +160,10 @@ def test_the_optimizers_moments_never_reach_the_driver(data, received, monkeypat
     assert sum(received) < (settings.epochs + 2) * sum(layer.nbytes for layer in model.layers)
     monkeypatch.setattr("deskspark.models.states._MAX_COLLECTED_TASKS", 1000)
     assert data.fit(settings).model.to_dict() == model.to_dict()
+
+
+def test_without_validation_rows_the_driver_gets_only_the_last_network(data, received):
+    settings = NetworkSettings(hidden=(64,), batch_size=64, local_steps=2, shards=3, epochs=3)
+    model = replace(data, examples=data.training, validation_size=0).fit(settings).model
+    assert sum(received) < 2 * sum(layer.nbytes for layer in model.layers)
+    assert data.fit(settings).model.to_dict() == model.to_dict()
