@@ -14,7 +14,7 @@ from deskspark.models.blocks import Block, CachedBlocks, to_blocks
 from deskspark.models.classifier import TrainingData
 from deskspark.models.trees import BinnedRows, Cuts
 from deskspark.plans.training import baseline
-from deskspark.session import ship_package
+from deskspark.session import concurrently, ship_package
 from deskspark.settings import BoostingSettings, NetworkSettings, TuningSettings
 from deskspark.sources.tables import small_frame
 
@@ -167,3 +167,10 @@ def test_without_validation_rows_the_driver_gets_only_the_last_network(data, rec
     model = replace(data, examples=data.training, validation_size=0).fit(settings).model
     assert sum(received) < 2 * sum(layer.nbytes for layer in model.layers)
     assert data.fit(settings).model.to_dict() == model.to_dict()
+
+
+def test_small_serving_models_side_by_side_each_send_the_driver_a_bounded_amount(spark, data, received):
+    unwatched, settings = replace(data, examples=data.training, validation_size=0), BoostingSettings(rounds=14)
+    models = concurrently(spark, *[lambda: unwatched.fit(settings).model.to_dict()] * 2)
+    assert sum(received) < 2 * 13_000_000
+    assert models[0] == models[1] and len(models[0]["leaves"]) == settings.rounds
