@@ -9,13 +9,14 @@ from pyspark import RDD
 from pyspark.sql import functions as F
 
 from deskspark.features.hashing import HashedTextEncoder
+from deskspark.features.tfidf import Vocabulary
 from deskspark.models import tuning
 from deskspark.models.blocks import Block, CachedBlocks, to_blocks
 from deskspark.models.classifier import TrainingData
 from deskspark.models.trees import BinnedRows, Cuts
 from deskspark.plans.training import baseline
 from deskspark.session import concurrently, ship_package
-from deskspark.settings import BoostingSettings, NetworkSettings, TuningSettings
+from deskspark.settings import BoostingSettings, NetworkSettings, TextSettings, TuningSettings
 from deskspark.sources.tables import small_frame
 
 WIDTH = 40
@@ -44,6 +45,16 @@ def received(spark, monkeypatch) -> list[int]:
     return sizes
 
 
+@pytest.fixture
+def small_driver(spark):
+    """Fails any stage whose tasks send the driver more than a megabyte."""
+    conf, key = spark.sparkContext._conf, "spark.driver.maxResultSize"
+    before = conf.get(key, "1g")
+    conf.set(key, "1m")
+    yield
+    conf.set(key, before)
+
+
 def test_histograms_are_exactly_the_same_however_the_rows_are_dealt():
     cuts = Cuts(np.repeat(range(WIDTH), 3), np.tile([-1, 0, 1], WIDTH), WIDTH)
 
@@ -174,3 +185,13 @@ def test_small_serving_models_side_by_side_each_send_the_driver_a_bounded_amount
     models = concurrently(spark, *[lambda: unwatched.fit(settings).model.to_dict()] * 2)
     assert sum(received) < 2 * 13_000_000
     assert models[0] == models[1] and len(models[0]["leaves"]) == settings.rounds
+
+
+def test_the_driver_gets_one_list_of_terms_however_many_tasks_count_them(spark, set_conf, small_driver):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    set_conf("spark.sql.shuffle.partitions", 40)
+    documents = spark.range(160_000).selectExpr("array('printer', concat('order', id div 2)) AS words")
+    terms = Vocabulary.fit(documents, TextSettings(max_terms=50)).terms
+    tied = sorted(f"order{number}" for number in range(80_000))[:49]
+    counts = [(term.term, term.total_count, term.doc_count) for term in terms]
+    assert counts == [*((word, 2, 2) for word in tied), ("printer", 160_000, 160_000)]
