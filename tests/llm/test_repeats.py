@@ -1,10 +1,12 @@
 import random
 from collections import Counter, defaultdict
+from hashlib import sha256
 from itertools import groupby
 
 import pytest
 
 from deskspark.llm.doubling import _pair_up, name_runs
+from deskspark.llm.queries import repeated_substring_removal
 from deskspark.llm.repeats import remove_repeats
 from deskspark.sources.tables import small_frame
 from tests.llm.corpus import documents, prose
@@ -78,6 +80,19 @@ def test_passages_around_the_threshold_and_odd_rows(spark, monkeypatch):
     assert removed(documents(spark, texts, ids)) == brute_force(texts, 400)
 
 
+def test_the_job_judges_a_shared_passage_by_its_bytes_and_not_its_words(spark, tmp_path):
+    short, long = ("".join(f" {stem}{number:03}" for number in range(57)) for stem in ("low", "top"))
+    long += "."
+    assert (len(short), len(long)) == (399, 400)
+    texts = [f"<{short}>", f"[{short}]", f"<{long}>", f"[{long}]"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = records(repeated_substring_removal(spark, str(tmp_path)), "doc_id")
+    sizes = [(row["n_bytes"], row["n_removed"], row["n_spans"]) for row in rows]
+    assert sizes == [(401, 0, 0), (401, 0, 0), (402, 400, 1), (402, 400, 1)]
+    kept = [*texts[:2], "<>", "[]"]
+    assert [row["kept_sha256"] for row in rows] == [sha256(text.encode()).hexdigest() for text in kept]
+
+
 def test_nothing_to_remove(spark):
     assert removed(documents(spark, [prose(1, 200)])) == [(0, prose(1, 200).encode())]
     assert removed(documents(spark, [])) == []
